@@ -1,0 +1,109 @@
+"""Judging rows in bulk. Where a database would raise an error, a row gets an outcome instead.
+
+A row under judgement has the columns `outcome` and `reason`, both null while nothing speaks
+against it. Tests are applied one after another, and the first refusal stands.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from innkeep.functions.rules import listing, status_mismatch
+from innkeep.operators.frames import union_all
+from innkeep.operators.joins import lookup
+from innkeep.operators.ordered import position, running
+from innkeep.schema import START, TABLES, Table
+from innkeep.sources.tables import Tables
+
+ACCEPTED = "accepted"
+DELETED = "deleted"
+
+# The columns that the eligibility rule needs from the two parents of a service order.
+_ELIGIBILITY = {"hotel_customer": "status", "hotel_service": "required_status"}
+
+
+def is_open() -> Column:
+    return F.col("outcome").isNull()
+
+
+def is_accepted() -> Column:
+    return F.col("outcome") == ACCEPTED
+
+
+def is_refused() -> Column:
+    return F.col("reason").isNotNull()
+
+
+def begin(rows: DataFrame) -> DataFrame:
+    """Put rows under judgement."""
+    return rows.withColumns(dict.fromkeys(("outcome", "reason"), F.lit(None).cast("string")))
+
+
+def refuse(rows: DataFrame, outcome: str, reason: Column) -> DataFrame:
+    """Give `outcome` to the open rows for which `reason` is not null."""
+    explained = rows.withColumn("reason", F.coalesce("reason", reason))
+    return explained.withColumn("outcome", F.coalesce("outcome", F.when(is_refused(), outcome)))
+
+
+def accept_rest(rows: DataFrame, outcome: str = ACCEPTED) -> DataFrame:
+    """End the judgement: whatever was not refused succeeds."""
+    return rows.withColumn("outcome", F.coalesce("outcome", F.lit(outcome)))
+
+
+def refuse_ineligible(orders: DataFrame) -> DataFrame:
+    """Refuse service orders whose `status` is not the `required_status`."""
+    reason = F.format_string("a %s customer cannot order a %s service", *_ELIGIBILITY.values())
+    return refuse(orders, "status_mismatch", F.when(status_mismatch(), reason))
+
+
+def check_parents(
+    rows: DataFrame, table: Table, parents: Tables, like: DataFrame | None = None
+) -> DataFrame:
+    """Refuse rows of `table` that name no row of `parents`, and orders that are not eligible."""
+    if not table.foreign_keys:
+        return rows
+    is_order = table.name == "service_customer"
+    joined = rows
+    for key in table.foreign_keys:
+        parent = parents[key.parent].select(
+            F.col(TABLES[key.parent].id).alias(key.name),
+            F.lit(True).alias(f"has_{key.parent}"),
+            *([_ELIGIBILITY[key.parent]] if is_order else []),
+        )
+        joined = lookup(joined, parent, key.name, like=rows if like is None else like)
+    missing = listing(
+        (f"{key.name}: not in {key.parent}", F.col(f"has_{key.parent}").isNull())
+        for key in table.foreign_keys
+    )
+    judged = refuse(joined, "missing_parent", missing)
+    return (refuse_ineligible(judged) if is_order else judged).select(*rows.columns)
+
+
+def first_wins(
+    rows: DataFrame, key: Sequence[str], outcome: str, reason: str, taken: DataFrame | None = None
+) -> DataFrame:
+    """Of the open rows with one key, refuse all but the first entry; all if the key is `taken`."""
+    first = F.min("entry_id").alias("entry_id")
+    claims = rows.where(is_open()).groupBy(*key).agg(first)
+    if taken is not None:
+        contested = lookup(taken.select(*key), claims.select(*key), key, "left_semi")
+        claims = union_all([claims, contested.withColumn("entry_id", F.lit(START))])
+        claims = claims.groupBy(*key).agg(first)
+    judged = lookup(rows, claims.withColumnRenamed("entry_id", "_winner"), key)
+    beaten = F.when(F.col("_winner") < F.col("entry_id"), reason)
+    return refuse(judged, outcome, beaten).select(*rows.columns)
+
+
+def highest_key(rows: DataFrame, table: Table) -> int:
+    """The number after which new identity keys start."""
+    return rows.agg(F.max(table.id)).first()[0] or 0
+
+
+def number_accepted(decisions: DataFrame, key: str, after: int) -> DataFrame:
+    """Give the accepted rows consecutive keys in `entry_id` order, whatever the partitioning."""
+    numbered = running(decisions, ["outcome"], ["entry_id"], _position=position())
+    new_key = F.when(is_accepted(), F.col("_position") + after)
+    return numbered.withColumn(key, new_key).drop("_position")
