@@ -99,15 +99,15 @@ def daily_totals(
             )
         )
     )
-    days = horizons.withColumn(
-        "day", F.explode(days_between(F.col("first_day"), F.col("last_day")))
-    )
+    block_start = F.shiftleft(F.shiftright(first, BLOCK_BITS), BLOCK_BITS)
+    days = horizons.withColumn("day", F.explode(F.sequence(block_start, after - 1)))
     in_block = Window.partitionBy(*keys, F.shiftright("day", BLOCK_BITS)).orderBy("day")
     return (
-        days.drop("first_day", "last_day")
-        .join(steps, [*keys, "day"], "left")
+        days.join(steps, [*keys, "day"], "left")
         .withColumns({name: or_zero(F.sum(name).over(in_block)) for name in weights})
+        .where(F.col("day") >= first)
         .withColumn("day", F.date_from_unix_date("day"))
+        .drop("first_day", "last_day")
     )
 
 

@@ -35,8 +35,11 @@ def occupancy_forecast(
     nightly = occupancy_by_night(tables, occupied_periods(tables), F.lit(first), F.lit(last))
     nightly = materialize(nightly)
     is_past = F.col("night") < day
+    opening = nightly.where(is_past & (F.col("occupied_rooms") > 0)).agg(F.min("night")).first()[0]
+    opening = opening or day
+    history = nightly.where(is_past & (F.col("night") >= opening))
 
-    last_year = is_past & (F.col("night") >= day - timedelta(YEAR))
+    last_year = is_past & (F.col("night") >= max(opening, day - timedelta(YEAR)))
     of_type = Window.partitionBy("type_id")
     demand, expected = (
         F.sum(F.when(last_year, F.col(column))).over(of_type)
@@ -44,28 +47,27 @@ def occupancy_forecast(
     )
     forecast = F.least(or_zero(F.try_divide(demand, expected)) * F.col("shape"), "rooms")
     return (
-        nightly.withColumn("shape", _fit_house(nightly.where(is_past), day))
+        nightly.withColumn("shape", _fit_house(history, (day - opening).days))
         .withColumn("forecast", forecast)
         .where(~is_past)
         .select("type_id", "night", "occupied_rooms", "forecast")
     )
 
 
-def _fit_house(history: DataFrame, day: date) -> Column:
+def _fit_house(history: DataFrame, nights: int) -> Column:
     """The house's expected occupied rooms as an expression on `night`."""
-    opening = history.where("occupied_rooms > 0").agg(F.min("night")).first()[0]
-    if opening is None:
+    if not nights:
         return F.lit(0.0)
     features = [(F.weekday("night") == weekday).cast("double") for weekday in range(6)]
     # Seasons cannot be told from a trend until a whole year has been seen.
-    if (day - opening).days >= YEAR:
+    if nights >= YEAR:
         angle = F.unix_date("night") * (2 * math.pi / 365.25)
         for wave in range(1, SEASONAL_WAVES + 1):
             features += [F.sin(angle * wave), F.cos(angle * wave)]
 
-    house = history.where(F.col("night") >= opening).groupBy("night")
+    house = history.groupBy("night").agg(F.sum("occupied_rooms").alias("label"))
     # One row per night, summed in a fixed order so that a rerun gives the very same weights.
-    house = house.agg(F.sum("occupied_rooms").alias("label")).coalesce(1).sortWithinPartitions("night")
+    house = house.coalesce(1).sortWithinPartitions("night")
     training = house.select(array_to_vector(F.array(*features)).alias("features"), "label")
     model = LinearRegression(solver="normal", regParam=REGULARIZATION).fit(training)
     shape = F.lit(model.intercept)

@@ -41,22 +41,24 @@ def guest_segments(spark: SparkSession, source: Source, segments: int = 5) -> Da
 
     point = _standardized(habits)
     cell = [F.round(axis * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for axis in point]
-    cells = (
-        habits.groupBy(F.array(*cell).alias("cell"))
-        .count()
-        .repartition(TRAINING_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector("cell").alias("features"), "count")
-    )
-    model = KMeans(k=segments, weightCol="count", seed=1, maxIter=60, tol=0.005).fit(cells)
-
+    cells = materialize(habits.groupBy(F.array(*cell).alias("cell")).count())
     choices = []
-    for number, centre in enumerate(sorted(c.tolist() for c in model.clusterCenters()), start=1):
+    for number, centre in enumerate(sorted(_centres(cells, segments)), start=1):
         distance = sum((axis - round(mean, 9)) ** 2 for axis, mean in zip(point, centre))
         choices.append(F.struct(distance.alias("distance"), F.lit(number).alias("segment")))
     return habits.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
 
+def _centres(cells: DataFrame, count: int) -> list[list[float]]:
+    few = cells.take(count + 1)
+    if len(few) <= count:
+        return [row.cell for row in few]
+    training = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
+    training = training.select(array_to_vector("cell").alias("features"), "count")
+    model = KMeans(k=count, weightCol="count", seed=1, maxIter=60, tol=0.005).fit(training)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _standardized(habits: DataFrame) -> list[Column]:
     """The logarithm of each habit with mean 0 and variance 1, or 0 if all customers share it."""
     logs = [F.log(habit) for habit in HABITS]

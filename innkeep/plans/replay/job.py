@@ -35,7 +35,7 @@ ENTITIES = {
     "delete": [name for name, table in TABLES.items() if not table.is_link and name != "payment"],
 }
 
-_DETAILS = ["new_id", "price", *AMOUNTS]
+_DETAILS = ["new_id", "booked_total", *AMOUNTS]
 
 
 def replay_desk_log(
@@ -55,7 +55,7 @@ def replay_desk_log(
     after a stop goes on from the last one. `through` stops after that entry.
 
     Returns each entry's `outcome` and, if refused, the `reason`. Where they apply it also has the
-    generated key (`new_id`), a booking's `price`, and an enquiry's amounts as they stood then.
+    generated key (`new_id`), a booking's `booked_total`, and an enquiry's amounts at that point.
     """
     store = open_store(spark, source, target)
     log = store["desk_log"].where(F.col("entry_id") <= (NEVER if through is None else through))

@@ -209,7 +209,7 @@ def _create_stays(
         direct.select(*dates, "entry_id", "stay_until")
     )
     booked = judge_requests(materialize(requests.drop("room", "link")), Holds(spans, twins))
-    booked = booked.withColumns({"stay_until": F.col("customer_until"), "price": F.col("total")})
+    booked = booked.withColumns({"stay_until": F.col("customer_until"), "booked_total": F.col("total")})
     columns = [*_NEW_STAY[1:], "outcome", "reason"]
-    both = union_all([booked.select(*columns, "price"), entries.inserts.select(*columns)])
+    both = union_all([booked.select(*columns, "booked_total"), entries.inserts.select(*columns)])
     return segment.issue_keys("reservation", both)
