@@ -53,6 +53,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
         )
     command.add_argument("--output", help="new folder for the whole result, as Parquet")
     command.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    command.add_argument("--explain", action="store_true", help="print the result's plan first")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -61,9 +62,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, job in sorted(jobs().items()):
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
-    job, output, show = (options.pop(name) for name in ("job", "output", "show"))
+    job, output, show, explain = map(options.pop, ("job", "output", "show", "explain"))
 
     result = job(build_session(), **options)
+    if explain:
+        result.explain("formatted")
     if output:
         result.write.parquet(output)
     else:

@@ -25,15 +25,18 @@ from innkeep.functions.periods import touches
 from innkeep.operators.calendar import day_span
 from innkeep.operators.frames import union_all
 from innkeep.operators.ordered import highest, running
-from innkeep.operators.skew import reusable, shuffle_partitions
+from innkeep.operators.skew import reusable
 from innkeep.schema import NEVER, START
 from innkeep.sources.scratch import materialize
 
 # The most requests that a pass may take strictly one by one, in one task.
 SERIAL_REQUESTS = 100_000
 
+# What blocks a request. Where several apply, the lowest counts.
+NOTHING, ROOM, TWIN = range(3)
+
 _DAYS = ["first_day", "last_day"]
-_RESOURCE = ["is_twin", "holder", *_DAYS]
+_RESOURCE = ["holder", *_DAYS, "is_twin"]
 
 
 @dataclass(frozen=True)
@@ -50,33 +53,40 @@ class Holds:
 def blocked_requests(
     requests: DataFrame, holds: Holds, serial_requests: int = SERIAL_REQUESTS
 ) -> DataFrame:
-    """The `entry_id` of each blocked request, with the booleans `room_taken` and `twin_held`.
+    """The `entry_id` of each blocked request, and whether it is `blocked_by` ROOM or TWIN.
 
     Requests have `entry_id`, `room_number`, `customer_id`, `arrival` and `departure`. One that is
     `valid` and not blocked is granted, and then holds its room until the entry `room_until` and
     its customer's dates until `stay_until`.
     """
-    existing = _existing_claims(holds, requests)
-    requests = _with_day_numbers(requests).select(
+    contenders = _with_day_numbers(requests).select(
         "entry_id", "room_number", "customer_id", *_DAYS, "room_until", "stay_until", "valid"
     )
-    blocked = [materialize(_blocked(requests, existing))]
-    undecided = reusable(requests.where("valid").join(blocked[0], "entry_id", "left_anti"))
-
-    granted, left, serial = [], None, False
-    while left != 0:
-        grants = _grant_earliest(undecided, serial_requests) if serial else _grant_safe(undecided)
-        granted.append(materialize(grants))
-        settled = union_all([granted[-1], _blocked(undecided, _claims_of(granted[-1]))])
-        undecided = materialize(undecided.join(settled, "entry_id", "left_anti"))
-        before, left = left, undecided.count()
-        if 0 < left <= serial_requests:
-            granted.append(reusable(_grant_earliest(undecided, serial_requests)))
+    news = _blocked(contenders, _existing_claims(holds, requests))
+    blocked, counts, serial = [], [], False
+    while True:
+        judged = materialize(contenders.join(_by_entry(news), "entry_id", "left"))
+        blocked.append(judged.where(F.col("blocked_by").isin(ROOM, TWIN)))
+        # A request that cannot be granted stays in, since a grant may yet block it by its room.
+        contenders = (
+            judged.where(F.col("blocked_by").isNull() | (F.col("blocked_by") == TWIN))
+            .withColumn("valid", F.col("valid") & F.col("blocked_by").isNull())
+            .drop("blocked_by")
+        )
+        undecided = contenders.where("valid")
+        counts.append(undecided.count())
+        if counts[-1] == 0:
+            break
+        if len(counts) > 1 and counts[-1] <= serial_requests:
+            last_grants = materialize(_grant_earliest(undecided, serial_requests))
+            blocked.append(_blocked(contenders, _claims_of(last_grants)))
             break
         # A long chain of twins yields only a link or two per pass; a serial pass cuts through it.
-        serial = not serial and before is not None and before - left < serial_requests
-
-    blocked.append(_blocked(requests, _claims_of(union_all(granted))))
+        serial = not serial and len(counts) > 1 and counts[-2] - counts[-1] < serial_requests
+        grants = _grant_earliest(undecided, serial_requests) if serial else _grant_safe(undecided)
+        grants = materialize(grants)
+        news = _blocked(contenders, _claims_of(grants))
+        news = news.union(grants.select("entry_id", F.lit(NOTHING)))
     return _by_entry(union_all(blocked))
 
 
@@ -89,11 +99,12 @@ def _with_day_numbers(stays: DataFrame) -> DataFrame:
 def _existing_claims(holds: Holds, requests: DataFrame) -> DataFrame:
     """The claims of those existing stays that reach into the requested span of days."""
     relevant = touches(*day_span(requests))
-    rooms, customers = (
-        _with_day_numbers(stays.where(relevant)) for stays in (holds.rooms, holds.customers)
-    )
-    claims = _claims(rooms, customers).groupBy(*_RESOURCE, "entry_id")
-    return reusable(claims.agg(F.max("until").alias("until")))
+
+    def distinct(stays: DataFrame, holder: str) -> DataFrame:
+        stays = _with_day_numbers(stays.where(relevant))
+        return reusable(stays.select(holder, *_DAYS, "since", "until").distinct())
+
+    return _claims(distinct(holds.rooms, "room_number"), distinct(holds.customers, "customer_id"))
 
 
 def _claims_of(granted: DataFrame) -> DataFrame:
@@ -134,12 +145,12 @@ def _blocked(requests: DataFrame, claims: DataFrame) -> DataFrame:
         held_until=highest(F.col("until")),
     )
     denied = timeline.where(~is_claim & (F.col("held_until") > F.col("entry_id")))
-    return denied.selectExpr("entry_id", "NOT is_twin AS room_taken", "is_twin AS twin_held")
+    cause = F.when(F.col("is_twin"), TWIN).otherwise(ROOM)
+    return denied.select("entry_id", cause.alias("blocked_by"))
 
 
 def _by_entry(blocked: DataFrame) -> DataFrame:
-    flags = [F.bool_or(flag).alias(flag) for flag in ("room_taken", "twin_held")]
-    return blocked.groupBy("entry_id").agg(*flags)
+    return blocked.groupBy("entry_id").agg(F.min("blocked_by").alias("blocked_by"))
 
 
 def _grant_safe(undecided: DataFrame) -> DataFrame:
@@ -157,7 +168,7 @@ def _grant_safe(undecided: DataFrame) -> DataFrame:
     )
     heads = queues.join(first_twins, "entry_id", "left")
     return (
-        heads.repartition(shuffle_partitions(undecided.sparkSession), "room_number")
+        heads.repartition("room_number")
         .sortWithinPartitions("room_number", "entry_id")
         .mapInArrow(_walk_rooms, heads.schema)
     )

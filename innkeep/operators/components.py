@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     labels = materialize(labels)
     for merge in reversed(merges):
         later = lookup(merge, labels.withColumnRenamed("node", "into"), "into")
-        labels = materialize(later.select("node", F.coalesce("component", "into").alias("component")))
+        component = F.coalesce("component", "into").alias("component")
+        labels = materialize(later.select("node", component))
     return labels
 
 

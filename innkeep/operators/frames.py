@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,3 +11,9 @@ from pyspark.sql import DataFrame
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def same_rows(left: DataFrame, right: DataFrame, key: Sequence[str]) -> bool:
+    """Whether two frames hold the same values of a `key` that is unique in each."""
+    both = left.select(*key).union(right.select(*key))
+    return both.groupBy(*key).count().where("count = 1").isEmpty()

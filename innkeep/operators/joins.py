@@ -11,9 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from innkeep.operators.skew import hot_keys, is_small, key_hash, shuffle_partitions
+from innkeep.operators.skew import constant, hot_keys, is_small, key_hash
 
 Keys = str | Sequence[str]
 
@@ -24,7 +23,8 @@ def lookup(
     """Join `rows` to a `table` that has at most one row per key.
 
     `how` is inner, left, left_semi or left_anti. In a chain of lookups, pass the first input as
-    `like`: its size and keys are then examined in place of the joins so far.
+    `like`: its size and keys are then examined in place of the joins so far. It must have every
+    key that `rows` has.
     """
     keys = [on] if isinstance(on, str) else list(on)
     like = rows if like is None else like
@@ -44,21 +44,24 @@ def salted_join(
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join, spreading the `rows` of each hot key over all partitions and copying its matches.
+    """Join, spreading the `rows` of each hot key over many tasks and copying its matches.
 
+    A key gets one salt for each time it was sampled, so the copies never outnumber the sample.
     The salt is a hash of the row, so a retried task sends each row to the same place.
     """
     like = rows if like is None else like
     hot = {} if is_small(like) and is_small(other) else hot_keys(like, keys)
     if not hot:
         return rows.join(other, list(keys), how)
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = key_hash(keys).isin(list(hot))
-    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    one_salt = F.when(is_hot, F.pmod(F.hash(*hashable), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", one_salt)
-    return salted.join(other.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    salts_by_key = F.map_from_arrays(
+        constant(list(hot), "array<bigint>"),
+        constant([len(sampled) for sampled in hot.values()], "array<int>"),
+    )
+    key = key_hash(keys)
+    salts = F.when(key.isin(list(hot)), salts_by_key[key]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_presence(

@@ -6,7 +6,6 @@ positions. Each piece is a window of its own, and adds what the pieces before it
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.operators.frames import union_all
-from innkeep.operators.skew import hot_keys, is_small, key_hash
+from innkeep.operators.skew import constant, hot_keys, is_small, key_hash
 
 SAMPLES_PER_PIECE = 4
+# Below this share of the broadcast threshold, sampling would cost more than any hot key can.
+NEGLIGIBLE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -58,34 +59,22 @@ def running(
     A large input is read three times, so one that is costly to compute should be written first.
     """
     order = [(F.col(part) if isinstance(part, str) else part).cast("bigint") for part in order]
-    hot = {} if is_small(rows) else hot_keys(rows, keys, order)
+    hot = {} if is_small(rows, NEGLIGIBLE_SHARE) else hot_keys(rows, keys, order)
     if not hot:
         return rows.withColumns(_windows(keys, order, measures))
 
-    rows = rows.withColumn("_piece", _piece(hot, keys, order))
+    # Joining on the key as one struct lets null keys match. `carried` has one row per piece, and
+    # there are fewer pieces than sampled rows.
     whole_key = F.struct(*keys).alias("_key")
-    piece_results = (
-        rows.where(F.col("_piece") > 0)
-        .groupBy(whole_key, "_piece")
-        .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-    )
-    earlier = Window.partitionBy("_key").orderBy("_piece")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = piece_results.select(
-        "_key",
-        "_piece",
-        F.struct(
-            *(m.aggregate(F.col(name)).over(earlier).alias(name) for name, m in measures.items())
-        ).alias("_carried"),
-    )
-    # `carried` has one row per piece, and there are fewer pieces than sampled rows.
+    hot_rows = _with_piece(rows.where(key_hash(keys).isin(list(hot))), hot, keys, order)
+    carried = _before_each_piece(hot_rows, keys, measures).select(whole_key, "_piece", "_carried")
+    merged = {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
     return (
-        rows.withColumns(_windows([*keys, "_piece"], order, measures))
+        _with_piece(rows, hot, keys, order)
+        .withColumns(_windows([*keys, "_piece"], order, measures))
         .select("*", whole_key)
         .join(F.broadcast(carried), ["_key", "_piece"], "left")
-        .withColumns(
-            {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
-        )
+        .withColumns(merged)
         .drop("_key", "_piece", "_carried")
     )
 
@@ -121,17 +110,29 @@ def _windows(
     }
 
 
-def _piece(hot: dict[int, list[list[int]]], keys: Sequence[str], order: Sequence[Column]) -> Column:
-    """0 for an ordinary key. For a hot key, a number from 1 that never falls along the order."""
-    sampled = sorted([key, *place] for key, places in hot.items() for place in places)
-    cuts = sampled[::SAMPLES_PER_PIECE]
-    cut_array = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    place = F.array(key_hash(keys), *order)
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))))
+def _before_each_piece(
+    rows: DataFrame, keys: Sequence[str], measures: dict[str, Running]
+) -> DataFrame:
+    """Per piece, the struct `_carried` with the measures over all earlier pieces of its key."""
+    pieces = rows.groupBy("_piece", *keys).agg(
+        *(m.aggregate(m.value).alias(name) for name, m in measures.items())
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (m.aggregate(F.col(name)).over(earlier).alias(name) for name, m in measures.items())
+    return pieces.withColumn("_carried", F.struct(*carried))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(cut_array, passed + stride - 1) <= place
-        return F.when(reached, passed + stride).otherwise(passed)
 
-    cuts_passed = F.aggregate(strides, F.lit(0), advance)
-    return F.when(key_hash(keys).isin(list(hot)), cuts_passed + 1).otherwise(0)
+def _with_piece(
+    rows: DataFrame, hot: dict[int, list[list[int]]], keys: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
+    """Add `_piece`: 0 for an ordinary key, else how many of the sampled cuts the row has passed."""
+    sampled = sorted([key, *place] for key, places in hot.items() for place in places)
+    cuts = sampled[::SAMPLES_PER_PIECE]
+    cut_array = constant(cuts, "array<array<bigint>>")
+    place = F.when(key_hash(keys).isin(list(hot)), F.array(key_hash(keys), *order))
+    rows, passed = rows.withColumns({"_place": place, "_piece": F.lit(0)}), F.col("_piece")
+    # A binary search, unrolled into one projection per step so that it stays in generated code.
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        reached = F.col("_place") >= F.get(cut_array, passed + (stride - 1))
+        rows = rows.withColumn("_piece", passed + F.when(reached, stride).otherwise(0))
+    return rows.drop("_place")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -21,17 +22,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the inputs of `rows` together fit `spark.sql.autoBroadcastJoinThreshold`.
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether all inputs of `rows` together fit a `share` of Spark's broadcast threshold.
 
     This adds up real file sizes, where Spark's own estimate multiplies them at every join. An
     input of unknown size is never small, and nothing is when broadcasts are switched off.
     """
-    room = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    spare = share * settings.autoBroadcastJoinThreshold()
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while room >= 0 and inputs.hasNext():
-        room -= inputs.next().computeStats().sizeInBytes()
-    return room >= 0
+    while spare >= 0 and inputs.hasNext():
+        spare -= inputs.next().computeStats().sizeInBytes()
+    return spare >= 0
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -39,6 +41,11 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def constant(values: list, data_type: str) -> Column:
+    """A list as one array literal. `F.lit` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 

@@ -6,14 +6,14 @@ against it. Tests are applied one after another, and the first refusal stands.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.rules import listing, status_mismatch
 from innkeep.operators.frames import union_all
-from innkeep.operators.joins import lookup
+from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.ordered import position, running
 from innkeep.schema import START, TABLES, Table
 from innkeep.sources.tables import Tables
@@ -48,6 +48,21 @@ def refuse(rows: DataFrame, outcome: str, reason: Column) -> DataFrame:
     return explained.withColumn("outcome", F.coalesce("outcome", F.when(is_refused(), outcome)))
 
 
+def not_found(rows: DataFrame, absent: Column) -> DataFrame:
+    """Refuse the entries whose row is `absent`."""
+    return refuse(rows, "not_found", F.when(absent, "no row has this key"))
+
+
+def duplicate(rows: DataFrame, taken: Column) -> DataFrame:
+    """Refuse the entries whose key is `taken`."""
+    return refuse(rows, "duplicate", F.when(taken, "the key is already taken"))
+
+
+def require_stored(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Refuse the entries whose key is not among the distinct `keys`."""
+    return not_found(with_presence(rows, keys, "_stored"), ~F.col("_stored")).drop("_stored")
+
+
 def accept_rest(rows: DataFrame, outcome: str = ACCEPTED) -> DataFrame:
     """End the judgement: whatever was not refused succeeds."""
     return rows.withColumn("outcome", F.coalesce("outcome", F.lit(outcome)))
@@ -83,7 +98,10 @@ def check_parents(
 
 
 def first_wins(
-    rows: DataFrame, key: Sequence[str], outcome: str, reason: str, taken: DataFrame | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    refusal: Callable[[DataFrame, Column], DataFrame],
+    taken: DataFrame | None = None,
 ) -> DataFrame:
     """Of the open rows with one key, refuse all but the first entry; all if the key is `taken`."""
     first = F.min("entry_id").alias("entry_id")
@@ -93,8 +111,7 @@ def first_wins(
         claims = union_all([claims, contested.withColumn("entry_id", F.lit(START))])
         claims = claims.groupBy(*key).agg(first)
     judged = lookup(rows, claims.withColumnRenamed("entry_id", "_winner"), key)
-    beaten = F.when(F.col("_winner") < F.col("entry_id"), reason)
-    return refuse(judged, outcome, beaten).select(*rows.columns)
+    return refusal(judged, F.col("_winner") < F.col("entry_id")).select(*rows.columns)
 
 
 def highest_key(rows: DataFrame, table: Table) -> int:

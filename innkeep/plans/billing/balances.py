@@ -125,7 +125,8 @@ def settled_balance(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     paid = tables["payment"].groupBy("customer_id")
     paid = paid.agg(
-        dollars_with_status("Completed").alias("paid"), dollars_with_status("Pending").alias("pending")
+        dollars_with_status("Completed").alias("paid"),
+        dollars_with_status("Pending").alias("pending"),
     )
     accounts = with_charges(tables["hotel_customer"].select("customer_id"), tables)
     stays, services, completed = or_zero("stay_total"), or_zero("order_total"), or_zero("paid")

@@ -4,19 +4,38 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import TENTHS, in_dollars
-from innkeep.operators.joins import lookup
-from innkeep.operators.ordered import position, running, total
-from innkeep.schema import TIME
+from innkeep.operators.frames import union_all
+from innkeep.operators.ordered import Running, highest, running, total
+from innkeep.operators.skew import reusable
+from innkeep.schema import START, TIME
 from innkeep.sources.tables import Source, open_tables
 
 # The last day of each band of age; whatever is older falls into an open-ended band.
 AGE_LIMITS = (30, 60, 90)
 
 
+def _run_accounts(
+    accounts: DataFrame, postings: DataFrame, order: list[Column], **measures: Running
+) -> DataFrame:
+    """Accumulate the postings of each account, and add its opening `credit` to all of them.
+
+    The account's row is sorted in ahead of its postings, which saves shuffling them again for a
+    join. Postings without an account are left out.
+    """
+    lines = running(
+        union_all([postings, accounts.selectExpr("customer_id", "credit AS opening")]),
+        ["customer_id"],
+        [F.coalesce(part.cast("bigint"), F.lit(START)) for part in order],
+        credit=highest(F.col("opening")),
+        **measures,
+    )
+    return lines.where("opening IS NULL AND credit IS NOT NULL")
+
+
 def customer_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's stay charges and completed payments in dollars, with a running balance.
 
@@ -34,16 +53,14 @@ def customer_ledger(spark: SparkSession, source: Source) -> DataFrame:
     payments = completed.select(
         "customer_id", F.col("pay_time").cast("date"), F.lit("payment"), "payment_id", -in_dollars()
     )
-    postings = charges.union(payments).dropna()
-    lines = running(
-        postings,
-        ["customer_id"],
-        [F.unix_date("posted_on"), F.col("kind") == "payment", "source_id"],
-        line_no=position(),
+    lines = _run_accounts(
+        tables["hotel_customer"].withColumn("credit", F.lit(0)),
+        charges.union(payments).dropna(),
+        [F.unix_date("posted_on"), F.col("kind") == "payment", F.col("source_id")],
+        line_no=total(F.col("kind").isNotNull().cast("int")),
         balance_usd=total(F.col("change_usd")),
     )
-    customers = tables["hotel_customer"].select("customer_id")
-    return lookup(lines, customers, "customer_id", "left_semi", like=postings).select(
+    return lines.select(
         "customer_id",
         "line_no",
         "posted_on",
@@ -54,7 +71,9 @@ def customer_ledger(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def receivables_aging(spark: SparkSession, source: Source, day: date = date(2024, 1, 1)) -> DataFrame:
+def receivables_aging(
+    spark: SparkSession, source: Source, day: date = date(2024, 1, 1)
+) -> DataFrame:
     """The stays finished before `day` that are not fully paid, with how long they have been open.
 
     A payment names no reservation, so a customer's completed payments up to that day, in
@@ -69,22 +88,18 @@ def receivables_aging(spark: SparkSession, source: Source, day: date = date(2024
 
     bills = tables["reservation"].where((F.col("total") > 0) & (F.col("departure") < day))
     bills = bills.select("reservation_id", "customer_id", "departure", "total")
-    oldest_first = [F.unix_date("departure"), "reservation_id"]
-    billed = running(bills, ["customer_id"], oldest_first, billed=total(F.col("total")))
+    oldest_first = [F.unix_date("departure"), F.col("reservation_id")]
+    billed = _run_accounts(reusable(credits), bills, oldest_first, billed=total(F.col("total")))
 
     uncovered = F.col("billed") - F.col("credit")
     days_open = F.datediff(F.lit(day), "departure")
     band = F.lit(f"{AGE_LIMITS[-1] + 1}+")
     for after, limit in zip((0, *AGE_LIMITS), AGE_LIMITS):
         band = F.when(days_open.between(after + 1, limit), f"{after + 1}-{limit}").otherwise(band)
-    return (
-        lookup(billed, credits, "customer_id", "inner", like=bills)
-        .where(uncovered > 0)
-        .select(
-            "reservation_id",
-            "customer_id",
-            F.least(uncovered, "total").cast(TENTHS).alias("open_usd"),
-            days_open.alias("days_open"),
-            band.alias("age_band"),
-        )
+    return billed.where(uncovered > 0).select(
+        "reservation_id",
+        "customer_id",
+        F.least(uncovered, "total").cast(TENTHS).alias("open_usd"),
+        days_open.alias("days_open"),
+        band.alias("age_band"),
     )

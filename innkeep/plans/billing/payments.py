@@ -79,14 +79,15 @@ def double_charges(spark: SparkSession, source: Source, seconds: int = 120) -> D
     charges = (
         open_tables(spark, source)["payment"]
         .where(f"{_COMPLETED_BY_CARD} AND amount > 0")
-        .select("payment_id", "customer_id", "amount", "pay_time", ascii_lower("currency").alias("code"))
+        .select("payment_id", "customer_id", "amount", "pay_time", "currency")
         .dropna()
+        .withColumn("currency", ascii_lower("currency"))
     )
     since_epoch = F.col("pay_time") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     moment = (since_epoch.cast("decimal(20,6)") * _MICROSECONDS).cast("bigint")
     series = running(
         charges.withColumn("moment", moment),
-        ["customer_id", "amount", "code"],
+        ["customer_id", "amount", "currency"],
         ["moment", "payment_id"],
         previous=highest(F.struct("moment", "payment_id"), own_row=False),
     )

@@ -47,7 +47,7 @@ STANDING_REPORTS = {
 
 
 def judge_rows(table: Table, raw: DataFrame, parents: Tables) -> DataFrame:
-    """Add `outcome`, `reason` and `copies`, the number of equal input rows that a row stands for."""
+    """Add `outcome`, `reason` and `copies`, the number of input rows that a row stands for."""
     if table.is_link:
         rows = raw.groupBy(*table.key).agg(F.count("*").alias("copies"))
     else:
@@ -55,12 +55,12 @@ def judge_rows(table: Table, raw: DataFrame, parents: Tables) -> DataFrame:
     rows = verdicts.refuse(verdicts.begin(rows), "invalid", broken_rules(table.fields))
     rows = verdicts.check_parents(rows, table, parents, like=raw)
     if table.is_link:
+        # A sound link with several copies splits into the first copy and all the extra ones.
         copies = F.col("copies")
         shares = F.when(verdicts.is_open() & (copies > 1), F.array(F.lit(1), copies - 1))
         shares = F.posexplode(shares.otherwise(F.array(copies))).alias("is_extra", "copies")
         rows = rows.select(*table.columns, "outcome", "reason", shares)
-        extra = F.when(F.col("is_extra") == 1, "the link is listed more than once")
-        rows = verdicts.refuse(rows, "duplicate", extra).drop("is_extra")
+        rows = verdicts.duplicate(rows, F.col("is_extra") == 1).drop("is_extra")
     return verdicts.accept_rest(rows)
 
 

@@ -37,6 +37,11 @@ def order_summary(tables: Tables) -> DataFrame:
     )
 
 
+def service_orders_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """The summary as the tables stand now, without storing it."""
+    return order_summary(open_tables(spark, source))
+
+
 def service_orders_filtered(
     spark: SparkSession, source: Source, after: date = date(2023, 7, 1), prefix: str = "+420"
 ) -> DataFrame:

@@ -21,16 +21,16 @@ from innkeep.functions.money import stay_price
 from innkeep.functions.periods import nights
 from innkeep.functions.rules import listing
 from innkeep.operators import verdicts
-from innkeep.operators.admission import Holds, blocked_requests
+from innkeep.operators.admission import ROOM, TWIN, Holds, blocked_requests
 from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.flags import is_flagged
-from innkeep.plans.desk.steps import Step, run_steps
+from innkeep.plans.desk.steps import Step, apply_steps, run_steps
 from innkeep.plans.views import room_stays
 from innkeep.schema import NEVER, START, TABLES
 from innkeep.sources.log import BOOKING_COLUMNS
 from innkeep.sources.scratch import materialize
-from innkeep.sources.tables import Change, Source, Tables, Target
+from innkeep.sources.tables import Change, Source, Store, Tables, Target
 
 _RESERVATION = TABLES["reservation"]
 
@@ -49,13 +49,14 @@ def judge_requests(requests: DataFrame, holds: Holds) -> DataFrame:
 
     contenders = rows.where(verdicts.is_open()).withColumn("valid", _faults().isNull())
     rows = rows.join(blocked_requests(contenders, holds), "entry_id", "left")
-    rows = verdicts.refuse(rows, "conflict", F.when(F.col("room_taken"), "the room is taken"))
+    blocked_by = F.col("blocked_by")
+    rows = verdicts.refuse(rows, "conflict", F.when(blocked_by == ROOM, "the room is taken"))
     rows = verdicts.refuse(rows, "invalid_row", _faults())
-    has_twin = F.when(F.col("twin_held"), "the customer has a stay with these dates")
+    has_twin = F.when(blocked_by == TWIN, "the customer has a stay with these dates")
     rows = verdicts.accept_rest(verdicts.refuse(rows, "duplicate_stay", has_twin))
 
     total = F.when(verdicts.is_accepted(), stay_price(nights(), F.col("cost")))
-    return materialize(rows.drop("room_taken", "twin_held").withColumn("total", total))
+    return rows.drop("blocked_by").withColumn("total", total)
 
 
 def _faults() -> Column:
@@ -70,7 +71,7 @@ def _faults() -> Column:
 
 
 def storable_total() -> Column:
-    """A booking's total as money. One beyond 18 digits is stored as null, but kept in its decision."""
+    """A booking's total as money. Beyond 18 digits it is null, and only its decision keeps it."""
     return F.col("total").try_cast(_RESERVATION["total"].type)
 
 
@@ -98,7 +99,7 @@ def decide_bookings(
     always = {"since": F.lit(START), "until": F.lit(NEVER)}
     holds = Holds(room_stays(tables).withColumns(always), tables["reservation"].withColumns(always))
     judged = judge_requests(materialize(requests), holds)
-    judged = judged.select(*asked.columns, "outcome", "reason", "total")
+    judged = materialize(judged.select(*asked.columns, "outcome", "reason", "total"))
     if last_id is None:
         last_id = verdicts.highest_key(tables["reservation"], _RESERVATION)
     decisions = reusable(verdicts.number_accepted(judged, "reservation_id", last_id))
@@ -112,6 +113,15 @@ def decide_bookings(
 BOOK = Step("book", [("book", None)], BOOKING_COLUMNS, decide_bookings)
 
 
+def book_requests(store: Store, requests: DataFrame) -> DataFrame:
+    """Book a batch of requests (see `decide_bookings`) that does not come from the desk log.
+
+    Returns their decisions. A request whose `entry_id` was decided before is not booked again.
+    """
+    apply_steps(store, requests.withColumn("verb", F.lit("book")), BOOK)
+    return store[BOOK.decisions].join(requests.select("entry_id").distinct(), "entry_id")
+
+
 def create_reservations(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Admit, price and number the log's booking requests, first come first served.
 

@@ -11,7 +11,6 @@ from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.steps import Step, run_steps
-from innkeep.plans.desk.updates import NO_SUCH_ROW
 from innkeep.plans.views import key_pair
 from innkeep.schema import GENERATIONS, NEVER, TABLES, Table
 from innkeep.session import concurrently
@@ -21,7 +20,6 @@ from innkeep.sources.tables import Change, Source, Staged, Store, Tables, Target
 
 # The roles that keep a person from being erased, with the outcome that each one causes.
 ROLES = {"hotel_customer": "blocked_customer", "personnel": "blocked_personnel"}
-TYPE_IN_USE = "rooms of this type exist"
 
 _CASCADES = [
     (key.parent, table.name) for table in TABLES.values() for key in table.fields if key.cascades
@@ -60,15 +58,15 @@ def decide_cascade(store: Store, entries: DataFrame) -> tuple[DataFrame, Change]
     asked = union_all(
         requests(name).select("entry_id", *key_pair(TABLES[name])) for name in _CASCADING_PARENTS
     )
-    asked = with_presence(asked, listing.where("requested").select("table_name", "key1"), "found")
-    asked = verdicts.refuse(verdicts.begin(asked), "not_found", F.when(~F.col("found"), NO_SUCH_ROW))
-    decisions = verdicts.accept_rest(asked, verdicts.DELETED).drop("key2", "found")
+    hit = listing.where("requested").select("table_name", "key1")
+    asked = verdicts.require_stored(verdicts.begin(asked.drop("key2")), hit)
+    decisions = verdicts.accept_rest(asked, verdicts.DELETED)
     return decisions, Change(replace=kept, append={"removed_rows": listing})
 
 
 def decide_person_deletes(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
     """Judge requests to erase persons. A role lasts until the first entry that deletes it."""
-    rows = _refuse_unknown(entries, tables["person"].select("person_id"))
+    rows = verdicts.require_stored(verdicts.begin(entries), tables["person"].select("person_id"))
     for role, outcome in ROLES.items():
         endings = tables["desk_log"].where(is_entry("delete", role))
         endings = endings.groupBy("person_id").agg(F.min("entry_id").alias("ends"))
@@ -84,20 +82,15 @@ def decide_person_deletes(tables: Tables, entries: DataFrame) -> tuple[DataFrame
 def decide_type_deletes(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
     """Judge requests to retire room types."""
     usage = tables["room"].groupBy(F.col("room_type_id").alias("type_id")).count()
-    rows = _refuse_unknown(entries, tables["room_type"].select("type_id"))
+    rows = verdicts.require_stored(verdicts.begin(entries), tables["room_type"].select("type_id"))
     rows = lookup(rows, usage, "type_id", like=entries)
     rows = rows.withColumn("rooms_using", or_zero("count")).drop("count")
-    rows = verdicts.refuse(rows, "blocked", F.when(F.col("rooms_using") > 0, TYPE_IN_USE))
-    return _delete_once(tables, TABLES["room_type"], rows)
-
-
-def _refuse_unknown(entries: DataFrame, keys: DataFrame) -> DataFrame:
-    rows = verdicts.begin(with_presence(entries, keys, "found"))
-    return verdicts.refuse(rows, "not_found", F.when(~F.col("found"), NO_SUCH_ROW)).drop("found")
+    in_use = F.when(F.col("rooms_using") > 0, "rooms of this type exist")
+    return _delete_once(tables, TABLES["room_type"], verdicts.refuse(rows, "blocked", in_use))
 
 
 def _delete_once(tables: Tables, table: Table, rows: DataFrame) -> tuple[DataFrame, Change]:
-    rows = verdicts.first_wins(materialize(rows), table.key, "not_found", NO_SUCH_ROW)
+    rows = verdicts.first_wins(materialize(rows), table.key, verdicts.not_found)
     decisions = reusable(verdicts.accept_rest(rows, verdicts.DELETED))
     gone = decisions.where(F.col("outcome") == verdicts.DELETED).select(table.id)
     remaining = tables[table.name].join(gone, table.id, "left_anti")

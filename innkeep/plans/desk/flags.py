@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.operators.joins import lookup, with_presence
+from innkeep.operators.skew import reusable
 from innkeep.sources.log import is_entry
 from innkeep.sources.tables import Change, Source, Target, Upsert, open_store
 
@@ -26,7 +27,8 @@ def flag_rooms(room: DataFrame, linked: DataFrame) -> Change:
     """The same as a change that touches only the rooms whose flag was not set before."""
     numbers = linked.select("room_number").distinct()
     fresh = room.where(~is_flagged()).join(numbers, "room_number", "left_semi")
-    return Change(upsert={"room": Upsert(fresh.withColumn("is_reserved", F.lit(1)), ["room_number"])})
+    flagged = fresh.withColumn("is_reserved", F.lit(1))
+    return Change(upsert={"room": Upsert(reusable(flagged), ["room_number"])})
 
 
 def mark_rooms_reserved(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -38,7 +40,7 @@ def mark_rooms_reserved(spark: SparkSession, source: Source, target: Target = No
     store = open_store(spark, source, target)
     before = store["room"]
     entered = store["desk_log"].where(is_entry("insert", "reservation_room"))
-    links = store["reservation_room"].select("reservation_id", F.col("room_id").alias("room_number"))
+    links = store["reservation_room"].withColumnRenamed("room_id", "room_number")
     links = links.unionByName(entered.select("reservation_id", "room_number"))
     unflagged = before.where(~is_flagged()).select("room_number")
     relevant = lookup(links, unflagged, "room_number", "left_semi")

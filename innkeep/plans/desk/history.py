@@ -16,7 +16,9 @@ from innkeep.sources.log import entries, is_entry
 from innkeep.sources.tables import Change, Source, Target, open_store
 
 
-def customer_status_history(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def customer_status_history(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Write `customer_status_history`: which status each customer held from which entry to which.
 
     Version 1 is the stored status. Each update that names a different allowed status, or none,

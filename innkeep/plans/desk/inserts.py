@@ -29,20 +29,21 @@ from innkeep.schema import TABLES, Table
 from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Change, Source, Tables, Target
 
-KEY_TAKEN = "the key is already taken"
 
-
-def decide_inserts(table: Table, tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
-    """Judge insert entries for one table, and say what they add to it."""
+def judge_inserts(table: Table, tables: Tables, entries: DataFrame) -> DataFrame:
+    """One decision per insert entry for a table, with the row that it would add."""
     stored = tables[table.name]
     rows = materialize(verdicts.check_parents(screen_inserts(entries, table), table, tables))
     if table.identity:
         last_key = verdicts.highest_key(stored, table)
-        decisions = verdicts.number_accepted(verdicts.accept_rest(rows), table.id, last_key)
-    else:
-        unique = verdicts.first_wins(rows, table.key, "duplicate", KEY_TAKEN, taken=stored)
-        decisions = verdicts.accept_rest(unique)
-    decisions = reusable(decisions)
+        return reusable(verdicts.number_accepted(verdicts.accept_rest(rows), table.id, last_key))
+    unique = verdicts.first_wins(rows, table.key, verdicts.duplicate, taken=stored)
+    return reusable(verdicts.accept_rest(unique))
+
+
+def decide_inserts(table: Table, tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
+    """Judge insert entries, and say what they add. Room links also flag their rooms."""
+    decisions = judge_inserts(table, tables, entries)
     accepted = decisions.where(verdicts.is_accepted())
     change = Change(append={table.name: accepted.select(*table.columns)})
     if table.name != "reservation_room":
@@ -66,7 +67,7 @@ def insert_step(table_name: str) -> Step:
 def _run(
     spark: SparkSession, source: Source, target: Target, table_name: str, *shown: str
 ) -> DataFrame:
-    """Run the step and list its decisions; columns not `shown` always are null if refused."""
+    """Run the step and list its decisions. A refused entry keeps only the `shown` columns."""
     step = insert_step(table_name)
     decisions = run_steps(spark, source, target, step)[step.decisions]
     values = [

@@ -14,9 +14,7 @@ from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.moves import apply_moves, link_history
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.flags import flag_rooms
-from innkeep.plans.desk.inserts import KEY_TAKEN
 from innkeep.plans.desk.steps import Step, run_steps
-from innkeep.plans.desk.updates import NO_SUCH_ROW
 from innkeep.schema import TABLES
 from innkeep.sources.tables import Change, Source, Tables, Target
 
@@ -31,8 +29,7 @@ def decide_moves(links: DataFrame, steps: DataFrame) -> DataFrame:
     decided = decided.withColumns(
         {name: F.when(found, F.col(name)) for name in ("outcome", "reason")}
     )
-    decided = verdicts.refuse(decided, "not_found", F.when(~found, NO_SUCH_ROW))
-    decided = verdicts.refuse(decided, "duplicate", F.when(~F.col("applied"), KEY_TAKEN))
+    decided = verdicts.duplicate(verdicts.not_found(decided, ~found), ~F.col("applied"))
     return verdicts.accept_rest(decided)
 
 
@@ -80,9 +77,9 @@ def decide_room_moves(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Ch
         )
     )
     entered = decided.where("applied").selectExpr("new_item AS room_number")
-    moved = Change(replace={"reservation_room": standing, "moved_links": standing.where("moves > 0")})
+    moved = {"reservation_room": standing, "moved_links": standing.where("moves > 0")}
     decisions = decided.select("entry_id", "outcome", "reason")
-    return decisions, moved | flag_rooms(tables["room"], entered)
+    return decisions, Change(replace=moved) | flag_rooms(tables["room"], entered)
 
 
 CHANGE_ORDERS = Step(

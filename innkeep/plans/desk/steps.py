@@ -23,10 +23,10 @@ from innkeep.operators.verdicts import is_refused
 from innkeep.session import concurrently
 from innkeep.sources.log import entries, is_entry
 from innkeep.sources.scratch import materialize
-from innkeep.sources.tables import Change, Source, Store, Tables, Target, open_store
+from innkeep.sources.tables import Change, Source, Store, Target, open_store
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Step:
     """How to apply some kinds of entry, each a pair of verb and entity.
 
@@ -37,16 +37,12 @@ class Step:
     name: str
     kinds: Sequence[tuple[str, str | None]]
     columns: Sequence[str]
-    decide: Callable[[Tables, DataFrame], tuple[DataFrame, Change]]
+    decide: Callable[[Store, DataFrame], tuple[DataFrame, Change]]
 
     @property
     def decisions(self) -> str:
         return f"{self.name}_decisions"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.name}_quarantine"
-
     def prepare(self, store: Store, log: DataFrame) -> Change:
         """Decide this step's new entries of `log` against the store, without publishing yet."""
         kind = reduce(or_, (is_entry(*kind) for kind in self.kinds))
@@ -73,13 +69,16 @@ def undecided(store: Store, candidates: DataFrame) -> DataFrame:
     return materialize(lookup(candidates, decided, "entry_id", "left_anti"))
 
 
-def run_steps(spark: SparkSession, source: Source, target: Target, *steps: Step) -> Store:
-    """Apply independent steps to the source's log and publish all their changes as one."""
-    store = open_store(spark, source, target)
-    changes = concurrently(
-        spark, lambda index: steps[index].prepare(store, store["desk_log"]), range(len(steps))
-    )
+def apply_steps(store: Store, log: DataFrame, *steps: Step) -> None:
+    """Decide independent steps side by side, and publish all their changes as one."""
+    changes = concurrently(store.spark, lambda step: step.prepare(store, log), steps)
     change = reduce(or_, changes.values())
     if change.tables:
         store.publish(change)
+
+
+def run_steps(spark: SparkSession, source: Source, target: Target, *steps: Step) -> Store:
+    """Apply steps to the source's own log, and return the tables as they then stand."""
+    store = open_store(spark, source, target)
+    apply_steps(store, store["desk_log"], *steps)
     return store

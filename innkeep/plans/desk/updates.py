@@ -1,68 +1,69 @@
-"""Changing stored rows by key. An entry is applied whole or refused whole."""
+"""Changing stored rows by key.
+
+An entry is applied whole or refused whole: as unreadable, as invalid, or as not_found if no row
+has its key. Only the values that it sets are checked, so a faulty stored row can be corrected one
+column at a time. Each column ends with the value of the last accepted entry that names it.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
 from innkeep.operators import verdicts
 from innkeep.operators.frames import union_all
-from innkeep.operators.joins import lookup, with_presence
+from innkeep.operators.joins import lookup
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk import screening
-from innkeep.plans.desk.inserts import decide_inserts
+from innkeep.plans.desk.inserts import judge_inserts
 from innkeep.plans.desk.steps import Step, run_steps
-from innkeep.schema import START, TABLES
+from innkeep.schema import START, TABLES, Table
 from innkeep.sources.log import is_entry
 from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Change, Source, Tables, Target, Upsert
 
-NO_SUCH_ROW = "no row has this key"
-
-_PAYMENT = TABLES["payment"]
 _CUSTOMER = TABLES["hotel_customer"]
 
 
-def decide_payment_updates(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
-    """Judge changes to payments, and give the payments that they alter."""
-    stored = tables["payment"]
-    rows = screening.screen_updates(entries, _PAYMENT)
-    rows = with_presence(rows, stored.select("payment_id"), "is_stored")
-    rows = verdicts.refuse(rows, "not_found", F.when(~F.col("is_stored"), NO_SUCH_ROW))
-    decisions = materialize(verdicts.accept_rest(rows).drop("is_stored"))
-    latest = screening.latest_settings(decisions.where(verdicts.is_accepted()), _PAYMENT)
-    changed = screening.apply_settings(stored.join(latest, "payment_id"), _PAYMENT)
-    return decisions, Change(upsert={"payment": Upsert(changed, _PAYMENT.key)})
+def decide_updates(table: Table, tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
+    """Judge update entries for one table, and give the rows that they alter."""
+    rows = screening.screen_updates(entries, table)
+    rows = verdicts.require_stored(rows, tables[table.name].select(table.id))
+    decisions = materialize(verdicts.accept_rest(rows))
+    return decisions, _altered_rows(table, tables, decisions)
 
 
 def decide_customer_changes(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
     """Judge a mix of new customers and changes to customers, and give the rows that result."""
-    stored = tables["hotel_customer"]
-    inserts, _ = decide_inserts(_CUSTOMER, tables, entries.where(is_entry("insert")))
-    inserts = inserts.withColumns(
+    inserts = judge_inserts(_CUSTOMER, tables, entries.where(is_entry("insert"))).withColumns(
         {f"sets_{field.name}": F.lit(True) for field in _CUSTOMER.payload_fields}
     )
-    customers = stored.select("customer_id", F.lit(START).alias("since")).union(
-        inserts.where(verdicts.is_accepted()).select("customer_id", "entry_id")
-    )
+    stored = tables["hotel_customer"].select("customer_id", F.lit(START).alias("since"))
+    added = inserts.where(verdicts.is_accepted()).select("customer_id", "entry_id")
     updates = screening.screen_updates(entries.where(is_entry("update")), _CUSTOMER)
-    updates = lookup(updates, customers, "customer_id")
+    updates = lookup(updates, stored.union(added), "customer_id")
     too_early = F.col("since").isNull() | (F.col("since") > F.col("entry_id"))
-    updates = verdicts.refuse(updates, "not_found", F.when(too_early, NO_SUCH_ROW)).drop("since")
+    updates = verdicts.accept_rest(verdicts.not_found(updates, too_early)).drop("since")
+    decisions = materialize(union_all([inserts, updates]))
+    return decisions, _altered_rows(_CUSTOMER, tables, decisions)
 
-    decisions = materialize(union_all([inserts, verdicts.accept_rest(updates)]))
-    latest = screening.latest_settings(decisions.where(verdicts.is_accepted()), _CUSTOMER)
-    changed = screening.apply_settings(lookup(latest, stored, "customer_id"), _CUSTOMER)
-    return decisions, Change(upsert={"hotel_customer": Upsert(reusable(changed), _CUSTOMER.key)})
+
+def _altered_rows(table: Table, tables: Tables, decisions: DataFrame) -> Change:
+    latest = screening.latest_settings(decisions.where(verdicts.is_accepted()), table)
+    altered = screening.apply_settings(lookup(latest, tables[table.name], table.id), table)
+    return Change(upsert={table.name: Upsert(reusable(altered), table.key)})
+
+
+def update_step(table_name: str) -> Step:
+    """The step that applies the update entries of one record table."""
+    table = TABLES[table_name]
+    kinds, columns = [("update", table_name)], screening.log_columns(table)
+    return Step(f"update_{table_name}", kinds, columns, partial(decide_updates, table))
 
 
-UPDATE_PAYMENTS = Step(
-    "update_payment",
-    [("update", "payment")],
-    ["payment_id", "entered_at", "payload"],
-    decide_payment_updates,
-)
 MERGE_CUSTOMERS = Step(
     "merge_hotel_customer",
     [("insert", "hotel_customer"), ("update", "hotel_customer")],
@@ -71,18 +72,28 @@ MERGE_CUSTOMERS = Step(
 )
 
 
+def _run(spark: SparkSession, source: Source, target: Target, table_name: str) -> DataFrame:
+    step, key = update_step(table_name), TABLES[table_name].id
+    store = run_steps(spark, source, target, step)
+    accepted = store[step.decisions].where(verdicts.is_accepted())
+    counts = accepted.groupBy(key).agg(F.count("*").alias("updates"))
+    return store[table_name].join(counts, key, "left").withColumn("updates", or_zero("updates"))
+
+
 def keyed_update(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Apply the desks' settlements and corrections to `payment`.
 
-    Each column ends with the value of the last accepted entry that names it. Only the values an
-    entry sets are checked, so a faulty stored payment can be corrected one column at a time.
-    Returns every payment as published, with the number of accepted entries as `updates`.
+    Returns every payment as published, with the number of its accepted entries as `updates`.
+    """
+    return _run(spark, source, target, "payment")
+
+
+def update_rooms(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Apply new prices, descriptions and other corrections to `room`.
+
+    Returns every room as published, with the number of its accepted entries as `updates`.
     """
-    store = run_steps(spark, source, target, UPDATE_PAYMENTS)
-    accepted = store[UPDATE_PAYMENTS.decisions].where(verdicts.is_accepted())
-    counts = accepted.groupBy("payment_id").agg(F.count("*").alias("updates"))
-    payments = store["payment"].join(counts, "payment_id", "left")
-    return payments.withColumn("updates", or_zero("updates"))
+    return _run(spark, source, target, "room")
 
 
 def merge_customers(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -1 +1 @@
-"""Models learnt from the records. Each is fitted on aggregates, so it reads its tables only once."""
+"""Models learnt from the records. Each is fitted on aggregates rather than on the rows."""

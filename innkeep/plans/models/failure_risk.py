@@ -32,10 +32,11 @@ def payment_failure_risk(
     thousand weighted rows however many payments there are. `failed` is what really happened, null
     for a payment that is neither Failed nor Completed.
     """
+    status = F.col("status")
     payments = open_tables(spark, source)["payment"].select(
         "payment_id",
         "pay_time",
-        F.when(F.col("status").isin("Failed", "Completed"), F.col("status") == "Failed").alias("failed"),
+        F.when(status.isin("Failed", "Completed"), status == "Failed").alias("failed"),
         F.when(F.col("method").isin(*PAYMENT_METHODS), F.col("method")).alias("method"),
         ascii_lower("currency").alias("currency"),
         F.floor(F.hour("pay_time") / HOURS_PER_SHIFT).alias("shift"),
@@ -50,7 +51,7 @@ def payment_failure_risk(
 
 def _features(currencies: list[str]) -> list[Column]:
     features = [F.col("method") == method for method in PAYMENT_METHODS]
-    features += [F.col("currency").eqNullSafe(currency) for currency in currencies]
+    features += [F.col("currency") == currency for currency in currencies]
     features += [F.col("shift") == shift for shift in range(24 // HOURS_PER_SHIFT)]
     features += [F.col("size"), F.col("size").isNull(), F.col("is_refund")]
     return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
@@ -62,9 +63,14 @@ def _fit(counts: DataFrame) -> Column:
     common = usage.orderBy(F.desc("uses"), "currency").take(OWN_CURRENCIES)
     if not common:
         return F.lit(0.5)
-    features = _features([row.currency for row in common])
-    # Sums taken in a fixed order make a rerun give the very same weights.
-    ordered = counts.repartition(1).sortWithinPartitions(*_TRAITS, "failed")
+    currencies = [row.currency for row in common if row.currency is not None]
+    features = _features(currencies)
+    # With the rare currencies merged, the number of rows no longer depends on the data. They are
+    # summed in a fixed order, so that a rerun gives the very same weights.
+    own_currency = F.when(F.col("currency").isin(currencies), F.col("currency"))
+    cells = counts.withColumn("currency", own_currency).groupBy(*_TRAITS, "failed")
+    cells = cells.agg(F.sum("count").alias("count"))
+    ordered = cells.repartition(1).sortWithinPartitions(*_TRAITS, "failed")
     training = ordered.select(
         array_to_vector(F.array(*features)).alias("features"),
         F.col("failed").cast("double").alias("label"),

@@ -15,7 +15,10 @@ from innkeep.sources.tables import Source, open_tables
 
 
 def _per_field(
-    log: DataFrame, verbs: Column, wanted: Callable[[Field], bool], detail: Callable[[Field], Column]
+    log: DataFrame,
+    verbs: Column,
+    wanted: Callable[[Field], bool],
+    detail: Callable[[Field], Column],
 ) -> DataFrame:
     """One row per readable entry and `wanted` column of its entity, with the column's `detail`.
 
@@ -61,7 +64,10 @@ def typed_log_values(spark: SparkSession, source: Source) -> DataFrame:
             )
         )
 
-    typed = {"number_value": converted(INT, ID, MONEY, to=ID), "time_value": converted(DATE, TIME, to=TIME)}
+    typed = {
+        "number_value": converted(INT, ID, MONEY, to=ID),
+        "time_value": converted(DATE, TIME, to=TIME),
+    }
     state = (
         F.when(empty_as_null(text).isNull(), "missing")
         .when(F.col("number_value").isNull() & F.col("time_value").isNull(), "unreadable")

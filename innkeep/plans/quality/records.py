@@ -15,11 +15,14 @@ from innkeep.functions.rules import breaches, excess
 from innkeep.operators.frames import union_all
 from innkeep.plans.views import key_pair
 from innkeep.schema import TABLES, Field
-from innkeep.sources.log import is_entry
+from innkeep.sources.log import entries, is_entry, logged_key
+from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Source, Tables, open_tables
 
 
-def _findings(tables: Tables, rule: str, describe: Callable[[Field], dict[str, Column]]) -> DataFrame:
+def _findings(
+    tables: Tables, rule: str, describe: Callable[[Field], dict[str, Column]]
+) -> DataFrame:
     """One row per value that breaks a rule of this kind, from a single scan of each table."""
     found = []
     for table in TABLES.values():
@@ -33,7 +36,8 @@ def _findings(tables: Tables, rule: str, describe: Callable[[Field], dict[str, C
             findings.append(F.struct(broken.alias("broken"), *details))
             any_broken |= broken
         row = [F.lit(table.name).alias("table_name"), F.col(table.id).alias("row_id")]
-        found.append(tables[table.name].where(any_broken).select(*row, F.inline(F.array(*findings))))
+        faulty = tables[table.name].where(any_broken)
+        found.append(faulty.select(*row, F.inline(F.array(*findings))))
     return union_all(found).where("broken").drop("broken")
 
 
@@ -71,7 +75,7 @@ def check_format(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_range(spark: SparkSession, source: Source) -> DataFrame:
-    """Under-age persons, impossible floors and stays that end before they begin, and by how much."""
+    """Under-age persons, impossible floors and stays with swapped dates, and by how much."""
 
     def describe(field: Field) -> dict[str, Column]:
         return {"rule_name": F.lit(field.bounds.name), "excess": excess(field)}
@@ -88,16 +92,19 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     supplied = [table for table in TABLES.values() if not table.identity]
     stored = union_all(tables[table.name].select(*key_pair(table)) for table in supplied)
 
-    claim = F.lit(None)
-    for table in supplied:
-        columns = [table[name].log_column for name in table.key]
-        complete = is_entry("insert", table.name)
-        for column in columns:
-            complete &= F.col(column).isNotNull()
-        claim = F.when(complete, F.struct(*key_pair(table, columns))).otherwise(claim)
-    inserts = tables["desk_log"].where(is_entry("insert")).select("entry_id", claim.alias("claim"))
-    entered = inserts.dropna().select("entry_id", "claim.*").distinct()
-
+    inserts = entries(
+        tables["desk_log"],
+        is_entry("insert") & F.col("entity").isin([table.name for table in supplied]),
+        ["entity", "person_id", "room_number", "service_id", "reservation_id"],
+    )
+    inserts = materialize(inserts)
+    entered = union_all(
+        inserts.where(F.col("entity") == table.name)
+        .select("entry_id", *logged_key(table))
+        .dropna()
+        .select("entry_id", *key_pair(table))
+        for table in supplied
+    )
     return (
         union_all([stored, entered])
         .groupBy("table_name", "key1", "key2")
@@ -111,7 +118,7 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
-    """The ids that rows refer to but that their parent table lacks, with the number of such rows."""
+    """The ids that rows refer to but their parent table lacks, with the number of such rows."""
     tables = open_tables(spark, source)
 
     def orphans(name: str, key: Field) -> DataFrame:
@@ -131,4 +138,4 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
             )
         )
 
-    return union_all(orphans(name, key) for name, table in TABLES.items() for key in table.foreign_keys)
+    return union_all(orphans(name, key) for name in TABLES for key in TABLES[name].foreign_keys)

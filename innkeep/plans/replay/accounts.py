@@ -6,7 +6,7 @@ Whatever bears on a balance is handed on as *postings*: amounts that count for a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
@@ -16,16 +16,15 @@ from innkeep.operators.joins import lookup
 from innkeep.operators.moves import link_history
 from innkeep.operators.ordered import highest, running, total
 from innkeep.operators.skew import reusable
-from innkeep.plans.billing.balances import AMOUNTS, amount_due, balance_columns
+from innkeep.plans.billing.balances import amount_due, balance_columns
 from innkeep.plans.desk import screening
-from innkeep.plans.desk.inserts import KEY_TAKEN
 from innkeep.plans.desk.relinking import decide_moves
-from innkeep.plans.desk.updates import NO_SUCH_ROW
 from innkeep.plans.replay.timelines import (
     Lifespans,
     Segment,
     Versions,
     alive,
+    life,
     require_parents,
     until,
     with_end,
@@ -36,26 +35,18 @@ from innkeep.sources.scratch import materialize
 _SUMS = ("stays", "stay_total", "orders", "order_total", "paid")
 
 
-def life(key: str, end: Column | str) -> Column:
-    """Name one life of a row that may be deleted and added again, by the entry that ends it."""
-    end = F.col(end) if isinstance(end, str) else end
-    return F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("id"), end.alias("until"))).cast(
-        "struct<id:bigint,until:bigint>"
-    )
-
-
 def replay_payments(segment: Segment, customers: Versions) -> DataFrame:
     """Replay `payment`, and return the postings of `paid` amounts."""
     table = TABLES["payment"]
-    inserts = require_parents(customers.at(segment.inserts("payment"), "customer_id"), table)
+    inserts = customers.at(segment.inserts("payment"), "customer_id")
+    inserts = require_parents(inserts, table.foreign_keys)
     inserted = segment.issue_keys("payment", inserts.withColumn("until", until("hotel_customer")))
     stored = with_end(segment.tables["payment"], customers, "customer_id", "until")
     new = inserted.where(verdicts.is_accepted()).selectExpr(*stored.columns, "entry_id AS born")
     payments = Lifespans(table, stored.withColumn("born", F.lit(START)).unionByName(new))
 
     updates = payments.at(segment.updates("payment"), "payment_id", "customer_id", "amount")
-    updates = verdicts.refuse(updates, "not_found", F.when(~alive("payment"), NO_SUCH_ROW))
-    updates = materialize(verdicts.accept_rest(updates))
+    updates = materialize(verdicts.accept_rest(verdicts.not_found(updates, ~alive("payment"))))
     applied = updates.where(verdicts.is_accepted())
     settled = lookup(payments.survivors(), screening.latest_settings(applied, table), "payment_id")
     segment.decisions.extend([inserted, updates])
@@ -76,8 +67,8 @@ def replay_payments(segment: Segment, customers: Versions) -> DataFrame:
     )
 
 
-def replay_orders(segment: Segment, customers: Versions, services: Lifespans) -> DataFrame:
-    """Replay `service_customer`, and return the postings of `orders` and their `order_total`."""
+def _order_steps(segment: Segment, customers: Versions, services: Lifespans) -> DataFrame:
+    """New and switched orders as steps on the services of one life of their customer."""
     adds = F.col("verb") == "insert"
     steps = segment.log.where(F.col("entity") == "service_customer").select(
         "entry_id",
@@ -87,23 +78,28 @@ def replay_orders(segment: Segment, customers: Versions, services: Lifespans) ->
         F.when(adds, F.col("service_id")).otherwise(F.col("new_service_id")).alias("new_item"),
     )
     steps = customers.at(verdicts.begin(steps), "customer_id", "status")
-    steps = with_end(services.at(steps, "new_item", "required_status"), services, "item", "item_end")
-    steps = require_parents(steps, TABLES["service_customer"]).withColumns(
-        {
-            "status": F.col("hotel_customer.status"),
-            "required_status": F.col("hotel_service.required_status"),
-            "owner": life("customer_id", until("hotel_customer")),
-            "item": F.when(F.col("entry_id") < F.col("item_end"), F.col("item")),
-        }
-    )
-    steps = verdicts.refuse_ineligible(steps)
-    stored = with_end(segment.tables["service_customer"].distinct(), customers, "customer_id", "end")
-    stored = stored.select(life("customer_id", "end").alias("owner"), F.col("service_id").alias("item"))
-    stored = reusable(stored)
-    decided = decide_moves(
-        stored, steps.select("entry_id", "owner", "item", "new_item", "adds", "outcome", "reason")
+    steps = services.at(steps, "new_item", "required_status")
+    steps = require_parents(steps, TABLES["service_customer"].foreign_keys)
+    steps = steps.select("*", "hotel_customer.status", "hotel_service.required_status")
+    return with_end(verdicts.refuse_ineligible(steps), services, "item", "item_until").select(
+        "entry_id",
+        life("customer_id", until("hotel_customer")).alias("owner"),
+        F.when(F.col("entry_id") < F.col("item_until"), F.col("item")).alias("item"),
+        "new_item",
+        "adds",
+        "outcome",
+        "reason",
     )
 
+
+def replay_orders(segment: Segment, customers: Versions, services: Lifespans) -> DataFrame:
+    """Replay `service_customer`, and return the postings of `orders` and their `order_total`."""
+    stored = segment.tables["service_customer"].distinct()
+    stored = with_end(stored, customers, "customer_id", "until")
+    stored = stored.select(life("customer_id", F.col("until")), "service_id")
+    stored = reusable(stored.toDF("owner", "item"))
+    decided = decide_moves(stored, _order_steps(segment, customers, services))
+
     catalogue = services.rows.selectExpr("service_id AS item", "price", "born", "until")
     orders = materialize(
         lookup(link_history(stored, decided), catalogue, "item").select(
@@ -131,10 +127,10 @@ def replay_assignments(segment: Segment, staff: Versions, services: Lifespans) -
     """Replay `service_personnel`. A member who leaves and returns may be assigned afresh."""
     table = TABLES["service_personnel"]
     inserts = services.at(staff.at(segment.inserts(table.name), "personnel_id"), "service_id")
-    inserts = require_parents(inserts, table).withColumn("leaves", until("personnel"))
+    inserts = require_parents(inserts, table.foreign_keys).withColumn("leaves", until("personnel"))
     stored = with_end(segment.tables[table.name].distinct(), staff, "personnel_id", "leaves")
     key = [*table.key, "leaves"]
-    decided = verdicts.first_wins(inserts, key, "duplicate", KEY_TAKEN, taken=stored)
+    decided = verdicts.first_wins(inserts, key, verdicts.duplicate, taken=stored)
     decided = materialize(verdicts.accept_rest(decided))
     links = stored.unionByName(decided.where(verdicts.is_accepted()).select(*key))
     links = with_end(links, services, "service_id", "closes")
@@ -150,19 +146,16 @@ def answer_enquiries(segment: Segment, persons: Lifespans, postings: DataFrame)
 
     asked = enquiries.select("customer_id").distinct()
     spans = postings.where("since < until").groupBy("customer_id", "since", "until")
-    spans = spans.agg(*(F.sum(name).alias(name) for name in _SUMS))
-    steps = (
-        lookup(spans, asked, "customer_id", "inner")
-        .selectExpr("*", "stack(2, since, 1, until, -1) AS (entry_id, sign)")
-        .where(F.col("entry_id") < NEVER)
-        .select("customer_id", "entry_id", *((F.col(n) * F.col("sign")).alias(f"{n}_step") for n in _SUMS))
-    )
-    sums = {name: total(F.col(f"{name}_step")) for name in _SUMS}
-    standing = running(reusable(union_all([enquiries, steps])), ["customer_id"], ["entry_id"], **sums)
-    answers = standing.where(F.col("is_known").isNotNull()).select(
-        "entry_id", "is_known", *balance_columns(amount_due(), or_zero("paid"))
+    spans = spans.agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias("posted"))
+    steps = lookup(spans, asked, "customer_id", "inner").selectExpr(
+        "customer_id", "posted", "stack(2, since, 1, until, -1) AS (entry_id, sign)"
     )
-    answers = answers.withColumns({name: F.when(F.col("is_known"), F.col(name)) for name in AMOUNTS})
-    unknown = F.when(~F.col("is_known"), NO_SUCH_ROW)
-    answers = verdicts.refuse(verdicts.begin(answers), "unknown_person", unknown)
+    sequence = reusable(union_all([enquiries, steps.where(F.col("entry_id") < NEVER)]))
+    sums = {name: total(F.col("posted")[name] * F.col("sign")) for name in _SUMS}
+    standing = running(sequence, ["customer_id"], ["entry_id"], **sums)
+
+    is_known = F.col("is_known")
+    amounts = balance_columns(F.when(is_known, amount_due()), F.when(is_known, or_zero("paid")))
+    answers = verdicts.begin(standing.where(is_known.isNotNull()).select("*", *amounts))
+    answers = verdicts.refuse(answers, "unknown_person", F.when(~is_known, "no such person"))
     segment.decisions.append(verdicts.accept_rest(answers, "answered"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 from functools import partial, reduce
-from operator import call, or_
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.operators import verdicts
@@ -18,7 +18,7 @@ from innkeep.plans.replay.registers import BLOCKERS, replay_register
 from innkeep.plans.replay.stays import replay_stays
 from innkeep.plans.replay.timelines import Segment
 from innkeep.schema import NEVER, START, TABLES
-from innkeep.session import concurrently
+from innkeep.session import concurrently, side_by_side
 from innkeep.sources.log import is_entry
 from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Change, Source, Store, Target, open_store
@@ -72,44 +72,54 @@ def replay_desk_log(
     return store["replay_decisions"]
 
 
-def _replay_segment(store: Store, entries: DataFrame) -> Change:
-    spark = store.spark
-    is_call = F.col("verb").isin(*CALLS)
+def _is_call() -> Column:
+    return F.col("verb").isin(*CALLS)
+
+
+def _open_segment(store: Store, entries: DataFrame) -> Segment:
     kinds = (is_entry(verb) & F.col("entity").isin(names) for verb, names in ENTITIES.items())
-    supported = reduce(or_, kinds, is_call).eqNullSafe(True)
+    supported = entries.where(reduce(or_, kinds, _is_call()))
 
     def last_key(name: str) -> int:
         issued = store.marks.get(f"last_{name}", START)
         return max(issued, verdicts.highest_key(store[name], TABLES[name]))
 
-    segment = Segment(
+    numbered = [name for name, table in TABLES.items() if table.identity]
+    return Segment(
         tables={name: store[name] for name in TABLES},
-        log=entries.where(supported).withColumn("entity", F.when(~is_call, F.col("entity"))),
-        last_keys=concurrently(spark, last_key, [t.name for t in TABLES.values() if t.identity]),
+        log=supported.withColumn("entity", F.when(~_is_call(), F.col("entity"))),
+        last_keys=concurrently(store.spark, last_key, numbered),
     )
-    timelines = reduce(or_, concurrently(spark, partial(replay_register, segment), BLOCKERS).values())
+
+
+def _replay_segment(store: Store, entries: DataFrame) -> Change:
+    segment = _open_segment(store, entries)
+    registers = concurrently(store.spark, partial(replay_register, segment), BLOCKERS)
+    timelines = reduce(or_, registers.values())
     customers, services = timelines["hotel_customer"], timelines["hotel_service"]
-    parts = [
-        partial(accounts.replay_assignments, segment, timelines["personnel"], services),
-        partial(accounts.replay_orders, segment, customers, services),
-        partial(accounts.replay_payments, segment, customers),
-        partial(replay_stays, segment, customers, timelines["room"], timelines["room_type"]),
-    ]
-    _, *postings = concurrently(spark, call, parts).values()
+    _, *postings = side_by_side(
+        store.spark,
+        lambda: accounts.replay_assignments(segment, timelines["personnel"], services),
+        lambda: accounts.replay_orders(segment, customers, services),
+        lambda: accounts.replay_payments(segment, customers),
+        lambda: replay_stays(segment, customers, timelines["room"], timelines["room_type"]),
+    )
     accounts.answer_enquiries(segment, timelines["person"], union_all(postings))
 
+    decisions = _all_decisions(segment, entries)
+    numbered_table = F.when(_is_call(), "reservation").otherwise(F.col("entity"))
+    issued = decisions.dropna(subset=["new_id"]).groupBy(numbered_table).max("new_id")
+    marks = {f"last_{name}": key for name, key in [*segment.last_keys.items(), *issued.collect()]}
+    tables = Change(replace=segment.final, marks=marks)
+    return tables | record_decisions("replay", entries, decisions)
+
+
+def _all_decisions(segment: Segment, entries: DataFrame) -> DataFrame:
     verdict = ["entry_id", "outcome", "reason"]
     judged = union_all(
         rows.select(*verdict, *(name for name in _DETAILS if name in rows.columns))
         for rows in segment.decisions
-    )
+    ).select(*verdict, *_DETAILS)
     decisions = entries.select("entry_id", "verb", "entity").join(judged, "entry_id", "left")
     unknown = F.when(verdicts.is_open(), "no such kind of entry")
-    decisions = verdicts.refuse(decisions, "unsupported", unknown)
-    decisions = materialize(decisions.select("entry_id", "verb", "entity", *verdict[1:], *_DETAILS))
-
-    issued = decisions.dropna(subset=["new_id"])
-    issued = issued.groupBy(F.when(is_call, "reservation").otherwise(F.col("entity"))).max("new_id")
-    last_keys = {**segment.last_keys, **dict(issued.collect())}
-    marks = {f"last_{name}": key for name, key in last_keys.items()}
-    return Change(replace=segment.final, marks=marks) | record_decisions("replay", entries, decisions)
+    return materialize(verdicts.refuse(decisions, "unsupported", unknown))

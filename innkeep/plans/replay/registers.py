@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innkeep.functions.money import or_zero
 from innkeep.operators import verdicts
-from innkeep.operators.frames import union_all
+from innkeep.operators.frames import same_rows, union_all
 from innkeep.operators.joins import lookup
 from innkeep.operators.ordered import running, total
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.deletes import ROLES
-from innkeep.plans.desk.updates import NO_SUCH_ROW
-from innkeep.plans.replay.timelines import Lifespans, Segment, Versions, require_parents, same_rows
+from innkeep.plans.replay.timelines import Lifespans, Segment, Versions, require_parents
 from innkeep.schema import NEVER, START, TABLES
 from innkeep.session import concurrently
 from innkeep.sources.scratch import materialize
@@ -29,70 +31,70 @@ def replay_register(segment: Segment, name: str) -> dict[str, Lifespans | Versio
     assumption holds. Effects only reach forward, so each turn gets a longer stretch of the log
     right; two turns nearly always suffice.
     """
-    table, children = TABLES[name], list(BLOCKERS[name])
-    spark = segment.log.sparkSession
+    spark, children = segment.spark, list(BLOCKERS[name])
     inserted = segment.issue_keys(name, segment.inserts(name))
-    born = Lifespans(table, segment.births(name, inserted).withColumn("until", F.lit(NEVER)))
+    born = Lifespans(TABLES[name], segment.births(name, inserted).withColumn("until", F.lit(NEVER)))
     requests = materialize(born.judge_deletes(segment.deletes(name)))
     inserts = concurrently(spark, segment.inserts, children)
     updates = concurrently(spark, segment.updates, children)
 
-    def replay_child(child: str) -> Versions:
-        (reference,) = TABLES[child].foreign_keys
-        with_parent = parent.at(inserts[child], reference.name)
+    def replay_child(parent: Lifespans, child: str) -> Versions:
+        (foreign_key,) = TABLES[child].foreign_keys
+        with_parent = parent.at(inserts[child], foreign_key.name)
         entries = {
-            "insert": require_parents(with_parent, TABLES[child]).drop(name),
+            "insert": require_parents(with_parent, [foreign_key]).drop(name),
             "update": updates[child],
             "delete": segment.deletes(child),
         }
         return Versions.replay(TABLES[child], segment.tables[child], entries)
 
-    def successes(deletes: DataFrame) -> DataFrame:
-        return deletes.where(F.col("outcome") == verdicts.DELETED).select("entry_id")
-
+    succeeds = F.col("outcome") == verdicts.DELETED
     assumed = requests
     while True:
-        parent = born.ended_by(assumed)
-        timelines = concurrently(spark, replay_child, children)
-        deletes = _judge_deletes(requests, name, timelines)
-        if not children or same_rows(successes(assumed), successes(deletes)):
+        timelines = concurrently(spark, partial(replay_child, born.ended_by(assumed)), children)
+        deletes = _judge_deletes(_with_child_counts(requests, name, timelines), name)
+        if same_rows(assumed.where(succeeds), deletes.where(succeeds), ["entry_id"]):
             break
         assumed = deletes
 
+    segment.decisions.extend([inserted, deletes, *(t.decisions() for t in timelines.values())])
     timelines[name] = born.ended_by(deletes)
-    segment.decisions.extend([inserted, deletes, *(timelines[c].decisions() for c in children)])
     segment.final.update({table: timeline.survivors() for table, timeline in timelines.items()})
     return timelines
 
 
-def _judge_deletes(requests: DataFrame, name: str, children: dict[str, Versions]) -> DataFrame:
-    """A row goes at the first request when it has no children. Later requests find nothing."""
+def _with_child_counts(requests: DataFrame, name: str, children: dict[str, Versions]) -> DataFrame:
+    """Add `in_<child>` to each delete request: how many of its rows then refer to the parent."""
+    if not children:
+        return requests
     key = TABLES[name].id
-    judged = requests
-    if children:
-        asked = requests.select(key).dropna().distinct()
-        changes = union_all(_child_counts(timeline, key) for timeline in children.values())
-        sequence = union_all([requests.withColumn("is_request", F.lit(True)), lookup(changes, asked, key, "left_semi")])
-        counts = {f"in_{child}": total(F.col(child)) for child in children}
-        judged = reusable(running(reusable(sequence), [key], ["entry_id"], **counts).where("is_request"))
-
-    unblocked = judged
-    for child in children:
-        unblocked = unblocked.where(F.col(f"in_{child}").isNull() | (F.col(f"in_{child}") == 0))
-    ends = unblocked.where(verdicts.is_open()).groupBy(key).agg(F.min("entry_id").alias("ended"))
-    judged = lookup(judged, ends, key)
-    judged = verdicts.refuse(judged, "not_found", F.when(F.col("ended") < F.col("entry_id"), NO_SUCH_ROW))
-    for child, outcome in BLOCKERS[name].items():
-        reason = F.when(F.col(f"in_{child}") > 0, f"{child} still refers to it")
-        judged = verdicts.refuse(judged, outcome, reason)
-    return materialize(verdicts.accept_rest(judged, verdicts.DELETED).select(*requests.columns))
+    changes = union_all(_count_changes(timeline, key) for timeline in children.values())
+    changes = lookup(changes, requests.select(key).distinct(), key, "inner")
+    sequence = reusable(union_all([requests.withColumn("is_request", F.lit(True)), changes]))
+    counts = {f"in_{child}": total(or_zero(child)) for child in children}
+    counted = running(sequence, [key], ["entry_id"], **counts).where("is_request")
+    return reusable(counted.select(*requests.columns, *counts))
 
 
-def _child_counts(child: Versions, key: str) -> DataFrame:
+def _count_changes(child: Versions, key: str) -> DataFrame:
     """The changes over time to the number of rows that refer to each parent."""
-    (reference,) = child.table.foreign_keys
-    parent, name = F.col(reference.name).alias(key), child.table.name
-    stored = child.stored.groupBy(parent).agg(F.count("*").alias(name))
+    (foreign_key,) = child.table.foreign_keys
+    stored = child.stored.groupBy(foreign_key.name).agg(F.lit(START), F.count("*"))
     applied = child.decisions().where(~verdicts.is_refused() & (F.col("verb") != "update"))
-    step = F.when(F.col("verb") == "insert", 1).otherwise(-1).alias(name)
-    return stored.withColumn("entry_id", F.lit(START)).unionByName(applied.select(parent, step, "entry_id"))
+    step = F.when(F.col("verb") == "insert", 1).otherwise(-1)
+    changes = stored.union(applied.select(foreign_key.name, "entry_id", step))
+    return changes.toDF(key, "entry_id", child.table.name)
+
+
+def _judge_deletes(requests: DataFrame, name: str) -> DataFrame:
+    """A row goes at the first request when it has no children. Later requests find nothing."""
+    key = TABLES[name].id
+    children = sum((F.col(f"in_{child}") for child in BLOCKERS[name]), F.lit(0))
+    ends = requests.where(verdicts.is_open() & (children == 0)).groupBy(key)
+    judged = lookup(requests, ends.agg(F.min("entry_id").alias("ended")), key)
+    judged = verdicts.not_found(judged, F.col("ended") < F.col("entry_id"))
+    for child, outcome in BLOCKERS[name].items():
+        reason = F.when(F.col(f"in_{child}") > 0, f"{child} still refers to it")
+        judged = verdicts.refuse(judged, outcome, reason)
+    judged = verdicts.accept_rest(judged, verdicts.DELETED)
+    return materialize(judged.select("entry_id", key, "outcome", "reason"))

@@ -1,4 +1,11 @@
-"""Replaying reservations: direct inserts, bookings, cancellations, room links and moves."""
+"""Replaying reservations: direct inserts, bookings, cancellations, room links and moves.
+
+An entry may name a reservation that the same segment creates. Which stay gets that id depends on
+all earlier bookings, and those may depend on such entries in turn. So the new stays that entries
+name are *assumed*, at first to be none, and the segment is worked out until the assumption holds.
+Effects only reach forward, so each attempt gets a longer stretch of the log right. A log that
+names only stored reservations takes a single attempt.
+"""
 
 from __future__ import annotations
 
@@ -9,158 +16,171 @@ from pyspark.sql import functions as F
 
 from innkeep.operators import verdicts
 from innkeep.operators.admission import Holds
-from innkeep.operators.frames import union_all
+from innkeep.operators.frames import same_rows, union_all
 from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.moves import link_history
 from innkeep.operators.ordered import as_of
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.booking import judge_requests, storable_total
 from innkeep.plans.desk.relinking import decide_moves
-from innkeep.plans.desk.updates import NO_SUCH_ROW
-from innkeep.plans.replay.accounts import life
 from innkeep.plans.replay.timelines import (
+    LIFE,
     Lifespans,
     Segment,
     Versions,
     alive,
-    same_rows,
+    life,
+    require_parents,
     until,
     with_end,
 )
 from innkeep.schema import NEVER, START, TABLES
-from innkeep.session import concurrently
+from innkeep.session import side_by_side
 from innkeep.sources.log import BOOKING_COLUMNS
 from innkeep.sources.scratch import materialize
 
 _RESERVATION = TABLES["reservation"]
-_NEW_STAY = [*_RESERVATION.columns, "entry_id", "stay_until", "booked_room"]
+_LINK = TABLES["reservation_room"]
+_NEW_STAY = [*_RESERVATION.columns, "entry_id", "customer_until", "booked_room"]
 
 
 @dataclass(frozen=True)
-class _Entries:
-    """The entries about stays, each with the state of its customer and rooms at that point."""
+class _Inputs:
+    """What no assumption changes: stored rows with their ends, and entries with their parents."""
 
+    stored_stays: DataFrame
+    stored_links: DataFrame
     inserts: DataFrame
     requests: DataFrame
     link_steps: DataFrame
 
 
+@dataclass(frozen=True)
+class _Attempt:
+    """What follows from the `assumed` new stays, before any booking is judged.
+
+    `stays` are the stored and the assumed ones, and `spans` says when each of their links held its
+    room. `deletes` and `link_steps` are decided.
+    """
+
+    assumed: DataFrame
+    stays: Lifespans
+    spans: DataFrame
+    deletes: DataFrame
+    link_steps: DataFrame
+
+    def flaggings(self) -> DataFrame:
+        """The entries that set the flag of a `room_number` by linking it."""
+        return self.link_steps.where("applied").selectExpr("new_item.id AS room_number", "entry_id")
+
+
 def replay_stays(
     segment: Segment, customers: Versions, rooms: Versions, types: Lifespans
 ) -> DataFrame:
-    """Replay `reservation`, `reservation_room` and the flags. Returns the postings of `stays`.
-
-    An entry may name a reservation that the same segment creates. Which stay gets that id depends
-    on all earlier bookings, and those may depend on such entries in turn. So the named new stays
-    are assumed, at first to be none, and the segment is worked out until the assumption holds.
-    Effects only reach forward, so each turn gets a longer stretch right. A log that names only
-    stored reservations takes a single turn.
-    """
-    entries = _gather(segment, customers, rooms, types)
-    stored = with_end(segment.tables["reservation"], customers, "customer_id", "until")
-    stored = stored.withColumn("born", F.lit(START))
-    links = with_end(segment.tables["reservation_room"].distinct(), rooms, "room_id", "end")
-    links = reusable(links.select(F.col("reservation_id").alias("owner"), life("room_id", "end").alias("item")))
-    named = union_all(rows.select("reservation_id") for rows in (segment.log, segment.tables["reservation_room"]))
+    """Replay `reservation`, `reservation_room` and the flags. Returns the postings of `stays`."""
+    inputs = _Inputs(
+        *side_by_side(
+            segment.spark,
+            lambda: with_end(segment.tables["reservation"], customers, "customer_id", "until"),
+            lambda: _stored_links(segment, rooms),
+            lambda: _inserts(segment, customers),
+            lambda: _requests(segment, customers, rooms, types),
+            lambda: _link_steps(segment, rooms),
+        )
+    )
+    named = union_all([segment.log, segment.tables["reservation_room"]]).select("reservation_id")
     named = named.where(F.col("reservation_id") > segment.last_keys["reservation"]).distinct()
 
-    assumed = entries.inserts.withColumn("reservation_id", F.lit(None).cast("bigint"))
-    assumed = assumed.select(*_NEW_STAY).where(F.lit(False))
+    unnumbered = inputs.inserts.withColumn("reservation_id", F.lit(None).cast("bigint"))
+    assumed = unnumbered.select(*_NEW_STAY).where(F.lit(False))
     while True:
-        known = Lifespans(_RESERVATION, stored.unionByName(_lifespans(assumed)))
-        deletes = known.judge_deletes(segment.deletes("reservation"))
-        deletes = verdicts.first_wins(deletes, _RESERVATION.key, "not_found", NO_SUCH_ROW)
-        deletes = materialize(verdicts.accept_rest(deletes, verdicts.DELETED))
-        known = Lifespans(_RESERVATION, materialize(known.ended_by(deletes).rows))
-        linked, spans = _replay_links(entries.link_steps, links, known, assumed)
-        created = _create_stays(segment, entries, known, linked, spans, assumed)
-        new_stays = created.where(verdicts.is_accepted()).withColumn("total", storable_total())
-        new_stays = new_stays.select(*_NEW_STAY)
+        attempt = _attempt(segment, inputs, assumed)
+        created = segment.issue_keys("reservation", _judge_new_stays(inputs, attempt))
+        new_stays = created.where(verdicts.is_accepted()).select(*_NEW_STAY)
         found = new_stays.join(named, "reservation_id", "left_semi")
-        if same_rows(*(stays.select("reservation_id", "entry_id") for stays in (assumed, found))):
-            break
+        if same_rows(assumed, found, ["reservation_id", "entry_id"]):
+            segment.decisions.extend([attempt.deletes, attempt.link_steps, created])
+            return _conclude(segment, rooms, attempt, new_stays)
         assumed = materialize(found)
 
-    unnamed = new_stays.join(assumed.select("entry_id"), "entry_id", "left_anti")
-    stays = Lifespans(_RESERVATION, known.rows.unionByName(_lifespans(unnamed)))
-    booked = unnamed.where(F.least("stay_until", "booked_room.until") == NEVER)
-    booked = booked.selectExpr("reservation_id", "booked_room.id AS room_id").dropna()
-    standing = spans.where(F.col("until") == NEVER).selectExpr("reservation_id", "room_number AS room_id")
-    last_links = _flaggings(linked).groupBy("room_number").agg(F.max("entry_id").alias("linked"))
-    flagged = rooms.survivors("new_is_reserved").join(last_links, "room_number", "left")
-    flag = _flag(F.col("is_reserved"), F.col("new_is_reserved"), F.col("linked"))
 
-    segment.decisions.extend([deletes, linked, created])
-    segment.final["reservation"] = stays.survivors()
-    segment.final["reservation_room"] = standing.unionByName(booked)
-    segment.final["room"] = flagged.withColumn("is_reserved", flag)
-    return stays.rows.selectExpr(
-        "customer_id", "born AS since", "until", "1 AS stays", "total AS stay_total"
+def _stored_links(segment: Segment, rooms: Versions) -> DataFrame:
+    links = with_end(segment.tables["reservation_room"].distinct(), rooms, "room_id", "until")
+    links = links.select("reservation_id", life("room_id", F.col("until")))
+    return reusable(links.toDF("owner", "item"))
+
+
+def _inserts(segment: Segment, customers: Versions) -> DataFrame:
+    rows = customers.at(segment.inserts("reservation"), "customer_id")
+    return require_parents(rows, _RESERVATION.foreign_keys).withColumns(
+        {"customer_until": until("hotel_customer"), "booked_room": F.lit(None).cast(LIFE)}
     )
 
 
-def _gather(segment: Segment, customers: Versions, rooms: Versions, types: Lifespans) -> _Entries:
-    def inserts() -> DataFrame:
-        rows = customers.at(segment.inserts("reservation"), "customer_id")
-        unknown = F.when(~alive("hotel_customer"), "customer_id: not in hotel_customer")
-        no_room = F.when(F.lit(False), life("entry_id", "entry_id"))
-        return verdicts.refuse(rows, "missing_parent", unknown).withColumns(
-            {"stay_until": until("hotel_customer"), "booked_room": no_room}
-        )
+def _requests(
+    segment: Segment, customers: Versions, rooms: Versions, types: Lifespans
+) -> DataFrame:
+    rows = segment.entries("book").select("entry_id", *BOOKING_COLUMNS)
+    rows = customers.at(rows.withColumnRenamed("person_id", "customer_id"), "customer_id")
+    rows = rooms.at(rows, "room_number", "room_type_id", "cost", "is_reserved", "new_is_reserved")
+    rows = types.at(rows.withColumn("type_id", F.col("room.room_type_id")), "type_id", "capacity")
+    return rows.withColumns(
+        {
+            "has_room": alive("room") & alive("room_type"),
+            "has_customer": alive("hotel_customer"),
+            "capacity": F.col("room_type.capacity"),
+            "customer_until": until("hotel_customer"),
+            "booked_room": life("room_number", until("room")),
+            **{name: F.col("room")[name] for name in ("cost", "is_reserved", "new_is_reserved")},
+        }
+    ).drop("hotel_customer", "room", "room_type", "type_id")
 
-    def requests() -> DataFrame:
-        rows = segment.entries("book").select("entry_id", *BOOKING_COLUMNS)
-        rows = customers.at(rows.withColumnRenamed("person_id", "customer_id"), "customer_id")
-        rows = rooms.at(rows, "room_number", "room_type_id", "cost", "is_reserved", "new_is_reserved")
-        rows = types.at(rows.withColumn("type_id", F.col("room.room_type_id")), "type_id", "capacity")
-        return rows.withColumns(
-            {
-                "has_room": alive("room") & alive("room_type"),
-                "has_customer": alive("hotel_customer"),
-                "capacity": F.col("room_type.capacity"),
-                "cost": F.col("room.cost"),
-                "stay_until": until("hotel_customer"),
-                "booked_room": life("room_number", until("room")),
-            }
-        ).drop("hotel_customer", "room_type", "type_id")
-
-    def link_steps() -> DataFrame:
-        adds = segment.inserts("reservation_room").withColumn("adds", F.lit(True))
-        moves = segment.entries("update", "reservation_room").selectExpr(
-            "entry_id", "reservation_id", "room_number", "new_room_number AS room_id", "false AS adds"
-        )
-        moves = rooms.at(moves, "room_number", state="old")
-        moves = moves.withColumn("item", life("room_number", until("old"))).drop("old", "room_number")
-        rows = rooms.at(union_all([adds, moves]), "room_id")
-        no_room = F.when(~alive("room"), "room_id: not in room")
-        rows = verdicts.refuse(rows, "missing_parent", no_room)
-        return rows.withColumn("new_item", life("room_id", until("room"))).drop("room", "room_id")
 
-    gathered = concurrently(segment.log.sparkSession, lambda job: job(), [inserts, requests, link_steps])
-    return _Entries(*gathered.values())
+def _link_steps(segment: Segment, rooms: Versions) -> DataFrame:
+    moves = segment.entries("update", "reservation_room")
+    moves = moves.select("entry_id", "reservation_id", "room_number", "new_room_number")
+    moves = rooms.at(moves, "room_number").select(
+        "entry_id",
+        "reservation_id",
+        life("room_number", until("room")).alias("item"),
+        F.col("new_room_number").alias("room_id"),
+        F.lit(False).alias("adds"),
+    )
+    adds = segment.inserts("reservation_room").withColumn("adds", F.lit(True))
+    rows = require_parents(rooms.at(union_all([adds, moves]), "room_id"), [_LINK["room_id"]])
+    return rows.withColumn("new_item", life("room_id", until("room"))).drop("room", "room_id")
 
 
 def _lifespans(new_stays: DataFrame) -> DataFrame:
-    return new_stays.selectExpr(*_RESERVATION.columns, "entry_id AS born", "stay_until AS until")
+    lifetime = ["entry_id AS born", "customer_until AS until"]
+    return new_stays.selectExpr(*_RESERVATION.columns, *lifetime)
 
 
-def _replay_links(
-    steps: DataFrame, links: DataFrame, known: Lifespans, assumed: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The decisions on links and moves, and the span for which each link held its room."""
-    steps = known.at(steps, "reservation_id")
+def _attempt(segment: Segment, inputs: _Inputs, assumed: DataFrame) -> _Attempt:
+    stored = inputs.stored_stays.withColumn("born", F.lit(START))
+    stays = Lifespans(_RESERVATION, stored.unionByName(_lifespans(assumed)))
+    deletes = stays.judge_deletes(segment.deletes("reservation"))
+    deletes = verdicts.first_wins(deletes, _RESERVATION.key, verdicts.not_found)
+    deletes = materialize(verdicts.accept_rest(deletes, verdicts.DELETED))
+    stays = Lifespans(_RESERVATION, materialize(stays.ended_by(deletes).rows))
+
+    steps = stays.at(inputs.link_steps, "reservation_id")
     no_stay = F.when(F.col("adds") & ~alive("reservation"), "reservation_id: not in reservation")
     # A deleted reservation has no links left to move.
     owner = F.when(F.col("entry_id") < until("reservation"), F.col("reservation_id"))
     steps = verdicts.refuse(steps, "missing_parent", no_stay).withColumn("owner", owner)
-    bookings = assumed.where(F.col("booked_room").isNotNull()).selectExpr(
-        "entry_id", "reservation_id AS owner", "booked_room AS new_item", "true AS adds", "true AS is_booking"
+    bookings = assumed.dropna(subset=["booked_room"]).selectExpr(
+        "entry_id",
+        "reservation_id AS owner",
+        "booked_room AS new_item",
+        "true AS adds",
+        "true AS is_booking",
     )
-    decided = decide_moves(links, union_all([steps.drop("reservation", "reservation_id"), bookings]))
+    steps = union_all([steps.drop("reservation", "reservation_id"), bookings])
+    decided = decide_moves(inputs.stored_links, steps)
 
-    history = link_history(links, decided).withColumnRenamed("owner", "reservation_id")
-    like = links.withColumnRenamed("owner", "reservation_id")
-    spans = lookup(history, known.rows, "reservation_id", like=like).select(
+    links = link_history(inputs.stored_links, decided).withColumnRenamed("owner", "reservation_id")
+    spans = lookup(reusable(links), stays.rows, "reservation_id").select(
         "reservation_id",
         F.col("item.id").alias("room_number"),
         "arrival",
@@ -168,48 +188,57 @@ def _replay_links(
         F.greatest("since", "born").alias("since"),
         F.least("ended", "item.until", "until").alias("until"),
     )
-    return decided.where(F.col("is_booking").isNull()), materialize(spans)
-
-
-def _flaggings(linked: DataFrame) -> DataFrame:
-    return linked.where("applied").selectExpr("new_item.id AS room_number", "entry_id")
+    link_steps = decided.where("is_booking IS NULL")
+    return _Attempt(assumed, stays, materialize(spans), deletes, link_steps)
 
 
-def _flag(value: Column, setting: Column, last_link: Column) -> Column:
-    """A room's flag: 1 if it was linked since the entry that last set the flag, else that value."""
-    return F.when(last_link > F.coalesce(setting["entry_id"], F.lit(START)), 1).otherwise(value)
+def _flag(last_link: Column) -> Column:
+    """A room's flag: 1 if it was linked since the entry that last gave it a value, else that."""
+    last_set = F.coalesce("new_is_reserved.entry_id", F.lit(START))
+    return F.when(last_link > last_set, 1).otherwise(F.col("is_reserved"))
 
 
-def _create_stays(
-    segment: Segment,
-    entries: _Entries,
-    known: Lifespans,
-    linked: DataFrame,
-    spans: DataFrame,
-    assumed: DataFrame,
-) -> DataFrame:
-    """Judge the bookings, and number them in one sequence with the direct inserts."""
-    assumed = assumed.select("entry_id")
-    requests = as_of(entries.requests, _flaggings(linked), ["room_number"], "link")
-    requests = with_presence(requests, assumed, "is_assumed", like=entries.requests)
-    # What an assumed stay holds is already among `known` and `spans`, with its true ends.
+def _judge_new_stays(inputs: _Inputs, attempt: _Attempt) -> DataFrame:
+    """The judged bookings together with the direct inserts, which share one series of ids."""
+    assumed = attempt.assumed.select("entry_id")
+    requests = as_of(inputs.requests, attempt.flaggings(), ["room_number"], "link")
+    requests = with_presence(requests, assumed, "is_assumed", like=inputs.requests)
+    # What an assumed stay holds is already in the attempt, with its true ends, so as a request it
+    # holds nothing.
     at_once = F.when(F.col("is_assumed"), F.col("entry_id"))
-    flag = _flag(F.col("room.is_reserved"), F.col("room.new_is_reserved"), F.col("link.entry_id"))
     requests = requests.withColumns(
         {
-            "is_reserved": flag,
-            "customer_until": F.col("stay_until"),
-            "room_until": F.least(at_once, "stay_until", "booked_room.until"),
-            "stay_until": F.least(at_once, "stay_until"),
+            "is_reserved": _flag(F.col("link.entry_id")),
+            "room_until": F.least(at_once, "customer_until", "booked_room.until"),
+            "stay_until": F.least(at_once, "customer_until"),
         }
-    )
-    direct = entries.inserts.where(verdicts.is_open()).join(assumed, "entry_id", "left_anti")
+    ).drop("link", "new_is_reserved", "is_assumed")
+
     dates = ["customer_id", "arrival", "departure"]
-    twins = known.rows.selectExpr(*dates, "born AS since", "until").union(
-        direct.select(*dates, "entry_id", "stay_until")
+    direct = inputs.inserts.where(verdicts.is_open()).join(assumed, "entry_id", "left_anti")
+    twins = attempt.stays.rows.selectExpr(*dates, "born AS since", "until")
+    twins = twins.union(direct.select(*dates, "entry_id", "customer_until"))
+    booked = judge_requests(materialize(requests), Holds(attempt.spans, twins))
+    booked = booked.withColumns({"booked_total": F.col("total"), "total": storable_total()})
+    both = union_all([booked, inputs.inserts])
+    return materialize(both.select(*_NEW_STAY[1:], "booked_total", "outcome", "reason"))
+
+
+def _conclude(
+    segment: Segment, rooms: Versions, attempt: _Attempt, new_stays: DataFrame
+) -> DataFrame:
+    unnamed = new_stays.join(attempt.assumed.select("entry_id"), "entry_id", "left_anti")
+    stays = Lifespans(_RESERVATION, attempt.stays.rows.unionByName(_lifespans(unnamed)))
+    segment.final["reservation"] = stays.survivors()
+
+    booked = unnamed.where(F.least("customer_until", "booked_room.until") == NEVER)
+    booked = booked.select("reservation_id", "booked_room.id").dropna()
+    linked = attempt.spans.where(F.col("until") == NEVER).select("reservation_id", "room_number")
+    segment.final["reservation_room"] = linked.union(booked).toDF(*_LINK.columns)
+
+    last_links = attempt.flaggings().groupBy("room_number").agg(F.max("entry_id").alias("linked"))
+    flagged = rooms.survivors("new_is_reserved").join(last_links, "room_number", "left")
+    segment.final["room"] = flagged.withColumn("is_reserved", _flag(F.col("linked")))
+    return stays.rows.selectExpr(
+        "customer_id", "born AS since", "until", "1 AS stays", "total AS stay_total"
     )
-    booked = judge_requests(materialize(requests.drop("room", "link")), Holds(spans, twins))
-    booked = booked.withColumns({"stay_until": F.col("customer_until"), "booked_total": F.col("total")})
-    columns = [*_NEW_STAY[1:], "outcome", "reason"]
-    both = union_all([booked.select(*columns, "booked_total"), entries.inserts.select(*columns)])
-    return segment.issue_keys("reservation", both)

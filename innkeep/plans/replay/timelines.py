@@ -1,11 +1,15 @@
-"""When the rows of a table existed during a replay, and what they held."""
+"""When the rows of a table existed during a replay, and what they held.
+
+The *state* of a row at an entry is a struct: whether it was `alive`, `until` which entry it
+lasts, and whichever of its values were asked for.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.rules import listing
@@ -15,13 +19,13 @@ from innkeep.operators.joins import lookup
 from innkeep.operators.ordered import as_of, highest, lowest, running
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk import screening
-from innkeep.plans.desk.inserts import KEY_TAKEN
-from innkeep.plans.desk.updates import NO_SUCH_ROW
-from innkeep.schema import NEVER, START, TABLES, Table
+from innkeep.schema import NEVER, START, TABLES, Field, Table
 from innkeep.sources.log import is_entry, logged_key
 from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Tables
 
+LIFE = "struct<id:bigint,until:bigint>"
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -36,6 +40,10 @@ class Segment:
     decisions: list[DataFrame] = field(default_factory=list)
     final: dict[str, DataFrame] = field(default_factory=dict)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.log.sparkSession
+
     def entries(self, verb: str, entity: str | None = None) -> DataFrame:
         return self.log.where(is_entry(verb, entity))
 
@@ -73,11 +81,14 @@ def until(state: str) -> Column:
     return F.coalesce(F.col(state)["until"], F.lit(NEVER))
 
 
-def require_parents(rows: DataFrame, table: Table) -> DataFrame:
+def life(key: str, end: Column) -> Column:
+    """Name one LIFE of a row that may be deleted and added again, by the entry that ends it."""
+    return F.when(F.col(key).isNotNull(), F.struct(key, end)).cast(LIFE)
+
+
+def require_parents(rows: DataFrame, keys: Sequence[Field]) -> DataFrame:
     """Refuse the rows for which a parent's state, named after the parent table, is not alive."""
-    missing = listing(
-        (f"{key.name}: not in {key.parent}", ~alive(key.parent)) for key in table.foreign_keys
-    )
+    missing = listing((f"{key.name}: not in {key.parent}", ~alive(key.parent)) for key in keys)
     return verdicts.refuse(rows, "missing_parent", missing)
 
 
@@ -88,22 +99,18 @@ class Lifespans:
     table: Table
     rows: DataFrame
 
-    def at(
-        self, entries: DataFrame, column: str, *values: str, state: str | None = None
-    ) -> DataFrame:
-        """Add the struct `state`: `alive`, `until` and `values` of the row that `column` names."""
-        state = state or self.table.name
-        life = F.struct("born", "until", *values).alias(state)
-        found = lookup(entries, self.rows.select(F.col(self.table.id).alias(column), life), column)
-        entry, life = F.col("entry_id"), F.col(state)
-        exists = (life["born"] < entry) & (entry <= life["until"])
-        return reusable(found.withColumn(state, life.withField("alive", exists)))
+    def at(self, entries: DataFrame, column: str, *values: str) -> DataFrame:
+        """Add the state of the row that `column` names, as a struct named after the table."""
+        name, entry = self.table.name, F.col("entry_id")
+        spans = self.rows.select(self.table.id, F.struct("born", "until", *values))
+        found, state = lookup(entries, spans.toDF(column, name), column), F.col(name)
+        exists = (state["born"] < entry) & (entry <= state["until"])
+        return reusable(found.withColumn(name, state.withField("alive", exists)))
 
     def judge_deletes(self, requests: DataFrame) -> DataFrame:
         """Refuse the delete requests that come before a row's birth or after its end."""
-        found = self.at(requests, self.table.id, state="_row")
-        absent = F.when(~alive("_row"), NO_SUCH_ROW)
-        return verdicts.refuse(found, "not_found", absent).drop("_row")
+        name = self.table.name
+        return verdicts.not_found(self.at(requests, self.table.id), ~alive(name)).drop(name)
 
     def ended_by(self, deletes: DataFrame) -> Lifespans:
         """The same rows, each cut short by its successful delete."""
@@ -134,54 +141,9 @@ class Versions:
 
     @classmethod
     def replay(cls, table: Table, stored: DataFrame, entries: Mapping[str, DataFrame]) -> Versions:
-        """Finish judging screened `entries`, given by verb.
-
-        After a sound insert the row exists and after a delete it does not, whether or not they
-        succeed. So whether an entry finds its row depends only on the last such entry before it.
-        """
-        key, values, verb = table.key, table.fields[1:], F.col("verb")
-        changes = reusable(
-            union_all(rows.withColumn("verb", F.lit(name)) for name, rows in entries.items())
-        )
-        touched = changes.select(*key).dropna().distinct()
-        initial = lookup(touched, stored.withColumn("verb", F.lit("stored")), key).withColumns(
-            {"entry_id": F.lit(START), "verb": F.coalesce(verb, F.lit("absent"))}
-        )
-        creates = verb.isin("stored", "insert")
-        events = union_all([changes, initial])
-        events = events.withColumns(
-            {
-                f"sets_{value.name}": creates | screening.sets(value).eqNullSafe(True)
-                if f"sets_{value.name}" in events.columns
-                else creates
-                for value in values
-            }
-        )
-
-        decides = verdicts.is_open() & (verb != "update")
-        existence = F.when(decides, F.struct("entry_id", creates.alias("alive")))
-        events = running(reusable(events), key, ["entry_id"], _row=highest(existence, own_row=False))
-        taken = (verb == "insert") & alive("_row")
-        absent = verb.isin("update", "delete") & ~alive("_row")
-        events = verdicts.refuse(events, "duplicate", F.when(taken, KEY_TAKEN))
-        events = verdicts.refuse(events, "not_found", F.when(absent, NO_SUCH_ROW))
-        events = reusable(events.drop("_row"))
-
-        settings = {
-            f"new_{value.name}": highest(F.when(verdicts.is_open(), screening.setting(value)))
-            for value in values
-        }
-        events = running(events, key, ["entry_id"], **settings).withColumns(
-            {value.name: F.col(f"new_{value.name}.value") for value in values}
-        )
-        deletion = F.when(verdicts.is_open() & (verb == "delete"), F.col("entry_id"))
-        backwards = [F.bitwise_not("entry_id")]
-        events = running(reusable(events), key, backwards, until=lowest(deletion, own_row=False))
-        success = F.when(verb == "delete", verdicts.DELETED).otherwise(verdicts.ACCEPTED)
-        events = events.withColumns(
-            {"alive": creates | (verb == "update"), "outcome": F.coalesce("outcome", success)}
-        )
-        return cls(table, stored, materialize(events))
+        """Finish judging screened `entries`, given by verb, and apply the accepted ones."""
+        events = _judge_existence(table, _as_events(table, stored, entries))
+        return cls(table, stored, materialize(_as_versions(table, events)))
 
     def decisions(self) -> DataFrame:
         return self.events.where(F.col("entry_id") > START)
@@ -194,13 +156,11 @@ class Versions:
         untouched = untouched.withColumns({"entry_id": F.lit(START), "alive": F.lit(True)})
         return union_all([self.events.where(~verdicts.is_refused()), untouched])
 
-    def at(
-        self, entries: DataFrame, column: str, *values: str, state: str | None = None
-    ) -> DataFrame:
-        """Add the struct `state`: `alive`, `until` and `values` of the row that `column` names."""
+    def at(self, entries: DataFrame, column: str, *values: str) -> DataFrame:
+        """Add the state of the row that `column` names, as a struct named after the table."""
         key = F.col(self.table.id).alias(column)
         versions = self.versions().select(key, "entry_id", "alive", "until", *values)
-        return materialize(as_of(entries, versions, [column], state or self.table.name))
+        return materialize(as_of(entries, versions, [column], self.table.name))
 
     def ends(self) -> DataFrame:
         """The key and `until` of each row's first delete, which takes its stored dependants."""
@@ -216,12 +176,56 @@ class Versions:
         return union_all([untouched, changed])
 
 
+def _creates() -> Column:
+    return F.col("verb").isin("stored", "insert")
+
+
+def _as_events(table: Table, stored: DataFrame, entries: Mapping[str, DataFrame]) -> DataFrame:
+    """The entries, and for each key that they name a first event: `stored` or `absent`."""
+    changes = union_all(rows.withColumn("verb", F.lit(verb)) for verb, rows in entries.items())
+    changes = reusable(changes)
+    touched = changes.select(table.id).dropna().distinct()
+    initial = lookup(touched, stored.withColumn("verb", F.lit("stored")), table.id).withColumns(
+        {"entry_id": F.lit(START), "verb": F.coalesce("verb", F.lit("absent"))}
+    )
+    sets = {
+        f"sets_{value.name}": _creates() if value.parent else _creates() | screening.sets(value)
+        for value in table.fields[1:]
+    }
+    return reusable(union_all([changes, initial]).withColumns(sets))
+
+
+def _judge_existence(table: Table, events: DataFrame) -> DataFrame:
+    """Refuse inserts of a row that exists, and updates and deletes of one that does not.
+
+    After a sound insert the row exists and after a delete it does not, whether or not they
+    succeed. So what an entry finds depends only on the last such entry before it.
+    """
+    verb = F.col("verb")
+    decides = verdicts.is_open() & (verb != "update")
+    existence = F.when(decides, F.struct("entry_id", _creates().alias("alive")))
+    events = running(events, table.key, ["entry_id"], before=highest(existence, own_row=False))
+    events = verdicts.duplicate(events, (verb == "insert") & alive("before"))
+    events = verdicts.not_found(events, verb.isin("update", "delete") & ~alive("before"))
+    return reusable(events.drop("before"))
+
+
+def _as_versions(table: Table, events: DataFrame) -> DataFrame:
+    """Carry each accepted value forward, and the entry of the next delete backward."""
+    values, applies, deletes = table.fields[1:], verdicts.is_open(), F.col("verb") == "delete"
+    latest = {f"new_{v.name}": highest(F.when(applies, screening.setting(v))) for v in values}
+    events = running(events, table.key, ["entry_id"], **latest)
+    events = reusable(events.withColumns({v.name: F.col(f"new_{v.name}.value") for v in values}))
+
+    next_delete = lowest(F.when(applies & deletes, F.col("entry_id")), own_row=False)
+    events = running(events, table.key, [F.bitwise_not("entry_id")], until=next_delete)
+    success = F.when(deletes, verdicts.DELETED).otherwise(verdicts.ACCEPTED)
+    return events.withColumns(
+        {"alive": ~F.col("verb").isin("absent", "delete"), "outcome": F.ifnull("outcome", success)}
+    )
+
+
 def with_end(rows: DataFrame, parent: Lifespans | Versions, column: str, name: str) -> DataFrame:
     """Add to stored rows the entry `name` that deletes the parent to which `column` refers."""
     found = lookup(rows, parent.ends().toDF(column, name), column)
     return found.withColumn(name, F.coalesce(name, F.lit(NEVER)))
-
-
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two frames of distinct rows hold the same ones."""
-    return left.union(right).groupBy(*left.columns).count().where("count = 1").isEmpty()

@@ -21,11 +21,8 @@ def _overlapping(stays: DataFrame, last_day: Column) -> DataFrame:
 
     `chain` is the lowest reservation id in the stay's chain of overlaps within the room.
     """
-    stays = reusable(
-        stays.select(
-            "room_id", "reservation_id", F.col("arrival").alias("first_day"), last_day.alias("last_day")
-        )
-    )
+    period = [F.col("arrival").alias("first_day"), last_day.alias("last_day")]
+    stays = reusable(stays.select("room_id", "reservation_id", *period))
     chain = Window.partitionBy("room_id", "chain_start")
     days = with_reach(
         stays, ["room_id"], F.count("*").alias("stays"), F.min("reservation_id").alias("lowest")

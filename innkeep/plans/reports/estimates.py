@@ -59,8 +59,11 @@ def approx_payment_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         F.col("amount").cast("double").alias("value"),
     )
     sketch = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    estimates = payments.groupBy("group").agg(F.count("*").alias("payments"), sketch.alias("values"))
-    estimates = estimates.select("group", "payments", F.posexplode("values").alias("index", "value"))
+    estimates = (
+        payments.groupBy("group")
+        .agg(F.count("*").alias("payments"), sketch.alias("values"))
+        .select("group", "payments", F.posexplode("values").alias("index", "value"))
+    )
 
     # The sketch holds doubles, so an estimate beyond their exact range is traced to its amount.
     # Parquet's statistics let this second scan skip nearly every file.

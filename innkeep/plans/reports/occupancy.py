@@ -38,7 +38,9 @@ def occupied_periods(tables: Tables) -> DataFrame:
     return occupied.groupBy("type_id", "first_day", "last_day").agg(F.count("*").alias("rooms"))
 
 
-def occupancy_by_night(tables: Tables, occupied: DataFrame, first: Column, last: Column) -> DataFrame:
+def occupancy_by_night(
+    tables: Tables, occupied: DataFrame, first: Column, last: Column
+) -> DataFrame:
     """`rooms` and `occupied_rooms` of every type that has rooms, for each `night` of a span."""
     types = typed_rooms(tables).groupBy("type_id").agg(F.count("*").alias("rooms"))
     horizons = types.withColumns({"first_day": first, "last_day": last})
@@ -132,7 +134,9 @@ def monthly_room_revenue(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def stale_room_flags(spark: SparkSession, source: Source, day: date = date(2024, 1, 1)) -> DataFrame:
+def stale_room_flags(
+    spark: SparkSession, source: Source, day: date = date(2024, 1, 1)
+) -> DataFrame:
     """The rooms whose reserved flag disagrees with whether a stay ends on or after `day`.
 
     Nothing ever resets the flag, so it drifts away from the stays over time.

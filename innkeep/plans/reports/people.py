@@ -54,8 +54,11 @@ def guest_overview(spark: SparkSession, source: Source) -> DataFrame:
     # A customer's set of names is no larger than the service catalogue.
     names = F.sort_array(F.collect_set("service_name")).alias("services")
     services = orders(tables).groupBy("customer_id").agg(names)
-    payments = tables["payment"].groupBy("customer_id")
-    payments = payments.agg(F.count("*").alias("payments"), F.max("pay_time").alias("last_pay_time"))
+    payments = (
+        tables["payment"]
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("payments"), F.max("pay_time").alias("last_pay_time"))
+    )
 
     overview = tables["hotel_customer"]
     for part in (person, stays, services, payments):
@@ -157,7 +160,9 @@ def duplicate_person_groups(spark: SparkSession, source: Source) -> DataFrame:
         ascii_lower("citizenship").alias("country"),
     )
     members = connected_components(_ties(phones).union(_ties(passports)))
-    groups = members.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("size")
+    )
     grouped = lookup(members, groups, "component").withColumnRenamed("node", "person_id")
     return (
         tables["person"]

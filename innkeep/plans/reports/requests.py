@@ -19,7 +19,7 @@ from innkeep.operators.joins import lookup
 from innkeep.operators.ordered import as_of
 from innkeep.operators.skew import reusable
 from innkeep.plans.views import booked_rooms, room_stays
-from innkeep.schema import MONEY
+from innkeep.schema import MONEY, START
 from innkeep.sources.log import BOOKING_COLUMNS, entries, is_entry
 from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Source, Tables, open_tables
@@ -32,7 +32,8 @@ def _requests(tables: Tables, *columns: str) -> DataFrame:
 
 
 def _capacities(tables: Tables) -> DataFrame:
-    return tables["room_type"].selectExpr("type_id AS room_type_id", "name AS type_name", "capacity")
+    types = tables["room_type"]
+    return types.selectExpr("type_id AS room_type_id", "name AS type_name", "capacity")
 
 
 def booking_quotes(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,16 +59,16 @@ def booking_price_as_of(spark: SparkSession, source: Source) -> DataFrame:
     updates = entries(tables["desk_log"], is_entry("update", "room"), ["room_number", "payload"])
     new_cost = payload.parse(payload.text_of("cost"), MONEY).alias("cost")
     changes = payload.with_members(updates).select("entry_id", "room_number", new_cost).dropna()
+    stored = tables["room"].select(F.lit(START).alias("entry_id"), "room_number", "cost")
+    changes = lookup(materialize(changes), stored.select("room_number"), "room_number", "left_semi")
     requests = _requests(tables, "room_number", *_DATES)
-    priced = as_of(requests, reusable(changes), ["room_number"], "change")
-    stored = tables["room"].select("room_number", "cost")
-    cost = F.coalesce("change.cost", "cost")
-    return lookup(priced, stored, "room_number", "inner", like=requests).select(
+    priced = as_of(requests, reusable(stored.unionByName(changes)), ["room_number"], "price")
+    return priced.where(F.col("price").isNotNull()).select(
         "entry_id",
         "room_number",
-        F.col("change.entry_id").alias("price_entry_id"),
-        cost.alias("cost"),
-        stay_price(nights(), cost).alias("total"),
+        F.nullif("price.entry_id", F.lit(START)).alias("price_entry_id"),
+        "price.cost",
+        stay_price(nights(), F.col("price.cost")).alias("total"),
     )
 
 
@@ -164,12 +165,11 @@ def alternative_rooms(spark: SparkSession, source: Source) -> DataFrame:
     # A room's gaps are disjoint, so their number is bounded by the calendar.
     gap_list = F.collect_list(F.struct("free_from", "free_to")).alias("gaps")
     calendars = rooms.join(gaps.groupBy("room_number").agg(gap_list), "room_number", "left")
-    fits_a_gap = F.exists(
-        "gaps", lambda gap: (gap.free_from <= F.col("arrival")) & (gap.free_to >= F.col("departure"))
-    )
+    arrival, departure = F.col("arrival"), F.col("departure")
+    is_free = F.exists("gaps", lambda gap: (gap.free_from <= arrival) & (gap.free_to >= departure))
     turned_away = materialize(
         lookup(requests, calendars, "room_number", "inner")
-        .where(~fits_a_gap.eqNullSafe(True))
+        .where(~is_free.eqNullSafe(True))
         .select("entry_id", "room_number", "room_type_id", *_DATES)
     )
     wanted = turned_away.select("room_type_id", *_DATES).dropna().distinct()
@@ -200,7 +200,10 @@ def _cheapest_free(wanted: DataFrame, gaps: DataFrame) -> DataFrame:
     arrivals = wanted.groupBy("room_type_id").agg(F.collect_set("arrival").alias("arrivals"))
     within = F.filter("arrivals", lambda day: day.between(F.col("free_from"), F.col("free_to")))
     open_on_arrival = best_gaps.join(arrivals, "room_type_id").select(
-        "room_type_id", F.explode(within).alias("arrival"), F.col("free_to").alias("departure"), "offer"
+        "room_type_id",
+        F.explode(within).alias("arrival"),
+        F.col("free_to").alias("departure"),
+        "offer",
     )
     later_ends = Window.partitionBy("room_type_id", "arrival").orderBy(F.desc("departure"))
     return (

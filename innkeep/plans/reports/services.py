@@ -39,6 +39,17 @@ def service_staffing(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def staff_services(spark: SparkSession, source: Source) -> DataFrame:
+    """The duty list: each staff member by name, once for every service that they provide."""
+    tables = open_tables(spark, source)
+    staff = tables["personnel"].join(tables["person"], F.col("personnel_id") == F.col("person_id"))
+    services = tables["hotel_service"].select("service_id", F.col("name").alias("service_name"))
+    duties = lookup(tables["service_personnel"].distinct(), services, "service_id", "inner")
+    return duties.join(staff, "personnel_id").select(
+        "personnel_id", "name", "surname", "job_title", "service_id", "service_name"
+    )
+
+
 def stale_service_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The stored orders that would be refused today, as a change of status never rechecks them."""
     tables = open_tables(spark, source)
@@ -70,14 +81,16 @@ def service_suggestions(spark: SparkSession, source: Source, places: int = 3) ->
         .agg(F.sort_array(F.collect_set("service_id")).alias("basket"))
         .join(statuses, "customer_id")
     )
-    profiles = customers.groupBy("status", "basket").count().withColumn("ordered", F.explode("basket"))
+    profiles = customers.groupBy("status", "basket").count()
+    profiles = profiles.withColumn("ordered", F.explode("basket"))
+    partner = F.struct("service_id", "required_status", "affinity")
     affinities = (
         profiles.select("ordered", F.explode("basket").alias("service_id"), "count")
         .groupBy("ordered", "service_id")
         .agg(F.sum("count").alias("affinity"))
         .join(tables["hotel_service"], "service_id")
         .groupBy("ordered")
-        .agg(F.collect_list(F.struct("service_id", "required_status", "affinity")).alias("partners"))
+        .agg(F.collect_list(partner).alias("partners"))
     )
     ranking = Window.partitionBy("status", "basket").orderBy(F.desc("score"), "service_id")
     best = (

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +35,13 @@ def room_stays(tables: Tables, where: Column | None = None) -> DataFrame:
     )
 
 
-def key_pair(table: Table, columns: Sequence[str] | None = None) -> list[Column]:
-    """A row's identity in a listing of several tables: `table_name`, `key1` and `key2`.
-
-    The key is read from `columns` if they are given, else from the table's own.
-    """
-    first, *rest = columns or table.key
-    second = F.col(rest[0]) if rest else F.lit(None).cast("bigint")
-    return [F.lit(table.name).alias("table_name"), F.col(first).alias("key1"), second.alias("key2")]
+def key_pair(table: Table) -> list[Column]:
+    """A row's identity in a listing of several tables. `key2` is null except for links."""
+    return [
+        F.lit(table.name).alias("table_name"),
+        F.col(table.id).alias("key1"),
+        (F.col(table.key[1]) if table.is_link else F.lit(None).cast("bigint")).alias("key2"),
+    ]
 
 
 def _with_reservation(tables: Tables, links: DataFrame, where: Column | None) -> DataFrame:

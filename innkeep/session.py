@@ -33,3 +33,8 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs at once, and return their results in the same order."""
+    return list(concurrently(spark, lambda job: job(), jobs).values())

@@ -113,14 +113,17 @@ class Store:
 
     def plain_path(self, name: str) -> str:
         """Where the files of an input table arrive."""
-        if isinstance(self.base, Store):
-            return self.base.plain_path(name)
-        return f"{self.folder}/{name}.parquet"
+        if self.base is None:
+            return f"{self.folder}/{name}.parquet"
+        if not isinstance(self.base, Store):
+            raise TypeError(f"{name} was given as a DataFrame, so it has no files to follow")
+        return self.base.plain_path(name)
 
     def stage(self, name: str, rows: DataFrame, keep: Column) -> tuple[Staged, Staged]:
-        """Split rows in a single write: those to `keep` as the record table `name`, and the rest."""
+        """Split rows in a single write: those to `keep` as the table `name`, and the rest."""
         directory = f"{self._new_directory()}/{name}"
-        rows.withColumn("kept", keep).write.partitionBy("kept").parquet(f"{self.folder}/{directory}")
+        marked = rows.withColumn("kept", keep)
+        marked.write.parquet(f"{self.folder}/{directory}", partitionBy="kept")
 
         def side(part: str, schema: StructType) -> Staged:
             Location(self.spark, f"{self.folder}/{part}").create_folder()

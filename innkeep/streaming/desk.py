@@ -6,6 +6,7 @@ Each function processes the files that arrived since its last run on `target`, a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ _INTAKE_GROUP = ["entry_day", "verb", "entity"]
 _INTAKE_COUNTS = ["entries", "resent", "quarantined"]
 
 
-def _select(verb: str, entity: str | None, *columns: str):
+def _select(verb: str, entity: str | None, *columns: str) -> Callable[[DataFrame], DataFrame]:
     return lambda log: log.where(is_entry(verb, entity)).select("entry_id", *columns)
 
 
@@ -55,7 +56,7 @@ def _flag_linked_rooms(store: Store, batch: DataFrame) -> Change:
 
 def _book_with_unused_ids(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
     """Skip the ids of orphaned links, which a later batch would take for rooms of the new stay."""
-    ids = union_all(tables[name].select("reservation_id") for name in ("reservation", "reservation_room"))
+    ids = union_all([tables["reservation"], tables["reservation_room"]])
     return decide_bookings(tables, entries, verdicts.highest_key(ids, TABLES["reservation"]))
 
 
@@ -66,21 +67,21 @@ def _land_entries(store: Store, batch: DataFrame) -> Change:
     is_broken = (needs_payload & ~payload.is_readable()).eqNullSafe(True)
     new = unseen(store, arrived.distinct(), "landed_entries", "broken_entries")
     new = materialize(new.withColumn("is_broken", is_broken))
+    sound = new.where("NOT is_broken").drop("is_broken").hint("rebalance", "entry_day")
+    broken = new.where("is_broken").drop("is_broken")
 
     # Every arriving row counts as resent, and each new entry then takes its own row back.
     tallies = [
         arrived.selectExpr(*_INTAKE_GROUP, "0 AS entries", "1 AS resent", "0 AS quarantined"),
-        new.selectExpr(*_INTAKE_GROUP, "1 AS entries", "-1 AS resent", "int(is_broken) AS quarantined"),
+        new.selectExpr(*_INTAKE_GROUP, "1 AS entries", "-1 AS resent"),
+        broken.selectExpr(*_INTAKE_GROUP, "1 AS quarantined"),
     ]
     if "intake_counts" in store.published:
         tallies.append(store["intake_counts"])
-    counts = union_all(tallies).groupBy(*_INTAKE_GROUP)
+    sums = [F.sum(name).alias(name) for name in _INTAKE_COUNTS]
     return Change(
-        replace={"intake_counts": counts.agg(*(F.sum(name).alias(name) for name in _INTAKE_COUNTS))},
-        append={
-            "landed_entries": new.where("NOT is_broken").drop("is_broken").hint("rebalance", "entry_day"),
-            "broken_entries": new.where("is_broken").drop("is_broken"),
-        },
+        replace={"intake_counts": union_all(tallies).groupBy(*_INTAKE_GROUP).agg(*sums)},
+        append={"landed_entries": sound, "broken_entries": broken},
         filed_by={"landed_entries": "entry_day"},
     )
 
@@ -91,7 +92,10 @@ def _settle_payments(store: Store, batch: DataFrame) -> Change:
         .withColumn("status", payload.text_of("status"))
         .where(F.col("status").isin(*PAYMENT_STATUSES))
         .groupBy("payment_id")
-        .agg(F.max_by("status", "entry_id").alias("status"), F.max("entry_id").alias("last_entry_id"))
+        .agg(
+            F.max_by("status", "entry_id").alias("status"),
+            F.max("entry_id").alias("last_entry_id"),
+        )
     )
     stored = store["payment"].select("payment_id", F.col("status").alias("stored_status"))
     rows = lookup(newest, stored, "payment_id", "inner")
@@ -123,7 +127,10 @@ BOOKINGS = StreamJob(
 )
 INTAKE = StreamJob("intake", "desk_log", lambda log: log, _land_entries)
 SETTLEMENTS = StreamJob(
-    "settlements", "desk_log", _select("update", "payment", "payment_id", "payload"), _settle_payments
+    "settlements",
+    "desk_log",
+    _select("update", "payment", "payment_id", "payload"),
+    _settle_payments,
 )
 
 

@@ -35,7 +35,7 @@ class StreamJob:
     def start(
         self, store: Store, files_per_batch: int | None = None, every: str | None = None
     ) -> StreamingQuery:
-        """Start the stream. It ends once it has caught up, or polls `every` ("1 minute") for more."""
+        """Start the stream. It ends when it has caught up, unless it polls `every` "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A rebuilt database has forgotten what the stream did, so the stream must start afresh.
         checkpoint = f"{store.folder}/_streams/{self.name}-{store.marks.get('rebuilt', 0)}"

@@ -48,7 +48,10 @@ def daily_takings(payments: DataFrame) -> DataFrame:
 
 
 BALANCES = StreamJob(
-    "balances", "payment", lambda payments: payments.select("customer_id", "amount"), _credit_accounts
+    "balances",
+    "payment",
+    lambda payments: payments.select("customer_id", "amount"),
+    _credit_accounts,
 )
 # The state has one row per day, method and currency, so it is cheap to keep and to write whole.
 TAKINGS = StreamJob(

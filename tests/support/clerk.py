@@ -131,7 +131,7 @@ class Clerk:
             except Refused as refusal:
                 result = {"outcome": str(refusal)}
             if (verb, entity) == ("update", "service_customer"):
-                result["orders_after"] = len(self.of_customer("service_customer", entry["person_id"]))
+                result["orders_after"] = len(self.of_customer(entity, entry["person_id"]))
             self.results.append({"entry_id": entry_id} | result)
         return self
 
@@ -157,9 +157,9 @@ class Clerk:
         self._check_parents(table, row, table.foreign_keys)
         return self._store(table, row)
 
-    def _check_parents(self, table, row, references):
-        for reference in references:
-            _need(row[reference.name] in self.tables[reference.parent], "missing_parent")
+    def _check_parents(self, table, row, foreign_keys):
+        for foreign_key in foreign_keys:
+            _need(row[foreign_key.name] in self.tables[foreign_key.parent], "missing_parent")
         if table.name == "service_customer":
             status = self.tables["hotel_customer"][row["customer_id"]]["status"]
             required = self.tables["hotel_service"][row["service_id"]]["required_status"]
@@ -201,7 +201,7 @@ class Clerk:
         return self._store(table, new)
 
     def delete(self, entry, entity):
-        _need(entity in TABLES and entity != "payment" and not TABLES[entity].is_link, "unsupported")
+        _need(entity in TABLES.keys() - {"payment"} and not TABLES[entity].is_link, "unsupported")
         key = entry[TABLES[entity].fields[0].log_column]
         _need(key in self.tables[entity], "not_found")
         if entity == "person":
@@ -215,10 +215,10 @@ class Clerk:
     def _remove(self, name, key):
         del self.tables[name][key]
         for child in TABLES.values():
-            for reference in child.foreign_keys:
-                if reference.parent == name:
+            for foreign_key in child.foreign_keys:
+                if foreign_key.parent == name:
                     for child_key, row in list(self.tables[child.name].items()):
-                        if row[reference.name] == key:
+                        if row[foreign_key.name] == key:
                             self._remove(child.name, child_key)
 
     def book(self, entry, _):

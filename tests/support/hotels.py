@@ -97,7 +97,8 @@ _ODD_TEXTS = [
 _ODD_PAYLOADS = [
     *(None, "", "null", "[]", "{}", " {\n} ", '{"status":"VIP"} x', "{'status':'VIP'}"),
     *('{"amount":5}', '{"cost":{"a":"b"}}', '{"status":true}', '{"Status":"VIP","person_id":"x"}'),
-    *('{"status":"x","status":"VIP"}', '{"status":"Failed","status":null}', '{"st\\u0061tus":"VIP"}'),
+    *('{"status":"x","status":"VIP"}', '{"status":"Failed","status":null}'),
+    '{"st\\u0061tus":"VIP"}',
 ]
 # How often each kind of entry occurs in a messy log.
 _KINDS = {
@@ -153,7 +154,8 @@ class _Mess:
     def id(self, column, nullable=True, reach=1.15):
         if nullable and self.chance(0.02):
             return None
-        number = 3 if self.chance(1 / 3) else self.random.randint(1, int(_SIZES[column] * reach) + 1)
+        highest = int(_SIZES[column] * reach) + 1
+        number = 3 if self.chance(1 / 3) else self.random.randint(1, highest)
         return number + 98 if column == "room_number" else number
 
     def stay(self, spread):
@@ -163,7 +165,8 @@ class _Mess:
         dates = [arrival, arrival + timedelta(self.random.choice([-2, 0, 1, 1, 1, 1, 2, 2, 5, 9]))]
         if self.chance(0.02):
             dates[1] += timedelta(60)
-        return {end: None if self.chance(0.02) else day for end, day in zip(("arrival", "departure"), dates)}
+        arrival, departure = (None if self.chance(0.02) else day for day in dates)
+        return {"arrival": arrival, "departure": departure}
 
     def values(self, table):
         row = self.stay(spread=300)
@@ -213,8 +216,9 @@ class _Mess:
         first = table.fields[0].log_column
         if table.is_link:
             pairs = range(2 * _SIZES[table.fields[1].log_column] + _SIZES[first])
+            reach = {f.name: 0.99 if f.name == "reservation_id" else 1.15 for f in table.fields}
             return [
-                {f.name: self.id(f.log_column, False, 0.99 if f.name == "reservation_id" else 1.15) for f in table.fields}
+                {f.name: self.id(f.log_column, False, reach[f.name]) for f in table.fields}
                 for _ in pairs
             ]
         kept = {"hotel_customer": 0.7, "personnel": 0.3}.get(table.name, 0.93)
@@ -233,7 +237,8 @@ def messy_hotel(seed, entries=1200):
     tables = {name: mess.table(table) for name, table in TABLES.items()}
     sent = [
         mess.entry()
-        | {"entry_id": entry_id, "entered_at": datetime(2024, 1, 1) + timedelta(days=4 * mess.random.random())}
+        | {"entry_id": entry_id}
+        | {"entered_at": datetime(2024, 1, 1) + timedelta(days=4 * mess.random.random())}
         for entry_id, _ in zip(count(2**33, 7), range(entries))
     ]
     sent += mess.random.sample(sent, entries // 20) + sent[:1] * 40

@@ -29,7 +29,7 @@ def accepted_tables(folder):
     accepted = {row[:3] for row in outcomes if row[3] == "accepted"}
     raw, tables = read_hotel(folder), {}
     for name, table in TABLES.items():
-        by_key = {(name, *(row[column] for column in table.key), None)[:3]: row for row in raw[name]}
+        by_key = {(name, *(row[part] for part in table.key), None)[:3]: row for row in raw[name]}
         tables[name] = [row for key, row in by_key.items() if key in accepted]
     linked = {link["room_id"] for link in tables["reservation_room"]}
     for room in tables["room"]:
@@ -99,7 +99,7 @@ def test_refreshing_the_summary_twice_changes_nothing(spark, sample, target):
 
 
 def test_the_filtered_summary_is_sorted_by_name(spark, sample):
-    names = [row.customer_name for row in service_orders_filtered(spark, sample, prefix="").collect()]
+    names = [row[0] for row in rows_of(service_orders_filtered(spark, sample, prefix=""))]
     assert len(names) > 50
     assert names == sorted(names, key=lambda name: (name is None, name))
 

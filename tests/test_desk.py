@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from innkeep.catalog import jobs
-from innkeep.plans.desk.booking import create_reservations
+from innkeep.plans.desk.booking import book_requests, create_reservations
 from innkeep.plans.desk.cycle import book_order_pay_bill
 from innkeep.plans.desk.deletes import cascade_delete, delete_persons
 from innkeep.plans.desk.inserts import record_payments, register_customers, register_persons
@@ -13,7 +13,7 @@ from innkeep.plans.desk.relinking import change_service_orders, move_reservation
 from innkeep.plans.quality.records import check_foreign_key
 from innkeep.schema import TABLES
 from innkeep.sources.files import Location
-from innkeep.sources.tables import Store
+from innkeep.sources.tables import Store, open_store
 from tests.support.clerk import Clerk
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.hotels import book, entry, log, march, messy_hotel, read_hotel, write_table
@@ -34,6 +34,7 @@ KINDS = {
     "link_rooms": [("insert", "reservation_room")],
     "create_reservations": [("book", None)],
     "keyed_update": [("update", "payment")],
+    "update_rooms": [("update", "room")],
     "merge_customers": [("insert", "hotel_customer"), ("update", "hotel_customer")],
     "change_service_orders": [("update", "service_customer")],
     "move_reservation_rooms": [("update", "reservation_room")],
@@ -142,6 +143,17 @@ def test_booking_rules_by_hand(spark, hotel):
     assert accepted == [(41, 200), (42, 0), (43, 140), (44, 140), (45, 150)]
 
 
+def test_requests_from_outside_the_log_are_booked_once(spark, hotel, target):
+    source = hotel(hotel_customer=[(1,)], room_type=[(1,)], room=[(101, 1, 50, 1, None, 1)])
+    store = open_store(spark, source, target)
+    columns = ["entry_id", "person_id", "room_number", "arrival", "departure", "people_amount"]
+    requests = spark.createDataFrame([(7, 1, 101, march(1), march(4), 2)], columns)
+    for _ in range(2):
+        decisions = book_requests(store, requests)
+        assert rows_of(decisions, "entry_id", "outcome", "total") == [(7, "accepted", 150)]
+        assert rows_of(store["reservation_room"]) == [(1, 101)]
+
+
 def test_a_stop_before_the_manifest_leaves_no_trace(spark, messy, target, monkeypatch):
     def lose_power(*_):
         raise OSError("stopped")
@@ -204,7 +216,8 @@ def test_cascading_deletes_leave_no_new_orphans(spark, messy, target):
 
 
 def test_erased_persons_leave_the_table(spark, sample, target):
-    erased = {row[1] for row in rows_of(delete_persons(spark, sample, target)) if row[2] == "deleted"}
+    decisions = delete_persons(spark, sample, target).collect()
+    erased = {row.person_id for row in decisions if row.outcome == "deleted"}
     stored = {row["person_id"] for row in read_hotel(sample)["person"]}
     assert erased
     assert {row.person_id for row in Store(spark, target)["person"].collect()} == stored - erased

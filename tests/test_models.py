@@ -84,14 +84,18 @@ def test_failure_risk_ignores_the_status_of_scored_payments(spark, messy):
     payments = open_tables(spark, messy)["payment"]
     hidden = F.when(F.expr("pay_time < TIMESTAMP_NTZ '2023-07-01'"), F.col("status"))
     blind = {"payment": payments.withColumn("status", hidden).repartition(3)}
-    scores = [dict(rows_of(payment_failure_risk(spark, s), "payment_id", "risk")) for s in (messy, blind)]
+    scores = [
+        dict(rows_of(payment_failure_risk(spark, tables), "payment_id", "risk"))
+        for tables in (messy, blind)
+    ]
     assert scores[0] == scores[1]
     assert all(0 <= risk <= 1 for risk in scores[0].values())
 
 
 @pytest.mark.parametrize("past, risk", [("Pending", 0.5), ("Completed", 0), ("Failed", 1)])
 def test_failure_risk_with_nothing_to_tell_apart(spark, hotel, past, risk):
-    source = hotel(payment=[(1, 10, datetime(2023, 1, 1), "card", past), (2, None, datetime(2023, 8, 1))])
+    earlier, later = (1, 10, datetime(2023, 1, 1), "card", past), (2, None, datetime(2023, 8, 1))
+    source = hotel(payment=[earlier, later])
     assert rows_of(payment_failure_risk(spark, source)) == [(2, None, risk)]
 
 
@@ -102,7 +106,8 @@ def test_the_forecast_beats_last_years_mean(spark, data_sets):
     means = dict(last_year.groupBy("type_id").avg("occupied_rooms").collect())
     rows = occupancy_forecast(spark, source).collect()
     truth = nightly.where("night BETWEEN '2023-11-01' AND '2023-11-28'")
-    assert_same_rows((row[:3] for row in rows), rows_of(truth, "type_id", "night", "occupied_rooms"))
+    truth = rows_of(truth, "type_id", "night", "occupied_rooms")
+    assert_same_rows((row[:3] for row in rows), truth)
     error = sum(abs(row.forecast - row.occupied_rooms) for row in rows)
     assert error <= 0.85 * sum(abs(means[row.type_id] - row.occupied_rooms) for row in rows)
 
@@ -110,7 +115,10 @@ def test_the_forecast_beats_last_years_mean(spark, data_sets):
 def test_the_forecast_ignores_later_stays(spark, messy):
     tables = {name: open_tables(spark, messy)[name] for name in TABLES}
     blind = tables | {"reservation": tables["reservation"].where("arrival < '2023-11-01'")}
-    forecasts = [rows_of(occupancy_forecast(spark, s).drop("occupied_rooms")) for s in (tables, blind)]
+    forecasts = [
+        rows_of(occupancy_forecast(spark, known), "type_id", "night", "forecast")
+        for known in (tables, blind)
+    ]
     assert_same_rows(*forecasts)
     rooms = Counter(room["room_type_id"] for room in read_hotel(messy)["room"])
     assert all(0 <= forecast <= rooms[type_id] for type_id, _, forecast in forecasts[0])
@@ -145,7 +153,8 @@ def test_segments_are_tight_and_repeatable(spark, medium):
 
 
 def test_equal_guests_share_a_segment(spark, hotel):
-    stays = [(n, n % 2, march(1), march(1 + n // 2), 30) for n in range(8)] + [(9, 1, march(1), None, 5)]
+    stays = [(n, n % 2, march(1), march(1 + n // 2), 30) for n in range(8)]
+    stays.append((9, 1, march(1), None, 5))
     source = hotel(hotel_customer=[(0,), (1,)], reservation=stays)
     assert sorted(rows_of(guest_segments(spark, source))) == [(0, 3, 2, 15, 1), (1, 3, 2, 15, 1)]
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from innkeep.operators.admission import Holds, blocked_requests
+from innkeep.operators.admission import ROOM, TWIN, Holds, blocked_requests
 from innkeep.operators.calendar import daily_totals
 from innkeep.operators.components import connected_components
 from innkeep.operators.joins import lookup
@@ -89,7 +89,8 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark, skewed, how):
 
 @pytest.mark.usefixtures("either_scale")
 def test_as_of_sees_only_strictly_earlier_events(spark):
-    events = spark.range(0, 600, 5).selectExpr("id AS entry_id", "nullif(id % 3, 2) AS key", "-id AS cost")
+    events = spark.range(0, 600, 5).selectExpr("id AS entry_id", "nullif(id % 3, 2) AS key")
+    events = events.withColumn("cost", -F.col("entry_id"))
     entries = spark.range(600).selectExpr("id AS entry_id", "nullif(id % 4, 3) AS key")
     expected = []
     for entry, key in rows_of(entries):
@@ -104,7 +105,7 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     groups = [chain, list(range(300)), *([n, n + 1] for n in range(10_000, 10_040, 2))]
     edges = [*zip(chain, chain[1:]), *((n, 0) for n in range(300)), *map(tuple, groups[2:])]
     edges += [*edges[:20], (-5, -5)]
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), remainder_edges=10)
+    labels = connected_components(spark.createDataFrame(edges, ["a", "b"]), remainder_edges=10)
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, groups))
 
@@ -166,7 +167,7 @@ def test_admission_in_passes_equals_a_loop(spark, make_requests):
         )
         twin = any(g[1:4] == (customer, arrival, departure) and g[5] > entry for g in granted)
         if taken or twin:
-            expected.append((entry, taken, twin))
+            expected.append((entry, ROOM if taken else TWIN))
         elif valid:
             granted.append((room, customer, arrival, departure, room_until, stay_until))
 
@@ -183,7 +184,8 @@ def test_daily_totals_carry_over_from_block_to_block(spark):
     periods = []
     for _ in range(80):
         first = start + timedelta(draw.randrange(1500))
-        periods.append((first, first + timedelta(draw.choice([0, 3, 511, 512, 1200])), draw.randrange(9)))
+        last = first + timedelta(draw.choice([0, 3, 511, 512, 1200]))
+        periods.append((first, last, draw.randrange(9)))
     days = [start + timedelta(offset) for offset in range(700, 2900)]
     horizon = spark.createDataFrame([(days[0], days[-1])], "first_day date, last_day date")
     frame = spark.createDataFrame(periods, "first_day date, last_day date, weight int")

@@ -52,19 +52,22 @@ def test_a_hotel_opened_from_nothing(spark, hotel, target):
         "gender": "another",
         "date_of_birth": "1994-1-5",
     }
+    passport = {"pas_number": 10**8, "citizenship": "NO"}
+    flagged = {"floor": 1, "cost": 90, "is_reserved": 1}
+    move = {"reservation_id": 1, "room_number": 110, "new_room_number": 111}
     paid = {"amount": "300.00", "method": "card", "status": "Completed", "currency": "usd"}
     source = hotel(
         desk_log=log(
             entry("insert", "person", person),
-            entry("insert", "hotel_customer", {"pas_number": 10**8, "citizenship": "NO"}, person_id=1),
+            entry("insert", "hotel_customer", passport, person_id=1),
             entry("insert", "room_type", {"name": "Twin", "capacity": 2}),
-            entry("insert", "room", {"floor": 1, "cost": 90, "is_reserved": 1}, room_number=110, type_id=1),
+            entry("insert", "room", flagged, room_number=110, type_id=1),
             entry("insert", "room", {"floor": 1, "cost": 70}, room_number=111, type_id=1),
             entry("insert", "hotel_service", {"name": "Breakfast", "price": 12}),
             book(1, 111, march(20), march(21)),
             book(1, 110, march(1), march(6)),
             book(1, 110, march(2), march(4)),
-            entry("update", "reservation_room", reservation_id=1, room_number=110, new_room_number=111),
+            entry("update", "reservation_room", **move),
             book(1, 110, march(2), march(4)),
             book(1, 111, march(20), march(21)),
             entry("insert", "service_customer", service_id=1, person_id=1),

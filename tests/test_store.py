@@ -25,8 +25,9 @@ def test_a_reader_keeps_the_version_it_opened(spark, target):
 
 def test_one_failing_table_publishes_none(spark, target):
     failing = spark.range(1).selectExpr("CAST(raise_error('disk full') AS INT) AS key")
+    change = Change(replace={"good": pairs(spark, (1, "a")), "bad": failing})
     with pytest.raises(Exception, match="disk full"):
-        Store(spark, target).publish(Change(replace={"good": pairs(spark, (1, "a")), "bad": failing}))
+        Store(spark, target).publish(change)
     assert Store(spark, target).version == 0
 
 

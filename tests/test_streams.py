@@ -53,9 +53,9 @@ def run_with_a_crash(spark, monkeypatch, job, source, target, table, rows):
 
 @pytest.mark.parametrize("name", INPUTS)
 def test_stream_survives_a_repeated_batch(spark, monkeypatch, messy, hotel, target, name):
-    tables, table = read_hotel(messy), INPUTS[name]
+    tables, table, job = read_hotel(messy), INPUTS[name], jobs()[name]
     source = hotel(**tables | {table: None})
-    result = run_with_a_crash(spark, monkeypatch, jobs()[name], source, target, table, tables[table])
+    result = run_with_a_crash(spark, monkeypatch, job, source, target, table, tables[table])
     assert_same_rows(rows_of(result), run_sql(messy, sql_definitions()[name])[1])
 
 
