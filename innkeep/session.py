@@ -14,10 +14,18 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams reuse more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return a session. Leave `master` out under spark-submit, which supplies it."""
-    builder = SparkSession.builder.appName("innkeep").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("innkeep").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=settings or {}).getOrCreate()
