@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -64,6 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     job, output, show, explain = map(options.pop, ("job", "output", "show", "explain"))
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("innkeep").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if explain:
         result.explain("formatted")

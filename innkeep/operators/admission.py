@@ -65,11 +65,11 @@ def blocked_requests(
     news = _blocked(contenders, _existing_claims(holds, requests))
     blocked, counts, serial = [], [], False
     while True:
-        judged = materialize(contenders.join(_by_entry(news), "entry_id", "left"))
-        blocked.append(judged.where(F.col("blocked_by").isin(ROOM, TWIN)))
+        assessed = materialize(contenders.join(_by_entry(news), "entry_id", "left"))
+        blocked.append(assessed.where(F.col("blocked_by").isin(ROOM, TWIN)))
         # A request that cannot be granted stays in, since a grant may yet block it by its room.
         contenders = (
-            judged.where(F.col("blocked_by").isNull() | (F.col("blocked_by") == TWIN))
+            assessed.where(F.col("blocked_by").isNull() | (F.col("blocked_by") == TWIN))
             .withColumn("valid", F.col("valid") & F.col("blocked_by").isNull())
             .drop("blocked_by")
         )

@@ -13,28 +13,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.operators.skew import constant, hot_keys, is_small, key_hash
-
-Keys = str | Sequence[str]
+from innkeep.sources.scratch import materialize
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
     `how` is inner, left, left_semi or left_anti. In a chain of lookups, pass the first input as
     `like`: its size and keys are then examined in place of the joins so far. It must have every
-    key that `rows` has.
+    key that `rows` has. `drop_copies` allows repeated rows to be merged, which no salt can part.
     """
     keys = [on] if isinstance(on, str) else list(on)
     like = rows if like is None else like
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_small(like):
-        # A small batch against a large table: scan the table, but never shuffle it.
-        wanted = table.join(F.broadcast(like.select(*keys).distinct()), keys, "left_semi")
-        return rows.join(F.broadcast(wanted), keys, how)
-    return salted_join(rows, table, keys, how, like)
+        return rows.join(F.broadcast(_matching(table, like.select(*keys))), keys, how)
+    return salted_join(rows, table, keys, how, like, drop_copies)
+
+
+def with_presence(
+    rows: DataFrame, keys: DataFrame, flag: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Add the boolean `flag`: whether the row's key is among the distinct rows of `keys`."""
+    found = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, like=like)
+    return found.withColumn(flag, F.col(flag).isNotNull())
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those rows of `table` that match `keys`, and only those if that comes cheaply.
+
+    This keeps a small batch from dragging the whole of a large table through its shuffles.
+    """
+    if is_small(table) or not is_small(keys):
+        return table
+    return materialize(_matching(table, keys))
 
 
 def salted_join(
@@ -43,6 +63,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Join, spreading the `rows` of each hot key over many tasks and copying its matches.
 
@@ -59,14 +80,13 @@ def salted_join(
     )
     key = key_hash(keys)
     salts = F.when(key.isin(list(hot)), salts_by_key[key]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # Texts are left out of the hash, so that the scan need not read those that go unused.
+    row_hash = F.hash(key, *(name for name, kind in rows.dtypes if kind != "string"))
+    salted = (rows.distinct() if drop_copies else rows).withColumn("_salt", F.pmod(row_hash, salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_presence(
-    rows: DataFrame, keys: DataFrame, flag: str, like: DataFrame | None = None
-) -> DataFrame:
-    """Add the boolean `flag`: whether the row's key is among the distinct rows of `keys`."""
-    found = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, like=like)
-    return found.withColumn(flag, F.col(flag).isNotNull())
+def _matching(table: DataFrame, few_keys: DataFrame) -> DataFrame:
+    """The rows of a table with one of a few keys, found by a scan without a shuffle."""
+    return table.join(F.broadcast(few_keys.distinct()), few_keys.columns, "left_semi")

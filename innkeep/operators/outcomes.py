@@ -1,6 +1,6 @@
-"""Judging rows in bulk. Where a database would raise an error, a row gets an outcome instead.
+"""Assessing rows in bulk. Where a database would raise an error, a row gets an outcome instead.
 
-A row under judgement has the columns `outcome` and `reason`, both null while nothing speaks
+A row under assessment has the columns `outcome` and `reason`, both null while nothing speaks
 against it. Tests are applied one after another, and the first refusal stands.
 """
 
@@ -38,7 +38,7 @@ def is_refused() -> Column:
 
 
 def begin(rows: DataFrame) -> DataFrame:
-    """Put rows under judgement."""
+    """Put rows under assessment."""
     return rows.withColumns(dict.fromkeys(("outcome", "reason"), F.lit(None).cast("string")))
 
 
@@ -64,7 +64,7 @@ def require_stored(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def accept_rest(rows: DataFrame, outcome: str = ACCEPTED) -> DataFrame:
-    """End the judgement: whatever was not refused succeeds."""
+    """End the assessment: whatever was not refused succeeds."""
     return rows.withColumn("outcome", F.coalesce("outcome", F.lit(outcome)))
 
 
@@ -93,8 +93,8 @@ def check_parents(
         (f"{key.name}: not in {key.parent}", F.col(f"has_{key.parent}").isNull())
         for key in table.foreign_keys
     )
-    judged = refuse(joined, "missing_parent", missing)
-    return (refuse_ineligible(judged) if is_order else judged).select(*rows.columns)
+    assessed = refuse(joined, "missing_parent", missing)
+    return (refuse_ineligible(assessed) if is_order else assessed).select(*rows.columns)
 
 
 def first_wins(
@@ -107,11 +107,11 @@ def first_wins(
     first = F.min("entry_id").alias("entry_id")
     claims = rows.where(is_open()).groupBy(*key).agg(first)
     if taken is not None:
-        contested = lookup(taken.select(*key), claims.select(*key), key, "left_semi")
+        contested = lookup(taken.select(*key), claims, key, "left_semi", drop_copies=True)
         claims = union_all([claims, contested.withColumn("entry_id", F.lit(START))])
         claims = claims.groupBy(*key).agg(first)
-    judged = lookup(rows, claims.withColumnRenamed("entry_id", "_winner"), key)
-    return refusal(judged, F.col("_winner") < F.col("entry_id")).select(*rows.columns)
+    assessed = lookup(rows, claims.withColumnRenamed("entry_id", "_winner"), key)
+    return refusal(assessed, F.col("_winner") < F.col("entry_id")).select(*rows.columns)
 
 
 def highest_key(rows: DataFrame, table: Table) -> int:

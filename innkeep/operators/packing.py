@@ -43,12 +43,15 @@ def assign_slots(periods: DataFrame, pool: str, slots_per_task: int = SLOTS_PER_
         .agg(F.max("load").alias("slots"))
     )
 
+    # Both steps below multiply their rows, so their partitions must not be merged for being small.
+    tasks = shuffle_partitions(periods.sparkSession)
     shares = F.sequence(F.lit(0), F.col("slots") - 1, F.lit(slots_per_task))
     traced = (
         counts.join(peaks, pool)
+        .repartition(tasks, *dates)
         .withColumn("from_slot", F.explode(shares))
         .withColumn("to_slot", F.least(F.col("from_slot") + slots_per_task, "slots"))
-        .repartition(shuffle_partitions(periods.sparkSession), pool, "from_slot")
+        .repartition(tasks, pool, "from_slot")
         .groupBy(pool, "from_slot")
         .applyInArrow(
             _trace_slots,

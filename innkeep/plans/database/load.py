@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.money import TENTHS, or_zero
 from innkeep.functions.rules import broken_rules
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.plans.database.summary import SUMMARY, order_summary
 from innkeep.plans.desk.flags import with_flags
@@ -46,22 +46,22 @@ STANDING_REPORTS = {
 }
 
 
-def judge_rows(table: Table, raw: DataFrame, parents: Tables) -> DataFrame:
+def assess_rows(table: Table, raw: DataFrame, parents: Tables) -> DataFrame:
     """Add `outcome`, `reason` and `copies`, the number of input rows that a row stands for."""
     if table.is_link:
         rows = raw.groupBy(*table.key).agg(F.count("*").alias("copies"))
     else:
         rows = raw.withColumn("copies", F.lit(1).cast("bigint"))
-    rows = verdicts.refuse(verdicts.begin(rows), "invalid", broken_rules(table.fields))
-    rows = verdicts.check_parents(rows, table, parents, like=raw)
+    rows = outcomes.refuse(outcomes.begin(rows), "invalid", broken_rules(table.fields))
+    rows = outcomes.check_parents(rows, table, parents, like=raw)
     if table.is_link:
         # A sound link with several copies splits into the first copy and all the extra ones.
         copies = F.col("copies")
-        shares = F.when(verdicts.is_open() & (copies > 1), F.array(F.lit(1), copies - 1))
+        shares = F.when(outcomes.is_open() & (copies > 1), F.array(F.lit(1), copies - 1))
         shares = F.posexplode(shares.otherwise(F.array(copies))).alias("is_extra", "copies")
         rows = rows.select(*table.columns, "outcome", "reason", shares)
-        rows = verdicts.duplicate(rows, F.col("is_extra") == 1).drop("is_extra")
-    return verdicts.accept_rest(rows)
+        rows = outcomes.duplicate(rows, F.col("is_extra") == 1).drop("is_extra")
+    return outcomes.accept_rest(rows)
 
 
 def stage_load(raw: Tables, store: Store) -> tuple[Tables, Change]:
@@ -69,8 +69,8 @@ def stage_load(raw: Tables, store: Store) -> tuple[Tables, Change]:
     accepted, staged = {}, {}
 
     def load(name: str) -> None:
-        judged = judge_rows(TABLES[name], raw[name], accepted)
-        sound, refused = store.stage(name, judged, keep=verdicts.is_accepted())
+        assessed = assess_rows(TABLES[name], raw[name], accepted)
+        sound, refused = store.stage(name, assessed, keep=outcomes.is_accepted())
         accepted[name] = sound.rows
         staged.update({name: sound, f"{name}_refused": refused})
 
@@ -91,13 +91,13 @@ def rebuild_database(spark: SparkSession, source: Source, target: Target = None)
     store = open_store(spark, raw, target)
     _, change = stage_load(raw, store)
     store.publish(change, drop_others=True)
-    outcomes = []
+    counted = []
     for name in TABLES:
         table_name = F.lit(name).alias("table_name")
-        as_accepted = [F.lit(verdicts.ACCEPTED).alias("outcome"), F.lit(1).alias("copies")]
-        outcomes.append(store[name].select(table_name, *as_accepted))
-        outcomes.append(store[f"{name}_refused"].select(table_name, "outcome", "copies"))
-    by_outcome = union_all(outcomes).groupBy("table_name", "outcome")
+        as_accepted = [F.lit(outcomes.ACCEPTED).alias("outcome"), F.lit(1).alias("copies")]
+        counted.append(store[name].select(table_name, *as_accepted))
+        counted.append(store[f"{name}_refused"].select(table_name, "outcome", "copies"))
+    by_outcome = union_all(counted).groupBy("table_name", "outcome")
     return by_outcome.agg(F.sum("copies").alias("row_count"))
 
 

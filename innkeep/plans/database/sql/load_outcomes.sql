@@ -15,7 +15,7 @@ WITH faults AS MATERIALIZED (
     UNION ALL SELECT 'reservation', reservation_id, 'hotel_customer', customer_id FROM reservation
     UNION ALL SELECT 'payment', payment_id, 'hotel_customer', customer_id FROM payment
 ), sound AS MATERIALIZED (SELECT * FROM records ANTI JOIN faults USING (table_name, row_id)),
-judged AS MATERIALIZED (
+assessed AS MATERIALIZED (
     SELECT r.table_name, r.row_id,
            if(r.parent IS NULL OR (p.row_id IS NOT NULL AND p.parent IS NULL)
               OR grand.row_id IS NOT NULL, 'accepted', 'missing_parent') AS outcome
@@ -32,7 +32,7 @@ judged AS MATERIALIZED (
     UNION ALL SELECT 'reservation_room', 'reservation', reservation_id, 'room', room_id,
                      false FROM reservation_room
 )
-SELECT table_name, row_id AS key1, NULL AS key2, outcome FROM judged
+SELECT table_name, row_id AS key1, NULL AS key2, outcome FROM assessed
 UNION ALL
 SELECT table_name, row_id, NULL, 'invalid' FROM faults
 UNION ALL
@@ -43,5 +43,5 @@ SELECT l.table_name, key1, key2,
             WHEN row_number() OVER (PARTITION BY l.table_name, key1, key2) > 1 THEN 'duplicate'
             ELSE 'accepted' END
 FROM links l
-LEFT JOIN judged a ON a.table_name = parent1 AND a.row_id = key1
-LEFT JOIN judged b ON b.table_name = parent2 AND b.row_id = key2
+LEFT JOIN assessed a ON a.table_name = parent1 AND a.row_id = key1
+LEFT JOIN assessed b ON b.table_name = parent2 AND b.row_id = key2

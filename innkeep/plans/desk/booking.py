@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import stay_price
-from innkeep.functions.periods import nights
+from innkeep.functions.periods import in_order, nights
 from innkeep.functions.rules import listing
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.admission import ROOM, TWIN, Holds, blocked_requests
-from innkeep.operators.joins import lookup, with_presence
+from innkeep.operators.joins import lookup, narrowed, with_presence
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.flags import is_flagged
 from innkeep.plans.desk.steps import Step, apply_steps, run_steps
@@ -35,27 +35,27 @@ from innkeep.sources.tables import Change, Source, Store, Tables, Target
 _RESERVATION = TABLES["reservation"]
 
 
-def judge_requests(requests: DataFrame, holds: Holds) -> DataFrame:
+def assess_requests(requests: DataFrame, holds: Holds) -> DataFrame:
     """Add `outcome`, `reason` and `total` to materialized requests.
 
     Besides what `blocked_requests` needs, each request brings the state of its room (`has_room`,
     `capacity`, `is_reserved`, `cost`) and whether it `has_customer`.
     """
     too_many = F.col("people_amount") > F.col("capacity")
-    rows = verdicts.begin(requests)
-    rows = verdicts.refuse(rows, "unknown_room", F.when(~F.col("has_room"), "no such room or type"))
-    rows = verdicts.refuse(rows, "over_capacity", F.when(too_many, "the party does not fit"))
-    rows = verdicts.refuse(rows, "ignored", F.when(~is_flagged(), "the room's flag is not set"))
+    rows = outcomes.begin(requests)
+    rows = outcomes.refuse(rows, "unknown_room", F.when(~F.col("has_room"), "no such room or type"))
+    rows = outcomes.refuse(rows, "over_capacity", F.when(too_many, "the party does not fit"))
+    rows = outcomes.refuse(rows, "ignored", F.when(~is_flagged(), "the room's flag is not set"))
 
-    contenders = rows.where(verdicts.is_open()).withColumn("valid", _faults().isNull())
+    contenders = rows.where(outcomes.is_open()).withColumn("valid", _faults().isNull())
     rows = rows.join(blocked_requests(contenders, holds), "entry_id", "left")
     blocked_by = F.col("blocked_by")
-    rows = verdicts.refuse(rows, "conflict", F.when(blocked_by == ROOM, "the room is taken"))
-    rows = verdicts.refuse(rows, "invalid_row", _faults())
+    rows = outcomes.refuse(rows, "conflict", F.when(blocked_by == ROOM, "the room is taken"))
+    rows = outcomes.refuse(rows, "invalid_row", _faults())
     has_twin = F.when(blocked_by == TWIN, "the customer has a stay with these dates")
-    rows = verdicts.accept_rest(verdicts.refuse(rows, "duplicate_stay", has_twin))
+    rows = outcomes.accept_rest(outcomes.refuse(rows, "duplicate_stay", has_twin))
 
-    total = F.when(verdicts.is_accepted(), stay_price(nights(), F.col("cost")))
+    total = F.when(outcomes.is_accepted(), stay_price(nights(), F.col("cost")))
     return rows.drop("blocked_by").withColumn("total", total)
 
 
@@ -78,7 +78,7 @@ def storable_total() -> Column:
 def decide_bookings(
     tables: Tables, entries: DataFrame, last_id: int | None = None
 ) -> tuple[DataFrame, Change]:
-    """Judge a batch of requests against the tables, and give the reservations and links to add.
+    """Assess a batch of requests against the tables, and give the reservations and links to add.
 
     `entries` has `entry_id`, `person_id`, `room_number`, `arrival`, `departure` and
     `people_amount`. New ids follow `last_id`, by default the highest stored.
@@ -96,20 +96,28 @@ def decide_bookings(
             "stay_until": F.lit(NEVER),
         }
     )
-    always = {"since": F.lit(START), "until": F.lit(NEVER)}
-    holds = Holds(room_stays(tables).withColumns(always), tables["reservation"].withColumns(always))
-    judged = judge_requests(materialize(requests), holds)
-    judged = materialize(judged.select(*asked.columns, "outcome", "reason", "total"))
+    requests = materialize(requests)
+    assessed = assess_requests(requests, _stored_holds(tables, requests))
+    assessed = materialize(assessed.select(*asked.columns, "outcome", "reason", "total"))
     if last_id is None:
-        last_id = verdicts.highest_key(tables["reservation"], _RESERVATION)
-    decisions = reusable(verdicts.number_accepted(judged, "reservation_id", last_id))
+        last_id = outcomes.highest_key(tables["reservation"], _RESERVATION)
+    decisions = reusable(outcomes.number_accepted(assessed, "reservation_id", last_id))
 
-    accepted = decisions.where(verdicts.is_accepted())
+    accepted = decisions.where(outcomes.is_accepted())
     links = accepted.select("reservation_id", F.col("room_number").alias("room_id"))
     stays = accepted.withColumn("total", storable_total()).select(*_RESERVATION.columns)
     return decisions, Change(append={"reservation": stays, "reservation_room": links})
 
 
+def _stored_holds(tables: Tables, requests: DataFrame) -> Holds:
+    stored = tables["reservation"]
+    links = narrowed(tables["reservation_room"], requests.selectExpr("room_number AS room_id"))
+    stays = room_stays({"reservation": stored, "reservation_room": links}, in_order())
+    twins = narrowed(stored, requests.select("customer_id", "arrival", "departure"))
+    always = {"since": F.lit(START), "until": F.lit(NEVER)}
+    return Holds(stays.withColumns(always), twins.withColumns(always))
+
+
 BOOK = Step("book", [("book", None)], BOOKING_COLUMNS, decide_bookings)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
 from innkeep.operators.frames import union_all
-from innkeep.operators.verdicts import is_accepted
+from innkeep.operators.outcomes import is_accepted
 from innkeep.plans.billing.balances import AMOUNTS, customer_balance
 from innkeep.plans.desk.booking import BOOK
 from innkeep.plans.desk.inserts import insert_step

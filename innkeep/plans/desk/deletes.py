@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.skew import reusable
@@ -59,14 +59,14 @@ def decide_cascade(store: Store, entries: DataFrame) -> tuple[DataFrame, Change]
         requests(name).select("entry_id", *key_pair(TABLES[name])) for name in _CASCADING_PARENTS
     )
     hit = listing.where("requested").select("table_name", "key1")
-    asked = verdicts.require_stored(verdicts.begin(asked.drop("key2")), hit)
-    decisions = verdicts.accept_rest(asked, verdicts.DELETED)
+    asked = outcomes.require_stored(outcomes.begin(asked.drop("key2")), hit)
+    decisions = outcomes.accept_rest(asked, outcomes.DELETED)
     return decisions, Change(replace=kept, append={"removed_rows": listing})
 
 
 def decide_person_deletes(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
-    """Judge requests to erase persons. A role lasts until the first entry that deletes it."""
-    rows = verdicts.require_stored(verdicts.begin(entries), tables["person"].select("person_id"))
+    """Assess requests to erase persons. A role lasts until the first entry that deletes it."""
+    rows = outcomes.require_stored(outcomes.begin(entries), tables["person"].select("person_id"))
     for role, outcome in ROLES.items():
         endings = tables["desk_log"].where(is_entry("delete", role))
         endings = endings.groupBy("person_id").agg(F.min("entry_id").alias("ends"))
@@ -75,24 +75,24 @@ def decide_person_deletes(tables: Tables, entries: DataFrame) -> tuple[DataFrame
         holders = holders.select("person_id", F.coalesce("ends", F.lit(NEVER)).alias("ends"))
         rows = lookup(rows, holders, "person_id", like=entries)
         holds_role = F.when(F.col("ends") > F.col("entry_id"), f"the person is still in {role}")
-        rows = verdicts.refuse(rows, outcome, holds_role).drop("ends")
+        rows = outcomes.refuse(rows, outcome, holds_role).drop("ends")
     return _delete_once(tables, TABLES["person"], rows)
 
 
 def decide_type_deletes(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
-    """Judge requests to retire room types."""
+    """Assess requests to retire room types."""
     usage = tables["room"].groupBy(F.col("room_type_id").alias("type_id")).count()
-    rows = verdicts.require_stored(verdicts.begin(entries), tables["room_type"].select("type_id"))
+    rows = outcomes.require_stored(outcomes.begin(entries), tables["room_type"].select("type_id"))
     rows = lookup(rows, usage, "type_id", like=entries)
     rows = rows.withColumn("rooms_using", or_zero("count")).drop("count")
     in_use = F.when(F.col("rooms_using") > 0, "rooms of this type exist")
-    return _delete_once(tables, TABLES["room_type"], verdicts.refuse(rows, "blocked", in_use))
+    return _delete_once(tables, TABLES["room_type"], outcomes.refuse(rows, "blocked", in_use))
 
 
 def _delete_once(tables: Tables, table: Table, rows: DataFrame) -> tuple[DataFrame, Change]:
-    rows = verdicts.first_wins(materialize(rows), table.key, verdicts.not_found)
-    decisions = reusable(verdicts.accept_rest(rows, verdicts.DELETED))
-    gone = decisions.where(F.col("outcome") == verdicts.DELETED).select(table.id)
+    rows = outcomes.first_wins(materialize(rows), table.key, outcomes.not_found)
+    decisions = reusable(outcomes.accept_rest(rows, outcomes.DELETED))
+    gone = decisions.where(F.col("outcome") == outcomes.DELETED).select(table.id)
     remaining = tables[table.name].join(gone, table.id, "left_anti")
     return decisions, Change(replace={table.name: remaining})
 

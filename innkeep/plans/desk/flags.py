@@ -43,9 +43,10 @@ def mark_rooms_reserved(spark: SparkSession, source: Source, target: Target = No
     links = store["reservation_room"].withColumnRenamed("room_id", "room_number")
     links = links.unionByName(entered.select("reservation_id", "room_number"))
     unflagged = before.where(~is_flagged()).select("room_number")
-    relevant = lookup(links, unflagged, "room_number", "left_semi")
+    relevant = lookup(links, unflagged, "room_number", "left_semi", drop_copies=True)
     stays = store["reservation"].select("reservation_id")
-    store.publish(flag_rooms(before, lookup(relevant, stays, "reservation_id", "left_semi", links)))
+    counting = lookup(reusable(relevant.distinct()), stays, "reservation_id", "left_semi")
+    store.publish(flag_rooms(before, counting))
     return before.select("room_number", F.col("is_reserved").alias("was_reserved")).join(
         store["room"].select("room_number", "is_reserved"), "room_number"
     )

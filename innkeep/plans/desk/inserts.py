@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.joins import with_presence
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.flags import flag_rooms, is_flagged
@@ -30,21 +30,21 @@ from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Change, Source, Tables, Target
 
 
-def judge_inserts(table: Table, tables: Tables, entries: DataFrame) -> DataFrame:
+def assess_inserts(table: Table, tables: Tables, entries: DataFrame) -> DataFrame:
     """One decision per insert entry for a table, with the row that it would add."""
     stored = tables[table.name]
-    rows = materialize(verdicts.check_parents(screen_inserts(entries, table), table, tables))
+    rows = materialize(outcomes.check_parents(screen_inserts(entries, table), table, tables))
     if table.identity:
-        last_key = verdicts.highest_key(stored, table)
-        return reusable(verdicts.number_accepted(verdicts.accept_rest(rows), table.id, last_key))
-    unique = verdicts.first_wins(rows, table.key, verdicts.duplicate, taken=stored)
-    return reusable(verdicts.accept_rest(unique))
+        last_key = outcomes.highest_key(stored, table)
+        return reusable(outcomes.number_accepted(outcomes.accept_rest(rows), table.id, last_key))
+    unique = outcomes.first_wins(rows, table.key, outcomes.duplicate, taken=stored)
+    return reusable(outcomes.accept_rest(unique))
 
 
 def decide_inserts(table: Table, tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
-    """Judge insert entries, and say what they add. Room links also flag their rooms."""
-    decisions = judge_inserts(table, tables, entries)
-    accepted = decisions.where(verdicts.is_accepted())
+    """Assess insert entries, and say what they add. Room links also flag their rooms."""
+    decisions = assess_inserts(table, tables, entries)
+    accepted = decisions.where(outcomes.is_accepted())
     change = Change(append={table.name: accepted.select(*table.columns)})
     if table.name != "reservation_room":
         return decisions, change
@@ -71,7 +71,7 @@ def _run(
     step = insert_step(table_name)
     decisions = run_steps(spark, source, target, step)[step.decisions]
     values = [
-        F.when(verdicts.is_accepted(), F.col(column)).alias(column)
+        F.when(outcomes.is_accepted(), F.col(column)).alias(column)
         for column in TABLES[table_name].columns
         if column not in shown
     ]

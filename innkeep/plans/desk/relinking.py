@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.moves import apply_moves, link_history
 from innkeep.operators.skew import reusable
@@ -20,27 +20,27 @@ from innkeep.sources.tables import Change, Source, Tables, Target
 
 
 def decide_moves(links: DataFrame, steps: DataFrame) -> DataFrame:
-    """Finish the judgement of steps (see `apply_moves`) that have had their parents checked.
+    """Finish the assessment of steps (see `apply_moves`) that have had their parents checked.
 
     A move of a link that is not there touches no row, so `not_found` outranks any other fault.
     """
-    decided = apply_moves(links, reusable(steps.withColumn("allowed", verdicts.is_open())))
+    decided = apply_moves(links, reusable(steps.withColumn("allowed", outcomes.is_open())))
     found = F.col("found")
     decided = decided.withColumns(
         {name: F.when(found, F.col(name)) for name in ("outcome", "reason")}
     )
-    decided = verdicts.duplicate(verdicts.not_found(decided, ~found), ~F.col("applied"))
-    return verdicts.accept_rest(decided)
+    decided = outcomes.duplicate(outcomes.not_found(decided, ~found), ~F.col("applied"))
+    return outcomes.accept_rest(decided)
 
 
 def decide_order_changes(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
-    """Judge switches of service orders, and give the orders as they stand afterwards."""
+    """Assess switches of service orders, and give the orders as they stand afterwards."""
     orders = tables["service_customer"].selectExpr("customer_id AS owner", "service_id AS item")
     orders = orders.distinct()
     wanted = entries.selectExpr(
         "entry_id", "service_id AS item", "person_id AS customer_id", "new_service_id AS service_id"
     )
-    steps = verdicts.check_parents(verdicts.begin(wanted), TABLES["service_customer"], tables)
+    steps = outcomes.check_parents(outcomes.begin(wanted), TABLES["service_customer"], tables)
     steps = steps.withColumnsRenamed({"customer_id": "owner", "service_id": "new_item"})
     decided = decide_moves(orders, steps.withColumn("adds", F.lit(False)))
 
@@ -55,7 +55,7 @@ def decide_order_changes(tables: Tables, entries: DataFrame) -> tuple[DataFrame,
 
 
 def decide_room_moves(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
-    """Judge moves between rooms, and give the links and flags as they stand afterwards."""
+    """Assess moves between rooms, and give the links and flags as they stand afterwards."""
     links = tables["reservation_room"].selectExpr("reservation_id AS owner", "room_id AS item")
     links = links.distinct()
     steps = entries.selectExpr(
@@ -67,7 +67,7 @@ def decide_room_moves(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Ch
     )
     steps = with_presence(steps, tables["room"].selectExpr("room_number AS new_item"), "has_room")
     no_room = F.when(~F.col("has_room"), "room_id: not in room")
-    decided = decide_moves(links, verdicts.refuse(verdicts.begin(steps), "missing_parent", no_room))
+    decided = decide_moves(links, outcomes.refuse(outcomes.begin(steps), "missing_parent", no_room))
 
     standing = reusable(
         link_history(links, decided)

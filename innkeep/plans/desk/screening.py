@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions import payload
 from innkeep.functions.rules import broken_rules, listing
-from innkeep.operators.verdicts import begin, refuse
+from innkeep.operators.outcomes import begin, refuse
 from innkeep.schema import TEXT, Field, Table
 
 

@@ -11,7 +11,7 @@ WITH screened AS (
                 WHEN room_number IN (SELECT room_number FROM room) THEN 'duplicate'
            END AS fault
     FROM typed_entries WHERE verb = 'insert' AND entity = 'room'
-), judged AS (
+), assessed AS (
     SELECT *, fault IS NULL
               AND entry_id = min(entry_id) OVER (PARTITION BY room_number, fault) AS ok
     FROM screened
@@ -19,4 +19,4 @@ WITH screened AS (
 SELECT entry_id, room_number, coalesce(fault, if(ok, 'accepted', 'duplicate')) AS outcome,
        if(ok, floor, NULL) AS floor, if(ok, cost, NULL) AS cost, if(ok, flag, NULL) AS is_reserved,
        if(ok, description, NULL) AS description, if(ok, type_id, NULL) AS room_type_id
-FROM judged
+FROM assessed

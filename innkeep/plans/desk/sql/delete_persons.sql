@@ -1,5 +1,5 @@
 WITH deletes AS (SELECT DISTINCT * FROM desk_log WHERE verb = 'delete'),
-judged AS (
+assessed AS (
     SELECT entry_id, person_id,
            CASE WHEN (person_id IN (SELECT person_id FROM person)) IS NOT TRUE THEN 'not_found'
                 WHEN person_id IN (SELECT customer_id FROM hotel_customer) AND NOT EXISTS (
@@ -16,4 +16,4 @@ judged AS (
 SELECT entry_id, person_id,
        coalesce(fault, if(entry_id = min(entry_id) OVER (PARTITION BY person_id, fault),
                           'deleted', 'not_found')) AS outcome
-FROM judged
+FROM assessed

@@ -4,7 +4,7 @@ WITH given AS (
            times['departure']::DATE AS departure, numbers['total']::DECIMAL(18, 0) AS total,
            numbers['people_amount']::INTEGER AS people_amount, unreadable
     FROM typed_entries WHERE verb = 'insert' AND entity = 'reservation'
-), judged AS (
+), assessed AS (
     SELECT * EXCLUDE unreadable,
            CASE WHEN unreadable THEN 'unreadable'
                 WHEN customer_id IS NULL OR total IS NULL OR people_amount IS NULL
@@ -14,9 +14,9 @@ WITH given AS (
     FROM given
 )
 SELECT entry_id, customer_id, outcome, added.* EXCLUDE entry_id
-FROM judged LEFT JOIN (
+FROM assessed LEFT JOIN (
     SELECT (SELECT coalesce(max(reservation_id), 0) FROM reservation)
            + row_number() OVER (ORDER BY entry_id) AS reservation_id,
            * EXCLUDE (outcome, customer_id)
-    FROM judged WHERE outcome = 'accepted'
+    FROM assessed WHERE outcome = 'accepted'
 ) added USING (entry_id)

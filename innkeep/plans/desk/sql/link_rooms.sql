@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT entry_id, reservation_id, room_number,
            CASE WHEN reservation_id IS NULL OR room_number IS NULL THEN 'invalid'
                 WHEN reservation_id NOT IN (SELECT reservation_id FROM reservation)
@@ -10,7 +10,7 @@ WITH judged AS (
                 ELSE 'accepted' END AS outcome
     FROM (SELECT DISTINCT * FROM desk_log WHERE verb = 'insert' AND entity = 'reservation_room') e
 )
-SELECT judged.*,
+SELECT assessed.*,
        outcome = 'accepted' AND is_reserved IS DISTINCT FROM 1
        AND entry_id = min(entry_id) OVER (PARTITION BY room_number, outcome) AS newly_flagged
-FROM judged LEFT JOIN room USING (room_number)
+FROM assessed LEFT JOIN room USING (room_number)

@@ -1,5 +1,5 @@
 -- uses: typed_entries
-WITH judged AS (
+WITH assessed AS (
     SELECT entry_id, person_id AS customer_id, numbers['amount']::DECIMAL(18, 0) AS amount,
            if(list_contains(named, 'pay_time'), times['pay_time'], entered_at) AS pay_time,
            texts['method'] AS method, texts['status'] AS status, texts['currency'] AS currency,
@@ -12,8 +12,8 @@ WITH judged AS (
     FROM typed_entries WHERE verb = 'insert' AND entity = 'payment'
 )
 SELECT entry_id, customer_id, outcome, added.* EXCLUDE entry_id
-FROM judged LEFT JOIN (
+FROM assessed LEFT JOIN (
     SELECT (SELECT coalesce(max(payment_id), 0) FROM payment)
            + row_number() OVER (ORDER BY entry_id) AS payment_id, * EXCLUDE (outcome, customer_id)
-    FROM judged WHERE outcome = 'accepted'
+    FROM assessed WHERE outcome = 'accepted'
 ) added USING (entry_id)

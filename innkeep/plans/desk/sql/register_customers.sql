@@ -12,7 +12,7 @@ WITH screened AS (
                 WHEN person_id IN (SELECT c.customer_id FROM hotel_customer c) THEN 'duplicate'
            END AS fault
     FROM typed_entries WHERE verb = 'insert' AND entity = 'hotel_customer'
-), judged AS (
+), assessed AS (
     SELECT *, fault IS NULL
               AND entry_id = min(entry_id) OVER (PARTITION BY customer_id, fault) AS ok
     FROM screened
@@ -20,4 +20,4 @@ WITH screened AS (
 SELECT entry_id, customer_id, coalesce(fault, if(ok, 'accepted', 'duplicate')) AS outcome,
        if(ok, pas_number, NULL) AS pas_number, if(ok, status, NULL) AS status,
        if(ok, citizenship, NULL) AS citizenship
-FROM judged
+FROM assessed

@@ -11,11 +11,11 @@ WITH screened AS (
                 WHEN person_id IN (SELECT s.personnel_id FROM personnel s) THEN 'duplicate'
            END AS fault
     FROM typed_entries WHERE verb = 'insert' AND entity = 'personnel'
-), judged AS (
+), assessed AS (
     SELECT *, fault IS NULL
               AND entry_id = min(entry_id) OVER (PARTITION BY personnel_id, fault) AS ok
     FROM screened
 )
 SELECT entry_id, personnel_id, coalesce(fault, if(ok, 'accepted', 'duplicate')) AS outcome,
        if(ok, job_title, NULL) AS job_title, if(ok, access_level, NULL) AS access_level
-FROM judged
+FROM assessed

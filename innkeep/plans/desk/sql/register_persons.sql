@@ -1,5 +1,5 @@
 -- uses: typed_entries
-WITH judged AS (
+WITH assessed AS (
     SELECT entry_id, texts['name'] AS name, texts['surname'] AS surname,
            texts['contact_number'] AS contact_number, numbers['age']::INTEGER AS age,
            texts['gender'] AS gender, times['date_of_birth']::DATE AS date_of_birth,
@@ -12,8 +12,8 @@ WITH judged AS (
     FROM typed_entries WHERE verb = 'insert' AND entity = 'person'
 )
 SELECT entry_id, outcome, added.* EXCLUDE entry_id
-FROM judged LEFT JOIN (
+FROM assessed LEFT JOIN (
     SELECT (SELECT coalesce(max(person_id), 0) FROM person)
            + row_number() OVER (ORDER BY entry_id) AS person_id, * EXCLUDE outcome
-    FROM judged WHERE outcome = 'accepted'
+    FROM assessed WHERE outcome = 'accepted'
 ) added USING (entry_id)

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup
 from innkeep.operators.skew import reusable
-from innkeep.operators.verdicts import is_refused
+from innkeep.operators.outcomes import is_refused
 from innkeep.session import concurrently
 from innkeep.sources.log import entries, is_entry
-from innkeep.sources.scratch import materialize
+from innkeep.sources.scratch import scratch_scope
 from innkeep.sources.tables import Change, Source, Store, Target, open_store
 
 
@@ -46,7 +46,7 @@ class Step:
     def prepare(self, store: Store, log: DataFrame) -> Change:
         """Decide this step's new entries of `log` against the store, without publishing yet."""
         kind = reduce(or_, (is_entry(*kind) for kind in self.kinds))
-        new = undecided(store, entries(log, kind, self.columns))
+        new = reusable(undecided(store, entries(log, kind, self.columns)))
         if self.decisions in store.published and new.isEmpty():
             return Change()
         decisions, change = self.decide(store, new)
@@ -64,17 +64,18 @@ def undecided(store: Store, candidates: DataFrame) -> DataFrame:
     """The entries for which no job has published a decision in this store."""
     ledgers = [name for name in store.published if name.endswith("_decisions")]
     if not ledgers:
-        return reusable(candidates)
+        return candidates
     decided = union_all(store[name].select("entry_id") for name in ledgers)
-    return materialize(lookup(candidates, decided, "entry_id", "left_anti"))
+    return lookup(candidates, decided, "entry_id", "left_anti")
 
 
 def apply_steps(store: Store, log: DataFrame, *steps: Step) -> None:
     """Decide independent steps side by side, and publish all their changes as one."""
-    changes = concurrently(store.spark, lambda step: step.prepare(store, log), steps)
-    change = reduce(or_, changes.values())
-    if change.tables:
-        store.publish(change)
+    with scratch_scope(store.spark):
+        changes = concurrently(store.spark, lambda step: step.prepare(store, log), steps)
+        change = reduce(or_, changes.values())
+        if change.tables:
+            store.publish(change)
 
 
 def run_steps(spark: SparkSession, source: Source, target: Target, *steps: Step) -> Store:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk import screening
-from innkeep.plans.desk.inserts import judge_inserts
+from innkeep.plans.desk.inserts import assess_inserts
 from innkeep.plans.desk.steps import Step, run_steps
 from innkeep.schema import START, TABLES, Table
 from innkeep.sources.log import is_entry
@@ -29,30 +29,30 @@ _CUSTOMER = TABLES["hotel_customer"]
 
 
 def decide_updates(table: Table, tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
-    """Judge update entries for one table, and give the rows that they alter."""
+    """Assess update entries for one table, and give the rows that they alter."""
     rows = screening.screen_updates(entries, table)
-    rows = verdicts.require_stored(rows, tables[table.name].select(table.id))
-    decisions = materialize(verdicts.accept_rest(rows))
+    rows = outcomes.require_stored(rows, tables[table.name].select(table.id))
+    decisions = materialize(outcomes.accept_rest(rows))
     return decisions, _altered_rows(table, tables, decisions)
 
 
 def decide_customer_changes(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
-    """Judge a mix of new customers and changes to customers, and give the rows that result."""
-    inserts = judge_inserts(_CUSTOMER, tables, entries.where(is_entry("insert"))).withColumns(
+    """Assess a mix of new customers and changes to customers, and give the rows that result."""
+    inserts = assess_inserts(_CUSTOMER, tables, entries.where(is_entry("insert"))).withColumns(
         {f"sets_{field.name}": F.lit(True) for field in _CUSTOMER.payload_fields}
     )
     stored = tables["hotel_customer"].select("customer_id", F.lit(START).alias("since"))
-    added = inserts.where(verdicts.is_accepted()).select("customer_id", "entry_id")
+    added = inserts.where(outcomes.is_accepted()).select("customer_id", "entry_id")
     updates = screening.screen_updates(entries.where(is_entry("update")), _CUSTOMER)
     updates = lookup(updates, stored.union(added), "customer_id")
     too_early = F.col("since").isNull() | (F.col("since") > F.col("entry_id"))
-    updates = verdicts.accept_rest(verdicts.not_found(updates, too_early)).drop("since")
+    updates = outcomes.accept_rest(outcomes.not_found(updates, too_early)).drop("since")
     decisions = materialize(union_all([inserts, updates]))
     return decisions, _altered_rows(_CUSTOMER, tables, decisions)
 
 
 def _altered_rows(table: Table, tables: Tables, decisions: DataFrame) -> Change:
-    latest = screening.latest_settings(decisions.where(verdicts.is_accepted()), table)
+    latest = screening.latest_settings(decisions.where(outcomes.is_accepted()), table)
     altered = screening.apply_settings(lookup(latest, tables[table.name], table.id), table)
     return Change(upsert={table.name: Upsert(reusable(altered), table.key)})
 
@@ -75,7 +75,7 @@ MERGE_CUSTOMERS = Step(
 def _run(spark: SparkSession, source: Source, target: Target, table_name: str) -> DataFrame:
     step, key = update_step(table_name), TABLES[table_name].id
     store = run_steps(spark, source, target, step)
-    accepted = store[step.decisions].where(verdicts.is_accepted())
+    accepted = store[step.decisions].where(outcomes.is_accepted())
     counts = accepted.groupBy(key).agg(F.count("*").alias("updates"))
     return store[table_name].join(counts, key, "left").withColumn("updates", or_zero("updates"))
 
@@ -103,6 +103,6 @@ def merge_customers(spark: SparkSession, source: Source, target: Target = None)
     about. Returns every customer as published, with the last entry applied as `last_entry_id`.
     """
     store = run_steps(spark, source, target, MERGE_CUSTOMERS)
-    accepted = store[MERGE_CUSTOMERS.decisions].where(verdicts.is_accepted())
+    accepted = store[MERGE_CUSTOMERS.decisions].where(outcomes.is_accepted())
     last = accepted.groupBy("customer_id").agg(F.max("entry_id").alias("last_entry_id"))
     return store["hotel_customer"].join(last, "customer_id", "left")

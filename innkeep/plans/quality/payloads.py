@@ -46,7 +46,7 @@ def typed_log_values(spark: SparkSession, source: Source) -> DataFrame:
     """Convert each number, date and time in an insert or update to its declared type.
 
     `state` is missing for null or empty text, unreadable for text that is malformed or does not
-    fit the type, and ok otherwise. Only the form is judged, not the column's other rules.
+    fit the type, and ok otherwise. Only the form is assessed, not the column's other rules.
     """
     values = _per_field(
         open_tables(spark, source)["desk_log"],

@@ -123,13 +123,11 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
 
     def orphans(name: str, key: Field) -> DataFrame:
         used = tables[name].select(F.col(key.name).alias("missing_id")).dropna()
-        parents = tables[key.parent].select(F.col(TABLES[key.parent].id).alias("parent_id"))
-        # Spark would move an anti join below the count, where a hot key is not yet reduced.
+        parents = tables[key.parent].select(F.col(TABLES[key.parent].id).alias("missing_id"))
         return (
             used.groupBy("missing_id")
             .agg(F.count("*").alias("row_count"))
-            .join(parents, F.col("missing_id") == F.col("parent_id"), "left")
-            .where(F.col("parent_id").isNull())
+            .join(parents, "missing_id", "left_anti")
             .select(
                 F.lit(name).alias("table_name"),
                 F.lit(key.name).alias("column_name"),

@@ -1,6 +1,6 @@
 """Replaying the whole desk log as if its entries were run one by one, without doing so.
 
 Entry ids serve as time. For each table, parents first, the replay works out when every row
-existed and with which values. An entry is then judged by joining it to its parents *as of* its
+existed and with which values. An entry is then assessed by joining it to its parents *as of* its
 own id. A cascading delete needs no step of its own: a row simply lasts `until` its parent goes.
 """

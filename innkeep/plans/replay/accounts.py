@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup
 from innkeep.operators.moves import link_history
@@ -42,12 +42,12 @@ def replay_payments(segment: Segment, customers: Versions) -> DataFrame:
     inserts = require_parents(inserts, table.foreign_keys)
     inserted = segment.issue_keys("payment", inserts.withColumn("until", until("hotel_customer")))
     stored = with_end(segment.tables["payment"], customers, "customer_id", "until")
-    new = inserted.where(verdicts.is_accepted()).selectExpr(*stored.columns, "entry_id AS born")
+    new = inserted.where(outcomes.is_accepted()).selectExpr(*stored.columns, "entry_id AS born")
     payments = Lifespans(table, stored.withColumn("born", F.lit(START)).unionByName(new))
 
     updates = payments.at(segment.updates("payment"), "payment_id", "customer_id", "amount")
-    updates = materialize(verdicts.accept_rest(verdicts.not_found(updates, ~alive("payment"))))
-    applied = updates.where(verdicts.is_accepted())
+    updates = materialize(outcomes.accept_rest(outcomes.not_found(updates, ~alive("payment"))))
+    applied = updates.where(outcomes.is_accepted())
     settled = lookup(payments.survivors(), screening.latest_settings(applied, table), "payment_id")
     segment.decisions.extend([inserted, updates])
     segment.final["payment"] = screening.apply_settings(settled, table)
@@ -77,11 +77,11 @@ def _order_steps(segment: Segment, customers: Versions, services: Lifespans) ->
         F.when(~adds, F.col("service_id")).alias("item"),
         F.when(adds, F.col("service_id")).otherwise(F.col("new_service_id")).alias("new_item"),
     )
-    steps = customers.at(verdicts.begin(steps), "customer_id", "status")
+    steps = customers.at(outcomes.begin(steps), "customer_id", "status")
     steps = services.at(steps, "new_item", "required_status")
     steps = require_parents(steps, TABLES["service_customer"].foreign_keys)
     steps = steps.select("*", "hotel_customer.status", "hotel_service.required_status")
-    return with_end(verdicts.refuse_ineligible(steps), services, "item", "item_until").select(
+    return with_end(outcomes.refuse_ineligible(steps), services, "item", "item_until").select(
         "entry_id",
         life("customer_id", until("hotel_customer")).alias("owner"),
         F.when(F.col("entry_id") < F.col("item_until"), F.col("item")).alias("item"),
@@ -130,9 +130,9 @@ def replay_assignments(segment: Segment, staff: Versions, services: Lifespans) -
     inserts = require_parents(inserts, table.foreign_keys).withColumn("leaves", until("personnel"))
     stored = with_end(segment.tables[table.name].distinct(), staff, "personnel_id", "leaves")
     key = [*table.key, "leaves"]
-    decided = verdicts.first_wins(inserts, key, verdicts.duplicate, taken=stored)
-    decided = materialize(verdicts.accept_rest(decided))
-    links = stored.unionByName(decided.where(verdicts.is_accepted()).select(*key))
+    decided = outcomes.first_wins(inserts, key, outcomes.duplicate, taken=stored)
+    decided = materialize(outcomes.accept_rest(decided))
+    links = stored.unionByName(decided.where(outcomes.is_accepted()).select(*key))
     links = with_end(links, services, "service_id", "closes")
     segment.decisions.append(decided)
     segment.final[table.name] = links.where(F.least("leaves", "closes") == NEVER)
@@ -145,17 +145,19 @@ def answer_enquiries(segment: Segment, persons: Lifespans, postings: DataFrame)
     enquiries = enquiries.select("entry_id", "customer_id", alive("person").alias("is_known"))
 
     asked = enquiries.select("customer_id").distinct()
-    spans = postings.where("since < until").groupBy("customer_id", "since", "until")
-    spans = spans.agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias("posted"))
-    steps = lookup(spans, asked, "customer_id", "inner").selectExpr(
-        "customer_id", "posted", "stack(2, since, 1, until, -1) AS (entry_id, sign)"
+    steps = (
+        postings.where("since < until")
+        .selectExpr("*", "stack(2, since, 1, until, -1) AS (entry_id, sign)")
+        .where(F.col("entry_id") < NEVER)
+        .groupBy("customer_id", "entry_id")
+        .agg(*(F.sum(F.col(name) * F.col("sign")).alias(f"{name}_step") for name in _SUMS))
     )
-    sequence = reusable(union_all([enquiries, steps.where(F.col("entry_id") < NEVER)]))
-    sums = {name: total(F.col("posted")[name] * F.col("sign")) for name in _SUMS}
+    sequence = materialize(union_all([enquiries, lookup(steps, asked, "customer_id", "left_semi")]))
+    sums = {name: total(F.col(f"{name}_step")) for name in _SUMS}
     standing = running(sequence, ["customer_id"], ["entry_id"], **sums)
 
     is_known = F.col("is_known")
     amounts = balance_columns(F.when(is_known, amount_due()), F.when(is_known, or_zero("paid")))
-    answers = verdicts.begin(standing.where(is_known.isNotNull()).select("*", *amounts))
-    answers = verdicts.refuse(answers, "unknown_person", F.when(~is_known, "no such person"))
-    segment.decisions.append(verdicts.accept_rest(answers, "answered"))
+    answers = outcomes.begin(standing.where(is_known.isNotNull()).select("*", *amounts))
+    answers = outcomes.refuse(answers, "unknown_person", F.when(~is_known, "no such person"))
+    segment.decisions.append(outcomes.accept_rest(answers, "answered"))

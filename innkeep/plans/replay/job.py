@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from functools import partial, reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.plans.billing.balances import AMOUNTS
 from innkeep.plans.desk.steps import record_decisions, undecided
@@ -20,7 +21,7 @@ from innkeep.plans.replay.timelines import Segment
 from innkeep.schema import NEVER, START, TABLES
 from innkeep.session import concurrently, side_by_side
 from innkeep.sources.log import is_entry
-from innkeep.sources.scratch import materialize
+from innkeep.sources.scratch import materialize, scratch_scope
 from innkeep.sources.tables import Change, Source, Store, Target, open_store
 
 # Each segment rewrites the tables, so a long log is cut into only a few.
@@ -59,19 +60,29 @@ def replay_desk_log(
     """
     store = open_store(spark, source, target)
     log = store["desk_log"].where(F.col("entry_id") <= (NEVER if through is None else through))
-    pending = materialize(undecided(store, log.distinct()))
-    count = pending.count()
-    if count or "replay_decisions" not in store.published:
-        segments = segments or min(MAX_SEGMENTS, math.ceil(count / ENTRIES_PER_SEGMENT))
-        shares = [step / segments for step in range(1, segments)]
-        cuts = pending.approxQuantile("entry_id", shares, 0.01) if shares else []
-        edges = sorted({START, *(min(int(cut), NEVER) for cut in cuts), NEVER})
-        for after, last in zip(edges, edges[1:]):
-            entries = pending.where((F.col("entry_id") > after) & (F.col("entry_id") <= last))
-            store.publish(_replay_segment(store, entries))
+    with scratch_scope(spark):
+        pending = materialize(undecided(store, log.distinct()))
+        if "replay_decisions" not in store.published or not pending.isEmpty():
+            for entries in _cut(pending, segments):
+                with scratch_scope(spark):
+                    store.publish(_replay_segment(store, entries))
     return store["replay_decisions"]
 
 
+def _cut(entries: DataFrame, segments: int | None) -> list[DataFrame]:
+    """Consecutive stretches of the entries, of about equal length."""
+    segments = segments or min(MAX_SEGMENTS, math.ceil(entries.count() / ENTRIES_PER_SEGMENT))
+    if segments <= 1:
+        return [entries]
+    shares = [step / segments for step in range(1, segments)]
+    cuts = {min(int(cut), NEVER) for cut in entries.approxQuantile("entry_id", shares, 0.01)}
+    entry = F.col("entry_id")
+    return [
+        entries.where((entry > after) & (entry <= last))
+        for after, last in pairwise(sorted({START, *cuts, NEVER}))
+    ]
+
+
 def _is_call() -> Column:
     return F.col("verb").isin(*CALLS)
 
@@ -82,7 +93,7 @@ def _open_segment(store: Store, entries: DataFrame) -> Segment:
 
     def last_key(name: str) -> int:
         issued = store.marks.get(f"last_{name}", START)
-        return max(issued, verdicts.highest_key(store[name], TABLES[name]))
+        return max(issued, outcomes.highest_key(store[name], TABLES[name]))
 
     numbered = [name for name, table in TABLES.items() if table.identity]
     return Segment(
@@ -115,11 +126,11 @@ def _replay_segment(store: Store, entries: DataFrame) -> Change:
 
 
 def _all_decisions(segment: Segment, entries: DataFrame) -> DataFrame:
-    verdict = ["entry_id", "outcome", "reason"]
-    judged = union_all(
-        rows.select(*verdict, *(name for name in _DETAILS if name in rows.columns))
+    common = ["entry_id", "outcome", "reason"]
+    assessed = union_all(
+        rows.select(*common, *(name for name in _DETAILS if name in rows.columns))
         for rows in segment.decisions
-    ).select(*verdict, *_DETAILS)
-    decisions = entries.select("entry_id", "verb", "entity").join(judged, "entry_id", "left")
-    unknown = F.when(verdicts.is_open(), "no such kind of entry")
-    return materialize(verdicts.refuse(decisions, "unsupported", unknown))
+    ).select(*common, *_DETAILS)
+    decisions = entries.select("entry_id", "verb", "entity").join(assessed, "entry_id", "left")
+    unknown = F.when(outcomes.is_open(), "no such kind of entry")
+    return materialize(outcomes.refuse(decisions, "unsupported", unknown))

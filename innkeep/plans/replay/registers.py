@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.frames import same_rows, union_all
 from innkeep.operators.joins import lookup
 from innkeep.operators.ordered import running, total
@@ -34,7 +34,7 @@ def replay_register(segment: Segment, name: str) -> dict[str, Lifespans | Versio
     spark, children = segment.spark, list(BLOCKERS[name])
     inserted = segment.issue_keys(name, segment.inserts(name))
     born = Lifespans(TABLES[name], segment.births(name, inserted).withColumn("until", F.lit(NEVER)))
-    requests = materialize(born.judge_deletes(segment.deletes(name)))
+    requests = materialize(born.assess_deletes(segment.deletes(name)))
     inserts = concurrently(spark, segment.inserts, children)
     updates = concurrently(spark, segment.updates, children)
 
@@ -48,11 +48,11 @@ def replay_register(segment: Segment, name: str) -> dict[str, Lifespans | Versio
         }
         return Versions.replay(TABLES[child], segment.tables[child], entries)
 
-    succeeds = F.col("outcome") == verdicts.DELETED
+    succeeds = F.col("outcome") == outcomes.DELETED
     assumed = requests
     while True:
         timelines = concurrently(spark, partial(replay_child, born.ended_by(assumed)), children)
-        deletes = _judge_deletes(_with_child_counts(requests, name, timelines), name)
+        deletes = _assess_deletes(_with_child_counts(requests, name, timelines), name)
         if same_rows(assumed.where(succeeds), deletes.where(succeeds), ["entry_id"]):
             break
         assumed = deletes
@@ -80,21 +80,21 @@ def _count_changes(child: Versions, key: str) -> DataFrame:
     """The changes over time to the number of rows that refer to each parent."""
     (foreign_key,) = child.table.foreign_keys
     stored = child.stored.groupBy(foreign_key.name).agg(F.lit(START), F.count("*"))
-    applied = child.decisions().where(~verdicts.is_refused() & (F.col("verb") != "update"))
+    applied = child.decisions().where(~outcomes.is_refused() & (F.col("verb") != "update"))
     step = F.when(F.col("verb") == "insert", 1).otherwise(-1)
     changes = stored.union(applied.select(foreign_key.name, "entry_id", step))
     return changes.toDF(key, "entry_id", child.table.name)
 
 
-def _judge_deletes(requests: DataFrame, name: str) -> DataFrame:
+def _assess_deletes(requests: DataFrame, name: str) -> DataFrame:
     """A row goes at the first request when it has no children. Later requests find nothing."""
     key = TABLES[name].id
     children = sum((F.col(f"in_{child}") for child in BLOCKERS[name]), F.lit(0))
-    ends = requests.where(verdicts.is_open() & (children == 0)).groupBy(key)
-    judged = lookup(requests, ends.agg(F.min("entry_id").alias("ended")), key)
-    judged = verdicts.not_found(judged, F.col("ended") < F.col("entry_id"))
+    ends = requests.where(outcomes.is_open() & (children < 1)).groupBy(key)
+    assessed = lookup(requests, ends.agg(F.min("entry_id").alias("ended")), key)
+    assessed = outcomes.not_found(assessed, F.col("ended") < F.col("entry_id"))
     for child, outcome in BLOCKERS[name].items():
         reason = F.when(F.col(f"in_{child}") > 0, f"{child} still refers to it")
-        judged = verdicts.refuse(judged, outcome, reason)
-    judged = verdicts.accept_rest(judged, verdicts.DELETED)
-    return materialize(judged.select("entry_id", key, "outcome", "reason"))
+        assessed = outcomes.refuse(assessed, outcome, reason)
+    assessed = outcomes.accept_rest(assessed, outcomes.DELETED)
+    return materialize(assessed.select("entry_id", key, "outcome", "reason"))

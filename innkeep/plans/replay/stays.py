@@ -14,14 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.admission import Holds
 from innkeep.operators.frames import same_rows, union_all
 from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.moves import link_history
 from innkeep.operators.ordered import as_of
 from innkeep.operators.skew import reusable
-from innkeep.plans.desk.booking import judge_requests, storable_total
+from innkeep.plans.desk.booking import assess_requests, storable_total
 from innkeep.plans.desk.relinking import decide_moves
 from innkeep.plans.replay.timelines import (
     LIFE,
@@ -57,7 +57,7 @@ class _Inputs:
 
 @dataclass(frozen=True)
 class _Attempt:
-    """What follows from the `assumed` new stays, before any booking is judged.
+    """What follows from the `assumed` new stays, before any booking is assessed.
 
     `stays` are the stored and the assumed ones, and `spans` says when each of their links held its
     room. `deletes` and `link_steps` are decided.
@@ -95,8 +95,8 @@ def replay_stays(
     assumed = unnumbered.select(*_NEW_STAY).where(F.lit(False))
     while True:
         attempt = _attempt(segment, inputs, assumed)
-        created = segment.issue_keys("reservation", _judge_new_stays(inputs, attempt))
-        new_stays = created.where(verdicts.is_accepted()).select(*_NEW_STAY)
+        created = segment.issue_keys("reservation", _assess_new_stays(inputs, attempt))
+        new_stays = created.where(outcomes.is_accepted()).select(*_NEW_STAY)
         found = new_stays.join(named, "reservation_id", "left_semi")
         if same_rows(assumed, found, ["reservation_id", "entry_id"]):
             segment.decisions.extend([attempt.deletes, attempt.link_steps, created])
@@ -159,16 +159,16 @@ def _lifespans(new_stays: DataFrame) -> DataFrame:
 def _attempt(segment: Segment, inputs: _Inputs, assumed: DataFrame) -> _Attempt:
     stored = inputs.stored_stays.withColumn("born", F.lit(START))
     stays = Lifespans(_RESERVATION, stored.unionByName(_lifespans(assumed)))
-    deletes = stays.judge_deletes(segment.deletes("reservation"))
-    deletes = verdicts.first_wins(deletes, _RESERVATION.key, verdicts.not_found)
-    deletes = materialize(verdicts.accept_rest(deletes, verdicts.DELETED))
+    deletes = stays.assess_deletes(segment.deletes("reservation"))
+    deletes = outcomes.first_wins(deletes, _RESERVATION.key, outcomes.not_found)
+    deletes = materialize(outcomes.accept_rest(deletes, outcomes.DELETED))
     stays = Lifespans(_RESERVATION, materialize(stays.ended_by(deletes).rows))
 
     steps = stays.at(inputs.link_steps, "reservation_id")
     no_stay = F.when(F.col("adds") & ~alive("reservation"), "reservation_id: not in reservation")
     # A deleted reservation has no links left to move.
     owner = F.when(F.col("entry_id") < until("reservation"), F.col("reservation_id"))
-    steps = verdicts.refuse(steps, "missing_parent", no_stay).withColumn("owner", owner)
+    steps = outcomes.refuse(steps, "missing_parent", no_stay).withColumn("owner", owner)
     bookings = assumed.dropna(subset=["booked_room"]).selectExpr(
         "entry_id",
         "reservation_id AS owner",
@@ -198,8 +198,8 @@ def _flag(last_link: Column) -> Column:
     return F.when(last_link > last_set, 1).otherwise(F.col("is_reserved"))
 
 
-def _judge_new_stays(inputs: _Inputs, attempt: _Attempt) -> DataFrame:
-    """The judged bookings together with the direct inserts, which share one series of ids."""
+def _assess_new_stays(inputs: _Inputs, attempt: _Attempt) -> DataFrame:
+    """The assessed bookings together with the direct inserts, which share one series of ids."""
     assumed = attempt.assumed.select("entry_id")
     requests = as_of(inputs.requests, attempt.flaggings(), ["room_number"], "link")
     requests = with_presence(requests, assumed, "is_assumed", like=inputs.requests)
@@ -215,10 +215,10 @@ def _judge_new_stays(inputs: _Inputs, attempt: _Attempt) -> DataFrame:
     ).drop("link", "new_is_reserved", "is_assumed")
 
     dates = ["customer_id", "arrival", "departure"]
-    direct = inputs.inserts.where(verdicts.is_open()).join(assumed, "entry_id", "left_anti")
+    direct = inputs.inserts.where(outcomes.is_open()).join(assumed, "entry_id", "left_anti")
     twins = attempt.stays.rows.selectExpr(*dates, "born AS since", "until")
     twins = twins.union(direct.select(*dates, "entry_id", "customer_until"))
-    booked = judge_requests(materialize(requests), Holds(attempt.spans, twins))
+    booked = assess_requests(materialize(requests), Holds(attempt.spans, twins))
     booked = booked.withColumns({"booked_total": F.col("total"), "total": storable_total()})
     both = union_all([booked, inputs.inserts])
     return materialize(both.select(*_NEW_STAY[1:], "booked_total", "outcome", "reason"))

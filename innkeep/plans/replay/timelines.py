@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.rules import listing
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup
 from innkeep.operators.ordered import as_of, highest, lowest, running
@@ -55,18 +55,18 @@ class Segment:
 
     def deletes(self, name: str) -> DataFrame:
         keys = logged_key(TABLES[name])
-        return verdicts.begin(self.entries("delete", name).select("entry_id", *keys))
+        return outcomes.begin(self.entries("delete", name).select("entry_id", *keys))
 
-    def issue_keys(self, name: str, judged: DataFrame) -> DataFrame:
+    def issue_keys(self, name: str, assessed: DataFrame) -> DataFrame:
         """Accept the open inserts and number them; `new_id` repeats the key for the decision."""
         key = TABLES[name].id
-        accepted = reusable(verdicts.accept_rest(judged))
-        numbered = verdicts.number_accepted(accepted, key, self.last_keys[name])
+        accepted = reusable(outcomes.accept_rest(assessed))
+        numbered = outcomes.number_accepted(accepted, key, self.last_keys[name])
         return materialize(numbered.withColumn("new_id", F.col(key)))
 
     def births(self, name: str, inserted: DataFrame) -> DataFrame:
         """The stored and the accepted rows of a table, with the entry at which each was `born`."""
-        new = inserted.where(verdicts.is_accepted()).withColumnRenamed("entry_id", "born")
+        new = inserted.where(outcomes.is_accepted()).withColumnRenamed("entry_id", "born")
         stored = self.tables[name].withColumn("born", F.lit(START))
         return stored.unionByName(new.select(*stored.columns))
 
@@ -89,7 +89,7 @@ def life(key: str, end: Column) -> Column:
 def require_parents(rows: DataFrame, keys: Sequence[Field]) -> DataFrame:
     """Refuse the rows for which a parent's state, named after the parent table, is not alive."""
     missing = listing((f"{key.name}: not in {key.parent}", ~alive(key.parent)) for key in keys)
-    return verdicts.refuse(rows, "missing_parent", missing)
+    return outcomes.refuse(rows, "missing_parent", missing)
 
 
 @dataclass(frozen=True)
@@ -107,15 +107,15 @@ class Lifespans:
         exists = (state["born"] < entry) & (entry <= state["until"])
         return reusable(found.withColumn(name, state.withField("alive", exists)))
 
-    def judge_deletes(self, requests: DataFrame) -> DataFrame:
+    def assess_deletes(self, requests: DataFrame) -> DataFrame:
         """Refuse the delete requests that come before a row's birth or after its end."""
         name = self.table.name
-        return verdicts.not_found(self.at(requests, self.table.id), ~alive(name)).drop(name)
+        return outcomes.not_found(self.at(requests, self.table.id), ~alive(name)).drop(name)
 
     def ended_by(self, deletes: DataFrame) -> Lifespans:
         """The same rows, each cut short by its successful delete."""
         key = self.table.id
-        ends = deletes.where(F.col("outcome") == verdicts.DELETED).select(key, "entry_id")
+        ends = deletes.where(F.col("outcome") == outcomes.DELETED).select(key, "entry_id")
         rows = lookup(self.rows, ends, key).withColumn("until", F.least("until", "entry_id"))
         return Lifespans(self.table, rows.drop("entry_id"))
 
@@ -131,7 +131,7 @@ class Lifespans:
 class Versions:
     """A table whose keys the desks choose, so that a row can go and come back any number of times.
 
-    `events` has every entry for the table with its verdict. An accepted one is also a version of
+    `events` has every entry for the table with its outcome. An accepted one is also a version of
     its row: whether it is `alive` afterwards, its values, and `until` when it then lasts.
     """
 
@@ -141,8 +141,8 @@ class Versions:
 
     @classmethod
     def replay(cls, table: Table, stored: DataFrame, entries: Mapping[str, DataFrame]) -> Versions:
-        """Finish judging screened `entries`, given by verb, and apply the accepted ones."""
-        events = _judge_existence(table, _as_events(table, stored, entries))
+        """Finish assessing screened `entries`, given by verb, and apply the accepted ones."""
+        events = _assess_existence(table, _as_events(table, stored, entries))
         return cls(table, stored, materialize(_as_versions(table, events)))
 
     def decisions(self) -> DataFrame:
@@ -154,7 +154,7 @@ class Versions:
         touched = self.events.where(F.col("entry_id") == START).select(key)
         untouched = lookup(self.stored, touched, key, "left_anti")
         untouched = untouched.withColumns({"entry_id": F.lit(START), "alive": F.lit(True)})
-        return union_all([self.events.where(~verdicts.is_refused()), untouched])
+        return union_all([self.events.where(~outcomes.is_refused()), untouched])
 
     def at(self, entries: DataFrame, column: str, *values: str) -> DataFrame:
         """Add the state of the row that `column` names, as a struct named after the table."""
@@ -170,7 +170,7 @@ class Versions:
     def survivors(self, *extra: str) -> DataFrame:
         key = self.table.id
         last = F.max(F.struct("entry_id", "alive", *self.table.columns[1:], *extra)).alias("last")
-        changed = self.events.where(~verdicts.is_refused()).groupBy(key).agg(last)
+        changed = self.events.where(~outcomes.is_refused()).groupBy(key).agg(last)
         untouched = self.stored.join(changed.select(key), key, "left_anti")
         changed = changed.where("last.alive").select(key, "last.*").drop("entry_id", "alive")
         return union_all([untouched, changed])
@@ -195,31 +195,31 @@ def _as_events(table: Table, stored: DataFrame, entries: Mapping[str, DataFrame]
     return reusable(union_all([changes, initial]).withColumns(sets))
 
 
-def _judge_existence(table: Table, events: DataFrame) -> DataFrame:
+def _assess_existence(table: Table, events: DataFrame) -> DataFrame:
     """Refuse inserts of a row that exists, and updates and deletes of one that does not.
 
     After a sound insert the row exists and after a delete it does not, whether or not they
     succeed. So what an entry finds depends only on the last such entry before it.
     """
     verb = F.col("verb")
-    decides = verdicts.is_open() & (verb != "update")
+    decides = outcomes.is_open() & (verb != "update")
     existence = F.when(decides, F.struct("entry_id", _creates().alias("alive")))
     events = running(events, table.key, ["entry_id"], before=highest(existence, own_row=False))
-    events = verdicts.duplicate(events, (verb == "insert") & alive("before"))
-    events = verdicts.not_found(events, verb.isin("update", "delete") & ~alive("before"))
+    events = outcomes.duplicate(events, (verb == "insert") & alive("before"))
+    events = outcomes.not_found(events, verb.isin("update", "delete") & ~alive("before"))
     return reusable(events.drop("before"))
 
 
 def _as_versions(table: Table, events: DataFrame) -> DataFrame:
     """Carry each accepted value forward, and the entry of the next delete backward."""
-    values, applies, deletes = table.fields[1:], verdicts.is_open(), F.col("verb") == "delete"
+    values, applies, deletes = table.fields[1:], outcomes.is_open(), F.col("verb") == "delete"
     latest = {f"new_{v.name}": highest(F.when(applies, screening.setting(v))) for v in values}
     events = running(events, table.key, ["entry_id"], **latest)
     events = reusable(events.withColumns({v.name: F.col(f"new_{v.name}.value") for v in values}))
 
     next_delete = lowest(F.when(applies & deletes, F.col("entry_id")), own_row=False)
     events = running(events, table.key, [F.bitwise_not("entry_id")], until=next_delete)
-    success = F.when(deletes, verdicts.DELETED).otherwise(verdicts.ACCEPTED)
+    success = F.when(deletes, outcomes.DELETED).otherwise(outcomes.ACCEPTED)
     return events.withColumns(
         {"alive": ~F.col("verb").isin("absent", "delete"), "outcome": F.ifnull("outcome", success)}
     )

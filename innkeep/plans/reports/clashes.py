@@ -43,7 +43,8 @@ def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """
     stays = _overlapping(booked_rooms(open_tables(spark, source), in_order()), F.col("departure"))
     stay = F.struct("first_day", "reservation_id", "last_day")
-    arrivals = stays.select("room_id", F.col("first_day").alias("day"), stay.alias("later"))
+    arrivals = stays.withColumns({"day": F.col("first_day"), "later": stay})
+    arrivals = arrivals.select("room_id", "reservation_id", "day", "later")
     periods = stays.select("room_id", "first_day", "last_day", stay.alias("earlier"))
     pairs = join_covering(arrivals, periods, ["room_id"]).where(F.col("earlier") < F.col("later"))
     ids = ("earlier.reservation_id", "later.reservation_id")

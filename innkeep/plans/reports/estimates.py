@@ -18,6 +18,7 @@ HLL_REGISTER_BITS = 15
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by at most one part in this many of its group's rows.
 QUANTILE_ACCURACY = 2000
+MERGE_GROUPS = 512
 # From here on, doubles no longer hold every whole number.
 _EXACT_DOUBLES = 2**53
 
@@ -95,10 +96,18 @@ def approx_heavy_payers(
         raise ValueError("error must lie between 0 and share")
     payments = open_tables(spark, source)["payment"].dropna(subset=["customer_id"])
     # The sketch errs by at most 3.5 / counters, and must stay within half of `error`.
-    candidates, counters = math.ceil(1 / (share - error)), math.ceil(8 / error)
-    sketch = F.expr(f"approx_top_k(customer_id, {candidates}, {max(candidates, counters)})")
+    candidates = math.ceil(1 / (share - error))
+    counters = max(candidates, math.ceil(8 / error))
+    # Sketches are merged in two levels, so that no task receives one from every other task.
+    partial = payments.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(customer_id, {counters})").alias("sketch"),
+        F.count("*").alias("counted"),
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
+    # Grouping by a constant gives no row when there are no payments, and so no sketch to read.
     return (
-        payments.agg(sketch.alias("top"), F.count("*").alias("all_payments"))
+        partial.groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("counted").alias("all_payments"))
         .select(F.inline("top").alias("customer_id", "payments"), "all_payments")
         .where(F.col("payments") >= (share - error / 2) * F.col("all_payments"))
     )

@@ -63,11 +63,12 @@ def vacancy_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     rooms = tables["room"].select("room_number")
-    stays = reusable(room_stays(tables, in_order()).drop("reservation_id"))
-    stays = lookup(stays, rooms, "room_number", "left_semi")
-    first, last = day_span(stays)
+    stays = room_stays(tables, in_order()).withColumnsRenamed(_AS_PERIOD)
+    by_day = stays.groupBy("room_number", "first_day").agg(F.max("last_day").alias("last_day"))
+    taken = materialize(by_day.join(rooms, "room_number"))
+    first, last = day_span(taken, "first_day", "last_day")
     horizons = rooms.withColumns({"first_day": first, "last_day": last})
-    gaps = free_periods(stays.withColumnsRenamed(_AS_PERIOD), horizons, ["room_number"])
+    gaps = free_periods(taken, horizons, ["room_number"])
     return gaps.withColumn("free_days", F.datediff("free_to", "free_from") + 1)
 
 

@@ -1,6 +1,6 @@
 """Answers about booking requests that change nothing: quotes, obstacles and alternatives.
 
-Each request is judged on the stored tables alone, whatever became of earlier requests.
+Each request is assessed on the stored tables alone, whatever became of earlier requests.
 """
 
 from __future__ import annotations
@@ -137,7 +137,10 @@ def available_rooms(
     if arrival > departure:
         raise ValueError(f"arrival {arrival} is after departure {departure}")
     tables = open_tables(spark, source)
-    taken = room_stays(tables, touches(F.lit(arrival), F.lit(departure)))
+    blocking = tables["reservation"].where(touches(F.lit(arrival), F.lit(departure)))
+    blocking = reusable(blocking.select("reservation_id"))
+    links = tables["reservation_room"].withColumnRenamed("room_id", "room_number")
+    taken = lookup(links, blocking, "reservation_id", "left_semi", drop_copies=True)
     large_enough = _capacities(tables).where(F.col("capacity") >= people)
     total = stay_price(F.lit((departure - arrival).days), F.col("cost"))
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.money import DOLLAR_RATES, TENTHS, WHOLE, in_dollars
 from innkeep.operators.joins import lookup
+from innkeep.operators.skew import reusable
 from innkeep.plans.views import booked_rooms, guests, orders
 from innkeep.sources.tables import Source, Tables, open_tables
 
@@ -126,10 +127,9 @@ def reservations_by_dates(
     """The booked rooms of the reservations with exactly these dates."""
     tables = open_tables(spark, source)
     matches = (F.col("arrival") == arrival) & (F.col("departure") == departure)
-    stays = tables["reservation"].where(matches)
+    links, stays = tables["reservation_room"], reusable(tables["reservation"].where(matches))
     # Few links survive the join, so repeated ones are cheaper to drop after it than before.
-    rooms = lookup(tables["reservation_room"], stays, "reservation_id", "inner")
-    return rooms.distinct()
+    return lookup(links, stays, "reservation_id", "inner", drop_copies=True).distinct()
 
 
 def customer_room_charges(

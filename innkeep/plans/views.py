@@ -24,15 +24,18 @@ def orders(tables: Tables, how: str = "inner") -> DataFrame:
 
 def booked_rooms(tables: Tables, where: Column) -> DataFrame:
     """The distinct room links of the reservations that satisfy `where`, with their columns."""
-    return _with_reservation(tables, tables["reservation_room"].distinct(), where)
+    links, stays = tables["reservation_room"], tables["reservation"].where(where)
+    return lookup(links.distinct(), stays, "reservation_id", "inner", like=links)
 
 
-def room_stays(tables: Tables, where: Column | None = None) -> DataFrame:
-    """Reservations by `room_number`, for uses to which a repeated link makes no difference."""
-    stays = _with_reservation(tables, tables["reservation_room"], where)
-    return stays.select(
-        F.col("room_id").alias("room_number"), "reservation_id", "arrival", "departure"
-    )
+def room_stays(tables: Tables, where: Column) -> DataFrame:
+    """The dates of the reservations that satisfy `where`, by `room_number`.
+
+    A repeated link may come more than once, which saves a shuffle where that makes no difference.
+    """
+    links = tables["reservation_room"].withColumnRenamed("room_id", "room_number")
+    stays = tables["reservation"].where(where).select("reservation_id", "arrival", "departure")
+    return lookup(links, stays, "reservation_id", "inner", drop_copies=True)
 
 
 def key_pair(table: Table) -> list[Column]:
@@ -42,10 +45,3 @@ def key_pair(table: Table) -> list[Column]:
         F.col(table.id).alias("key1"),
         (F.col(table.key[1]) if table.is_link else F.lit(None).cast("bigint")).alias("key2"),
     ]
-
-
-def _with_reservation(tables: Tables, links: DataFrame, where: Column | None) -> DataFrame:
-    reservations = tables["reservation"]
-    if where is not None:
-        reservations = reservations.where(where)
-    return lookup(links, reservations, "reservation_id", "inner", like=tables["reservation_room"])

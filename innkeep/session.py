@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,10 +37,13 @@ def concurrently(
 ) -> dict[Item, Result]:
     """Run `job` for every item at once, so that a small table never leaves the cluster idle.
 
-    Each thread inherits the caller's job group and tags, so cancelling the caller cancels all.
+    Each thread inherits the caller's context, job group and tags, so that all cancel together.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        }
         return {item: future.result() for item, future in futures.items()}
 
 

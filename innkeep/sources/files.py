@@ -52,9 +52,15 @@ class Location:
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_temporary_folder(self) -> str:
-        """Make a new folder in this one, which is removed again when the application ends."""
-        folder = Location(self._spark, f"{self}/scratch-{uuid.uuid4().hex}")
-        folder.create_folder()
-        self._fs.deleteOnExit(folder._path)
-        return str(folder)
+
+class TemporaryFolder(Location):
+    """A new folder inside `parent`. It goes when it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self.create_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.sources.files import Location
+from innkeep.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,18 +35,37 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized inside the block when it ends, as a job can once it has published.
+
+    Without this, a stream that runs for months would fill the shared folder.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.discard()
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and return them as a scan, with their lineage cut.
 
     Unlike a checkpointed RDD, a written table lets later steps prune columns, push filters down
-    and know its true size. It lasts until the application ends. `reader` hands the rows over to
-    another session.
+    and know its true size. It lasts as long as the enclosing `scratch_scope`, or else the
+    application. `reader` hands the rows over to another session.
     """
     spark = reader or rows.sparkSession
-    folder = shared_folder(spark)
-    application = (spark.sparkContext.applicationId, folder)
-    if application not in _scratch_folders:
-        _scratch_folders[application] = Location(spark, folder).create_temporary_folder()
-    path = f"{_scratch_folders[application]}/{uuid.uuid4().hex}"
+    path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, parent)
+    if application not in _application_folders:
+        _application_folders[application] = TemporaryFolder(spark, parent)
+    return _application_folders[application]

@@ -11,6 +11,7 @@ so they see all of a job's changes or none, and a stopped job leaves nothing to
 from __future__ import annotations
 
 import json
+import logging
 import os
 import uuid
 from collections.abc import Mapping
@@ -29,6 +30,8 @@ from innkeep.sources.scratch import new_folder
 # A table that has gathered this many directories is rewritten as one at its next change.
 MAX_PARTS = 32
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -151,6 +154,14 @@ class Store:
         manifest = {"base": base, "marks": marks, "tables": tables}
         self._manifest(version).create_text(json.dumps(manifest, indent=1, default=asdict))
         self.version, self.published, self.marks = version, tables, marks
+        _log.info("Published version %d of %s: %s", version, self.folder, ", ".join(written))
+
+    def unused_directories(self) -> list[str]:
+        """The data of older versions and stopped jobs, which may go once nobody is reading it."""
+        used = {part.split("/")[1] for table in self.published.values() for part in table.parts}
+        names = Location(self.spark, f"{self.folder}/data").children()
+        finished = (name for name in names if int(name.split("-")[0]) <= self.version)
+        return sorted(f"{self.folder}/data/{name}" for name in finished if name not in used)
 
     def _new_directory(self) -> str:
         return f"data/{self.version + 1:06}-{uuid.uuid4().hex[:12]}"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions import payload
-from innkeep.operators import verdicts
+from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup
 from innkeep.operators.skew import reusable
@@ -37,8 +37,8 @@ def _select(verb: str, entity: str | None, *columns: str) -> Callable[[DataFrame
 def _check_orders(store: Store, batch: DataFrame) -> Change:
     orders = batch.select("entry_id", *logged_key(_ORDERS)).distinct()
     orders = reusable(unseen(store, orders, "order_checks"))
-    checked = verdicts.check_parents(verdicts.begin(orders), _ORDERS, store)
-    return Change(append={"order_checks": verdicts.accept_rest(checked, "eligible")})
+    checked = outcomes.check_parents(outcomes.begin(orders), _ORDERS, store)
+    return Change(append={"order_checks": outcomes.accept_rest(checked, "eligible")})
 
 
 def _flag_linked_rooms(store: Store, batch: DataFrame) -> Change:
@@ -57,7 +57,7 @@ def _flag_linked_rooms(store: Store, batch: DataFrame) -> Change:
 def _book_with_unused_ids(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
     """Skip the ids of orphaned links, which a later batch would take for rooms of the new stay."""
     ids = union_all([tables["reservation"], tables["reservation_room"]])
-    return decide_bookings(tables, entries, verdicts.highest_key(ids, TABLES["reservation"]))
+    return decide_bookings(tables, entries, outcomes.highest_key(ids, TABLES["reservation"]))
 
 
 def _land_entries(store: Store, batch: DataFrame) -> Change:
@@ -137,7 +137,7 @@ SETTLEMENTS = StreamJob(
 def stream_service_eligibility(
     spark: SparkSession, source: Source, target: Target = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Judge service orders as they arrive, into `order_checks`.
+    """Assess service orders as they arrive, into `order_checks`.
 
     An order is missing_parent, status_mismatch or eligible. Whether it was placed before is left
     to the job that stores orders.

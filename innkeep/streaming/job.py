@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from innkeep.operators.joins import lookup
 from innkeep.schema import SCHEMAS
 from innkeep.sources.files import Location
-from innkeep.sources.scratch import materialize
+from innkeep.sources.scratch import materialize, scratch_scope
 from innkeep.sources.tables import Change, Source, Store, Target, open_store
 
 
@@ -61,10 +61,11 @@ class StreamJob:
         return store
 
     def _publish(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch is read in full, since that is what updates a stream's state.
-        batch = materialize(batch, store.spark)
-        if self.name not in store.marks or batch_id > store.marks[self.name]:
-            store.publish(self.apply(store, batch) | Change(marks={self.name: batch_id}))
+        with scratch_scope(store.spark):
+            # Even a repeated batch is read in full, since that is what updates a stream's state.
+            batch = materialize(batch, store.spark)
+            if self.name not in store.marks or batch_id > store.marks[self.name]:
+                store.publish(self.apply(store, batch) | Change(marks={self.name: batch_id}))
 
 
 def unseen(store: Store, entries: DataFrame, *tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ from innkeep.schema import TABLES
 from innkeep.sources.files import Location
 from innkeep.sources.tables import Store, open_store
 from tests.support.clerk import Clerk
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, settings
 from tests.support.hotels import book, entry, log, march, messy_hotel, read_hotel, write_table
 
 CASCADING = ("hotel_customer", "personnel", "hotel_service", "room", "reservation")
@@ -69,12 +69,12 @@ def test_job_publishes_what_the_clerk_would(spark, messy, target, name):
     assert Store(spark, target).version == 1
 
 
-@pytest.fixture(params=["sample", "messy_at_scale"])
-def source(request, sample, messy):
-    if request.param == "sample":
-        return sample
-    request.getfixturevalue("at_scale")
-    return messy
+@pytest.fixture(params=[("sample", "20000"), ("messy", "-1")], ids=["some_large", "all_large"])
+def source(request, spark):
+    """A source, with a broadcast threshold by which some or all of its tables count as large."""
+    name, threshold = request.param
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        yield request.getfixturevalue(name)
 
 
 def test_bookings(spark, source):

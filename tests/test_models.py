@@ -168,7 +168,11 @@ def test_repacked_stays_fit_the_fewest_rooms(spark, source):
         if date(2024, 1, 1) <= (stay["arrival"] or date.min) <= (stay["departure"] or date.min)
     }
     links = {(link["reservation_id"], link["room_id"]) for link in tables["reservation_room"]}
-    expected = [(s, r, types[r], *coming[s]) for s, r in links if s in coming and types.get(r)]
+    expected = [
+        (stay, room, types[room], *coming[stay])
+        for stay, room in links
+        if stay in coming and types.get(room) is not None
+    ]
     rows = repack_rooms(spark, source).collect()
     assert_same_rows((row[:5] for row in rows), expected)
     taken = [

@@ -70,8 +70,10 @@ def test_lookup_equals_a_join(spark, skewed, how):
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_lookup_spreads_hot_keys_and_broadcasts_nothing(spark, skewed):
-    joined = lookup(skewed, spark.range(900).selectExpr("id AS key", "-id AS detail"), "key")
+@pytest.mark.parametrize("columns", [["key", "time"], ["key"]], ids=["distinct", "exact_copies"])
+def test_lookup_spreads_hot_keys_and_broadcasts_nothing(spark, skewed, columns):
+    table = spark.range(900).selectExpr("id AS key", "-id AS detail")
+    joined = lookup(skewed.select(*columns), table, "key", drop_copies=True)
     assert "Broadcast" not in plan_of(joined)
     with settings(spark, NO_COALESCING):
         assert largest_task_share(joined) < 0.25

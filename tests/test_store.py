@@ -1,11 +1,14 @@
 """Publishing tables, and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from innkeep.session import side_by_side
 from innkeep.sources import tables
-from innkeep.sources.scratch import materialize, shared_folder
+from innkeep.sources.scratch import materialize, scratch_scope, shared_folder
 from innkeep.sources.tables import Change, Store, Upsert, open_store
 from tests.support.compare import rows_of
 
@@ -21,6 +24,8 @@ def test_a_reader_keeps_the_version_it_opened(spark, target):
     writer.publish(Change(replace={"notes": pairs(spark, (1, "new"))}))
     assert rows_of(reader["notes"]) == [(1, "old")]
     assert rows_of(Store(spark, target)["notes"]) == [(1, "new")]
+    (unused,) = writer.unused_directories()
+    assert Path(unused).name in reader["notes"].inputFiles()[0]
 
 
 def test_one_failing_table_publishes_none(spark, target):
@@ -71,6 +76,16 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_frees_its_own_intermediate_tables_only(spark):
+    outside = materialize(pairs(spark, (1, "a")))
+    with scratch_scope(spark):
+        (inside,) = side_by_side(spark, lambda: materialize(outside))
+        file = Path(urlparse(inside.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+    assert rows_of(outside) == [(1, "a")]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
