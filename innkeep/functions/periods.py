@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The calendar is divided into blocks of 2**9 days.
+BLOCK_BITS = 9
+
 
 def in_order() -> Column:
     """True where both dates are given and arrival is not after departure."""
@@ -29,6 +32,25 @@ def last_night() -> Column:
     return F.date_sub("departure", 1)
 
 
-def days_between(first: Column, last: Column) -> Column:
-    """The array of day numbers from `first` to `last`, which no session time zone can shift."""
-    return F.sequence(F.unix_date(first), F.unix_date(last))
+def covering_cells(first: Column, last: Column) -> Column:
+    """The calendar cells that cover the dates `first` to `last`, each day exactly once.
+
+    A cell is a day (even numbers) or a whole block of days (odd numbers). Ordinary stays are just
+    their days, but one with a mistyped year takes thousands of cells rather than millions.
+    """
+    first, last = F.unix_date(first), F.unix_date(last)
+    inner, outer = F.shiftright(first, BLOCK_BITS) + 1, F.shiftright(last, BLOCK_BITS)
+
+    def cells(start: Column, stop: Column, parity: int) -> Column:
+        return F.sequence(2 * start + parity, 2 * stop - 1, F.lit(2))
+
+    head = cells(first, F.shiftleft(inner, BLOCK_BITS), 0)
+    tail = cells(F.shiftleft(outer, BLOCK_BITS), last + 1, 0)
+    with_blocks = F.concat(head, cells(inner, outer, 1), tail)
+    return F.when(inner < outer, with_blocks).otherwise(cells(first, last + 1, 0))
+
+
+def cells_around(day: Column) -> tuple[Column, Column]:
+    """The two cells that contain a date: that of the day, and that of its block."""
+    number = F.unix_date(day)
+    return 2 * number, 2 * F.shiftright(number, BLOCK_BITS) + 1

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.functions.periods import touches
+from innkeep.functions.periods import BLOCK_BITS, cells_around, covering_cells, touches
 from innkeep.operators.calendar import day_span
 from innkeep.operators.frames import union_all
 from innkeep.operators.ordered import highest, running
@@ -35,8 +35,9 @@ SERIAL_REQUESTS = 100_000
 # What blocks a request. Where several apply, the lowest counts.
 NOTHING, ROOM, TWIN = range(3)
 
-_DAYS = ["first_day", "last_day"]
-_RESOURCE = ["holder", *_DAYS, "is_twin"]
+_DATES = ["arrival", "departure"]
+# What a stay can hold: a calendar `cell` of a room, or a customer's pair of dates.
+_RESOURCE = ["holder", "cell", *_DATES]
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,12 @@ def blocked_requests(
     `valid` and not blocked is granted, and then holds its room until the entry `room_until` and
     its customer's dates until `stay_until`.
     """
-    contenders = _with_day_numbers(requests).select(
-        "entry_id", "room_number", "customer_id", *_DAYS, "room_until", "stay_until", "valid"
+    contenders = requests.select(
+        "entry_id", "room_number", "customer_id", *_DATES, "room_until", "stay_until", "valid"
     )
-    news = _blocked(contenders, _existing_claims(holds, requests))
+    first, last = day_span(requests)
+    contenders = contenders.withColumn("needs", _needed_cells(first, last))
+    news = _blocked(contenders, _existing_claims(holds, first, last))
     blocked, counts, serial = [], [], False
     while True:
         assessed = materialize(contenders.join(_by_entry(news), "entry_id", "left"))
@@ -90,21 +93,27 @@ def blocked_requests(
     return _by_entry(union_all(blocked))
 
 
-def _with_day_numbers(stays: DataFrame) -> DataFrame:
-    return stays.withColumns(
-        {"first_day": F.unix_date("arrival"), "last_day": F.unix_date("departure")}
-    )
+def _needed_cells(first: Column, last: Column) -> Column:
+    """The cells of a request's two days. Blocks matter only if the span of all requests has one."""
+    days, blocks = zip(*(cells_around(F.col(end)) for end in _DATES))
+    is_long = F.datediff(last, first) > 2**BLOCK_BITS
+    return F.when(is_long, F.array_distinct(F.array(*days, *blocks))).otherwise(F.array(*days))
+
+
+def _with_cells(stays: DataFrame) -> DataFrame:
+    return stays.withColumn("covers", covering_cells(F.col("arrival"), F.col("departure")))
 
 
-def _existing_claims(holds: Holds, requests: DataFrame) -> DataFrame:
-    """The claims of those existing stays that reach into the requested span of days."""
-    relevant = touches(*day_span(requests))
+def _existing_claims(holds: Holds, first: Column, last: Column) -> DataFrame:
+    """The claims of the existing stays, as far as they lie between the dates `first` and `last`."""
 
     def distinct(stays: DataFrame, holder: str) -> DataFrame:
-        stays = _with_day_numbers(stays.where(relevant))
-        return reusable(stays.select(holder, *_DAYS, "since", "until").distinct())
+        relevant = stays.where(touches(first, last))
+        return reusable(relevant.select(holder, *_DATES, "since", "until").dropna().distinct())
 
-    return _claims(distinct(holds.rooms, "room_number"), distinct(holds.customers, "customer_id"))
+    within = {"arrival": F.greatest("arrival", first), "departure": F.least("departure", last)}
+    rooms = distinct(holds.rooms, "room_number").withColumns(within)
+    return _claims(rooms, distinct(holds.customers, "customer_id"))
 
 
 def _claims_of(granted: DataFrame) -> DataFrame:
@@ -116,36 +125,26 @@ def _claims_of(granted: DataFrame) -> DataFrame:
 
 
 def _claims(rooms: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per thing that a stay holds: each day of its room, and its customer's dates."""
+    """One row for each resource that a stay holds."""
     lifetime = ["since AS entry_id", "until"]
-    room_days = rooms.selectExpr(
-        "false AS is_twin",
-        "room_number AS holder",
-        "explode(sequence(first_day, last_day)) AS first_day",
-        *lifetime,
-    )
-    twins = customers.selectExpr("true AS is_twin", "customer_id AS holder", *_DAYS, *lifetime)
-    return room_days.withColumn("last_day", F.col("first_day")).unionByName(twins).dropna()
+    cells = ["room_number AS holder", "explode(covers) AS cell"]
+    twins = customers.selectExpr("customer_id AS holder", *_DATES, *lifetime)
+    return union_all([_with_cells(rooms).selectExpr(*cells, *lifetime), twins])
 
 
 def _blocked(requests: DataFrame, claims: DataFrame) -> DataFrame:
-    """The requests that need something which an earlier claim still holds."""
-    needs = requests.selectExpr(
-        "entry_id",
-        """stack(3, false, room_number, first_day, first_day,
-                    false, room_number, last_day, last_day,
-                    true, customer_id, first_day, last_day
-           ) AS (is_twin, holder, first_day, last_day)""",
-    ).dropna()
+    """The requests that need a resource which an earlier claim still holds."""
+    cells = requests.selectExpr("entry_id", "room_number AS holder", "explode(needs) AS cell")
+    twins = requests.selectExpr("entry_id", "customer_id AS holder", *_DATES)
     is_claim = F.col("until").isNotNull()
     timeline = running(
-        union_all([needs, claims]),
+        union_all([cells.dropna(), twins.dropna(), claims]),
         _RESOURCE,
         ["entry_id", is_claim],
         held_until=highest(F.col("until")),
     )
     denied = timeline.where(~is_claim & (F.col("held_until") > F.col("entry_id")))
-    cause = F.when(F.col("is_twin"), TWIN).otherwise(ROOM)
+    cause = F.when(F.col("cell").isNull(), TWIN).otherwise(ROOM)
     return denied.select("entry_id", cause.alias("blocked_by"))
 
 
@@ -156,64 +155,64 @@ def _by_entry(blocked: DataFrame) -> DataFrame:
 def _grant_safe(undecided: DataFrame) -> DataFrame:
     """The requests that are granted whichever way the others go, found room by room."""
     first_twins = (
-        undecided.groupBy("customer_id", *_DAYS)
+        undecided.groupBy("customer_id", *_DATES)
         .agg(F.min("entry_id").alias("entry_id"))
         .select("entry_id", F.lit(True).alias("is_first_twin"))
     )
     of_first = ("customer_id", "room_until", "stay_until")
-    queues = undecided.groupBy("room_number", *_DAYS).agg(
+    queues = undecided.groupBy("room_number", *_DATES, "needs").agg(
         F.min("entry_id").alias("entry_id"),
         F.max("entry_id").alias("last_in_queue"),
         *(F.min_by(column, "entry_id").alias(column) for column in of_first),
     )
-    heads = queues.join(first_twins, "entry_id", "left")
-    return (
-        heads.repartition("room_number")
-        .sortWithinPartitions("room_number", "entry_id")
-        .mapInArrow(_walk_rooms, heads.schema)
-    )
+    heads = queues.join(first_twins, "entry_id", "left").repartition("room_number")
+    heads = _with_cells(heads.sortWithinPartitions("room_number", "entry_id"))
+    return heads.mapInArrow(_walk_rooms, heads.schema).drop("needs", "covers")
 
 
 def _walk_rooms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the safe requests. Per day, track until when it is held and from when it may be."""
-    columns = ("room_number", "entry_id", *_DAYS, "room_until", "last_in_queue", "is_first_twin")
+    """Keep the safe requests. Per cell, track until when it is held and from when it may be."""
+    columns = ["room_number", "entry_id", "needs", "covers", "room_until"]
+    columns += ["last_in_queue", "is_first_twin"]
     current, held_until, unsure_from = None, {}, {}
     for batch in batches:
         keep = []
         for row in zip(*(batch[name].to_pylist() for name in columns)):
-            room, entry, first, last, until, last_in_queue, is_first_twin = row
+            room, entry, needs, covers, until, last_in_queue, is_first_twin = row
             if room != current:
                 current, held_until, unsure_from = room, {}, {}
-            free_from = max(entry, held_until.get(first, START), held_until.get(last, START))
-            unsure = min(unsure_from.get(first, NEVER), unsure_from.get(last, NEVER)) < entry
-            keep.append(free_from == entry and bool(is_first_twin) and not unsure)
+            free_from = max(entry, *[held_until.get(cell, START) for cell in needs])
+            is_sure = min([unsure_from.get(cell, NEVER) for cell in needs]) >= entry
+            keep.append(free_from == entry and bool(is_first_twin) and is_sure)
             if keep[-1]:
                 free_from = until
-                for day in range(first, last + 1):
-                    held_until[day] = max(until, held_until.get(day, START))
+                for cell in covers:
+                    held_until[cell] = max(until, held_until.get(cell, START))
+            # This request, or one behind it in the queue, may yet be granted in a later pass.
             if free_from <= last_in_queue:
-                for day in range(first, last + 1):
-                    unsure_from[day] = min(free_from, unsure_from.get(day, NEVER))
+                for cell in covers:
+                    unsure_from[cell] = min(free_from, unsure_from.get(cell, NEVER))
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 
 def _grant_earliest(undecided: DataFrame, count: int) -> DataFrame:
     """The grants among the `count` earliest requests, which depend on none of the later ones."""
-    earliest = undecided.orderBy("entry_id").limit(count)
-    return earliest.mapInArrow(_walk_in_order, earliest.schema)
+    earliest = _with_cells(undecided.orderBy("entry_id").limit(count))
+    return earliest.mapInArrow(_walk_in_order, earliest.schema).drop("needs", "covers")
 
 
 def _walk_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = ("entry_id", "room_number", "customer_id", *_DAYS, "room_until", "stay_until")
+    columns = ["entry_id", "room_number", "needs", "covers", "room_until", "stay_until"]
+    columns += ["customer_id", *_DATES]
     held_until: dict[tuple, int] = {}
     for batch in batches:
         keep = []
         for row in zip(*(batch[name].to_pylist() for name in columns)):
-            entry, room, customer, first, last, room_until, stay_until = row
-            needs = ((room, first), (room, last), (customer, first, last))
-            keep.append(all(held_until.get(need, START) <= entry for need in needs))
+            (entry, room, needs, covers, room_until, stay_until), twin = row[:6], row[6:]
+            resources = [twin, *((room, cell) for cell in needs)]
+            keep.append(all(held_until.get(resource, START) <= entry for resource in resources))
             if keep[-1]:
-                held_until[customer, first, last] = stay_until
-                for day in range(first, last + 1):
-                    held_until[room, day] = max(room_until, held_until.get((room, day), START))
+                held_until[twin] = stay_until
+                for cell in covers:
+                    held_until[room, cell] = max(room_until, held_until.get((room, cell), START))
         yield batch.filter(pa.array(keep, pa.bool_()))

@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
-from innkeep.functions.periods import days_between
+from innkeep.functions.periods import BLOCK_BITS, cells_around, covering_cells
 from innkeep.operators.joins import salted_join
 
-# Running sums over the calendar restart every 2**9 days, so that they run in parallel.
-BLOCK_BITS = 9
-
 
 def day_span(
     rows: DataFrame, start: str = "arrival", end: str = "departure"
@@ -83,6 +80,7 @@ def daily_totals(
     """For each key and `day` of its horizon, sum the weights of the periods that cover the day.
 
     A period counts once where it opens and once where it closes, rather than on each of its days.
+    The running sum starts afresh in each block of the calendar, so that blocks run in parallel.
     """
     first, after = F.unix_date("first_day"), F.unix_date("last_day") + 1
     blocks = F.sequence(F.shiftright(first, BLOCK_BITS), F.shiftright(after, BLOCK_BITS))
@@ -114,9 +112,9 @@ def daily_totals(
 def join_covering(points: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair each point with the periods of its key that cover its `day`.
 
-    This is an equi-join on key and day, so the only pairs ever formed are those in the result.
+    This is an equi-join on key and calendar cell, so the only pairs formed are those in the result.
     """
-    days = F.explode(days_between(F.col("first_day"), F.col("last_day")))
-    covered = periods.withColumn("_day", days).drop("first_day", "last_day")
-    points = points.withColumn("_day", F.unix_date("day"))
-    return salted_join(points, covered, [*keys, "_day"]).drop("_day")
+    cells = F.explode(covering_cells(F.col("first_day"), F.col("last_day")))
+    covered = periods.withColumn("_cell", cells).drop("first_day", "last_day")
+    points = points.withColumn("_cell", F.explode(F.array(*cells_around(F.col("day")))))
+    return salted_join(points, covered, [*keys, "_cell"]).drop("_cell")

@@ -63,15 +63,17 @@ def running(
     if not hot:
         return rows.withColumns(_windows(keys, order, measures))
 
+    is_hot = key_hash(keys).isin(list(hot))
+    piece = _piece(hot, F.array(key_hash(keys), *order))
+    rows = rows.withColumn("_piece", F.when(is_hot, piece).otherwise(0))
     # Joining on the key as one struct lets null keys match. `carried` has one row per piece, and
     # there are fewer pieces than sampled rows.
     whole_key = F.struct(*keys).alias("_key")
-    hot_rows = _with_piece(rows.where(key_hash(keys).isin(list(hot))), hot, keys, order)
-    carried = _before_each_piece(hot_rows, keys, measures).select(whole_key, "_piece", "_carried")
+    carried = _before_each_piece(rows.where(is_hot), keys, measures)
+    carried = carried.select(whole_key, "_piece", "_carried")
     merged = {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
     return (
-        _with_piece(rows, hot, keys, order)
-        .withColumns(_windows([*keys, "_piece"], order, measures))
+        rows.withColumns(_windows([*keys, "_piece"], order, measures))
         .select("*", whole_key)
         .join(F.broadcast(carried), ["_key", "_piece"], "left")
         .withColumns(merged)
@@ -122,17 +124,15 @@ def _before_each_piece(
     return pieces.withColumn("_carried", F.struct(*carried))
 
 
-def _with_piece(
-    rows: DataFrame, hot: dict[int, list[list[int]]], keys: Sequence[str], order: Sequence[Column]
-) -> DataFrame:
-    """Add `_piece`: 0 for an ordinary key, else how many of the sampled cuts the row has passed."""
-    sampled = sorted([key, *place] for key, places in hot.items() for place in places)
+def _piece(hot: dict[int, list[list[int]]], place: Column) -> Column:
+    """How many cuts lie at or before `place`, which is a key's hash followed by the order."""
+    sampled = sorted([key, *spot] for key, spots in hot.items() for spot in spots)
     cuts = sampled[::SAMPLES_PER_PIECE]
     cut_array = constant(cuts, "array<array<bigint>>")
-    place = F.when(key_hash(keys).isin(list(hot)), F.array(key_hash(keys), *order))
-    rows, passed = rows.withColumns({"_place": place, "_piece": F.lit(0)}), F.col("_piece")
-    # A binary search, unrolled into one projection per step so that it stays in generated code.
-    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        reached = F.col("_place") >= F.get(cut_array, passed + (stride - 1))
-        rows = rows.withColumn("_piece", passed + F.when(reached, stride).otherwise(0))
-    return rows.drop("_place")
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        reached = F.get(cut_array, passed + stride - 1) <= place
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    return F.aggregate(constant(strides, "array<int>"), F.lit(0), bisect)

@@ -22,6 +22,7 @@ from innkeep.functions.periods import in_order, nights
 from innkeep.functions.rules import listing
 from innkeep.operators import outcomes
 from innkeep.operators.admission import ROOM, TWIN, Holds, blocked_requests
+from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup, narrowed, with_presence
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.flags import is_flagged
@@ -75,6 +76,12 @@ def storable_total() -> Column:
     return F.col("total").try_cast(_RESERVATION["total"].type)
 
 
+def last_used_id(tables: Tables) -> int:
+    """The highest reservation id, even of an orphaned link, whose room no new stay may inherit."""
+    ids = union_all([tables["reservation"], tables["reservation_room"]])
+    return outcomes.highest_key(ids, _RESERVATION)
+
+
 def decide_bookings(
     tables: Tables, entries: DataFrame, last_id: int | None = None
 ) -> tuple[DataFrame, Change]:

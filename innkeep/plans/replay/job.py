@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.plans.billing.balances import AMOUNTS
+from innkeep.plans.desk.booking import last_used_id
 from innkeep.plans.desk.steps import record_decisions, undecided
 from innkeep.plans.replay import accounts
 from innkeep.plans.replay.registers import BLOCKERS, replay_register
@@ -93,6 +94,8 @@ def _open_segment(store: Store, entries: DataFrame) -> Segment:
 
     def last_key(name: str) -> int:
         issued = store.marks.get(f"last_{name}", START)
+        if name == "reservation":
+            return max(issued, last_used_id(store))
         return max(issued, outcomes.highest_key(store[name], TABLES[name]))
 
     numbered = [name for name, table in TABLES.items() if table.identity]

@@ -88,8 +88,8 @@ def replay_stays(
             lambda: _link_steps(segment, rooms),
         )
     )
-    named = union_all([segment.log, segment.tables["reservation_room"]]).select("reservation_id")
-    named = named.where(F.col("reservation_id") > segment.last_keys["reservation"]).distinct()
+    is_new = F.col("reservation_id") > segment.last_keys["reservation"]
+    named = segment.log.where(is_new).select("reservation_id").distinct()
 
     unnumbered = inputs.inserts.withColumn("reservation_id", F.lit(None).cast("bigint"))
     assumed = unnumbered.select(*_NEW_STAY).where(F.lit(False))
@@ -185,7 +185,7 @@ def _attempt(segment: Segment, inputs: _Inputs, assumed: DataFrame) -> _Attempt:
         F.col("item.id").alias("room_number"),
         "arrival",
         "departure",
-        F.greatest("since", "born").alias("since"),
+        "since",
         F.least("ended", "item.until", "until").alias("until"),
     )
     link_steps = decided.where("is_booking IS NULL")

@@ -17,7 +17,7 @@ from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup
 from innkeep.operators.skew import reusable
-from innkeep.plans.desk.booking import BOOK, decide_bookings
+from innkeep.plans.desk.booking import BOOK, decide_bookings, last_used_id
 from innkeep.plans.desk.flags import flag_rooms
 from innkeep.schema import PAYMENT_STATUSES, TABLES
 from innkeep.sources.log import BOOKING_COLUMNS, is_entry, logged_key
@@ -56,8 +56,7 @@ def _flag_linked_rooms(store: Store, batch: DataFrame) -> Change:
 
 def _book_with_unused_ids(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
     """Skip the ids of orphaned links, which a later batch would take for rooms of the new stay."""
-    ids = union_all([tables["reservation"], tables["reservation_room"]])
-    return decide_bookings(tables, entries, outcomes.highest_key(ids, TABLES["reservation"]))
+    return decide_bookings(tables, entries, last_used_id(tables))
 
 
 def _land_entries(store: Store, batch: DataFrame) -> Change:

@@ -112,6 +112,13 @@ def test_full_cycle_bills_from_the_enlarged_tables(spark, source, target):
     assert_tables_match(Store(spark, target), after)
 
 
+@pytest.mark.parametrize(
+    "job", [book_order_pay_bill, change_service_orders, move_reservation_rooms]
+)
+def test_an_empty_hotel(spark, hotel, job):
+    assert rows_of(job(spark, hotel())) == []
+
+
 def test_booking_rules_by_hand(spark, hotel):
     cases = [
         (book(1, 999, march(1), march(2)), "unknown_room"),

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from innkeep.operators.admission import ROOM, TWIN, Holds, blocked_requests
-from innkeep.operators.calendar import daily_totals
+from innkeep.operators.calendar import daily_totals, join_covering
 from innkeep.operators.components import connected_components
 from innkeep.operators.joins import lookup
 from innkeep.operators.moves import apply_moves, link_history
@@ -153,13 +153,21 @@ def random_requests(draw):
         yield entry, room, customer, *dates, room_until, stay_until, draw.random() < 0.9
 
 
+def mistyped_requests(draw):
+    """Stays of days, years and millennia, which begin and end at the edges of calendar blocks."""
+    edges = [date(1970, 1, 1) + timedelta(512 * n + d) for n in range(-4, 5) for d in (-1, 0, 9)]
+    for entry in range(600):
+        dates = sorted(draw.choices([*edges, date(1, 1, 1), date(9999, 12, 31)], k=2))
+        yield entry, draw.randrange(70), draw.randrange(3), *dates, NEVER, NEVER, True
+
+
 def chained_requests(_):
     """Each request blocks the next, by turns through its room and as a twin."""
     for entry in range(150):
         yield entry, entry // 2, (entry + 1) // 2, march(1), march(2), NEVER, NEVER, True
 
 
-@pytest.mark.parametrize("make_requests", [random_requests, chained_requests])
+@pytest.mark.parametrize("make_requests", [random_requests, mistyped_requests, chained_requests])
 def test_admission_in_passes_equals_a_loop(spark, make_requests):
     requests, granted, expected = list(make_requests(random.Random(2))), [], []
     for entry, room, customer, arrival, departure, room_until, stay_until, valid in requests:
@@ -181,6 +189,23 @@ def test_admission_in_passes_equals_a_loop(spark, make_requests):
     assert_same_rows(rows_of(blocked), expected)
 
 
+def test_a_point_meets_each_period_that_covers_it_once(spark):
+    periods = [(row[0], row[2], *row[3:5]) for row in mistyped_requests(random.Random(4))][:90]
+    points = {(key, day) for _, key, *dates in periods for day in dates}
+    pairs = join_covering(
+        spark.createDataFrame(list(points), ["key", "day"]),
+        spark.createDataFrame(periods, ["id", "key", "first_day", "last_day"]),
+        ["key"],
+    )
+    expected = [
+        (key, day, number)
+        for key, day in points
+        for number, of_key, first, last in periods
+        if key == of_key and first <= day <= last
+    ]
+    assert_same_rows(rows_of(pairs), expected)
+
+
 def test_daily_totals_carry_over_from_block_to_block(spark):
     draw, start = random.Random(3), date(1968, 6, 1)
     periods = []

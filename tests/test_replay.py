@@ -84,3 +84,8 @@ def test_a_hotel_opened_from_nothing(spark, hotel, target):
     assert by_entry[16].outcome == "blocked_customer"
     assert by_entry[17].balance == (450 + 12) + (180 + 12) - 300
     assert_like_the_clerk(spark, source, target, decisions)
+
+
+def test_an_empty_log_publishes_the_tables_as_they_are(spark, hotel, target):
+    source = hotel(**messy_hotel(seed=5, entries=0))
+    assert_like_the_clerk(spark, source, target, replay_desk_log(spark, source, target))
