@@ -5,8 +5,8 @@ A request is blocked if its first or last day is held in its room, or if its cus
 and twins tie the rooms together, so no single shuffle key separates the requests.
 
 They are therefore settled in passes. A pass walks each room's requests in order and grants those
-that nothing still undecided can block. Joins then strike off what the grants block, and the next
-pass takes the rest. Requests for the same room and dates are aggregated to one row before the
+that nothing still undecided can block. The grants then strike off what they block, and the next
+pass takes the rest. Requests for the same room and dates are aggregated to one *queue* before the
 walk, so a room's share is bounded by the calendar however popular the room is.
 
 Holds last `since` one entry `until` another, so the same operator serves a log with deletes.
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.periods import BLOCK_BITS, cells_around, covering_cells, touches
@@ -32,17 +32,18 @@ from innkeep.sources.scratch import materialize
 # The most requests that a pass may take strictly one by one, in one task.
 SERIAL_REQUESTS = 100_000
 
-# What blocks a request. Where several apply, the lowest counts.
+# What blocks a request; NOTHING marks one that was granted. Where several apply, the lowest counts.
 NOTHING, ROOM, TWIN = range(3)
 
 _DATES = ["arrival", "departure"]
+_REQUEST = ["entry_id", "room_number", "customer_id", *_DATES, "room_until", "stay_until"]
 # What a stay can hold: a calendar `cell` of a room, or a customer's pair of dates.
 _RESOURCE = ["holder", "cell", *_DATES]
 
 
 @dataclass(frozen=True)
 class Holds:
-    """Existing stays, with `arrival`, `departure`, `since` and `until`.
+    """Stays with `arrival`, `departure`, `since` and `until`.
 
     `rooms` lists them by `room_number` and `customers` by `customer_id`.
     """
@@ -52,7 +53,7 @@ class Holds:
 
 
 def blocked_requests(
-    requests: DataFrame, holds: Holds, serial_requests: int = SERIAL_REQUESTS
+    requests: DataFrame, existing: Holds, serial_requests: int = SERIAL_REQUESTS
 ) -> DataFrame:
     """The `entry_id` of each blocked request, and whether it is `blocked_by` ROOM or TWIN.
 
@@ -60,36 +61,35 @@ def blocked_requests(
     `valid` and not blocked is granted, and then holds its room until the entry `room_until` and
     its customer's dates until `stay_until`.
     """
-    contenders = requests.select(
-        "entry_id", "room_number", "customer_id", *_DATES, "room_until", "stay_until", "valid"
-    )
-    first, last = day_span(requests)
-    contenders = contenders.withColumn("needs", _needed_cells(first, last))
-    news = _blocked(contenders, _existing_claims(holds, first, last))
-    blocked, counts, serial = [], [], False
+    span = day_span(requests)
+    needs = _needed_cells(*span)
+    contenders = requests.select(*_REQUEST, "valid")
+    findings = _blocked(contenders, needs, _within(existing, *span))
+    blocked, left_before, serial = [], None, False
     while True:
-        assessed = materialize(contenders.join(_by_entry(news), "entry_id", "left"))
-        blocked.append(assessed.where(F.col("blocked_by").isin(ROOM, TWIN)))
-        # A request that cannot be granted stays in, since a grant may yet block it by its room.
-        contenders = (
-            assessed.where(F.col("blocked_by").isNull() | (F.col("blocked_by") == TWIN))
-            .withColumn("valid", F.col("valid") & F.col("blocked_by").isNull())
-            .drop("blocked_by")
-        )
+        assessed = materialize(contenders.join(_by_entry(findings), "entry_id", "left"))
+        blocked.append(assessed.where(F.col("blocked_by") != NOTHING))
+        contenders = _still_contending(assessed)
         undecided = contenders.where("valid")
-        counts.append(undecided.count())
-        if counts[-1] == 0:
+        left = undecided.count()
+        if left == 0:
             break
-        if len(counts) > 1 and counts[-1] <= serial_requests:
-            last_grants = materialize(_grant_earliest(undecided, serial_requests))
-            blocked.append(_blocked(contenders, _claims_of(last_grants)))
+
+        # A serial pass finishes a small rest. It also cuts through a long chain of twins, of which
+        # a parallel pass settles only a link or two.
+        if left_before is not None:
+            is_stuck = not serial and left_before - left < serial_requests
+            serial = left <= serial_requests or is_stuck
+        if serial:
+            grants = _grant_earliest(undecided, needs, serial_requests)
+        else:
+            grants = _grant_safe(undecided, needs)
+        findings = _blocked(contenders, needs, _holds_of(grants))
+        if serial and left <= serial_requests:
+            blocked.append(findings)
             break
-        # A long chain of twins yields only a link or two per pass; a serial pass cuts through it.
-        serial = not serial and len(counts) > 1 and counts[-2] - counts[-1] < serial_requests
-        grants = _grant_earliest(undecided, serial_requests) if serial else _grant_safe(undecided)
-        grants = materialize(grants)
-        news = _blocked(contenders, _claims_of(grants))
-        news = news.union(grants.select("entry_id", F.lit(NOTHING)))
+        findings = findings.union(grants.select("entry_id", F.lit(NOTHING)))
+        left_before = left
     return _by_entry(union_all(blocked))
 
 
@@ -100,59 +100,64 @@ def _needed_cells(first: Column, last: Column) -> Column:
     return F.when(is_long, F.array_distinct(F.array(*days, *blocks))).otherwise(F.array(*days))
 
 
-def _with_cells(stays: DataFrame) -> DataFrame:
-    return stays.withColumn("covers", covering_cells(F.col("arrival"), F.col("departure")))
-
+def _covered_cells() -> Column:
+    return covering_cells(F.col("arrival"), F.col("departure"))
 
-def _existing_claims(holds: Holds, first: Column, last: Column) -> DataFrame:
-    """The claims of the existing stays, as far as they lie between the dates `first` and `last`."""
 
-    def distinct(stays: DataFrame, holder: str) -> DataFrame:
-        relevant = stays.where(touches(first, last))
-        return reusable(relevant.select(holder, *_DATES, "since", "until").dropna().distinct())
+def _within(holds: Holds, first: Column, last: Column) -> Holds:
+    """The distinct holds that reach into a span of dates, with those on rooms cut to that span."""
+    period = [*_DATES, "since", "until"]
+    both = union_all(
+        [holds.rooms.select("room_number", *period), holds.customers.select("customer_id", *period)]
+    )
+    both = reusable(both.where(touches(first, last)).distinct())
+    cut = {"arrival": F.greatest("arrival", first), "departure": F.least("departure", last)}
+    rooms = both.where("room_number IS NOT NULL").withColumns(cut)
+    return Holds(rooms, both.where("customer_id IS NOT NULL"))
 
-    within = {"arrival": F.greatest("arrival", first), "departure": F.least("departure", last)}
-    rooms = distinct(holds.rooms, "room_number").withColumns(within)
-    return _claims(rooms, distinct(holds.customers, "customer_id"))
 
+def _holds_of(grants: DataFrame) -> Holds:
+    grants = grants.withColumnRenamed("entry_id", "since")
+    return Holds(*(grants.withColumnRenamed(end, "until") for end in ("room_until", "stay_until")))
 
-def _claims_of(granted: DataFrame) -> DataFrame:
-    granted = granted.withColumnRenamed("entry_id", "since")
-    return _claims(
-        granted.withColumnRenamed("room_until", "until"),
-        granted.withColumnRenamed("stay_until", "until"),
-    )
 
+def _blocked(requests: DataFrame, needs: Column, holds: Holds) -> DataFrame:
+    """A row for each resource that a request needs while an earlier stay still holds it."""
 
-def _claims(rooms: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row for each resource that a stay holds."""
-    lifetime = ["since AS entry_id", "until"]
-    cells = ["room_number AS holder", "explode(covers) AS cell"]
-    twins = customers.selectExpr("customer_id AS holder", *_DATES, *lifetime)
-    return union_all([_with_cells(rooms).selectExpr(*cells, *lifetime), twins])
+    def resources(rooms: DataFrame, cells: Column, customers: DataFrame, *rest) -> list[DataFrame]:
+        room, customer = F.col("room_number").alias("holder"), F.col("customer_id").alias("holder")
+        return [
+            rooms.select(room, F.explode(cells).alias("cell"), *rest).dropna(),
+            customers.select(customer, *_DATES, *rest).dropna(),
+        ]
 
-
-def _blocked(requests: DataFrame, claims: DataFrame) -> DataFrame:
-    """The requests that need a resource which an earlier claim still holds."""
-    cells = requests.selectExpr("entry_id", "room_number AS holder", "explode(needs) AS cell")
-    twins = requests.selectExpr("entry_id", "customer_id AS holder", *_DATES)
-    is_claim = F.col("until").isNotNull()
+    since = F.col("since").alias("entry_id")
+    held = resources(holds.rooms, _covered_cells(), holds.customers, since, "until")
+    needed = resources(requests, needs, requests, "entry_id")
+    is_hold = F.col("until").isNotNull()
     timeline = running(
-        union_all([cells.dropna(), twins.dropna(), claims]),
+        union_all([*needed, *held]),
         _RESOURCE,
-        ["entry_id", is_claim],
+        ["entry_id", is_hold],
         held_until=highest(F.col("until")),
     )
-    denied = timeline.where(~is_claim & (F.col("held_until") > F.col("entry_id")))
+    denied = timeline.where(~is_hold & (F.col("held_until") > F.col("entry_id")))
     cause = F.when(F.col("cell").isNull(), TWIN).otherwise(ROOM)
     return denied.select("entry_id", cause.alias("blocked_by"))
 
 
-def _by_entry(blocked: DataFrame) -> DataFrame:
-    return blocked.groupBy("entry_id").agg(F.min("blocked_by").alias("blocked_by"))
+def _by_entry(findings: DataFrame) -> DataFrame:
+    return findings.groupBy("entry_id").agg(F.min("blocked_by").alias("blocked_by"))
+
 
+def _still_contending(assessed: DataFrame) -> DataFrame:
+    """The requests whose room may yet be taken, including those that can no longer be granted."""
+    is_free = F.col("blocked_by").isNull()
+    staying = assessed.where(is_free | (F.col("blocked_by") == TWIN))
+    return staying.select(*_REQUEST, (F.col("valid") & is_free).alias("valid"))
 
-def _grant_safe(undecided: DataFrame) -> DataFrame:
+
+def _grant_safe(undecided: DataFrame, needs: Column) -> DataFrame:
     """The requests that are granted whichever way the others go, found room by room."""
     first_twins = (
         undecided.groupBy("customer_id", *_DATES)
@@ -160,14 +165,18 @@ def _grant_safe(undecided: DataFrame) -> DataFrame:
         .select("entry_id", F.lit(True).alias("is_first_twin"))
     )
     of_first = ("customer_id", "room_until", "stay_until")
-    queues = undecided.groupBy("room_number", *_DATES, "needs").agg(
+    queues = undecided.groupBy("room_number", *_DATES).agg(
         F.min("entry_id").alias("entry_id"),
         F.max("entry_id").alias("last_in_queue"),
         *(F.min_by(column, "entry_id").alias(column) for column in of_first),
     )
-    heads = queues.join(first_twins, "entry_id", "left").repartition("room_number")
-    heads = _with_cells(heads.sortWithinPartitions("room_number", "entry_id"))
-    return heads.mapInArrow(_walk_rooms, heads.schema).drop("needs", "covers")
+    heads = (
+        queues.join(first_twins, "entry_id", "left")
+        .repartition("room_number")
+        .sortWithinPartitions("room_number", "entry_id")
+        .withColumns({"needs": needs, "covers": _covered_cells()})
+    )
+    return materialize(heads.mapInArrow(_walk_rooms, heads.schema).select(*_REQUEST))
 
 
 def _walk_rooms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,10 +204,11 @@ def _walk_rooms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 
-def _grant_earliest(undecided: DataFrame, count: int) -> DataFrame:
+def _grant_earliest(undecided: DataFrame, needs: Column, count: int) -> DataFrame:
     """The grants among the `count` earliest requests, which depend on none of the later ones."""
-    earliest = _with_cells(undecided.orderBy("entry_id").limit(count))
-    return earliest.mapInArrow(_walk_in_order, earliest.schema).drop("needs", "covers")
+    earliest = undecided.orderBy("entry_id").limit(count)
+    earliest = earliest.withColumns({"needs": needs, "covers": _covered_cells()})
+    return materialize(earliest.mapInArrow(_walk_in_order, earliest.schema).select(*_REQUEST))
 
 
 def _walk_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.operators.skew import constant, hot_keys, is_small, key_hash
+from innkeep.operators.frames import union_all
+from innkeep.operators.skew import constant, hot_keys, is_small, is_tiny, key_hash, reusable
 from innkeep.sources.scratch import materialize
 
 
@@ -52,11 +53,24 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
 
     This keeps a small batch from dragging the whole of a large table through its shuffles.
     """
-    if is_small(table) or not is_small(keys):
+    if is_small(table) or not is_tiny(keys):
         return table
     return materialize(_matching(table, keys))
 
 
+def unseen(entries: DataFrame, seen: Sequence[DataFrame]) -> DataFrame:
+    """The entries whose `entry_id` is in none of the `seen` tables.
+
+    Only the entries' own range of ids is read, so a long history is mostly skipped.
+    """
+    if not seen:
+        return entries
+    entries = reusable(entries)
+    id_range = entries.agg(F.min("entry_id"), F.max("entry_id")).first()
+    ids = union_all(table.select("entry_id") for table in seen)
+    return lookup(entries, ids.where(F.col("entry_id").between(*id_range)), "entry_id", "left_anti")
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

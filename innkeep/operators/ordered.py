@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.operators.frames import union_all
-from innkeep.operators.skew import constant, hot_keys, is_small, key_hash
+from innkeep.operators.skew import constant, hot_keys, is_tiny, key_hash
 
 SAMPLES_PER_PIECE = 4
-# Below this share of the broadcast threshold, sampling would cost more than any hot key can.
-NEGLIGIBLE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -59,7 +57,7 @@ def running(
     A large input is read three times, so one that is costly to compute should be written first.
     """
     order = [(F.col(part) if isinstance(part, str) else part).cast("bigint") for part in order]
-    hot = {} if is_small(rows, NEGLIGIBLE_SHARE) else hot_keys(rows, keys, order)
+    hot = {} if is_tiny(rows) else hot_keys(rows, keys, order)
     if not hot:
         return rows.withColumns(_windows(keys, order, measures))
 

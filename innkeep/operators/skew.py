@@ -36,6 +36,11 @@ def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     return spare >= 0
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether `rows` are so few that any pass to examine them costs more than it could save."""
+    return is_small(rows, share=0.1)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for several readers: written once if large, recomputed by each if small."""
     return rows if is_small(rows) else materialize(rows)

@@ -10,7 +10,7 @@ from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.skew import reusable
-from innkeep.plans.desk.steps import Step, run_steps
+from innkeep.plans.desk.steps import Step, run_steps, undecided
 from innkeep.plans.views import key_pair
 from innkeep.schema import GENERATIONS, NEVER, TABLES, Table
 from innkeep.session import concurrently
@@ -64,12 +64,13 @@ def decide_cascade(store: Store, entries: DataFrame) -> tuple[DataFrame, Change]
     return decisions, Change(replace=kept, append={"removed_rows": listing})
 
 
-def decide_person_deletes(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
+def decide_person_deletes(tables: Store, entries: DataFrame) -> tuple[DataFrame, Change]:
     """Assess requests to erase persons. A role lasts until the first entry that deletes it."""
     rows = outcomes.require_stored(outcomes.begin(entries), tables["person"].select("person_id"))
     for role, outcome in ROLES.items():
-        endings = tables["desk_log"].where(is_entry("delete", role))
-        endings = endings.groupBy("person_id").agg(F.min("entry_id").alias("ends"))
+        endings = tables["desk_log"].where(is_entry("delete", role)).select("entry_id", "person_id")
+        endings = undecided(tables, endings).groupBy("person_id")
+        endings = endings.agg(F.min("entry_id").alias("ends"))
         holders = tables[role].select(F.col(TABLES[role].id).alias("person_id"))
         holders = holders.join(endings, "person_id", "left")
         holders = holders.select("person_id", F.coalesce("ends", F.lit(NEVER)).alias("ends"))

@@ -13,7 +13,7 @@ from innkeep.operators.ordered import highest, lowest, position, running
 from innkeep.operators.skew import reusable
 from innkeep.schema import CUSTOMER_STATUSES, START
 from innkeep.sources.log import entries, is_entry
-from innkeep.sources.tables import Change, Source, Target, open_store
+from innkeep.sources.tables import Change, Source, Target, open_store, open_tables
 
 
 def customer_status_history(
@@ -21,13 +21,14 @@ def customer_status_history(
 ) -> DataFrame:
     """Write `customer_status_history`: which status each customer held from which entry to which.
 
-    Version 1 is the stored status. Each update that names a different allowed status, or none,
+    Version 1 is the source's status. Each update that names a different allowed status, or none,
     opens the next version. Entry ids decide the order, since the desks' clocks may be wrong.
     """
-    store = open_store(spark, source, target)
-    stored = store["hotel_customer"].select("customer_id", "status", F.lit(START).alias("entry_id"))
+    tables = open_tables(spark, source)
+    stored = tables["hotel_customer"].select("customer_id", "status")
+    stored = stored.withColumn("entry_id", F.lit(START))
     updates = entries(
-        store["desk_log"],
+        tables["desk_log"],
         is_entry("update", "hotel_customer"),
         [F.col("person_id").alias("customer_id"), "entered_at", "payload"],
     )
@@ -55,5 +56,6 @@ def customer_status_history(
         "to_entry_id",
         F.col("entered_at").alias("changed_at"),
     )
+    store = open_store(spark, tables, target)
     store.publish(Change(replace={"customer_status_history": history}))
     return store["customer_status_history"]

@@ -16,8 +16,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.operators.frames import union_all
-from innkeep.operators.joins import lookup
+from innkeep.operators.joins import unseen
 from innkeep.operators.skew import reusable
 from innkeep.operators.outcomes import is_refused
 from innkeep.session import concurrently
@@ -62,11 +61,8 @@ def record_decisions(name: str, taken: DataFrame, decisions: DataFrame) -> Chang
 
 def undecided(store: Store, candidates: DataFrame) -> DataFrame:
     """The entries for which no job has published a decision in this store."""
-    ledgers = [name for name in store.published if name.endswith("_decisions")]
-    if not ledgers:
-        return candidates
-    decided = union_all(store[name].select("entry_id") for name in ledgers)
-    return lookup(candidates, decided, "entry_id", "left_anti")
+    decided = [store[name] for name in store.published if name.endswith("_decisions")]
+    return unseen(candidates, decided)
 
 
 def apply_steps(store: Store, log: DataFrame, *steps: Step) -> None:

@@ -27,20 +27,24 @@ from innkeep.session import concurrently
 from innkeep.sources.files import Location
 from innkeep.sources.scratch import new_folder
 
-# A table that has gathered this many directories is rewritten as one at its next change.
-MAX_PARTS = 32
+# This many additions to a table are merged into one directory, and so are this many of those.
+MERGE_EVERY = 16
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table in the manifest. With a `key`, rows in later `parts` supersede earlier ones."""
+    """A table in the manifest: a first part, and `additions` since, which share the other parts.
+
+    With a `key`, rows in later `parts` supersede earlier ones.
+    """
 
     schema: str
     parts: list[str]
     key: list[str] | None = None
     filed_by: str | None = None
+    additions: int = 0
 
 
 @dataclass(frozen=True)
@@ -170,27 +174,40 @@ class Store:
         return Location(self.spark, f"{self.folder}/_versions/{version:06}.json")
 
     def _write(self, name: str, change: Change, part: str) -> Layout:
-        """Write one table's share of a change. Rows already in this folder are not copied."""
-        before = self.published.get(name)
-        extend = before and name not in change.replace and len(before.parts) < MAX_PARTS
-        rewrite = not extend and (before or name in SCHEMAS)
-        key = before.key if before else None
+        """Write one table's share of a change. Rows already in this folder mostly stay put."""
+        filed_by = change.filed_by.get(name)
         if name in change.replace:
-            rows = change.replace[name]
-            if isinstance(rows, Staged):
-                return Layout(rows.rows.schema.json(), [rows.part])
-        elif name in change.append:
-            rows = change.append[name]
-            rows = self[name].unionByName(rows) if rewrite else rows
-        else:
-            rows, key = change.upsert[name].rows, change.upsert[name].key
-            rows = _overlay(self[name], rows, key) if rewrite else rows
+            return self._write_part(name, change.replace[name], part, filed_by)
+
+        upsert = change.upsert.get(name)
+        rows = upsert.rows if upsert else change.append[name]
+
+        def added_to(earlier: DataFrame) -> DataFrame:
+            return _overlay(earlier, rows, upsert.key) if upsert else earlier.unionByName(rows)
+
+        if name not in self.published:
+            whole = added_to(self[name]) if name in SCHEMAS else rows
+            return self._write_part(name, whole, part, filed_by)
+        before = self.published[name]
+        staying = len(before.parts) - _parts_to_merge(before.additions + 1)
+        absorbed = replace(before, parts=before.parts[staying:])
+        merged = added_to(self._read(absorbed)) if absorbed.parts else rows
+        self._write_part(name, merged, part, filed_by)
+        return replace(
+            before,
+            parts=[*before.parts[:staying], part],
+            key=upsert.key if upsert else before.key,
+            additions=before.additions + 1,
+        )
+
+    def _write_part(
+        self, name: str, rows: DataFrame | Staged, part: str, filed_by: str | None
+    ) -> Layout:
+        if isinstance(rows, Staged):
+            return Layout(rows.rows.schema.json(), [rows.part])
         if name in SCHEMAS:
             rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]))
-        filed_by = change.filed_by.get(name)
         rows.write.parquet(f"{self.folder}/{part}", partitionBy=filed_by)
-        if extend:
-            return replace(before, parts=[*before.parts, part], key=key)
         return Layout(rows.schema.json(), [part], filed_by=filed_by)
 
     def _read(self, layout: Layout) -> DataFrame:
@@ -213,6 +230,13 @@ Source = str | os.PathLike | Tables
 Target = str | os.PathLike | None
 
 
+def _parts_to_merge(additions: int) -> int:
+    """How many of the newest parts an addition absorbs, as a counter carries over its digits."""
+    if additions % MERGE_EVERY:
+        return 0
+    return MERGE_EVERY - 1 + _parts_to_merge(additions // MERGE_EVERY)
+
+
 def _overlay(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     return old.join(new.select(*key), key, "left_anti").select(*old.columns).unionByName(new)
 

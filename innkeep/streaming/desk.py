@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from innkeep.functions import payload
 from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
-from innkeep.operators.joins import lookup
+from innkeep.operators.joins import lookup, unseen
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.booking import BOOK, decide_bookings, last_used_id
 from innkeep.plans.desk.flags import flag_rooms
@@ -23,7 +23,7 @@ from innkeep.schema import PAYMENT_STATUSES, TABLES
 from innkeep.sources.log import BOOKING_COLUMNS, is_entry, logged_key
 from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Change, Source, Store, Tables, Target, Upsert
-from innkeep.streaming.job import StreamJob, unseen
+from innkeep.streaming.job import StreamJob
 
 _ORDERS = TABLES["service_customer"]
 _INTAKE_GROUP = ["entry_day", "verb", "entity"]
@@ -34,9 +34,14 @@ def _select(verb: str, entity: str | None, *columns: str) -> Callable[[DataFrame
     return lambda log: log.where(is_entry(verb, entity)).select("entry_id", *columns)
 
 
+def _new_to(store: Store, entries: DataFrame, *tables: str) -> DataFrame:
+    """The entries that are in none of these published tables, which thus serve as the state."""
+    return unseen(entries, [store[name] for name in tables if name in store.published])
+
+
 def _check_orders(store: Store, batch: DataFrame) -> Change:
     orders = batch.select("entry_id", *logged_key(_ORDERS)).distinct()
-    orders = reusable(unseen(store, orders, "order_checks"))
+    orders = reusable(_new_to(store, orders, "order_checks"))
     checked = outcomes.check_parents(outcomes.begin(orders), _ORDERS, store)
     return Change(append={"order_checks": outcomes.accept_rest(checked, "eligible")})
 
@@ -64,7 +69,7 @@ def _land_entries(store: Store, batch: DataFrame) -> Change:
     with_payload = [name for name, table in TABLES.items() if not table.is_link]
     needs_payload = F.col("verb").isin("insert", "update") & F.col("entity").isin(with_payload)
     is_broken = (needs_payload & ~payload.is_readable()).eqNullSafe(True)
-    new = unseen(store, arrived.distinct(), "landed_entries", "broken_entries")
+    new = _new_to(store, arrived.distinct(), "landed_entries", "broken_entries")
     new = materialize(new.withColumn("is_broken", is_broken))
     sound = new.where("NOT is_broken").drop("is_broken").hint("rebalance", "entry_day")
     broken = new.where("is_broken").drop("is_broken")

@@ -15,7 +15,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from innkeep.operators.joins import lookup
 from innkeep.schema import SCHEMAS
 from innkeep.sources.files import Location
 from innkeep.sources.scratch import materialize, scratch_scope
@@ -68,15 +67,6 @@ class StreamJob:
                 store.publish(self.apply(store, batch) | Change(marks={self.name: batch_id}))
 
 
-def unseen(store: Store, entries: DataFrame, *tables: str) -> DataFrame:
-    """The entries that are in none of these published tables, which thus serve as the state."""
-    fresh = entries
-    for name in tables:
-        if name in store.published:
-            fresh = lookup(fresh, store[name].select("entry_id"), "entry_id", "left_anti", entries)
-    return fresh
-
-
 def _read_stream(store: Store, table: str, files_per_batch: int | None) -> DataFrame:
     path = store.plain_path(table)
     if Location(store.spark, path).is_file():

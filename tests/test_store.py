@@ -44,11 +44,11 @@ def test_a_writer_that_fell_behind_is_refused(spark, target):
     assert rows_of(Store(spark, target)["notes"]) == [(1, "first")]
 
 
-def test_upserts_and_appends_read_the_same_before_and_after_compaction(spark, target, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+def test_upserts_and_appends_read_the_same_before_and_after_merging(spark, target, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
     store, expected = Store(spark, target), {}
-    for turn in range(7):
-        if turn % 3 == 2:
+    for turn, parts in enumerate([1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]):
+        if turn % 4 == 2:
             rows = [(100 + turn, turn)]
             store.publish(Change(append={"notes": pairs(spark, *rows)}))
         else:
@@ -56,7 +56,7 @@ def test_upserts_and_appends_read_the_same_before_and_after_compaction(spark, ta
             store.publish(Change(upsert={"notes": Upsert(pairs(spark, *rows), ["key"])}))
         expected.update(rows)
         assert sorted(rows_of(Store(spark, target)["notes"])) == sorted(expected.items())
-        assert len(store.published["notes"].parts) == turn % 4 + 1
+        assert len(store.published["notes"].parts) == parts
 
 
 def test_unchanged_tables_are_read_from_the_source(spark, hotel, target):

@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from innkeep.catalog import jobs
 from innkeep.definitions import sql_definitions
-from innkeep.sources.tables import Store
+from innkeep.sources.tables import Store, open_store
 from innkeep.streaming.desk import stream_create_reservations, stream_log_intake
+from innkeep.streaming.payments import BALANCES
 from tests.support.clerk import Clerk
 from tests.support.compare import assert_same_rows, plan_of, rows_of, run_sql
 from tests.support.hotels import book, log, march, read_hotel, write_table
@@ -25,9 +26,10 @@ INPUTS = {
 
 def deliver(source, table, number, rows):
     """Add a file to a streamed table. Files are read in the order of their numbers."""
-    path = source / f"{table}.parquet" / f"part-{number}.parquet"
-    write_table(path, table, rows)
-    os.utime(path, (1e9 + number, 1e9 + number))
+    hidden = source / f"{table}.parquet" / "_arriving"
+    write_table(hidden, table, rows)
+    os.utime(hidden, (1e9 + number, 1e9 + number))
+    hidden.rename(hidden.with_name(f"part-{number}.parquet"))
 
 
 def run_with_a_crash(spark, monkeypatch, job, source, target, table, rows):
@@ -86,6 +88,20 @@ def test_a_streamed_booking_does_not_adopt_an_orphaned_link(spark, hotel, target
     assert sorted(rows_of(result)) == [(1, "accepted", 100), (2, "accepted", 140)]
 
 
+def test_a_running_stream_keeps_its_table_current(spark, hotel, target):
+    source = hotel(hotel_customer=[(1,), (2,)], payment=None)
+    deliver(source, "payment", 0, [])
+    query = BALANCES.start(open_store(spark, source, target), every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            deliver(source, "payment", number, [{"amount": 30, "customer_id": 1}])
+            query.processAllAvailable()
+            balances = rows_of(Store(spark, target)["current_balance"], "customer_id", "balance")
+            assert sorted(balances) == [(1, -30 * number), (2, 0)]
+    finally:
+        query.stop()
+
+
 def test_intake_files_each_entry_once_by_day(spark, messy, hotel, target):
     sent = read_hotel(messy)["desk_log"]
     source = hotel(desk_log=None)
