@@ -2,8 +2,12 @@
 
 Whether a move succeeds depends on every earlier move of the same owner, which no join or window
 can express. Owners are independent, though, so Spark shuffles and sorts the steps by owner and
-each task streams through its share. An owner with very many steps is taken in waves of bounded
-size, with the links written to a table in between.
+each task streams through its share.
+
+An owner with very many steps is cut into pieces that run side by side, each from a guess at the
+links it starts with. A piece is run again while the pieces before it contradict its guess. Many
+moves wash out the state they began from, so two runs usually suffice; at worst the pieces come
+right one after another.
 """
 
 from __future__ import annotations
@@ -11,129 +15,146 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from innkeep.operators.components import connected_components
 from innkeep.operators.frames import union_all
-from innkeep.operators.joins import lookup
-from innkeep.operators.ordered import position, running
-from innkeep.operators.skew import is_small
+from innkeep.operators.joins import lookup, with_presence
+from innkeep.operators.ordered import as_of, position, running
+from innkeep.operators.skew import is_tiny, reusable
 from innkeep.schema import START
 from innkeep.sources.scratch import materialize
 
-STEPS_PER_WAVE = 1_000_000
+STEPS_PER_PIECE = 100_000
 
 _LINK = ["owner", "item"]
+_PIECE = ["owner", "piece"]
 
 
-def apply_moves(links: DataFrame, steps: DataFrame, wave_size: int = STEPS_PER_WAVE) -> DataFrame:
+def apply_moves(links: DataFrame, steps: DataFrame, piece_size: int = STEPS_PER_PIECE) -> DataFrame:
     """Decide the steps in `entry_id` order, starting from the distinct `links`.
 
     A step gives its `owner` the `new_item`: in addition if `adds`, else in place of `item`. The
-    steps are returned with these columns added:
+    steps are returned with two columns added:
 
     found: the step adds, or the owner had the old item at that point.
     applied: it was found, is `allowed`, and the new item is the old one or was not yet held.
-    since, origin, moves: the old link, as `link_history` describes it.
     """
-    named = steps.select("owner", F.explode(F.array("item", "new_item")).alias("item")).distinct()
-    state = _as_stored(lookup(links, named, _LINK, "left_semi"))
-    # Steps without an owner find nothing, so each is a sequence of its own.
-    alone = F.concat(F.lit("entry "), "entry_id")
-    steps = steps.withColumn("_sequence", F.coalesce(F.col("owner").cast("string"), alone))
-    if is_small(steps) or _longest_sequence(steps) <= wave_size:
-        return _run_wave(state, steps)
-
-    numbered = materialize(running(steps, ["_sequence"], ["entry_id"], _turn=position()))
-    decided = []
-    for done in range(0, numbered.agg(F.max("_turn")).first()[0], wave_size):
-        state = materialize(state)
-        wave = numbered.where(F.col("_turn").between(done + 1, done + wave_size)).drop("_turn")
-        named = wave.select("owner", F.explode(F.array("item", "new_item")).alias("item"))
-        decided.append(_run_wave(state.join(named.distinct(), _LINK, "left_semi"), wave))
-        state = _history(state, decided[-1]).where(F.col("ended").isNull()).drop("ended")
-    return union_all(decided)
+    busy = steps.groupBy("owner").count().where(F.col("count") > piece_size).select("owner")
+    must_cut = not is_tiny(steps) and not busy.isEmpty()
+    if must_cut:
+        numbered = running(steps, ["owner"], ["entry_id"], piece=position())
+        steps = materialize(numbered.withColumn("piece", F.ceil(F.col("piece") / piece_size)))
+    else:
+        steps = steps.withColumn("piece", F.lit(1))
+
+    named = steps.select(*_PIECE, F.explode(F.array("item", "new_item")).alias("item"))
+    starts = with_presence(named.dropna().distinct(), links.select(*_LINK), "held")
+    if must_cut:
+        starts = materialize(with_presence(starts, materialize(busy), "is_busy"))
+        starts = union_all([starts.where("NOT is_busy"), _settle(starts.where("is_busy"), steps)])
+    return materialize(_walk(starts, steps).drop("piece"))
 
 
 def link_history(links: DataFrame, decided: DataFrame) -> DataFrame:
     """Every link that was stored or came about through the `decided` steps.
 
-    `since` is the entry that made it and `ended` the one that moved it on, null if it still
-    stands. `origin` is the item that it began as, `moves` steps ago.
+    `since` is the entry that made it and `ended` the one that moved it on, null if it stands.
     """
-    return _history(_as_stored(links), decided)
-
-
-def _as_stored(links: DataFrame) -> DataFrame:
-    return links.select(
-        *_LINK,
-        F.lit(START).alias("since"),
-        F.col("item").alias("origin"),
-        F.lit(0).cast("bigint").alias("moves"),
+    stored = links.select(*_LINK, F.lit(START).alias("since"))
+    ends = _departures(decided).select(*_LINK, "since", F.col("entry_id").alias("ended"))
+    return stored.union(_arrivals(decided)).join(reusable(ends), [*_LINK, "since"], "left")
+
+
+def link_trails(decided: DataFrame) -> DataFrame:
+    """Each link that was moved, as it now stands, with its `origin` item and number of `moves`."""
+    moves = reusable(_departures(decided))
+    successions = moves.where(F.col("since") > START).selectExpr("since AS a", "entry_id AS b")
+    trails = connected_components(successions).withColumnRenamed("node", "entry_id")
+    return (
+        moves.join(trails, "entry_id", "left")
+        .groupBy("owner", F.coalesce("component", "entry_id").alias("trail"))
+        .agg(
+            F.max_by("new_item", "entry_id").alias("item"),
+            F.min_by("item", "entry_id").alias("origin"),
+            F.count("*").alias("moves"),
+        )
+        .drop("trail")
     )
 
 
-def _history(state: DataFrame, decided: DataFrame) -> DataFrame:
-    applied = decided.where("applied")
-    made = applied.select(
-        "owner",
-        F.col("new_item").alias("item"),
-        F.col("entry_id").alias("since"),
-        F.coalesce("origin", "new_item").alias("origin"),
-        F.coalesce(F.col("moves") + 1, F.lit(0)).alias("moves"),
+def _arrivals(decided: DataFrame) -> DataFrame:
+    return decided.where("applied").selectExpr("owner", "new_item AS item", "entry_id")
+
+
+def _departures(decided: DataFrame) -> DataFrame:
+    """The applied moves, each with the entry `since` which its old link had stood."""
+    moves = decided.where("applied AND NOT adds").select("entry_id", *_LINK, "new_item")
+    moves = as_of(moves, _arrivals(decided), _LINK, "since")
+    return moves.withColumn("since", F.coalesce("since.entry_id", F.lit(START)))
+
+
+def _settle(starts: DataFrame, steps: DataFrame) -> DataFrame:
+    """Correct `held`, from whether a link is stored to whether it stands when the piece begins."""
+    earlier = Window.partitionBy(*_LINK).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.coalesce(F.max("effect").over(earlier)["stands"], "stored")
+    starts = starts.select(*_PIECE, "item", "held", F.col("held").alias("stored"))
+    stale, effects = starts, None
+    while not stale.isEmpty():
+        pieces = materialize(stale.select(*_PIECE).distinct())
+        rerun = _walk(*(lookup(rows, pieces, _PIECE, "left_semi") for rows in (starts, steps)))
+        unchanged = [] if effects is None else [lookup(effects, pieces, _PIECE, "left_anti")]
+        effects = materialize(union_all([_last_effects(rerun), *unchanged]))
+        starts = materialize(
+            starts.join(effects, [*_PIECE, "item"], "left")
+            .withColumns({"guessed": F.col("held"), "held": held})
+            .drop("effect")
+        )
+        stale = starts.where("held != guessed")
+    return starts
+
+
+def _last_effects(decided: DataFrame) -> DataFrame:
+    """Per piece and link that it changed, whether the link `stands` after the last change."""
+    changes = decided.where("applied").selectExpr(
+        *_PIECE, "entry_id", "stack(2, item, false, new_item, true) AS (item, stands)"
     )
-    ends = applied.where(~F.col("adds")).select(*_LINK, "since", F.col("entry_id").alias("ended"))
-    return state.unionByName(made).join(ends, [*_LINK, "since"], "left")
-
+    last = F.max(F.struct("entry_id", "stands")).alias("effect")
+    return changes.groupBy(*_PIECE, "item").agg(last)
 
-def _longest_sequence(steps: DataFrame) -> int:
-    return steps.groupBy("_sequence").count().agg(F.max("count")).first()[0] or 0
 
-
-def _run_wave(state: DataFrame, steps: DataFrame) -> DataFrame:
-    state = state.withColumn("_sequence", F.col("owner").cast("string"))
-    rows = union_all([steps, state]).withColumns(
-        {
-            "_item": F.col("item").cast("string"),
-            "_new_item": F.col("new_item").cast("string"),
-            "found": F.lit(None).cast("boolean"),
-            "applied": F.lit(None).cast("boolean"),
-        }
-    )
-    ordered = rows.repartition("_sequence").sortWithinPartitions(
-        "_sequence", F.asc_nulls_first("entry_id")
+def _walk(starts: DataFrame, steps: DataFrame) -> DataFrame:
+    """Decide each piece of steps from the links `held` at its start, which are sorted in first."""
+    rows = union_all([steps, starts.where("held").select(*_PIECE, "item")]).select(
+        *steps.columns,
+        F.struct(*_PIECE).cast("string").alias("_piece"),
+        F.col("item").cast("string").alias("_item"),
+        F.col("new_item").cast("string").alias("_new_item"),
     )
-    decided = ordered.mapInArrow(_walk_steps, rows.schema)
-    return materialize(decided.drop("_sequence", "_item", "_new_item"))
+    rows = rows.repartition("_piece").sortWithinPartitions("_piece", F.asc_nulls_first("entry_id"))
+    schema = StructType(list(rows.schema)).add("found", "boolean").add("applied", "boolean")
+    return rows.mapInArrow(_walk_steps, schema).select(*steps.columns, "found", "applied")
 
 
 def _walk_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through each owner's links and then its steps, holding one owner's links at a time."""
-    inputs = ("_sequence", "entry_id", "_item", "_new_item", "adds", "allowed", "new_item")
-    about_link = ("since", "origin", "moves")
-    current, held = None, {}
+    columns = ("_piece", "entry_id", "_item", "_new_item", "adds", "allowed")
+    current, held = None, set()
     for batch in batches:
-        results = []
-        for row in zip(*(batch[name].to_pylist() for name in inputs + about_link)):
-            sequence, entry_id, item, new_item, adds, allowed, new_origin, *stored = row
-            if sequence != current:
-                current, held = sequence, {}
+        found, applied = [], []
+        for row in zip(*(batch[name].to_pylist() for name in columns)):
+            piece, entry_id, item, new_item, adds, allowed = row
+            if piece != current:
+                current, held = piece, set()
             if entry_id is None:
-                held[item] = stored
+                held.add(item)
                 continue
-            link = None if adds else held.get(item)
-            found = adds or link is not None
-            applied = found and allowed and (new_item not in held or held[new_item] is link)
-            if applied and adds:
-                held[new_item] = (entry_id, new_origin, 0)
-            elif applied:
-                _, origin, moves = held.pop(item)
-                held[new_item] = (entry_id, origin, moves + 1)
-            results.append((found, applied, *(link or (None, None, None))))
-
+            found.append(adds or item in held)
+            applied.append(found[-1] and allowed and (new_item == item or new_item not in held))
+            if applied[-1]:
+                held.discard(item)
+                held.add(new_item)
         steps = batch.filter(batch["entry_id"].is_valid())
-        for name, values in zip(("found", "applied", *about_link), zip(*results)):
-            field = steps.schema.field(name)
-            index = steps.schema.get_field_index(name)
-            steps = steps.set_column(index, field, pa.array(values, field.type))
-        yield steps
+        steps = steps.append_column("found", pa.array(found, pa.bool_()))
+        yield steps.append_column("applied", pa.array(applied, pa.bool_()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.money import or_zero
 from innkeep.operators import outcomes
 from innkeep.operators.joins import lookup, with_presence
-from innkeep.operators.moves import apply_moves, link_history
+from innkeep.operators.moves import apply_moves, link_history, link_trails
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.flags import flag_rooms
 from innkeep.plans.desk.steps import Step, run_steps
@@ -69,15 +69,13 @@ def decide_room_moves(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Ch
     no_room = F.when(~F.col("has_room"), "room_id: not in room")
     decided = decide_moves(links, outcomes.refuse(outcomes.begin(steps), "missing_parent", no_room))
 
-    standing = reusable(
-        link_history(links, decided)
-        .where(F.col("ended").isNull())
-        .selectExpr(
-            "owner AS reservation_id", "item AS room_id", "origin AS original_room_id", "moves"
-        )
-    )
+    standing = link_history(links, decided).where(F.col("ended").isNull())
+    key = TABLES["reservation_room"].key
+    moved = {
+        "reservation_room": standing.select("owner", "item").toDF(*key),
+        "moved_links": link_trails(decided).toDF(*key, "original_room_id", "moves"),
+    }
     entered = decided.where("applied").selectExpr("new_item AS room_number")
-    moved = {"reservation_room": standing, "moved_links": standing.where("moves > 0")}
     decisions = decided.select("entry_id", "outcome", "reason")
     return decisions, Change(replace=moved) | flag_rooms(tables["room"], entered)
 

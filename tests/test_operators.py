@@ -12,7 +12,7 @@ from innkeep.operators.admission import ROOM, TWIN, Holds, blocked_requests
 from innkeep.operators.calendar import daily_totals, join_covering
 from innkeep.operators.components import connected_components
 from innkeep.operators.joins import lookup
-from innkeep.operators.moves import apply_moves, link_history
+from innkeep.operators.moves import apply_moves, link_history, link_trails
 from innkeep.operators.ordered import as_of, highest, lowest, position, running, total
 from innkeep.operators.packing import assign_slots
 from innkeep.operators.skew import is_small
@@ -112,16 +112,26 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, groups))
 
 
-def test_moves_in_waves_equal_a_loop(spark):
+def random_moves():
     draw = random.Random(1)
-    links = {(owner, item) for owner in range(3) for item in draw.sample(range(9), 4)}
+    links = {(owner, item) for owner in range(4) for item in draw.sample(range(9), 4)}
     steps = []
-    for entry in range(150):
-        adds = draw.random() < 0.03
+    for entry in range(400):
+        adds = draw.random() < 0.01
         item = None if adds else draw.randrange(9)
-        owner = draw.choice([0, 0, 0, 1, 2] + [None] * (not adds))
+        owner = draw.choice([0] * 6 + [1, 1, 2] + [None] * 2 * (not adds))
         steps.append((entry, owner, item, draw.randrange(9), adds, draw.random() < 0.9))
+    return links, steps
+
+
+def relayed_moves():
+    """One link is handed on to ever new items, so no piece can guess where it starts."""
+    return {(0, 0), (0, -1)}, [(n, 0, n, n + 1, False, True) for n in range(170)]
 
+
+@pytest.mark.parametrize("make_moves", [random_moves, relayed_moves])
+def test_moves_in_pieces_equal_a_loop(spark, make_moves):
+    links, steps = make_moves()
     held, expected = {link: (link[1], 0) for link in links}, []
     for entry, owner, item, new_item, adds, allowed in steps:
         found = adds or (owner, item) in held
@@ -134,13 +144,12 @@ def test_moves_in_waves_equal_a_loop(spark):
     stored = spark.createDataFrame(list(links), "owner long, item long")
     schema = "entry_id long, owner long, item long, new_item long, adds boolean, allowed boolean"
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        decided = apply_moves(stored, spark.createDataFrame(steps, schema), wave_size=30)
+        decided = apply_moves(stored, spark.createDataFrame(steps, schema), piece_size=50)
     assert_same_rows(rows_of(decided, "entry_id", "found", "applied"), expected)
     standing = link_history(stored, decided).where("ended IS NULL")
-    assert_same_rows(
-        rows_of(standing, "owner", "item", "origin", "moves"),
-        [(*link, *trail) for link, trail in held.items()],
-    )
+    assert_same_rows(rows_of(standing, "owner", "item"), held)
+    trails = [(*link, origin, moves) for link, (origin, moves) in held.items() if moves]
+    assert_same_rows(rows_of(link_trails(decided)), trails)
 
 
 def random_requests(draw):
