@@ -48,19 +48,19 @@ def refuse(rows: DataFrame, outcome: str, reason: Column) -> DataFrame:
     return explained.withColumn("outcome", F.coalesce("outcome", F.when(is_refused(), outcome)))
 
 
-def not_found(rows: DataFrame, absent: Column) -> DataFrame:
-    """Refuse the entries whose row is `absent`."""
+def refuse_absent(rows: DataFrame, absent: Column) -> DataFrame:
+    """Refuse the entries whose row is `absent`, as not_found."""
     return refuse(rows, "not_found", F.when(absent, "no row has this key"))
 
 
-def duplicate(rows: DataFrame, taken: Column) -> DataFrame:
-    """Refuse the entries whose key is `taken`."""
+def refuse_taken(rows: DataFrame, taken: Column) -> DataFrame:
+    """Refuse the entries whose key is `taken`, as duplicate."""
     return refuse(rows, "duplicate", F.when(taken, "the key is already taken"))
 
 
 def require_stored(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Refuse the entries whose key is not among the distinct `keys`."""
-    return not_found(with_presence(rows, keys, "_stored"), ~F.col("_stored")).drop("_stored")
+    return refuse_absent(with_presence(rows, keys, "_stored"), ~F.col("_stored")).drop("_stored")
 
 
 def accept_rest(rows: DataFrame, outcome: str = ACCEPTED) -> DataFrame:

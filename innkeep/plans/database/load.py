@@ -60,7 +60,7 @@ def assess_rows(table: Table, raw: DataFrame, parents: Tables) -> DataFrame:
         shares = F.when(outcomes.is_open() & (copies > 1), F.array(F.lit(1), copies - 1))
         shares = F.posexplode(shares.otherwise(F.array(copies))).alias("is_extra", "copies")
         rows = rows.select(*table.columns, "outcome", "reason", shares)
-        rows = outcomes.duplicate(rows, F.col("is_extra") == 1).drop("is_extra")
+        rows = outcomes.refuse_taken(rows, F.col("is_extra") == 1).drop("is_extra")
     return outcomes.accept_rest(rows)
 
 

@@ -91,7 +91,7 @@ def decide_type_deletes(tables: Tables, entries: DataFrame) -> tuple[DataFrame,
 
 
 def _delete_once(tables: Tables, table: Table, rows: DataFrame) -> tuple[DataFrame, Change]:
-    rows = outcomes.first_wins(materialize(rows), table.key, outcomes.not_found)
+    rows = outcomes.first_wins(materialize(rows), table.key, outcomes.refuse_absent)
     decisions = reusable(outcomes.accept_rest(rows, outcomes.DELETED))
     gone = decisions.where(F.col("outcome") == outcomes.DELETED).select(table.id)
     remaining = tables[table.name].join(gone, table.id, "left_anti")

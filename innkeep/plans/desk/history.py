@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from innkeep.functions import payload
 from innkeep.functions.text import empty_as_null
 from innkeep.operators.frames import union_all
-from innkeep.operators.joins import lookup
+from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.ordered import highest, lowest, position, running
 from innkeep.operators.skew import reusable
 from innkeep.schema import CUSTOMER_STATUSES, START
 from innkeep.sources.log import entries, is_entry
+from innkeep.sources.scratch import materialize, scratch_scope
 from innkeep.sources.tables import Change, Source, Target, open_store, open_tables
 
+_KEY = ["customer_id"]
+
 
 def customer_status_history(
     spark: SparkSession, source: Source, target: Target = None
@@ -25,37 +28,44 @@ def customer_status_history(
     opens the next version. Entry ids decide the order, since the desks' clocks may be wrong.
     """
     tables = open_tables(spark, source)
-    stored = tables["hotel_customer"].select("customer_id", "status")
-    stored = stored.withColumn("entry_id", F.lit(START))
-    updates = entries(
-        tables["desk_log"],
-        is_entry("update", "hotel_customer"),
-        [F.col("person_id").alias("customer_id"), "entered_at", "payload"],
-    )
-    changes = reusable(
+    store = open_store(spark, tables, target)
+    stored = tables["hotel_customer"].select(*_KEY, "status", F.lit(START).alias("entry_id"))
+    with scratch_scope(spark):
+        changes = materialize(_status_changes(tables["desk_log"]))
+        stored = with_presence(stored, changes.select(*_KEY).distinct(), "has_changes")
+        initial = materialize(stored.where("has_changes").drop("has_changes"))
+        changes = lookup(changes, initial, _KEY, "left_semi")
+        unchanged = stored.where("NOT has_changes").withColumn("version", F.lit(1))
+        history = union_all([_versions(union_all([initial, changes])), unchanged]).select(
+            "customer_id",
+            F.col("version").cast("int"),
+            "status",
+            F.nullif("entry_id", F.lit(START)).alias("from_entry_id"),
+            "to_entry_id",
+            F.col("entered_at").alias("changed_at"),
+        )
+        store.publish(Change(replace={"customer_status_history": history}))
+    return store["customer_status_history"]
+
+
+def _status_changes(log: DataFrame) -> DataFrame:
+    columns = [F.col("person_id").alias("customer_id"), "entered_at", "payload"]
+    updates = entries(log, is_entry("update", "hotel_customer"), columns)
+    return (
         payload.with_members(updates)
         .where(payload.names("status"))
         .withColumn("status", empty_as_null(payload.text_of("status")))
         .where(F.col("status").isNull() | F.col("status").isin(*CUSTOMER_STATUSES))
         .drop("payload", "members")
     )
-    changes = lookup(changes, stored.select("customer_id"), "customer_id", "left_semi")
 
-    key = ["customer_id"]
+
+def _versions(events: DataFrame) -> DataFrame:
+    """The events that change a status, numbered, and each with the entry that supersedes it."""
     before = highest(F.struct("entry_id", "status"), own_row=False)
-    events = running(reusable(union_all([stored, changes])), key, ["entry_id"], before=before)
+    events = running(reusable(events), _KEY, ["entry_id"], before=before)
     differs = F.col("before").isNull() | ~F.col("status").eqNullSafe(F.col("before.status"))
     openings = reusable(events.where(differs).drop("before"))
-    versions = reusable(running(openings, key, ["entry_id"], version=position()))
+    versions = reusable(running(openings, _KEY, ["entry_id"], version=position()))
     following = lowest(F.col("entry_id"), own_row=False)
-    history = running(versions, key, [F.bitwise_not("entry_id")], to_entry_id=following).select(
-        "customer_id",
-        F.col("version").cast("int"),
-        "status",
-        F.nullif("entry_id", F.lit(START)).alias("from_entry_id"),
-        "to_entry_id",
-        F.col("entered_at").alias("changed_at"),
-    )
-    store = open_store(spark, tables, target)
-    store.publish(Change(replace={"customer_status_history": history}))
-    return store["customer_status_history"]
+    return running(versions, _KEY, [F.bitwise_not("entry_id")], to_entry_id=following)

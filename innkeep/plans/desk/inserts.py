@@ -37,7 +37,7 @@ def assess_inserts(table: Table, tables: Tables, entries: DataFrame) -> DataFram
     if table.identity:
         last_key = outcomes.highest_key(stored, table)
         return reusable(outcomes.number_accepted(outcomes.accept_rest(rows), table.id, last_key))
-    unique = outcomes.first_wins(rows, table.key, outcomes.duplicate, taken=stored)
+    unique = outcomes.first_wins(rows, table.key, outcomes.refuse_taken, taken=stored)
     return reusable(outcomes.accept_rest(unique))
 
 

@@ -29,7 +29,7 @@ def decide_moves(links: DataFrame, steps: DataFrame) -> DataFrame:
     decided = decided.withColumns(
         {name: F.when(found, F.col(name)) for name in ("outcome", "reason")}
     )
-    decided = outcomes.duplicate(outcomes.not_found(decided, ~found), ~F.col("applied"))
+    decided = outcomes.refuse_taken(outcomes.refuse_absent(decided, ~found), ~F.col("applied"))
     return outcomes.accept_rest(decided)
 
 

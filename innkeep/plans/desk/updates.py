@@ -46,7 +46,7 @@ def decide_customer_changes(tables: Tables, entries: DataFrame) -> tuple[DataFra
     updates = screening.screen_updates(entries.where(is_entry("update")), _CUSTOMER)
     updates = lookup(updates, stored.union(added), "customer_id")
     too_early = F.col("since").isNull() | (F.col("since") > F.col("entry_id"))
-    updates = outcomes.accept_rest(outcomes.not_found(updates, too_early)).drop("since")
+    updates = outcomes.accept_rest(outcomes.refuse_absent(updates, too_early)).drop("since")
     decisions = materialize(union_all([inserts, updates]))
     return decisions, _altered_rows(_CUSTOMER, tables, decisions)
 

@@ -46,7 +46,7 @@ def replay_payments(segment: Segment, customers: Versions) -> DataFrame:
     payments = Lifespans(table, stored.withColumn("born", F.lit(START)).unionByName(new))
 
     updates = payments.at(segment.updates("payment"), "payment_id", "customer_id", "amount")
-    updates = materialize(outcomes.accept_rest(outcomes.not_found(updates, ~alive("payment"))))
+    updates = materialize(outcomes.accept_rest(outcomes.refuse_absent(updates, ~alive("payment"))))
     applied = updates.where(outcomes.is_accepted())
     settled = lookup(payments.survivors(), screening.latest_settings(applied, table), "payment_id")
     segment.decisions.extend([inserted, updates])
@@ -130,7 +130,7 @@ def replay_assignments(segment: Segment, staff: Versions, services: Lifespans) -
     inserts = require_parents(inserts, table.foreign_keys).withColumn("leaves", until("personnel"))
     stored = with_end(segment.tables[table.name].distinct(), staff, "personnel_id", "leaves")
     key = [*table.key, "leaves"]
-    decided = outcomes.first_wins(inserts, key, outcomes.duplicate, taken=stored)
+    decided = outcomes.first_wins(inserts, key, outcomes.refuse_taken, taken=stored)
     decided = materialize(outcomes.accept_rest(decided))
     links = stored.unionByName(decided.where(outcomes.is_accepted()).select(*key))
     links = with_end(links, services, "service_id", "closes")

@@ -92,7 +92,7 @@ def _assess_deletes(requests: DataFrame, name: str) -> DataFrame:
     children = sum((F.col(f"in_{child}") for child in BLOCKERS[name]), F.lit(0))
     ends = requests.where(outcomes.is_open() & (children < 1)).groupBy(key)
     assessed = lookup(requests, ends.agg(F.min("entry_id").alias("ended")), key)
-    assessed = outcomes.not_found(assessed, F.col("ended") < F.col("entry_id"))
+    assessed = outcomes.refuse_absent(assessed, F.col("ended") < F.col("entry_id"))
     for child, outcome in BLOCKERS[name].items():
         reason = F.when(F.col(f"in_{child}") > 0, f"{child} still refers to it")
         assessed = outcomes.refuse(assessed, outcome, reason)

@@ -160,7 +160,7 @@ def _attempt(segment: Segment, inputs: _Inputs, assumed: DataFrame) -> _Attempt:
     stored = inputs.stored_stays.withColumn("born", F.lit(START))
     stays = Lifespans(_RESERVATION, stored.unionByName(_lifespans(assumed)))
     deletes = stays.assess_deletes(segment.deletes("reservation"))
-    deletes = outcomes.first_wins(deletes, _RESERVATION.key, outcomes.not_found)
+    deletes = outcomes.first_wins(deletes, _RESERVATION.key, outcomes.refuse_absent)
     deletes = materialize(outcomes.accept_rest(deletes, outcomes.DELETED))
     stays = Lifespans(_RESERVATION, materialize(stays.ended_by(deletes).rows))
 

@@ -110,7 +110,7 @@ class Lifespans:
     def assess_deletes(self, requests: DataFrame) -> DataFrame:
         """Refuse the delete requests that come before a row's birth or after its end."""
         name = self.table.name
-        return outcomes.not_found(self.at(requests, self.table.id), ~alive(name)).drop(name)
+        return outcomes.refuse_absent(self.at(requests, self.table.id), ~alive(name)).drop(name)
 
     def ended_by(self, deletes: DataFrame) -> Lifespans:
         """The same rows, each cut short by its successful delete."""
@@ -205,8 +205,8 @@ def _assess_existence(table: Table, events: DataFrame) -> DataFrame:
     decides = outcomes.is_open() & (verb != "update")
     existence = F.when(decides, F.struct("entry_id", _creates().alias("alive")))
     events = running(events, table.key, ["entry_id"], before=highest(existence, own_row=False))
-    events = outcomes.duplicate(events, (verb == "insert") & alive("before"))
-    events = outcomes.not_found(events, verb.isin("update", "delete") & ~alive("before"))
+    events = outcomes.refuse_taken(events, (verb == "insert") & alive("before"))
+    events = outcomes.refuse_absent(events, verb.isin("update", "delete") & ~alive("before"))
     return reusable(events.drop("before"))
 
 

@@ -11,18 +11,24 @@ from innkeep.operators.calendar import join_covering, with_reach
 from innkeep.operators.components import connected_components
 from innkeep.operators.joins import lookup
 from innkeep.operators.skew import reusable
-from innkeep.plans.views import booked_rooms
+from innkeep.plans.views import room_stays
 from innkeep.sources.scratch import materialize
-from innkeep.sources.tables import Source, open_tables
+from innkeep.sources.tables import Source, Tables, open_tables
 
 
-def _overlapping(stays: DataFrame, last_day: Column) -> DataFrame:
-    """The stays that overlap another in their room, which is usually a small share of them.
+def _overlapping(tables: Tables, where: Column, last_day: Column) -> DataFrame:
+    """The distinct stays that may overlap another in their room, usually a small share of all.
 
-    `chain` is the lowest reservation id in the stay's chain of overlaps within the room.
+    `chain` is the lowest reservation id in the stay's chain of overlaps within the room. A stay
+    whose link is repeated seems to overlap itself, and is included too.
     """
-    period = [F.col("arrival").alias("first_day"), last_day.alias("last_day")]
-    stays = reusable(stays.select("room_id", "reservation_id", *period))
+    stays = room_stays(tables, where).select(
+        F.col("room_number").alias("room_id"),
+        "reservation_id",
+        F.col("arrival").alias("first_day"),
+        last_day.alias("last_day"),
+    )
+    stays = reusable(stays)
     chain = Window.partitionBy("room_id", "chain_start")
     days = with_reach(
         stays, ["room_id"], F.count("*").alias("stays"), F.min("reservation_id").alias("lowest")
@@ -31,7 +37,8 @@ def _overlapping(stays: DataFrame, last_day: Column) -> DataFrame:
         {"chain": F.min("lowest").over(chain), "size": F.sum("stays").over(chain)}
     ).where("size > 1")
     keys = ["room_id", "first_day"]
-    return materialize(lookup(stays, crowded.select(*keys, "chain"), keys, "inner"))
+    chained = lookup(stays, crowded.select(*keys, "chain"), keys, "inner", drop_copies=True)
+    return materialize(chained.distinct())
 
 
 def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +48,7 @@ def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     exactly if one covers the other's arrival, so pairs are found by that day and none is formed
     in vain.
     """
-    stays = _overlapping(booked_rooms(open_tables(spark, source), in_order()), F.col("departure"))
+    stays = _overlapping(open_tables(spark, source), in_order(), F.col("departure"))
     stay = F.struct("first_day", "reservation_id", "last_day")
     arrivals = stays.withColumns({"day": F.col("first_day"), "later": stay})
     arrivals = arrivals.select("room_id", "reservation_id", "day", "later")
@@ -66,7 +73,7 @@ def overbooking_clusters(spark: SparkSession, source: Source) -> DataFrame:
     untangle it as a whole. Returns each clashing reservation with its cluster's lowest id, size
     and span of dates. The clashing pairs themselves are never listed.
     """
-    stays = _overlapping(booked_rooms(open_tables(spark, source), has_nights()), last_night())
+    stays = _overlapping(open_tables(spark, source), has_nights(), last_night())
     members = connected_components(stays.selectExpr("reservation_id AS a", "chain AS b"))
     members = members.withColumnRenamed("node", "reservation_id")
     dates = stays.select("reservation_id", "first_day", "last_day").distinct()
