@@ -70,7 +70,8 @@ def replay_payments(segment: Segment, customers: Versions) -> DataFrame:
 def _order_steps(segment: Segment, customers: Versions, services: Lifespans) -> DataFrame:
     """New and switched orders as steps on the services of one life of their customer."""
     adds = F.col("verb") == "insert"
-    steps = segment.log.where(F.col("entity") == "service_customer").select(
+    entries = union_all(segment.entries(verb, "service_customer") for verb in ("insert", "update"))
+    steps = entries.select(
         "entry_id",
         adds.alias("adds"),
         F.col("person_id").alias("customer_id"),

@@ -62,7 +62,8 @@ def replay_desk_log(
     store = open_store(spark, source, target)
     log = store["desk_log"].where(F.col("entry_id") <= (NEVER if through is None else through))
     with scratch_scope(spark):
-        pending = materialize(undecided(store, log.distinct()))
+        pending = undecided(store, log.distinct()).withColumn("kind", _kind())
+        pending = materialize(pending, filed_by="kind")
         if "replay_decisions" not in store.published or not pending.isEmpty():
             for entries in _cut(pending, segments):
                 with scratch_scope(spark):
@@ -88,10 +89,14 @@ def _is_call() -> Column:
     return F.col("verb").isin(*CALLS)
 
 
-def _open_segment(store: Store, entries: DataFrame) -> Segment:
-    kinds = (is_entry(verb) & F.col("entity").isin(names) for verb, names in ENTITIES.items())
-    supported = entries.where(reduce(or_, kinds, _is_call()))
+def _kind() -> Column:
+    """An entry's kind, like "book" or "insert_room", by which each part reads only its own."""
+    known = (is_entry(verb) & F.col("entity").isin(names) for verb, names in ENTITIES.items())
+    statement = F.when(reduce(or_, known), F.concat_ws("_", "verb", "entity"))
+    return F.when(_is_call(), F.col("verb")).otherwise(statement)
+
 
+def _open_segment(store: Store, entries: DataFrame) -> Segment:
     def last_key(name: str) -> int:
         issued = store.marks.get(f"last_{name}", START)
         if name == "reservation":
@@ -101,7 +106,7 @@ def _open_segment(store: Store, entries: DataFrame) -> Segment:
     numbered = [name for name, table in TABLES.items() if table.identity]
     return Segment(
         tables={name: store[name] for name in TABLES},
-        log=supported.withColumn("entity", F.when(~_is_call(), F.col("entity"))),
+        log=entries,
         last_keys=concurrently(store.spark, last_key, numbered),
     )
 
@@ -125,7 +130,7 @@ def _replay_segment(store: Store, entries: DataFrame) -> Change:
     issued = decisions.dropna(subset=["new_id"]).groupBy(numbered_table).max("new_id")
     marks = {f"last_{name}": key for name, key in [*segment.last_keys.items(), *issued.collect()]}
     tables = Change(replace=segment.final, marks=marks)
-    return tables | record_decisions("replay", entries, decisions)
+    return tables | record_decisions("replay", entries.drop("kind"), decisions)
 
 
 def _all_decisions(segment: Segment, entries: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from innkeep.operators.ordered import as_of, highest, lowest, running
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk import screening
 from innkeep.schema import NEVER, START, TABLES, Field, Table
-from innkeep.sources.log import is_entry, logged_key
+from innkeep.sources.log import logged_key
 from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Tables
 
@@ -45,7 +45,7 @@ class Segment:
         return self.log.sparkSession
 
     def entries(self, verb: str, entity: str | None = None) -> DataFrame:
-        return self.log.where(is_entry(verb, entity))
+        return self.log.where(F.col("kind") == (f"{verb}_{entity}" if entity else verb))
 
     def inserts(self, name: str) -> DataFrame:
         return materialize(screening.screen_inserts(self.entries("insert", name), TABLES[name]))

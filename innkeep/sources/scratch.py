@@ -50,16 +50,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, filed_by: str | None = None
+) -> DataFrame:
     """Compute `rows` once and return them as a scan, with their lineage cut.
 
     Unlike a checkpointed RDD, a written table lets later steps prune columns, push filters down
     and know its true size. It lasts as long as the enclosing `scratch_scope`, or else the
-    application. `reader` hands the rows over to another session.
+    application. `reader` hands the rows over to another session, and `filed_by` partitions them.
     """
     spark = reader or rows.sparkSession
     path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=filed_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
