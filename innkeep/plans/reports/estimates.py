@@ -18,6 +18,7 @@ HLL_REGISTER_BITS = 15
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by at most one part in this many of its group's rows.
 QUANTILE_ACCURACY = 2000
+# The number of groups in which the tasks' frequent-items sketches are first merged.
 MERGE_GROUPS = 512
 # From here on, doubles no longer hold every whole number.
 _EXACT_DOUBLES = 2**53

@@ -206,7 +206,7 @@ class Store:
         if isinstance(rows, Staged):
             return Layout(rows.rows.schema.json(), [rows.part])
         if name in SCHEMAS:
-            rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]))
+            rows = conform(name, rows.select(*SCHEMAS[name].names))
         rows.write.parquet(f"{self.folder}/{part}", partitionBy=filed_by)
         return Layout(rows.schema.json(), [part], filed_by=filed_by)
 
@@ -241,9 +241,22 @@ def _overlay(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     return old.join(new.select(*key), key, "left_anti").select(*old.columns).unionByName(new)
 
 
+def conform(name: str, rows: DataFrame) -> DataFrame:
+    """Cast a table's columns to their declared types, as rows read from text files need."""
+    given = {column.name: column.dataType for column in rows.schema}
+    casts = {
+        column.name: F.col(column.name).cast(column.dataType)
+        for column in SCHEMAS.get(name, [])
+        if given.get(column.name, column.dataType) != column.dataType
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of a source by name, each read with its declared schema."""
-    return Store(spark, source) if isinstance(source, (str, os.PathLike)) else source
+    """The tables of a source by name, each with its declared types."""
+    if isinstance(source, Mapping):
+        return {name: conform(name, rows) for name, rows in source.items()}
+    return source if isinstance(source, Store) else Store(spark, source)
 
 
 def open_store(spark: SparkSession, source: Source, target: Target = None) -> Store:

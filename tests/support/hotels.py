@@ -244,3 +244,34 @@ def messy_hotel(seed, entries=1200):
     sent += mess.random.sample(sent, entries // 20) + sent[:1] * 40
     mess.random.shuffle(sent)
     return tables | {"desk_log": sent}
+
+
+def busy_hotel(seed, entries, rooms=6):
+    """A sound hotel whose desks keep cancelling and moving the stays that they have just booked."""
+    draw = random.Random(seed)
+    numbers, customers = range(101, 101 + rooms), range(1, rooms + 1)
+    passport = {"pas_number": 10**8, "citizenship": "NO"}
+
+    def something(position):
+        room, other = draw.choices(numbers, k=2)
+        customer, day = draw.choice(customers), draw.randrange(12)
+        stay = {"reservation_id": draw.randint(1, position // 3 + 1)}
+        link = stay | {"room_number": room}
+        weighted = [
+            (book(customer, room, march(day), march(day + draw.randrange(3))), 30),
+            (entry("delete", "reservation", **stay), 6),
+            (entry("update", "reservation_room", new_room_number=other, **link), 9),
+            (entry("insert", "reservation_room", **link), 2),
+            (entry("delete", "hotel_customer", person_id=customer), 1),
+            (entry("insert", "hotel_customer", passport, person_id=customer), 5),
+            (entry("balance", person_id=customer), 3),
+        ]
+        return draw.choices(*zip(*weighted))[0]
+
+    return {
+        "person": [(number,) for number in customers],
+        "hotel_customer": [(number,) for number in customers],
+        "room_type": [(1, "Twin", 2)],
+        "room": [(number, 1, number, 1, None, 1) for number in numbers],
+        "desk_log": log(*map(something, range(entries))),
+    }

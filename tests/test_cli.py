@@ -30,3 +30,15 @@ def test_a_job_that_writes_needs_a_target(spark, sample, target, capsys):
     main(["add_rooms", str(sample), "--target", str(target)])
     assert "accepted" in capsys.readouterr().out
     assert "room" in Store(spark, target).published
+
+
+def test_sql_sees_the_records_and_what_jobs_published(spark, sample, target, capsys):
+    main(["add_services", str(sample), "--target", str(target), "--show", "0"])
+    statement = """SELECT concat(count(*), ' added')
+                   FROM Service s, insert_hotel_service_decisions d
+                   WHERE s.service_id = d.service_id"""
+    main(["sql", str(target), "--statement", statement, "--explain"])
+    before, after = (Store(spark, folder)["hotel_service"].count() for folder in (sample, target))
+    printed = capsys.readouterr().out
+    assert after > before and f"{after - before} added" in printed
+    assert "Physical Plan" in printed

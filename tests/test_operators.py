@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from innkeep.operators.admission import ROOM, TWIN, Holds, blocked_requests
 from innkeep.operators.calendar import daily_totals, join_covering
 from innkeep.operators.components import connected_components
-from innkeep.operators.joins import lookup
+from innkeep.operators.joins import lookup, narrowed
 from innkeep.operators.moves import apply_moves, link_history, link_trails
 from innkeep.operators.ordered import as_of, highest, lowest, position, running, total
 from innkeep.operators.packing import assign_slots
@@ -89,6 +89,13 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark, skewed, how):
         assert_same_rows(rows_of(joined), rows_of(batch.join(skewed, "time", how)))
 
 
+def test_a_large_table_is_narrowed_for_a_few_keys_only(spark, skewed):
+    few = spark.range(14, 16).toDF("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        assert_same_rows(rows_of(narrowed(skewed, few)), rows_of(skewed.where("key IN (14, 15)")))
+        assert narrowed(skewed, skewed.select("key")) is skewed
+
+
 @pytest.mark.usefixtures("either_scale")
 def test_as_of_sees_only_strictly_earlier_events(spark):
     events = spark.range(0, 600, 5).selectExpr("id AS entry_id", "nullif(id % 3, 2) AS key")

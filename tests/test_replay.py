@@ -7,7 +7,7 @@ from innkeep.schema import TABLES
 from innkeep.sources.tables import Store
 from tests.support.clerk import Clerk
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.hotels import book, entry, log, march, messy_hotel, read_hotel
+from tests.support.hotels import book, busy_hotel, entry, log, march, messy_hotel, read_hotel
 
 ANSWER = ("entry_id", "outcome", "new_id", "booked_total", "total_due", "total_paid", "balance")
 
@@ -42,6 +42,11 @@ def test_stopping_and_resuming_changes_nothing(spark, messy, target):
     assert Store(spark, target).version == 3
 
 
+def test_entries_about_stays_booked_in_the_same_log(spark, hotel, target):
+    source = hotel(**busy_hotel(seed=4, entries=150, rooms=4))
+    assert_like_the_clerk(spark, source, target, replay_desk_log(spark, source, target))
+
+
 def test_a_hotel_opened_from_nothing(spark, hotel, target):
     # The person's details are made up.
     person = {

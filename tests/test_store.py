@@ -9,7 +9,7 @@ import pytest
 from innkeep.session import side_by_side
 from innkeep.sources import tables
 from innkeep.sources.scratch import materialize, scratch_scope, shared_folder
-from innkeep.sources.tables import Change, Store, Upsert, open_store
+from innkeep.sources.tables import Change, Store, Upsert, open_store, open_tables
 from tests.support.compare import rows_of
 
 
@@ -65,6 +65,11 @@ def test_unchanged_tables_are_read_from_the_source(spark, hotel, target):
     assert rows_of(Store(spark, target)["hotel_customer"], "customer_id") == [(1,)]
 
 
+def test_tables_given_as_text_get_their_declared_types(spark):
+    export = spark.createDataFrame([("101", "99.50")], ["room_number", "cost"])
+    assert rows_of(open_tables(spark, {"room": export})["room"]) == [(101, 100)]
+
+
 def test_two_changes_to_one_table_do_not_combine(spark):
     rows = pairs(spark, (1, "a"))
     with pytest.raises(ValueError, match="notes"):
