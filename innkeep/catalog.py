@@ -29,5 +29,5 @@ def _is_job(function: Callable) -> bool:
     return (
         not function.__name__.startswith("_")
         and list(signature.parameters)[:2] == ["spark", "source"]
-        and signature.return_annotation == "DataFrame"
+        and signature.return_annotation in (DataFrame, "DataFrame")
     )

@@ -1,3 +1,4 @@
+-- The billing rule for every person, with each pairing of stay and order written out.
 WITH pairings AS (
     SELECT customer_id, coalesce(total, 0)::HUGEINT + coalesce(price, 0)::HUGEINT AS charge
     FROM reservation

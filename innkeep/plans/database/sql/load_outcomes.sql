@@ -1,4 +1,5 @@
 -- uses: check_not_null, check_text_length, check_domain, check_format, check_range
+-- The outcome of every raw row in a validated load, by table and key.
 WITH faults AS MATERIALIZED (
     SELECT table_name, row_id FROM check_not_null
     UNION SELECT table_name, row_id FROM check_text_length

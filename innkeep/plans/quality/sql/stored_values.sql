@@ -1,3 +1,4 @@
+-- Every value of the record tables that have a single key, as text.
 SELECT 'person' AS table_name, * FROM (SELECT person_id AS row_id, COLUMNS(*)::TEXT FROM person)
 UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE row_id)))
 UNION ALL

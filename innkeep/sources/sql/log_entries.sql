@@ -1,3 +1,4 @@
+-- Each desk entry once, with whether its payload is a flat JSON object of strings and nulls.
 SELECT *,
        CASE WHEN json_valid(payload) THEN
            json_type(payload) = 'OBJECT'

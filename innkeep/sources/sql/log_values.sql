@@ -1,4 +1,5 @@
 -- uses: log_entries
+-- One row per name in a readable payload, converted to the type of its column.
 WITH members AS (
     SELECT entry_id, verb, entity,
            unnest(json_keys(payload)) AS column_name,

@@ -1,4 +1,5 @@
 -- uses: log_entries, log_values
+-- Each desk entry with its payload as maps of texts, numbers and times by column name.
 SELECT e.*, texts, numbers, times, coalesce(map_keys(texts), []) AS named,
        NOT readable OR coalesce(has_unreadable_value, false) AS unreadable
 FROM log_entries e
