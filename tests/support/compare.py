@@ -2,6 +2,7 @@
 
 import io
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 
 import duckdb
@@ -55,6 +56,12 @@ def run_sql(folder, statement):
         return list(result.columns), result.fetchall()
 
 
+def run_together(job, items):
+    """Run `job` for all items at once, since tiny Spark jobs mostly wait. Returns their futures."""
+    with ThreadPoolExecutor(8) as pool:
+        return {item: pool.submit(job, item) for item in items}
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -4,8 +4,7 @@ import pytest
 
 from innkeep.catalog import jobs
 from innkeep.definitions import sql_definitions
-from innkeep.session import concurrently
-from tests.support.compare import assert_same_rows, rows_of, run_sql, settings
+from tests.support.compare import assert_same_rows, rows_of, run_sql, run_together, settings
 from tests.support.hotels import messy_hotel, write_hotel
 
 JOBS = jobs()
@@ -14,7 +13,7 @@ DEFINITIONS = {name: sql for name, sql in sql_definitions().items() if name in J
 
 @pytest.fixture(scope="module", params=["sample", "messy", "messy_at_scale", "empty"])
 def results(request, spark, sample, messy, tmp_path_factory):
-    """The source folder, and each job's result or error on it. The jobs run side by side."""
+    """The source folder, and each job's result on it."""
     folder, session = {"sample": sample, "messy": messy}.get(request.param), {}
     if request.param == "empty":
         folder = write_hotel(tmp_path_factory.mktemp("empty"))
@@ -23,22 +22,17 @@ def results(request, spark, sample, messy, tmp_path_factory):
         session = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
     def run(name):
-        try:
-            frame = JOBS[name](spark, folder)
-            return frame.columns, rows_of(frame)
-        except Exception as error:
-            return error
+        frame = JOBS[name](spark, folder)
+        return frame.columns, rows_of(frame)
 
     with settings(spark, session):
-        return folder, concurrently(spark, run, DEFINITIONS)
+        return folder, run_together(run, DEFINITIONS)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_job_matches_its_definition(results, name):
     folder, by_name = results
-    if isinstance(by_name[name], Exception):
-        raise by_name[name]
-    columns, rows = by_name[name]
+    columns, rows = by_name[name].result()
     expected_columns, expected_rows = run_sql(folder, DEFINITIONS[name])
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)

@@ -15,7 +15,7 @@ from innkeep.schema import TABLES
 from innkeep.sources.files import Location
 from innkeep.sources.tables import Store, open_store
 from tests.support.clerk import Clerk
-from tests.support.compare import assert_same_rows, rows_of, settings
+from tests.support.compare import assert_same_rows, rows_of, run_together, settings
 from tests.support.hotels import book, entry, log, march, messy_hotel, read_hotel, write_table
 
 CASCADING = ("hotel_customer", "personnel", "hotel_service", "room", "reservation")
@@ -49,10 +49,28 @@ def assert_tables_match(store, clerk):
         assert_same_rows(rows_of(rows), clerk.rows(name))
 
 
+@pytest.fixture(scope="module")
+def run_twice(spark, messy, tmp_path_factory):
+    """For each job, its output folder and its results from a first and a second run."""
+    folder, by_name = tmp_path_factory.mktemp("desk"), jobs()
+
+    def run(name):
+        target = folder / name
+        return target, *(rows_of(by_name[name](spark, messy, target)) for _ in range(2))
+
+    return run_together(run, KINDS)
+
+
+@pytest.mark.parametrize("name", KINDS)
+def test_a_second_run_changes_nothing(spark, run_twice, name):
+    target, first, second = run_twice[name].result()
+    assert_same_rows(second, first)
+    assert Store(spark, target).version == 1
+
+
 @pytest.mark.parametrize("name", KINDS)
-def test_job_publishes_what_the_clerk_would(spark, messy, target, name):
-    job = jobs()[name]
-    result = rows_of(job(spark, messy, target))
+def test_job_publishes_what_the_clerk_would(spark, messy, run_twice, name):
+    target, _, _ = run_twice[name].result()
     untouched, clerk = Clerk(read_hotel(messy)), Clerk(read_hotel(messy)).work(*KINDS[name])
     store = Store(spark, target)
     assert_tables_match(store, clerk)
@@ -65,9 +83,6 @@ def test_job_publishes_what_the_clerk_would(spark, messy, target, name):
         refused = [row for row in outcomes if row[1] not in ("accepted", "deleted")]
         assert_same_rows(rows_of(quarantine, "entry_id", "outcome"), refused)
 
-    assert_same_rows(rows_of(job(spark, messy, target)), result)
-    assert Store(spark, target).version == 1
-
 
 @pytest.fixture(params=[("sample", "20000"), ("messy", "-1")], ids=["some_large", "all_large"])
 def source(request, spark):

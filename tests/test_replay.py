@@ -6,8 +6,17 @@ from innkeep.plans.replay.job import replay_desk_log
 from innkeep.schema import TABLES
 from innkeep.sources.tables import Store
 from tests.support.clerk import Clerk
-from tests.support.compare import assert_same_rows, rows_of
-from tests.support.hotels import book, busy_hotel, entry, log, march, messy_hotel, read_hotel
+from tests.support.compare import assert_same_rows, rows_of, run_together
+from tests.support.hotels import (
+    book,
+    busy_hotel,
+    entry,
+    log,
+    march,
+    messy_hotel,
+    read_hotel,
+    write_hotel,
+)
 
 ANSWER = ("entry_id", "outcome", "new_id", "booked_total", "total_due", "total_paid", "balance")
 
@@ -23,8 +32,27 @@ def assert_like_the_clerk(spark, source, target, decisions):
     assert_same_rows(rows_of(store["replay_quarantine"], "entry_id", "outcome"), refused)
 
 
-def test_sample_log(spark, sample, target):
-    assert_like_the_clerk(spark, sample, target, replay_desk_log(spark, sample, target))
+LOGS = {
+    "sample": read_hotel,
+    "empty": lambda _: messy_hotel(seed=5, entries=0),
+    "about_stays_just_booked": lambda _: busy_hotel(seed=4, entries=150, rooms=4),
+}
+
+
+@pytest.fixture(scope="module")
+def replays(spark, sample, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("replays")
+
+    def replay(name):
+        source, target = write_hotel(folder / name, **LOGS[name](sample)), folder / f"{name}-out"
+        return source, target, replay_desk_log(spark, source, target)
+
+    return run_together(replay, LOGS)
+
+
+@pytest.mark.parametrize("name", LOGS)
+def test_whole_log(spark, replays, name):
+    assert_like_the_clerk(spark, *replays[name].result())
 
 
 @pytest.mark.usefixtures("at_scale")
@@ -42,11 +70,6 @@ def test_stopping_and_resuming_changes_nothing(spark, messy, target):
     assert Store(spark, target).version == 3
 
 
-def test_entries_about_stays_booked_in_the_same_log(spark, hotel, target):
-    source = hotel(**busy_hotel(seed=4, entries=150, rooms=4))
-    assert_like_the_clerk(spark, source, target, replay_desk_log(spark, source, target))
-
-
 def test_a_hotel_opened_from_nothing(spark, hotel, target):
     # The person's details are made up.
     person = {
@@ -89,8 +112,3 @@ def test_a_hotel_opened_from_nothing(spark, hotel, target):
     assert by_entry[16].outcome == "blocked_customer"
     assert by_entry[17].balance == (450 + 12) + (180 + 12) - 300
     assert_like_the_clerk(spark, source, target, decisions)
-
-
-def test_an_empty_log_publishes_the_tables_as_they_are(spark, hotel, target):
-    source = hotel(**messy_hotel(seed=5, entries=0))
-    assert_like_the_clerk(spark, source, target, replay_desk_log(spark, source, target))
