@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.money import or_zero
 from innkeep.functions.periods import BLOCK_BITS, cells_around, covering_cells
 from innkeep.operators.joins import salted_join
+from innkeep.operators.skew import is_small, shuffle_partitions
 
 
 def day_span(
@@ -117,4 +118,7 @@ def join_covering(points: DataFrame, periods: DataFrame, keys: Sequence[str]) ->
     cells = F.explode(covering_cells(F.col("first_day"), F.col("last_day")))
     covered = periods.withColumn("_cell", cells).drop("first_day", "last_day")
     points = points.withColumn("_cell", F.explode(F.array(*cells_around(F.col("day")))))
+    if is_small(points):
+        # Few points can still give very many pairs, so they must not stay in one or two tasks.
+        points = points.repartition(shuffle_partitions(points.sparkSession), *points.columns)
     return salted_join(points, covered, [*keys, "_cell"]).drop("_cell")

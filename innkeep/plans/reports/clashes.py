@@ -45,8 +45,8 @@ def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of reservations that hold one room on the same day, with their overlap.
 
     `shared_nights` is 0 where one party arrives on the day the other leaves. Two stays overlap
-    exactly if one covers the other's arrival, so pairs are found by that day and none is formed
-    in vain.
+    exactly if one covers the other's arrival, so pairs are found by that day, and stays that do
+    not overlap never meet.
     """
     stays = _overlapping(open_tables(spark, source), in_order(), F.col("departure"))
     stay = F.struct("first_day", "reservation_id", "last_day")
