@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
@@ -100,25 +100,21 @@ def monthly_room_revenue(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     links = tables["reservation_room"]
     rooms = tables["room"].select(F.col("room_number").alias("room_id"), "room_type_id")
-    by_type = reusable(
+    # Rooms are counted by type first, so a reservation of any size is only a few rows.
+    all_rooms = F.sum("rooms").over(Window.partitionBy("reservation_id"))
+    by_type = (
         lookup(links.distinct(), rooms, "room_id", "inner", like=links)
         .groupBy("reservation_id", "room_type_id")
         .agg(F.count("*").alias("rooms"))
+        .withColumn("share", F.col("rooms") / all_rooms)
     )
-    room_counts = by_type.groupBy("reservation_id").agg(F.sum("rooms").alias("all_rooms"))
-    room_nights = F.datediff("departure", "arrival") * F.col("all_rooms")
-    rates = (
-        tables["reservation"]
-        .where(has_nights() & F.col("total").isNotNull())
-        .join(room_counts, "reservation_id")
-        .withColumn("rate", F.col("total").cast("double") / room_nights)
-        .select("reservation_id", "arrival", "departure", "rate")
-    )
+    priced = tables["reservation"].where(has_nights() & F.col("total").isNotNull())
+    nightly = F.col("share") * F.col("total") / F.datediff("departure", "arrival")
     # Stays with the same dates split alike, so they are added up before the split into months.
     by_dates = (
-        lookup(by_type, rates, "reservation_id", "inner")
+        by_type.join(priced, "reservation_id")
         .groupBy("room_type_id", "arrival", "departure")
-        .agg(F.sum("rooms").alias("rooms"), F.sum(F.col("rooms") * F.col("rate")).alias("nightly"))
+        .agg(F.sum("rooms").alias("rooms"), F.sum(nightly).alias("nightly"))
     )
     months = F.sequence(F.trunc("arrival", "month"), last_night(), F.expr("INTERVAL 1 MONTH"))
     nights_in_month = F.datediff(

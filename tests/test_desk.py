@@ -8,6 +8,7 @@ from innkeep.catalog import jobs
 from innkeep.plans.desk.booking import book_requests, create_reservations
 from innkeep.plans.desk.cycle import book_order_pay_bill
 from innkeep.plans.desk.deletes import cascade_delete, delete_persons
+from innkeep.plans.desk.flags import mark_rooms_reserved
 from innkeep.plans.desk.inserts import record_payments, register_customers, register_persons
 from innkeep.plans.desk.relinking import change_service_orders, move_reservation_rooms
 from innkeep.plans.quality.records import check_foreign_key
@@ -229,6 +230,15 @@ def test_jobs_on_one_target_build_on_each_other(spark, hotel, target):
     assert rows_of(delete_persons(spark, target, target)) == [(3, 1, "blocked_customer")]
 
 
+def test_marking_rooms_changes_only_flags_and_only_once(spark, hotel, target):
+    rooms = [(101, 1, 50, None, "linked", 1), (102, 1, 60, 0, "orphaned link", 1)]
+    source = hotel(room=rooms, reservation=[(1,)], reservation_room=[(1, 101), (1, 101), (2, 102)])
+    for flag_before in (None, 1):
+        flags = sorted(rows_of(mark_rooms_reserved(spark, source, target)))
+        assert flags == [(101, flag_before, 1), (102, 0, 0)]
+    assert sorted(rows_of(Store(spark, target)["room"])) == [(101, 1, 50, 1, "linked", 1), rooms[1]]
+
+
 def test_cascading_deletes_leave_no_new_orphans(spark, messy, target):
     cascade_delete(spark, messy, target)
     before, after = (
