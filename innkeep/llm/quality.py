@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,15 @@ WORDS, SHAPES, RECURRENCES = 1024, 256, 32
 TERMS = WORDS + SHAPES + RECURRENCES
 # The number of cosines computed at a time.
 BLOCK_PRODUCTS = 1 << 20
+# A neighbour's weight is its cosine to this power, so one close example outvotes several far ones.
+SHARPNESS = 8
 # Cosines closer than this are a tie, so that rounding never picks a neighbour.
 _TIE = 1e-9
 
-_LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL = 1, 2, 4, 8, 16
+_LETTER, _DIGIT, _PUNCTUATION, _SYMBOL = 1, 2, 4, 8
 _BYTE_CLASSES = np.full(256, _SYMBOL, np.uint8)
-_BYTE_CLASSES[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = _LOWER
-_BYTE_CLASSES[ord("A") : ord("Z") + 1] = _UPPER
-_BYTE_CLASSES[ord("0") : ord("9") + 1] = _DIGIT
+_BYTE_CLASSES[[*ascii_letters.encode(), *range(128, 256)]] = _LETTER
+_BYTE_CLASSES[list(digits.encode())] = _DIGIT
 _BYTE_CLASSES[list(b".,;:'\"()-")] = _PUNCTUATION
 
 
@@ -60,7 +62,7 @@ class QualityModel:
             cosines = vectors[start : start + step] @ self.vectors.T
             least = np.partition(cosines, farthest, axis=1)[:, [farthest]]
             rows, voters = np.nonzero(cosines >= np.maximum(least - _TIE, _TIE))
-            weights = cosines[rows, voters]
+            weights = cosines[rows, voters] ** SHARPNESS
             cast = np.bincount(rows, weights, len(cosines))
             in_favour = np.bincount(rows, weights * self.labels[voters], len(cosines))
             np.divide(in_favour, cast, out=scores[start : start + step], where=cast > 0)
@@ -130,24 +132,24 @@ def _bags(texts: pa.Array, *others: pa.Array) -> list[pa.Array]:
 
 def _term_counts(texts: pa.Array) -> np.ndarray:
     codes, offsets, vocabulary = split_words(texts)
-    rows = owners(offsets)
-    words = (text_hashes(pc.utf8_lower(vocabulary)) % WORDS).astype(np.int64)
+    rows, lowered = owners(offsets), pc.utf8_lower(vocabulary)
+    words = (text_hashes(lowered) % WORDS).astype(np.int64)
     kinds = [
         (words[codes], WORDS),
-        (_shapes(vocabulary)[codes], SHAPES),
+        (_shapes(vocabulary, lowered)[codes], SHAPES),
         (_recurrences(codes, rows), RECURRENCES),
     ]
     counts = (np.bincount(rows * n + terms, minlength=len(texts) * n) for terms, n in kinds)
     return np.hstack([kind.reshape(len(texts), -1).astype(np.float32) for kind in counts])
 
 
-def _shapes(words: pa.Array) -> np.ndarray:
-    """The classes of character that a word has, whether it starts in upper case, and its size."""
+def _shapes(words: pa.Array, lowered: pa.Array) -> np.ndarray:
+    """The classes of character that a word has, whether some or all are capitals, and its size."""
     data, offsets = utf8_bytes(words)
-    classes = _BYTE_CLASSES[data]
-    present = np.bitwise_or.reduceat(classes, offsets[:-1])
-    sizes = np.searchsorted([2, 5, 20], np.diff(offsets), "right")
-    return present | (classes[offsets[:-1]] == _UPPER) << 5 | sizes << 6
+    present = np.bitwise_or.reduceat(_BYTE_CLASSES[data], offsets[:-1])
+    some, every = np.asarray(pc.not_equal(words, lowered)), np.asarray(pc.utf8_is_upper(words))
+    sizes = np.searchsorted([2, 5, 20], np.asarray(pc.utf8_length(words)), "right")
+    return present | some << 4 | every << 5 | sizes << 6
 
 
 def _recurrences(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
