@@ -21,7 +21,8 @@ class CoverTree:
     """Nested balls around integer points. Node 0 is the root.
 
     A node's first child has the same centre. Its children cover it with balls of the next smaller
-    scale, and their centres are further apart than that scale. Small nodes are not split.
+    scale, and their centres are further apart than that scale. A node of few points, or of equal
+    ones, is a leaf.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int = LEAF_SIZE):
@@ -88,12 +89,16 @@ class DualTreeSearch:
         while pending:
             group, nodes = pending.pop()
             members = queries.members(group)
-            worst = np.maximum(self._floors[members], self.scores[members, -1]).min()
-            nodes = nodes[self._bounds(group, nodes) >= worst]
-            subgroups, inner = queries.children(group), data.n_children[nodes] > 0
+            kth = np.maximum(self._floors[members], self.scores[members, -1])
+            bounds = self._bounds(queries.centres[group], queries.radii[group[0]], nodes)
+            nodes, subgroups = nodes[bounds[0] >= kth.min()], queries.children(group)
+            if not len(subgroups) and queries.radii[group[0]]:
+                nodes = nodes[(self._bounds(members, 0, nodes) >= kth[:, None]).any(axis=0)]
+            inner = data.n_children[nodes] > 0
             larger = inner & (data.radii[nodes] >= queries.radii[group])
             if not len(subgroups):
-                self._offer(members, data.members(nodes[~inner]))
+                for start in range(0, len(members), LEAF_SIZE):
+                    self._offer(members[start : start + LEAF_SIZE], data.members(nodes[~inner]))
                 if inner.any():
                     pending.append((group, data.children(nodes[inner])))
             elif larger.any():
@@ -117,13 +122,12 @@ class DualTreeSearch:
             floors[asking] = np.partition(products, -self.k, axis=1)[:, -self.k]
         return floors
 
-    def _bounds(self, group: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """No query of the group has a larger product with any point of a node."""
+    def _bounds(self, asking: np.ndarray, reach: float, nodes: np.ndarray) -> np.ndarray:
+        """The most that a query within `reach` of each one `asking` can score in each node."""
         queries, data = self.queries, self.data
-        centre, reach = queries.centres[group[0]], queries.radii[group[0]]
         centres, radii = data.centres[nodes], data.radii[nodes]
-        spread = reach * data.norms[centres] + radii * (queries.norms[centre] + reach)
-        return data.real[centres] @ queries.real[centre] + spread + _SLACK * self._largest
+        spread = reach * data.norms[centres] + radii * (queries.norms[asking, None] + reach)
+        return queries.real[asking] @ data.real[centres].T + spread + _SLACK * self._largest
 
     def _products(self, asking: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Exact products. Doubles are faster, and hold every whole number below 2**53."""
