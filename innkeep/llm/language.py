@@ -47,6 +47,7 @@ class ContextTree:
     """One language's statistics, from the counts of its longest grams in ascending order."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+        self.bytes_learned = int(counts.sum())
         self._levels: dict[int, _Level] = {}
         for length in range(order, -1, -1):
             contexts, parents = np.unique(grams >> 8, return_inverse=True)
