@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.text import ascii_lower
+from innkeep.operators.skew import constant
 from innkeep.schema import PAYMENT_METHODS, TIME
 from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Source, open_tables
 
-# This many of the most used currencies get a weight of their own; the others share the intercept.
-OWN_CURRENCIES = 12
+# Every currency is hashed to one of this many weights.
+CURRENCY_WEIGHTS = 1 << 13
 HOURS_PER_SHIFT = 3
 REGULARIZATION = 1e-3
 
@@ -38,7 +40,7 @@ def payment_failure_risk(
         "pay_time",
         F.when(status.isin("Failed", "Completed"), status == "Failed").alias("failed"),
         F.when(F.col("method").isin(*PAYMENT_METHODS), F.col("method")).alias("method"),
-        ascii_lower("currency").alias("currency"),
+        F.pmod(F.hash(ascii_lower("currency")), CURRENCY_WEIGHTS).alias("currency"),
         F.floor(F.hour("pay_time") / HOURS_PER_SHIFT).alias("shift"),
         (F.round(4 * F.log1p(F.abs("amount"))) / 4).alias("size"),
         (F.col("amount") < 0).alias("is_refund"),
@@ -49,35 +51,31 @@ def payment_failure_risk(
     return payments.where(~is_past).select("payment_id", "failed", risk.alias("risk"))
 
 
-def _features(currencies: list[str]) -> list[Column]:
+def _features() -> dict[str, Column]:
+    """All features but the currency."""
     features = [F.col("method") == method for method in PAYMENT_METHODS]
-    features += [F.col("currency") == currency for currency in currencies]
     features += [F.col("shift") == shift for shift in range(24 // HOURS_PER_SHIFT)]
     features += [F.col("size"), F.col("size").isNull(), F.col("is_refund")]
-    return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+    return {f"x{i}": F.coalesce(x.cast("double"), F.lit(0.0)) for i, x in enumerate(features)}
 
 
 def _fit(counts: DataFrame) -> Column:
     """The fitted model as an expression, so that scoring stays in generated code."""
-    usage = counts.groupBy("currency").agg(F.sum("count").alias("uses"))
-    common = usage.orderBy(F.desc("uses"), "currency").take(OWN_CURRENCIES)
-    if not common:
+    if counts.isEmpty():
         return F.lit(0.5)
-    currencies = [row.currency for row in common if row.currency is not None]
-    features = _features(currencies)
-    # With the rare currencies merged, the number of rows no longer depends on the data. They are
-    # summed in a fixed order, so that a rerun gives the very same weights.
-    own_currency = F.when(F.col("currency").isin(currencies), F.col("currency"))
-    cells = counts.withColumn("currency", own_currency).groupBy(*_TRAITS, "failed")
-    cells = cells.agg(F.sum("count").alias("count"))
-    ordered = cells.repartition(1).sortWithinPartitions(*_TRAITS, "failed")
-    training = ordered.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col("failed").cast("double").alias("label"),
-        "count",
-    )
-    model = LogisticRegression(weightCol="count", regParam=REGULARIZATION).fit(training)
-    log_odds = F.lit(model.intercept)
-    for weight, feature in zip(model.coefficients.toArray().tolist(), features):
+    features = _features()
+    # The counts are summed in a fixed order, so that a rerun gives the very same weights.
+    ordered = counts.repartition(1).sortWithinPartitions(*_TRAITS, "failed")
+    training = ordered.withColumns(features | {"label": F.col("failed").cast("double")})
+    stages = [
+        OneHotEncoder(inputCol="currency", outputCol="currencies", dropLast=False),
+        VectorAssembler(inputCols=[*features, "currencies"], outputCol="features"),
+        LogisticRegression(weightCol="count", regParam=REGULARIZATION),
+    ]
+    model = Pipeline(stages=stages).fit(training).stages[-1]
+    weights = model.coefficients.toArray().tolist()
+    by_currency = constant(weights[len(features) :], "array<double>")
+    log_odds = model.intercept + F.coalesce(F.get(by_currency, F.col("currency")), F.lit(0.0))
+    for weight, feature in zip(weights, features.values()):
         log_odds += weight * feature
     return 1 / (1 + F.exp(-log_odds))

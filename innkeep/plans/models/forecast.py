@@ -16,9 +16,9 @@ from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Source, open_tables
 
 YEAR = 365
-HISTORY_NIGHTS = 3 * YEAR
 SEASONAL_WAVES = 3
-REGULARIZATION = 1e-3
+# The fit is drawn towards a flat shape as by this many nights, which tells in a short history.
+PRIOR_NIGHTS = 2
 
 
 def occupancy_forecast(
@@ -27,19 +27,17 @@ def occupancy_forecast(
     """Forecast each room type's occupied rooms for `nights` nights from `day`, from earlier ones.
 
     A rare type has too few stays to show a pattern, so the weekly and seasonal shape is fitted to
-    the whole house, and each type scales it by its own demand over the last year.
-    `occupied_rooms` is what the reservations say for the same night, for comparison.
+    the whole house since its first occupied night. Each type scales that by its own demand over
+    the last year. `occupied_rooms` is what the reservations say for the same night, for comparison.
     """
     tables = open_tables(spark, source)
-    first, last = day - timedelta(HISTORY_NIGHTS), day + timedelta(nights - 1)
-    nightly = occupancy_by_night(tables, occupied_periods(tables), F.lit(first), F.lit(last))
-    nightly = materialize(nightly)
+    occupied = materialize(occupied_periods(tables))
+    past_nights = max(occupied.agg(F.datediff(F.lit(day), F.min("first_day"))).first()[0] or 0, 0)
+    first, last = F.date_sub(F.lit(day), past_nights), F.date_add(F.lit(day), nights - 1)
+    nightly = materialize(occupancy_by_night(tables, occupied, first, last))
     is_past = F.col("night") < day
-    opening = nightly.where(is_past & (F.col("occupied_rooms") > 0)).agg(F.min("night")).first()[0]
-    opening = opening or day
-    history = nightly.where(is_past & (F.col("night") >= opening))
 
-    last_year = is_past & (F.col("night") >= max(opening, day - timedelta(YEAR)))
+    last_year = is_past & (F.col("night") >= day - timedelta(YEAR))
     of_type = Window.partitionBy("type_id")
     demand, expected = (
         F.sum(F.when(last_year, F.col(column))).over(of_type)
@@ -47,29 +45,32 @@ def occupancy_forecast(
     )
     forecast = F.least(or_zero(F.try_divide(demand, expected)) * F.col("shape"), "rooms")
     return (
-        nightly.withColumn("shape", _fit_house(history, (day - opening).days))
+        nightly.withColumn("shape", _fit_house(nightly.where(is_past)))
         .withColumn("forecast", forecast)
         .where(~is_past)
         .select("type_id", "night", "occupied_rooms", "forecast")
     )
 
 
-def _fit_house(history: DataFrame, nights: int) -> Column:
-    """The house's expected occupied rooms as an expression on `night`."""
-    if not nights:
-        return F.lit(0.0)
-    features = [(F.weekday("night") == weekday).cast("double") for weekday in range(6)]
-    # Seasons cannot be told from a trend until a whole year has been seen.
-    if nights >= YEAR:
-        angle = F.unix_date("night") * (2 * math.pi / 365.25)
-        for wave in range(1, SEASONAL_WAVES + 1):
-            features += [F.sin(angle * wave), F.cos(angle * wave)]
-
-    house = history.groupBy("night").agg(F.sum("occupied_rooms").alias("label"))
+def _fit_house(history: DataFrame) -> Column:
+    """The house's expected occupancy as an expression on `night`, in a unit of its own."""
+    house = history.groupBy("night").agg(F.sum("occupied_rooms").alias("rooms"))
     # One row per night, summed in a fixed order so that a rerun gives the very same weights.
     house = house.coalesce(1).sortWithinPartitions("night")
-    training = house.select(array_to_vector(F.array(*features)).alias("features"), "label")
-    model = LinearRegression(solver="normal", regParam=REGULARIZATION).fit(training)
+    nights, deviation = house.agg(F.count("*"), F.stddev_pop("rooms")).first()
+    if not deviation:
+        return F.lit(1.0)
+
+    features = [(F.weekday("night") == weekday).cast("double") for weekday in range(7)]
+    angle = F.unix_date("night") * (2 * math.pi / 365.25)
+    for wave in range(1, SEASONAL_WAVES + 1):
+        features += [F.sin(angle * wave), F.cos(angle * wave)]
+    training = house.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        (F.col("rooms") / deviation).alias("label"),
+    )
+    ridge = LinearRegression(solver="normal", regParam=PRIOR_NIGHTS / nights, standardization=False)
+    model = ridge.fit(training)
     shape = F.lit(model.intercept)
     for weight, feature in zip(model.coefficients.toArray().tolist(), features):
         shape += weight * feature

@@ -12,17 +12,15 @@ from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Source, open_tables
 
 HABITS = ("stays", "mean_nights", "nightly_spend")
-CELLS_PER_DEVIATION = 32
-# A fixed partitioning of the cells makes the seeded choice of first centres repeatable.
-TRAINING_PARTITIONS = 8
+POINTS_PER_TASK = 100_000
 
 
 def guest_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Divide the customers who have paid-for nights into `segments` groups with k-means.
 
-    A customer is placed by the standardized logarithms of the three HABITS. Customers are counted
-    on a fine grid first, so the iterations work on its cells and not on every customer. Segments
-    are numbered from the fewest stays to the most.
+    A customer is placed by the standardized logarithms of the three HABITS. Customers at the same
+    point are counted first, and weigh in by their number. Segments are numbered from the fewest
+    stays to the most.
     """
     tables = open_tables(spark, source)
     habits = materialize(
@@ -40,32 +38,38 @@ def guest_segments(spark: SparkSession, source: Source, segments: int = 5) -> Da
         return habits.withColumn("segment", F.lit(1))
 
     point = _standardized(habits)
-    cell = [F.round(axis * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for axis in point]
-    cells = materialize(habits.groupBy(F.array(*cell).alias("cell")).count())
+    points = materialize(habits.groupBy(F.array(*point).alias("point")).count())
     choices = []
-    for number, centre in enumerate(sorted(_centres(cells, segments)), start=1):
-        distance = sum((axis - round(mean, 9)) ** 2 for axis, mean in zip(point, centre))
+    for number, centre in enumerate(sorted(_centres(points, segments)), start=1):
+        distance = sum((axis - _steady(mean)) ** 2 for axis, mean in zip(point, centre))
         choices.append(F.struct(distance.alias("distance"), F.lit(number).alias("segment")))
     return habits.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
 
-def _centres(cells: DataFrame, count: int) -> list[list[float]]:
-    few = cells.take(count + 1)
-    if len(few) <= count:
-        return [row.cell for row in few]
-    training = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
-    training = training.select(array_to_vector("cell").alias("features"), "count")
-    model = KMeans(k=count, weightCol="count", seed=1, maxIter=60, tol=0.005).fit(training)
-    return [centre.tolist() for centre in model.clusterCenters()]
+def _centres(points: DataFrame, count: int) -> list[list[float]]:
+    distinct = points.count()
+    if distinct == 1:
+        # Spark's k-means fails when it is left with a single centre.
+        return [points.first().point]
+    # A partitioning that follows from the points alone makes the seeded first centres repeatable.
+    tasks = distinct // POINTS_PER_TASK + 1
+    training = points.repartition(tasks, "point").sortWithinPartitions("point")
+    training = training.select(array_to_vector("point").alias("features"), "count")
+    k_means = KMeans(k=count, weightCol="count", seed=1, initSteps=count, maxIter=60, tol=0)
+    return [centre.tolist() for centre in k_means.fit(training).clusterCenters()]
 
 
 def _standardized(habits: DataFrame) -> list[Column]:
     """The logarithm of each habit with mean 0 and variance 1, or 0 if all customers share it."""
     logs = [F.log(habit) for habit in HABITS]
-    moments = habits.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    # The last digits depend on the order of summing, and must not tip a customer over a border.
-    moments = [(round(mean, 9), round(deviation, 9)) for mean, deviation in moments]
+    deviations = (F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs)
+    moments = habits.agg(*map(F.array, map(F.avg, logs), deviations)).first()
     return [
-        (log - mean) / deviation if deviation else F.lit(0.0)
+        (log - _steady(mean)) / _steady(deviation) if deviation else F.lit(0.0)
         for log, (mean, deviation) in zip(logs, moments)
     ]
+
+
+def _steady(value: float) -> float:
+    """Drop the digits that depend on the order of summing, lest they tip a customer over."""
+    return float(f"{value:.11g}")

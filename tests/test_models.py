@@ -1,7 +1,7 @@
 """Estimates and models have no fixed output, so they are held to bounds on their error."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -15,7 +15,7 @@ from innkeep.plans.reports.occupancy import nightly_occupancy, repack_rooms
 from innkeep.schema import TABLES
 from innkeep.sources.tables import open_tables
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.hotels import march, read_hotel
+from tests.support.hotels import march, read_hotel, write_hotel
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +99,39 @@ def test_failure_risk_with_nothing_to_tell_apart(spark, hotel, past, risk):
     assert rows_of(payment_failure_risk(spark, source)) == [(2, None, risk)]
 
 
+def test_even_the_rarest_of_many_currencies_gets_its_own_risk(spark, hotel):
+    failures = {f"aa{letter}": (4, 40) for letter in "abcdefghijklmn"}
+    failures |= {"bad": (18, 20), "fin": (0, 20)}
+    earlier = [
+        (0, 10, datetime(2023, 1, 1), "card", "Failed" if n < failed else "Completed", currency)
+        for currency, (failed, count) in failures.items()
+        for n in range(count)
+    ]
+    scored = ["fin", "aaa", "bad"]
+    later = [(n, 10, datetime(2023, 8, 1), "card", None, code) for n, code in enumerate(scored)]
+    risks = payment_failure_risk(spark, hotel(payment=earlier + later)).orderBy("payment_id")
+    safe, usual, risky = (row.risk for row in risks.collect())
+    assert safe < 0.03 and usual == pytest.approx(0.1, abs=0.02) and risky > 0.8
+
+
+def test_stays_of_long_ago_shape_the_forecast(spark, tmp_path):
+    saturdays = [date(2017, 1, 7) + timedelta(weeks=n) for n in range(100)]
+    old = [(n, 1, day, day + timedelta(1)) for n, day in enumerate(saturdays, start=1)]
+
+    def saturday_over_friday(stays):
+        source = write_hotel(
+            tmp_path / str(len(stays)),
+            room_type=[(1,)],
+            room=[(number, 1, 50, 1, None, 1) for number in (101, 102)],
+            reservation=[(0, 1, date(2017, 1, 1), date(2023, 11, 1)), *stays],
+            reservation_room=[(0, 101), *((stay[0], 102) for stay in stays)],
+        )
+        forecast = dict(rows_of(occupancy_forecast(spark, source), "night", "forecast"))
+        return forecast[date(2023, 11, 4)] / forecast[date(2023, 11, 3)]
+
+    assert saturday_over_friday([]) == 1 and saturday_over_friday(old) > 1.2
+
+
 def test_the_forecast_beats_last_years_mean(spark, data_sets):
     source = data_sets / "sf0.1"
     nightly = nightly_occupancy(spark, source)
@@ -152,6 +185,17 @@ def test_segments_are_tight_and_repeatable(spark, medium):
     assert dict(again) == dict(zip(guests.customer_id, guests.segment))
 
 
+def test_guests_who_differ_little_still_fill_all_segments(spark, hotel):
+    stays = [(n, n, march(1), march(2), 100_000 + n if n else 1) for n in range(201)]
+    source = hotel(hotel_customer=[(n,) for n in range(201)], reservation=stays)
+    guests = guest_segments(spark, source).toPandas()
+    spend = np.log(guests.nightly_spend)
+    means = spend.groupby(guests.segment).mean()
+    assert list(means.index) == [1, 2, 3, 4, 5]
+    nearest = abs(spend.to_numpy()[:, None] - means.to_numpy()).argmin(axis=1) + 1
+    assert (nearest == guests.segment).mean() >= 0.95
+
+
 def test_equal_guests_share_a_segment(spark, hotel):
     stays = [(n, n % 2, march(1), march(1 + n // 2), 30) for n in range(8)]
     stays.append((9, 1, march(1), None, 5))
