@@ -45,7 +45,7 @@ def breaches(field: Field) -> dict[str, Column]:
     return found
 
 
-def listing(labelled: Iterable[tuple[str, Column]]) -> Column:
+def listing(labelled: Iterable[tuple[str | Column, Column]]) -> Column:
     """The labels whose condition holds, as one text; null if there is none."""
     labels = [F.when(condition, label) for label, condition in labelled]
     return F.nullif(F.concat_ws(", ", *labels), F.lit(""))

@@ -17,7 +17,9 @@ def register_tables(spark: SparkSession, source: Source) -> None:
     The views under SHORT_NAMES and the function `customer_balance(id)` come with them.
     """
     tables = open_tables(spark, source)
-    names = {*SCHEMAS, *tables.published} if isinstance(tables, Store) else tables
+    names = tables
+    if isinstance(tables, Store):
+        names = {*filter(tables.has, SCHEMAS), *tables.published}
     for view, name in ({name: name for name in names} | SHORT_NAMES).items():
         tables[name].createOrReplaceTempView(view)
     register_balance_function(spark, tables)

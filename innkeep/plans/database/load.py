@@ -2,20 +2,24 @@
 
 A row gets the first outcome that applies:
 
+unreadable: it came in a DataFrame of other types, with a value that does not fit the declared one.
 invalid: a value is missing, too long, unlisted, out of range or malformed.
 missing_parent: a row that it refers to is absent or was refused, so refusals pass down.
 status_mismatch: it is an order for a service that the customer's status does not allow.
 duplicate: it is a further copy of an accepted link.
-accepted: it is written as it is. Overlapping stays, overfull rooms and negative money are legal.
+accepted: it is written, with empty text as null. Overlapping stays, overfull rooms and negative
+    money are legal.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import TENTHS, or_zero
-from innkeep.functions.rules import broken_rules
+from innkeep.functions.rules import broken_rules, value_of
 from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.plans.database.summary import SUMMARY, order_summary
@@ -29,8 +33,9 @@ from innkeep.sources.tables import (
     Store,
     Tables,
     Target,
+    conform,
     open_store,
-    open_tables,
+    uncastable_values,
 )
 
 # The reports published with each load, and the column of each that serves as its control total.
@@ -48,11 +53,14 @@ STANDING_REPORTS = {
 
 def assess_rows(table: Table, raw: DataFrame, parents: Tables) -> DataFrame:
     """Add `outcome`, `reason` and `copies`, the number of input rows that a row stands for."""
+    faults = uncastable_values(table.name, raw)
+    raw = conform(table.name, outcomes.refuse(outcomes.begin(raw), "unreadable", faults))
     if table.is_link:
-        rows = raw.groupBy(*table.key).agg(F.count("*").alias("copies"))
+        rows = raw.groupBy(*table.key, "outcome", "reason").agg(F.count("*").alias("copies"))
     else:
-        rows = raw.withColumn("copies", F.lit(1).cast("bigint"))
-    rows = outcomes.refuse(outcomes.begin(rows), "invalid", broken_rules(table.fields))
+        values = {field.name: value_of(field) for field in table.fields}
+        rows = raw.withColumns(values | {"copies": F.lit(1).cast("bigint")})
+    rows = outcomes.refuse(rows, "invalid", broken_rules(table.fields))
     rows = outcomes.check_parents(rows, table, parents, like=raw)
     if table.is_link:
         # A sound link with several copies splits into the first copy and all the extra ones.
@@ -64,8 +72,9 @@ def assess_rows(table: Table, raw: DataFrame, parents: Tables) -> DataFrame:
     return outcomes.accept_rest(rows)
 
 
-def stage_load(raw: Tables, store: Store) -> tuple[Tables, Change]:
+def stage_load(source: Source, store: Store) -> tuple[Tables, Change]:
     """Validate all tables, writing each row once. Returns the accepted tables and the change."""
+    raw = source if isinstance(source, Mapping | Store) else Store(store.spark, source)
     accepted, staged = {}, {}
 
     def load(name: str) -> None:
@@ -87,9 +96,8 @@ def rebuild_database(spark: SparkSession, source: Source, target: Target = None)
     Linked rooms are flagged as reserved, and refused rows go to `<table>_refused` with their
     reason. Returns the number of input rows per table and outcome.
     """
-    raw = open_tables(spark, source)
-    store = open_store(spark, raw, target)
-    _, change = stage_load(raw, store)
+    store = open_store(spark, source, target)
+    _, change = stage_load(source, store)
     store.publish(change, drop_others=True)
     counted = []
     for name in TABLES:
@@ -107,9 +115,8 @@ def load_and_report(spark: SparkSession, source: Source, target: Target = None)
     Tables and reports become visible together, so the reports always show the load beside them.
     Returns each report's `row_count` and `control_total`, read back from what was written.
     """
-    raw = open_tables(spark, source)
-    store = open_store(spark, raw, target)
-    accepted, change = stage_load(raw, store)
+    store = open_store(spark, source, target)
+    accepted, change = stage_load(source, store)
     reports = {report.__name__: report(spark, accepted) for report in STANDING_REPORTS}
     reports[SUMMARY] = order_summary(accepted)
     store.publish(change | Change(replace=reports), drop_others=True)

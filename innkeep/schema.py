@@ -1,4 +1,4 @@
-"""The hotel's data model: eleven record tables, their rules, and the log of desk entries.
+"""The hotel's data model: eleven record tables, their rules, and the desks' entries.
 
 Everything here is plain data. Loading, the quality checks, the desk jobs and cascading deletes
 all read the same declarations, so a rule is stated once.
@@ -15,6 +15,8 @@ ID = T.LongType()
 INT = T.IntegerType()
 TEXT = T.StringType()
 MONEY = T.DecimalType(18, 0)
+# A booking's total is nights times cost, so a table with bookings needs more digits for it.
+WIDE_MONEY = T.DecimalType(38, 0)
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
@@ -268,7 +270,17 @@ DESK_LOG = (
     .add("payload", TEXT)
 )
 
-SCHEMAS = {name: table.schema for name, table in TABLES.items()} | {"desk_log": DESK_LOG}
+# A script may name a row, in place of its id, by the entry that is to generate it.
+SCRIPT_REFERENCES = {
+    "person_id": "person_entry",
+    "reservation_id": "reservation_entry",
+    "payment_id": "payment_entry",
+}
+_SCRIPT_ONLY = [*SCRIPT_REFERENCES.values(), "new_person_id"]
+DESK_SCRIPT = T.StructType([*DESK_LOG, *(T.StructField(name, ID) for name in _SCRIPT_ONLY)])
+
+SCHEMAS = {name: table.schema for name, table in TABLES.items()}
+SCHEMAS |= {"desk_log": DESK_LOG, "desk_script": DESK_SCRIPT}
 
 # Entry ids are the hotel's clock. Stored rows date from START; what is not removed lasts to NEVER.
 START = -(2**63)

@@ -19,14 +19,17 @@ _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", d
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may go without one. It gets a folder that goes when the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="innkeep-"))
+    context.setCheckpointDir(str(TemporaryFolder(spark, f"file://{tempfile.gettempdir()}")))
     return context.getCheckpointDir()
 
 

@@ -15,36 +15,35 @@ import logging
 import os
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field, fields, replace
+from dataclasses import asdict, dataclass, field, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from innkeep.functions.rules import listing
 from innkeep.operators.frames import union_all
-from innkeep.schema import SCHEMAS
+from innkeep.schema import MONEY, SCHEMAS, WIDE_MONEY
 from innkeep.session import concurrently
 from innkeep.sources.files import Location
 from innkeep.sources.scratch import new_folder
 
-# This many additions to a table are merged into one directory, and so are this many of those.
-MERGE_EVERY = 16
+# A table that has grown to this many directories is written anew as one.
+MAX_PARTS = 256
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table in the manifest: a first part, and `additions` since, which share the other parts.
+    """A table in the manifest: the Parquet `parts` that hold its rows.
 
-    With a `key`, rows in later `parts` supersede earlier ones.
+    A part is a path within the output folder, or the full address of a part of the source.
     """
 
     schema: str
     parts: list[str]
-    key: list[str] | None = None
     filed_by: str | None = None
-    additions: int = 0
 
 
 @dataclass(frozen=True)
@@ -118,6 +117,14 @@ class Store:
             return self.base[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.plain_path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether there is such a table, here or in the source."""
+        if name in self.published:
+            return True
+        if self.base is None:
+            return Location(self.spark, self.plain_path(name)).exists()
+        return self.base.has(name) if isinstance(self.base, Store) else name in self.base
+
     def plain_path(self, name: str) -> str:
         """Where the files of an input table arrive."""
         if self.base is None:
@@ -136,7 +143,7 @@ class Store:
             Location(self.spark, f"{self.folder}/{part}").create_folder()
             return Staged(self._read(Layout(schema.json(), [part])), part)
 
-        kept = side(f"{directory}/kept=true", SCHEMAS[name])
+        kept = side(f"{directory}/kept=true", rows.select(*SCHEMAS[name].names).schema)
         return kept, side(f"{directory}/kept=false", rows.schema)
 
     def publish(self, change: Change, drop_others: bool = False) -> None:
@@ -162,7 +169,8 @@ class Store:
 
     def unused_directories(self) -> list[str]:
         """The data of older versions and stopped jobs, which may go once nobody is reading it."""
-        used = {part.split("/")[1] for table in self.published.values() for part in table.parts}
+        parts = [part for table in self.published.values() for part in table.parts]
+        used = {part.split("/")[1] for part in parts if part.startswith("data/")}
         names = Location(self.spark, f"{self.folder}/data").children()
         finished = (name for name in names if int(name.split("-")[0]) <= self.version)
         return sorted(f"{self.folder}/data/{name}" for name in finished if name not in used)
@@ -173,56 +181,51 @@ class Store:
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/_versions/{version:06}.json")
 
+    def _address(self, part: str) -> str:
+        return f"{self.folder}/{part}" if part.startswith("data/") else part
+
+    def _parts(self, name: str) -> list[str] | None:
+        """Where the rows of a table lie so far, or None if they were given as a DataFrame."""
+        if name in self.published:
+            return self.published[name].parts
+        if name not in SCHEMAS:
+            return []
+        if self.base is None:
+            return [self.plain_path(name)]
+        inherited = self.base._parts(name) if isinstance(self.base, Store) else None
+        return inherited and [self.base._address(part) for part in inherited]
+
     def _write(self, name: str, change: Change, part: str) -> Layout:
-        """Write one table's share of a change. Rows already in this folder mostly stay put."""
-        filed_by = change.filed_by.get(name)
+        """Write one table's share of a change. An append leaves the earlier rows where they are."""
+        staying, filed_by = [], change.filed_by.get(name)
         if name in change.replace:
-            return self._write_part(name, change.replace[name], part, filed_by)
-
-        upsert = change.upsert.get(name)
-        rows = upsert.rows if upsert else change.append[name]
-
-        def added_to(earlier: DataFrame) -> DataFrame:
-            return _overlay(earlier, rows, upsert.key) if upsert else earlier.unionByName(rows)
-
-        if name not in self.published:
-            whole = added_to(self[name]) if name in SCHEMAS else rows
-            return self._write_part(name, whole, part, filed_by)
-        before = self.published[name]
-        staying = len(before.parts) - _parts_to_merge(before.additions + 1)
-        absorbed = replace(before, parts=before.parts[staying:])
-        merged = added_to(self._read(absorbed)) if absorbed.parts else rows
-        self._write_part(name, merged, part, filed_by)
-        return replace(
-            before,
-            parts=[*before.parts[:staying], part],
-            key=upsert.key if upsert else before.key,
-            additions=before.additions + 1,
-        )
+            rows = change.replace[name]
+        elif name in change.upsert:
+            rows, key = change.upsert[name].rows, change.upsert[name].key
+            if self._parts(name) != []:
+                kept = self[name].join(rows.select(*key), key, "left_anti")
+                rows = rows.unionByName(kept)
+        else:
+            rows, staying = change.append[name], self._parts(name)
+            if staying is None or len(staying) >= MAX_PARTS:
+                rows, staying = self[name].unionByName(rows), []
+            elif staying:
+                # This gives each column the wider of its earlier and its new type.
+                rows = self[name].limit(0).unionByName(rows)
 
-    def _write_part(
-        self, name: str, rows: DataFrame | Staged, part: str, filed_by: str | None
-    ) -> Layout:
         if isinstance(rows, Staged):
             return Layout(rows.rows.schema.json(), [rows.part])
         if name in SCHEMAS:
             rows = conform(name, rows.select(*SCHEMAS[name].names))
-        rows.write.parquet(f"{self.folder}/{part}", partitionBy=filed_by)
-        return Layout(rows.schema.json(), [part], filed_by=filed_by)
+        rows.write.parquet(self._address(part), partitionBy=filed_by)
+        return Layout(rows.schema.json(), [*staying, part], filed_by)
 
     def _read(self, layout: Layout) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(json.loads(layout.schema)))
-        paths, key = [f"{self.folder}/{part}" for part in layout.parts], layout.key
+        paths = [self._address(part) for part in layout.parts]
         if layout.filed_by:
             return union_all(reader.parquet(path) for path in paths)
-        if not key:
-            return reader.parquet(*paths)
-        revisions = union_all(
-            reader.parquet(path).select(*key, F.struct("*").alias("row"), F.lit(turn).alias("turn"))
-            for turn, path in enumerate(paths[1:])
-        )
-        newest = revisions.groupBy(*key).agg(F.max_by("row", "turn").alias("row")).select("row.*")
-        return _overlay(reader.parquet(paths[0]), newest, key)
+        return reader.parquet(*paths)
 
 
 Tables = Store | Mapping[str, DataFrame]
@@ -230,26 +233,32 @@ Source = str | os.PathLike | Tables
 Target = str | os.PathLike | None
 
 
-def _parts_to_merge(additions: int) -> int:
-    """How many of the newest parts an addition absorbs, as a counter carries over its digits."""
-    if additions % MERGE_EVERY:
-        return 0
-    return MERGE_EVERY - 1 + _parts_to_merge(additions // MERGE_EVERY)
+def conform(name: str, rows: DataFrame) -> DataFrame:
+    """Give a table's columns their declared types, as rows read from text files need.
 
+    A value that does not fit becomes null. The load refuses its row, by `uncastable_values`.
+    """
+    casts = _casts(name, rows)
+    return rows.withColumns(casts) if casts else rows
 
-def _overlay(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    return old.join(new.select(*key), key, "left_anti").select(*old.columns).unionByName(new)
 
+def uncastable_values(name: str, rows: DataFrame) -> Column:
+    """The values of a row that `conform` would lose, with their columns; null if there is none."""
+    texts = {column: F.col(column).cast("string") for column in rows.columns}
+    return listing(
+        (F.concat(F.lit(f"{column}: "), texts[column]), (texts[column] != "") & typed.isNull())
+        for column, typed in _casts(name, rows).items()
+    )
 
-def conform(name: str, rows: DataFrame) -> DataFrame:
-    """Cast a table's columns to their declared types, as rows read from text files need."""
+
+def _casts(name: str, rows: DataFrame) -> dict[str, Column]:
     given = {column.name: column.dataType for column in rows.schema}
-    casts = {
-        column.name: F.col(column.name).cast(column.dataType)
+    return {
+        column.name: F.col(column.name).try_cast(column.dataType)
         for column in SCHEMAS.get(name, [])
         if given.get(column.name, column.dataType) != column.dataType
+        and (given[column.name], column.dataType) != (WIDE_MONEY, MONEY)
     }
-    return rows.withColumns(casts) if casts else rows
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:

@@ -93,12 +93,13 @@ def _read_payload(entry, table):
     }
 
 
-def _check(table, values):
+def _check(table, values, row=None):
     for column, value in values.items():
         is_sound = _SOUND.get(f"{table.name}.{column}") or _SOUND.get(column)
         _need(is_sound(value) if is_sound else value is not None, "invalid")
-    if table.name == "reservation":
-        _need(values["arrival"] <= values["departure"], "invalid")
+    if values.keys() & {"arrival", "departure"}:
+        dates = [((row or {}) | values)[name] for name in ("arrival", "departure")]
+        _need(None in dates or dates[0] <= dates[1], "invalid")
 
 
 def _key(table, row):
@@ -108,8 +109,10 @@ def _key(table, row):
 class Clerk:
     """Holds the tables as dicts by key, and `results` as one dict per entry worked through."""
 
+    reads = "desk_log"
+
     def __init__(self, hotel):
-        self.log = sorted({e["entry_id"]: e for e in hotel["desk_log"]}.items())
+        self.log = sorted({e["entry_id"]: e for e in hotel[self.reads]}.items())
         self.tables = {
             name: {_key(table, row): dict(row) for row in hotel[name]}
             for name, table in TABLES.items()
@@ -257,3 +260,40 @@ class Clerk:
         due = sum((stay["total"] or 0) + price for stay in stays for price in prices or [0])
         paid = sum(payment["amount"] or 0 for payment in self.of_customer("payment", person))
         return {"outcome": "answered", "total_due": due, "total_paid": paid, "balance": due - paid}
+
+
+class ScriptClerk(Clerk):
+    """Works through a script's corrections, transfers and deletes, but none of its inserts."""
+
+    reads = "desk_script"
+
+    def _find(self, entry, table):
+        columns = [table[part].log_column for part in table.key]
+        unissued = [f"{n}_id" for n in ("person", "reservation", "payment") if entry[f"{n}_entry"]]
+        ids = [None if column in unissued else entry[column] for column in columns]
+        key = tuple(ids) if table.is_link else ids[0]
+        _need(key in self.tables[table.name], "not_found")
+        return key
+
+    def update(self, entry, entity):
+        table, rows = TABLES[entity], self.tables[entity]
+        if table.is_link:
+            return self._transfer(entry, table, rows)
+        values = _read_payload(entry, table)
+        row = rows[self._find(entry, table)]
+        _check(table, values, row)
+        row.update(values)
+        return {"row_after": [None if row[c] is None else str(row[c]) for c in table.columns]}
+
+    def _transfer(self, entry, table, orders):
+        key = self._find(entry, table)
+        receiver = key[1] if entry["new_person_id"] is None else entry["new_person_id"]
+        new = {"service_id": entry["new_service_id"], "customer_id": receiver}
+        self._check_parents(table, new, table.foreign_keys)
+        _need(_key(table, new) == key or _key(table, new) not in orders, "duplicate")
+        origin = orders.pop(key).get("origin", key)
+        self._store(table, new | {"origin": origin})
+        return dict(zip(("original_service_id", "original_customer_id"), origin))
+
+    def delete(self, entry, entity):
+        del self.tables[entity][self._find(entry, TABLES[entity])]

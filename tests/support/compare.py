@@ -8,8 +8,6 @@ from contextlib import contextmanager, redirect_stdout
 import duckdb
 import pytest
 
-from innkeep.schema import SCHEMAS
-
 
 def rows_of(frame, *columns):
     """The rows of a DataFrame as tuples."""
@@ -50,8 +48,8 @@ def assert_same_rows(actual, expected):
 def run_sql(folder, statement):
     """Run DuckDB SQL over a source folder. Returns the column names and the rows."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in folder.glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 

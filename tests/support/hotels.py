@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from innkeep.schema import SCHEMAS, TABLES
+from innkeep.schema import SCHEMAS, SCRIPT_REFERENCES, TABLES
 
 
 def write_table(path, name, rows):
@@ -131,6 +131,19 @@ _KINDS = {
     ("update", "personnel"): 0.2,
     ("insert", None): 0.2,
 }
+_SCRIPT_KINDS = {
+    ("update", "person"): 3,
+    ("update", "personnel"): 2,
+    ("update", "room_type"): 1,
+    ("update", "hotel_service"): 1,
+    ("update", "reservation"): 10,
+    ("update", "service_customer"): 16,
+    ("delete", "payment"): 2,
+    ("delete", "service_customer"): 1,
+    ("delete", "service_personnel"): 1,
+    ("delete", "reservation_room"): 2,
+    ("insert", "person"): 1,
+}
 # The number of stored rows per id column. Ids a little beyond it are unknown or yet to be issued.
 _SIZES = {
     "person_id": 40,
@@ -191,8 +204,14 @@ class _Mess:
         whole = entry("insert", values=texts)["payload"]
         return whole[:-2] if self.chance(0.02) else whole
 
-    def entry(self):
-        ((verb, entity),) = self.random.choices(list(_KINDS), _KINDS.values())
+    def script_entry(self):
+        sent = self.entry(_SCRIPT_KINDS)
+        if "new_service_id" in sent and self.chance(0.7):
+            sent["new_person_id"] = self.id("person_id")
+        return sent | {name: 1 for name in SCRIPT_REFERENCES.values() if self.chance(0.04)}
+
+    def entry(self, kinds=_KINDS):
+        ((verb, entity),) = self.random.choices(list(kinds), kinds.values())
         if verb == "book":
             people = self.random.choice([1, 1, 1, 2, 2, 2, 2, 3, 5, None])
             stay = self.stay(spread=40)
@@ -243,7 +262,10 @@ def messy_hotel(seed, entries=1200):
     ]
     sent += mess.random.sample(sent, entries // 20) + sent[:1] * 40
     mess.random.shuffle(sent)
-    return tables | {"desk_log": sent}
+    script = log(*(mess.script_entry() for _ in range(entries)))
+    script += mess.random.sample(script, entries // 20)
+    mess.random.shuffle(script)
+    return tables | {"desk_log": sent, "desk_script": script}
 
 
 def busy_hotel(seed, entries, rooms=6):

@@ -44,11 +44,11 @@ def test_a_writer_that_fell_behind_is_refused(spark, target):
     assert rows_of(Store(spark, target)["notes"]) == [(1, "first")]
 
 
-def test_upserts_and_appends_read_the_same_before_and_after_merging(spark, target, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
+def test_appends_add_a_directory_until_the_table_is_written_anew(spark, target, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
     store, expected = Store(spark, target), {}
-    for turn, parts in enumerate([1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]):
-        if turn % 4 == 2:
+    for turn, parts in enumerate([1, 2, 3, 1, 2, 1, 2, 3, 1, 2, 1]):
+        if turn % 5:
             rows = [(100 + turn, turn)]
             store.publish(Change(append={"notes": pairs(spark, *rows)}))
         else:
@@ -59,6 +59,15 @@ def test_upserts_and_appends_read_the_same_before_and_after_merging(spark, targe
         assert len(store.published["notes"].parts) == parts
 
 
+def test_a_first_append_does_not_copy_the_source(spark, hotel, target, tmp_path):
+    source = hotel(hotel_customer=[(1,), (2,)])
+    for earlier, folder in [(source, target), (target, tmp_path / "later")]:
+        store = open_store(spark, earlier, folder)
+        store.publish(Change(append={"hotel_customer": store["hotel_customer"].limit(1)}))
+        assert spark.read.parquet(f"{folder}/data/*/*").count() == 1
+    assert Store(spark, tmp_path / "later")["hotel_customer"].count() == 4
+
+
 def test_unchanged_tables_are_read_from_the_source(spark, hotel, target):
     source = hotel(hotel_customer=[(1,)])
     open_store(spark, source, target).publish(Change(replace={"notes": pairs(spark, (1, "a"))}))
