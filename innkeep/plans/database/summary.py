@@ -63,13 +63,14 @@ def materialized_summary(spark: SparkSession, source: Source, target: Target = N
 def refresh_summary(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Refresh the stored summary for the customers and reservations that the log deletes.
 
-    A summary is stored first if there is none yet. Returns each group's `stored_count` next to
-    its `refreshed_count`, which shows how stale the summary had become.
+    A summary is stored first if there is none yet. Returns each group's `stored_count`, on the
+    tables as they are, next to its `refreshed_count` without the deleted rows.
     """
     store = open_store(spark, source, target)
+    stale = order_summary(store)
     if SUMMARY not in store.published:
-        store.publish(Change(replace={SUMMARY: order_summary(store)}))
-    stale = store[SUMMARY]
+        store.publish(Change(replace={SUMMARY: stale}))
+        stale = store[SUMMARY]
 
     remaining = {name: store[name] for name in _INPUTS}
     for table in (TABLES["hotel_customer"], TABLES["reservation"]):

@@ -12,9 +12,10 @@ from innkeep.plans.database.summary import (
     materialized_summary,
     refresh_summary,
     service_orders_filtered,
+    service_orders_summary,
 )
 from innkeep.plans.desk.deletes import cascade_delete
-from innkeep.plans.desk.inserts import record_payments
+from innkeep.plans.desk.inserts import record_payments, service_eligibility
 from innkeep.schema import TABLES
 from innkeep.sources.tables import Store
 from tests.support.compare import assert_same_rows, rows_of, run_sql, settings
@@ -30,7 +31,11 @@ def accepted_tables(folder):
     raw, tables = read_hotel(folder), {}
     for name, table in TABLES.items():
         by_key = {(name, *(row[part] for part in table.key), None)[:3]: row for row in raw[name]}
-        tables[name] = [row for key, row in by_key.items() if key in accepted]
+        tables[name] = [
+            {column: None if value == "" else value for column, value in row.items()}
+            for key, row in by_key.items()
+            if key in accepted
+        ]
     linked = {link["room_id"] for link in tables["reservation_room"]}
     for room in tables["room"]:
         if room["room_number"] in linked:
@@ -63,6 +68,26 @@ def test_a_refusal_passes_down_to_all_dependants(spark, hotel, target):
     assert Store(spark, target)["person_refused"].first().reason == "surname: required, age: range"
 
 
+def test_empty_text_is_loaded_as_null_and_white_space_stays(spark, hotel, target):
+    source = hotel(room_type=[(1, "Twin", 2, 0, 0, ""), (2, " ", 2, 0, 0, " ")])
+    rebuild_database(spark, source, target)
+    loaded = rows_of(Store(spark, target)["room_type"], "name", "description")
+    assert_same_rows(loaded, [("Twin", None), (" ", " ")])
+
+
+def test_a_row_with_a_malformed_value_is_set_aside(spark, hotel, target):
+    empty = Store(spark, hotel())
+    rows = [("1", "Breakfast", "9.5", None), ("2", "Wi-Fi", "ten", None), ("3", "Wi-Fi", "", None)]
+    export = spark.createDataFrame(rows, "service_id string, name string, price string, x string")
+    tables = {name: empty[name] for name in TABLES}
+    tables["hotel_service"] = export.withColumnRenamed("x", "required_status")
+    rebuild_database(spark, tables, target)
+    store = Store(spark, target)
+    assert rows_of(store["hotel_service"]) == [(1, "Breakfast", 10, None)]
+    refused = sorted(rows_of(store["hotel_service_refused"], "service_id", "outcome", "reason"))
+    assert refused == [(2, "unreadable", "price: ten"), (3, "invalid", "price: required")]
+
+
 def test_published_reports_show_only_the_accepted_rows(spark, sample, target, tmp_path):
     controls = {report.__name__: column for report, column in STANDING_REPORTS.items()}
     controls[SUMMARY] = "service_orders_count"
@@ -94,10 +119,20 @@ def test_refreshing_the_summary_twice_changes_nothing(spark, sample, target):
     remaining = [(name, status, count) for name, status, _, count in expected if count]
     assert len(remaining) < len(expected)
     for _ in range(2):
-        refresh_summary(spark, sample, target)
+        assert_same_rows(rows_of(refresh_summary(spark, sample, target)), expected)
         assert_same_rows(rows_of(Store(spark, target)[SUMMARY]), remaining)
 
 
+def test_a_refresh_counts_orders_added_since_the_summary_was_stored(spark, sample, target):
+    outdated = rows_of(materialized_summary(spark, sample, target))
+    service_eligibility(spark, sample, target)
+    current = rows_of(service_orders_summary(spark, target))
+    rows = rows_of(refresh_summary(spark, sample, target))
+    assert set(current) != set(outdated)
+    assert_same_rows((row[:3] for row in rows), current)
+    assert all(refreshed <= stored for *_, stored, refreshed in rows)
+
+
 def test_the_filtered_summary_is_sorted_by_name(spark, sample):
     names = [row[0] for row in rows_of(service_orders_filtered(spark, sample, prefix=""))]
     assert len(names) > 50
