@@ -5,7 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that, unlike one made from an empty list, the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema)
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,15 +7,30 @@ already partitioned, as every aggregated or pre-joined lookup table does.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.operators.frames import union_all
-from innkeep.operators.skew import constant, hot_keys, is_small, is_tiny, key_hash, reusable
+from innkeep.operators.skew import (
+    HotKeys,
+    constant,
+    hot_keys,
+    hot_keys_by_column,
+    is_small,
+    is_tiny,
+    key_hash,
+    reusable,
+)
 from innkeep.sources.scratch import materialize
 
+# A batch's entry ids are described by at most this many ranges when its history is read.
+ID_RANGES = 64
+
 
 def lookup(
     rows: DataFrame,
@@ -33,11 +48,18 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     like = rows if like is None else like
-    if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
-    if is_small(like):
-        return rows.join(F.broadcast(_matching(table, like.select(*keys))), keys, how)
-    return salted_join(rows, table, keys, how, like, drop_copies)
+    return _lookup(rows, table, keys, how, like, lambda: hot_keys(like, keys), drop_copies)
+
+
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join several tables, each on the column that names it, with at most one sampling pass."""
+    like = rows if like is None else like
+    sampled = cache(lambda: hot_keys_by_column(like, list(tables)))
+    for key, table in tables.items():
+        rows = _lookup(rows, table, [key], "left", like, lambda key=key: sampled()[key])
+    return rows
 
 
 def with_presence(
@@ -61,44 +83,71 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
 def unseen(entries: DataFrame, seen: Sequence[DataFrame]) -> DataFrame:
     """The entries whose `entry_id` is in none of the `seen` tables.
 
-    Only the entries' own range of ids is read, so a long history is mostly skipped.
+    Only the ranges of ids in which the entries lie are read, so a long history is mostly skipped
+    even when one entry comes very late.
     """
     if not seen:
         return entries
     entries = reusable(entries)
-    id_range = entries.agg(F.min("entry_id"), F.max("entry_id")).first()
     ids = union_all(table.select("entry_id") for table in seen)
-    return lookup(entries, ids.where(F.col("entry_id").between(*id_range)), "entry_id", "left_anti")
-
-
-def salted_join(
+    if not is_small(ids):
+        entry, ends = F.col("entry_id"), [F.min("entry_id"), F.max("entry_id")]
+        first, last = entries.agg(*ends).first()
+        stretch = F.width_bucket(entry, F.lit(first), F.lit(last), ID_RANGES - 1)
+        ranges = entries.groupBy(stretch).agg(*ends).collect()
+        ids = ids.where(reduce(or_, (entry.between(*row[1:]) for row in ranges), F.lit(False)))
+    return lookup(entries, ids, "entry_id", "left_anti")
+
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with any number of matches, in which a key may be hot on either side."""
+    if is_small(rows) and is_small(other):
+        return rows.join(other, list(keys))
+    hot_here, hot_there = hot_keys(rows, keys), hot_keys(other, keys)
+    rows, other, here = _salted(rows, other, keys, hot_here, "_salt")
+    other, rows, there = _salted(other, rows, keys, hot_there, "_other_salt")
+    return rows.join(other, [*keys, *here, *there]).drop(*here, *there)
+
+
+def _lookup(
     rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    like: DataFrame | None = None,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    like: DataFrame,
+    sample: Callable[[], HotKeys],
     drop_copies: bool = False,
 ) -> DataFrame:
-    """Join, spreading the `rows` of each hot key over many tasks and copying its matches.
+    if is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if is_small(like):
+        return rows.join(F.broadcast(_matching(table, like.select(*keys))), keys, how)
+    hot = sample()
+    rows = rows.distinct() if hot and drop_copies else rows
+    rows, table, salts = _salted(rows, table, keys, hot, "_salt")
+    return rows.join(table, [*keys, *salts], how).drop(*salts)
+
+
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Spread the `rows` of each hot key and copy its matches. Also returns what to join on.
 
     A key gets one salt for each time it was sampled, so the copies never outnumber the sample.
     The salt is a hash of the row, so a retried task sends each row to the same place.
     """
-    like = rows if like is None else like
-    hot = {} if is_small(like) and is_small(other) else hot_keys(like, keys)
     if not hot:
-        return rows.join(other, list(keys), how)
+        return rows, other, []
     salts_by_key = F.map_from_arrays(
         constant(list(hot), "array<bigint>"),
         constant([len(sampled) for sampled in hot.values()], "array<int>"),
     )
     key = key_hash(keys)
     salts = F.when(key.isin(list(hot)), salts_by_key[key]).otherwise(1)
-    # Texts are left out of the hash, so that the scan need not read those that go unused.
-    row_hash = F.hash(key, *(name for name, kind in rows.dtypes if kind != "string"))
-    salted = (rows.distinct() if drop_copies else rows).withColumn("_salt", F.pmod(row_hash, salts))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # Texts and lists are left out of the hash, so that the scan need not read unused ones.
+    fixed = (name for name, kind in rows.dtypes if not re.search("string|array<|map<|variant", kind))
+    spread = rows.withColumn(salt, F.pmod(F.hash(key, *fixed), salts))
+    return spread, other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))), [salt]
 
 
 def _matching(table: DataFrame, few_keys: DataFrame) -> DataFrame:

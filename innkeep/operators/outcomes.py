@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.rules import listing, status_mismatch
 from innkeep.operators.frames import union_all
-from innkeep.operators.joins import lookup, with_presence
+from innkeep.operators.joins import lookup, lookup_each, with_presence
 from innkeep.operators.ordered import position, running
 from innkeep.schema import START, TABLES, Table
 from innkeep.sources.tables import Tables
@@ -81,14 +81,15 @@ def check_parents(
     if not table.foreign_keys:
         return rows
     is_order = table.name == "service_customer"
-    joined = rows
-    for key in table.foreign_keys:
-        parent = parents[key.parent].select(
+    wanted = {
+        key.name: parents[key.parent].select(
             F.col(TABLES[key.parent].id).alias(key.name),
             F.lit(True).alias(f"has_{key.parent}"),
             *([_ELIGIBILITY[key.parent]] if is_order else []),
         )
-        joined = lookup(joined, parent, key.name, like=rows if like is None else like)
+        for key in table.foreign_keys
+    }
+    joined = lookup_each(rows, wanted, like)
     missing = listing(
         (f"{key.name}: not in {key.parent}", F.col(f"has_{key.parent}").isNull())
         for key in table.foreign_keys

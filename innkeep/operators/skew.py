@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ MAX_SAMPLES = 32_768
 # Drawn this often, a key fills about half of an average shuffle partition on its own.
 HOT_SAMPLES = 8
 
+HotKeys = dict[int, list[list[int]]]
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before adaptive execution merges any."""
@@ -57,24 +59,36 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], positions: Sequence[Column] = ()
-) -> dict[int, list[list[int]]]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], positions: Sequence[Column] = ()) -> HotKeys:
     """Sample the rows, and return the sampled `positions` of each hot key by its `key_hash`.
 
     One row is drawn from each of a fixed number of random buckets, which takes a single pass
     and no row count. The sample only decides how work is divided, never a result.
     """
+    return _hot(_sample(rows, [key_hash(keys), *positions]))
+
+
+def hot_keys_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
+    """The `hot_keys` of each of several columns, from one pass over the rows."""
+    sample = _sample(rows, [key_hash([column]) for column in columns])
+    return {column: _hot([row[i]] for row in sample) for i, column in enumerate(columns)}
+
+
+def _sample(rows: DataFrame, columns: Sequence[Column]) -> list[Sequence[int]]:
     wanted = SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     buckets = min(max(wanted, MIN_SAMPLES), MAX_SAMPLES)
-    values = {f"value_{i}": value for i, value in enumerate([key_hash(keys), *positions])}
+    values = {f"value_{i}": value for i, value in enumerate(columns)}
     drawn = rows.select(
         F.rand(seed=0).alias("draw"), *(value.alias(name) for name, value in values.items())
     )
     sample = drawn.groupBy(F.floor(F.col("draw") * buckets)).agg(
         *(F.min_by(name, "draw") for name in values)
     )
+    return [row[1:] for row in sample.collect()]
+
+
+def _hot(sample: Iterable[Sequence[int]]) -> HotKeys:
     by_key = defaultdict(list)
-    for _, key, *position in sample.collect():
+    for key, *position in sample:
         by_key[key].append(position)
     return {key: sampled for key, sampled in by_key.items() if len(sampled) >= HOT_SAMPLES}

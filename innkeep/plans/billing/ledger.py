@@ -27,7 +27,7 @@ def _run_accounts(
     join. Postings without an account are left out.
     """
     lines = running(
-        union_all([postings, accounts.selectExpr("customer_id", "credit AS opening")]),
+        reusable(union_all([postings, accounts.selectExpr("customer_id", "credit AS opening")])),
         ["customer_id"],
         [F.coalesce(part.cast("bigint"), F.lit(START)) for part in order],
         credit=highest(F.col("opening")),

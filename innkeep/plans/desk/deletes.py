@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
 from innkeep.operators import outcomes
-from innkeep.operators.frames import union_all
-from innkeep.operators.joins import lookup, with_presence
+from innkeep.operators.frames import no_rows, union_all
+from innkeep.operators.joins import lookup, lookup_each, with_presence
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.steps import Step, run_steps, undecided
 from innkeep.plans.views import key_pair
@@ -25,12 +25,14 @@ _CASCADES = [
     (key.parent, table.name) for table in TABLES.values() for key in table.fields if key.cascades
 ]
 _CASCADING_PARENTS = sorted({parent for parent, _ in _CASCADES})
+_REMOVED_ROWS = "table_name string, key1 bigint, key2 bigint, requested boolean"
 
 
 def decide_cascade(store: Store, entries: DataFrame) -> tuple[DataFrame, Change]:
-    """Split each affected table into kept and removed rows, one generation after another."""
+    """Split each table that a delete reaches into kept and removed rows, parents first."""
     kept: dict[str, Staged] = {}
     removed: dict[str, DataFrame] = {}
+    named = {row.entity for row in entries.select("entity").distinct().collect()}
 
     def requests(name: str) -> DataFrame:
         return entries.where(F.col("entity") == name).select("entry_id", *logged_key(TABLES[name]))
@@ -38,23 +40,26 @@ def decide_cascade(store: Store, entries: DataFrame) -> tuple[DataFrame, Change]
     def split(name: str) -> None:
         table, stored = TABLES[name], store[name]
         rows = stored.withColumn("requested", F.lit(False))
-        if name in _CASCADING_PARENTS:
+        if name in named:
             rows = with_presence(stored, requests(name).select(table.id).distinct(), "requested")
-        goes = F.col("requested")
-        for key in (key for key in table.fields if key.cascades):
-            gone = removed[key.parent].select(F.col(TABLES[key.parent].id).alias(key.name))
-            rows = with_presence(rows, gone, f"lost_{key.parent}", like=stored)
-            goes |= F.col(f"lost_{key.parent}")
-        kept[name], rest = store.stage(name, rows, keep=~goes)
-        removed[name] = rest.rows
-
-    affected = {name for cascade in _CASCADES for name in cascade}
+        gone = {
+            key.name: removed[key.parent].selectExpr(
+                f"{TABLES[key.parent].id} AS {key.name}", f"true AS lost_{key.name}"
+            )
+            for key in table.fields
+            if key.cascades and key.parent in removed
+        }
+        if gone or name in named:
+            goes = F.coalesce(*(f"lost_{key}" for key in gone), "requested")
+            staying, rest = store.stage(name, lookup_each(rows, gone, stored), keep=~goes)
+            if rest.rows.inputFiles():
+                kept[name], removed[name] = staying, rest.rows
+
     for generation in GENERATIONS:
-        concurrently(store.spark, split, [name for name in generation if name in affected])
+        concurrently(store.spark, split, generation)
 
-    listing = union_all(
-        rows.select(*key_pair(TABLES[name]), "requested") for name, rows in sorted(removed.items())
-    ).distinct()
+    listed = (rows.select(*key_pair(TABLES[name]), "requested") for name, rows in removed.items())
+    listing = union_all([no_rows(store.spark, _REMOVED_ROWS), *listed]).distinct()
     asked = union_all(
         requests(name).select("entry_id", *key_pair(TABLES[name])) for name in _CASCADING_PARENTS
     )
@@ -112,8 +117,9 @@ def cascade_delete(spark: SparkSession, source: Source, target: Target = None) -
     """Delete customers, staff, services, rooms and reservations with all that depends on them.
 
     A customer takes along payments, orders and reservations, and those their room links. An id
-    that is not stored removes nothing. The nine tables are published as one change. Returns each
-    distinct removed row by table and key, with `requested` false if it went with a parent.
+    that is not stored removes nothing. The tables that lose rows are published as one change.
+    Returns each distinct removed row by table and key, with `requested` false if it went with a
+    parent.
     """
     return run_steps(spark, source, target, CASCADE)["removed_rows"]
 

@@ -23,13 +23,18 @@ from innkeep.sources.tables import Change, Source, Store, Target, open_store
 
 @dataclass(frozen=True)
 class StreamJob:
-    """`transform` shapes the stream of `table`, and `apply` turns each batch into a change."""
+    """`transform` shapes the stream of `table`, and `apply` turns each batch into a change.
+
+    Spark remembers the names of files for `max_file_age`, and passes over any file that is dated
+    that much before the newest. Shorten it where files are dated by their arrival.
+    """
 
     name: str
     table: str
     transform: Callable[[DataFrame], DataFrame]
     apply: Callable[[Store, DataFrame], Change]
     output_mode: str = "append"
+    max_file_age: str = "36500d"
 
     def start(
         self, store: Store, files_per_batch: int | None = None, every: str | None = None
@@ -39,7 +44,7 @@ class StreamJob:
         # A rebuilt database has forgotten what the stream did, so the stream must start afresh.
         checkpoint = f"{store.folder}/_streams/{self.name}-{store.marks.get('rebuilt', 0)}"
         return (
-            self.transform(_read_stream(store, self.table, files_per_batch))
+            self.transform(_read_stream(store, self.table, files_per_batch, self.max_file_age))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(partial(self._publish, store))
             .option("checkpointLocation", checkpoint)
@@ -67,7 +72,7 @@ class StreamJob:
                 store.publish(self.apply(store, batch) | Change(marks={self.name: batch_id}))
 
 
-def _read_stream(store: Store, table: str, files_per_batch: int | None) -> DataFrame:
+def _read_stream(store: Store, table: str, files_per_batch: int | None, age: str) -> DataFrame:
     path = store.plain_path(table)
     if Location(store.spark, path).is_file():
         # A file source wants a directory or a pattern; this pattern matches just the one file.
@@ -75,5 +80,4 @@ def _read_stream(store: Store, table: str, files_per_batch: int | None) -> DataF
     reader = store.spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark passes over files that are a week older than the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return reader.option("maxFileAge", age).parquet(path)
