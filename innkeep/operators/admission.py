@@ -9,6 +9,10 @@ that nothing still undecided can block. The grants then strike off what they blo
 pass takes the rest. Requests for the same room and dates are aggregated to one *queue* before the
 walk, so a room's share is bounded by the calendar however popular the room is.
 
+Passes go on only while they halve a large backlog, so together they read it at most twice. What
+is left are chains of requests that depend on each other. Those that share no room-day and no twin,
+directly or through others, are independent, and are walked side by side.
+
 Holds last `since` one entry `until` another, so the same operator serves a log with deletes.
 """
 
@@ -23,15 +27,14 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.periods import BLOCK_BITS, cells_around, covering_cells, touches
 from innkeep.operators.calendar import day_span
+from innkeep.operators.components import connected_components
 from innkeep.operators.frames import union_all
+from innkeep.operators.joins import lookup
 from innkeep.operators.ordered import highest, running
-from innkeep.operators.skew import reusable
+from innkeep.operators.skew import reusable, shuffle_partitions
 from innkeep.schema import NEVER, START
 from innkeep.sources.scratch import materialize
 
-# The most requests that a pass may take strictly one by one, in one task.
-SERIAL_REQUESTS = 100_000
-
 # What blocks a request; NOTHING marks one that was granted. Where several apply, the lowest counts.
 NOTHING, ROOM, TWIN = range(3)
 
@@ -53,46 +56,50 @@ class Holds:
 
 
 def blocked_requests(
-    requests: DataFrame, existing: Holds, serial_requests: int = SERIAL_REQUESTS
+    requests: DataFrame, existing: Holds, known: DataFrame | None = None
 ) -> DataFrame:
     """The `entry_id` of each blocked request, and whether it is `blocked_by` ROOM or TWIN.
 
     Requests have `entry_id`, `room_number`, `customer_id`, `arrival` and `departure`. One that is
     `valid` and not blocked is granted, and then holds its room until the entry `room_until` and
-    its customer's dates until `stay_until`.
+    its customer's dates until `stay_until`. `known` is what `held_against` found in other holds.
     """
     span = day_span(requests)
     needs = _needed_cells(*span)
     contenders = requests.select(*_REQUEST, "valid")
     findings = _blocked(contenders, needs, _within(existing, *span))
-    blocked, left_before, serial = [], None, False
+    findings = findings if known is None else findings.union(known)
+    blocked, backlog = [], []
     while True:
         assessed = materialize(contenders.join(_by_entry(findings), "entry_id", "left"))
         blocked.append(assessed.where(F.col("blocked_by") != NOTHING))
         contenders = _still_contending(assessed)
         undecided = contenders.where("valid")
-        left = undecided.count()
-        if left == 0:
+        backlog.append(undecided.count())
+        if not _is_worth_a_pass(backlog, shuffle_partitions(requests.sparkSession)):
             break
-
-        # A serial pass finishes a small rest. It also cuts through a long chain of twins, of which
-        # a parallel pass settles only a link or two.
-        if left_before is not None:
-            is_stuck = not serial and left_before - left < serial_requests
-            serial = left <= serial_requests or is_stuck
-        if serial:
-            grants = _grant_earliest(undecided, needs, serial_requests)
-        else:
-            grants = _grant_safe(undecided, needs)
+        grants = _grant_safe(undecided, needs)
         findings = _blocked(contenders, needs, _holds_of(grants))
-        if serial and left <= serial_requests:
-            blocked.append(findings)
-            break
         findings = findings.union(grants.select("entry_id", F.lit(NOTHING)))
-        left_before = left
+    if backlog[-1]:
+        chains = in_chains(undecided, needs)
+        grants = materialize(chains.mapInArrow(_walk_chains, chains.schema).select(*_REQUEST))
+        blocked.append(_blocked(contenders, needs, _holds_of(grants)))
     return _by_entry(union_all(blocked))
 
 
+def held_against(requests: DataFrame, holds: Holds) -> DataFrame:
+    """The requests that these holds block, whatever becomes of the other requests."""
+    span = day_span(requests)
+    return _by_entry(_blocked(requests, _needed_cells(*span), _within(holds, *span)))
+
+
+def _is_worth_a_pass(backlog: list[int], tasks: int) -> bool:
+    """Whether the backlog is still halving, and is at least one task's share of what it was."""
+    *earlier, left = backlog
+    return left > 0 and left * tasks >= backlog[0] and all(2 * left <= more for more in earlier)
+
+
 def _needed_cells(first: Column, last: Column) -> Column:
     """The cells of a request's two days. Blocks matter only if the span of all requests has one."""
     days, blocks = zip(*(cells_around(F.col(end)) for end in _DATES))
@@ -136,7 +143,7 @@ def _blocked(requests: DataFrame, needs: Column, holds: Holds) -> DataFrame:
     needed = resources(requests, needs, requests, "entry_id")
     is_hold = F.col("until").isNotNull()
     timeline = running(
-        union_all([*needed, *held]),
+        reusable(union_all([*needed, *held])),
         _RESOURCE,
         ["entry_id", is_hold],
         held_until=highest(F.col("until")),
@@ -204,21 +211,33 @@ def _walk_rooms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 
-def _grant_earliest(undecided: DataFrame, needs: Column, count: int) -> DataFrame:
-    """The grants among the `count` earliest requests, which depend on none of the later ones."""
-    earliest = undecided.orderBy("entry_id").limit(count)
-    earliest = earliest.withColumns({"needs": needs, "covers": _covered_cells()})
-    return materialize(earliest.mapInArrow(_walk_in_order, earliest.schema).select(*_REQUEST))
+def in_chains(requests: DataFrame, needs: Column) -> DataFrame:
+    """Deal the requests out by `chain`, and sort each chain by entry.
+
+    Twins and cells are the nodes that a request ties together. They are named by hashes, and
+    should two collide, their chains are merely walked as one.
+    """
+    twin = F.xxhash64("customer_id", *_DATES)
+    rows = requests.withColumns({"needs": needs, "covers": _covered_cells(), "node": twin})
+    cells = rows.withColumn("cell", F.explode(F.array_union("needs", "covers")))
+    chains = connected_components(cells.selectExpr("node AS a", "xxhash64(room_number, cell) AS b"))
+    return (
+        lookup(rows, chains.withColumnRenamed("component", "chain"), "node")
+        .repartition("chain")
+        .sortWithinPartitions("chain", "entry_id")
+    )
 
 
-def _walk_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = ["entry_id", "room_number", "needs", "covers", "room_until", "stay_until"]
+def _walk_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = ["chain", "entry_id", "room_number", "needs", "covers", "room_until", "stay_until"]
     columns += ["customer_id", *_DATES]
-    held_until: dict[tuple, int] = {}
+    current, held_until = None, {}
     for batch in batches:
         keep = []
         for row in zip(*(batch[name].to_pylist() for name in columns)):
-            (entry, room, needs, covers, room_until, stay_until), twin = row[:6], row[6:]
+            (chain, entry, room, needs, covers, room_until, stay_until), twin = row[:7], row[7:]
+            if chain != current:
+                current, held_until = chain, {}
             resources = [twin, *((room, cell) for cell in needs)]
             keep.append(all(held_until.get(resource, START) <= entry for resource in resources))
             if keep[-1]:

@@ -16,13 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.money import CENTS, TENTHS, WHOLE, dollars_with_status, or_zero
+from innkeep.operators import outcomes
+from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup
+from innkeep.operators.ordered import running, total
 from innkeep.operators.skew import reusable
 from innkeep.plans.views import guests, orders
+from innkeep.schema import NEVER
 from innkeep.sources.log import entries, is_entry
+from innkeep.sources.scratch import materialize
 from innkeep.sources.tables import Change, Source, Tables, Target, open_store, open_tables
 
 AMOUNTS = ["total_due", "total_paid", "balance"]
+_SUMS = ("stays", "stay_total", "orders", "order_total", "paid")
 
 # The wording of a statement's three lines, in the order of AMOUNTS.
 STATEMENT_PHRASES = ("have total orders on", "paid", "have to pay")
@@ -62,31 +68,60 @@ def with_balance(accounts: DataFrame, tables: Tables) -> DataFrame:
     return summed.select(*accounts.columns, *balance_columns(amount_due(), or_zero("paid")))
 
 
+def answer_as_of(enquiries: DataFrame, postings: DataFrame) -> DataFrame:
+    """Decide balance enquiries, each with the AMOUNTS as they stand at its own entry.
+
+    An enquiry has `entry_id`, `customer_id` and whether that person `is_known`. A posting adds to
+    some of the sums of a `customer_id`, `since` one entry `until` another.
+    """
+    asked = enquiries.select("customer_id").distinct()
+    steps = (
+        postings.where("since < until")
+        .selectExpr("*", "stack(2, since, 1, until, -1) AS (entry_id, sign)")
+        .where(F.col("entry_id") < NEVER)
+        .groupBy("customer_id", "entry_id")
+        .agg(*(F.sum(F.col(name) * F.col("sign")).alias(f"{name}_step") for name in _SUMS))
+    )
+    sequence = materialize(union_all([enquiries, lookup(steps, asked, "customer_id", "left_semi")]))
+    sums = {name: total(F.col(f"{name}_step")) for name in _SUMS}
+    standing = running(sequence, ["customer_id"], ["entry_id"], **sums)
+
+    is_known = F.col("is_known")
+    amounts = balance_columns(F.when(is_known, amount_due()), F.when(is_known, or_zero("paid")))
+    answers = outcomes.begin(standing.where(is_known.isNotNull()).select("*", *amounts))
+    answers = outcomes.refuse(answers, "unknown_person", F.when(~is_known, "no such person"))
+    return outcomes.accept_rest(answers, "answered")
+
+
+def statement_lines() -> Column:
+    """The lines of a statement as an array, from the columns `name`, `surname` and the AMOUNTS."""
+    opening = [F.lit("Customer "), "name", F.lit(" "), "surname"]
+    lines = (
+        F.concat_ws("", *opening, F.lit(f" {phrase}: $"), F.col(amount).cast(WHOLE).cast("string"))
+        for phrase, amount in zip(STATEMENT_PHRASES, AMOUNTS)
+    )
+    return F.array(*lines)
+
+
 def customer_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Every guest's amount due, amount paid and balance by the reception's billing rule."""
     tables = open_tables(spark, source)
     return with_balance(guests(tables).select("customer_id", "name", "surname"), tables)
 
 
-def balance_statement(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Write every guest's balance as three lines of text, as the table `balance_statement`."""
+def balance_statement(
+    spark: SparkSession, source: Source, target: Target = None, customer_id: int | None = None
+) -> DataFrame:
+    """Write every guest's balance as three lines of text, as the table `balance_statement`.
+
+    With a `customer_id`, only that guest's rows are read, and only that statement is written.
+    """
     store = open_store(spark, source, target)
-    addressee = ["name", F.lit(" "), "surname"]
-    lines = [
-        F.concat_ws(
-            "",
-            F.lit("Customer "),
-            *addressee,
-            F.lit(f" {phrase}: $"),
-            F.col(amount).cast(WHOLE).cast("string"),
-        )
-        for phrase, amount in zip(STATEMENT_PHRASES, AMOUNTS)
-    ]
-    statements = (
-        customer_balance(spark, store)
-        .select("customer_id", F.posexplode(F.array(*lines)).alias("line_no", "text"))
-        .withColumn("line_no", F.col("line_no") + 1)
-    )
+    balances = customer_balance(spark, store)
+    if customer_id is not None:
+        balances = balances.where(F.col("customer_id") == customer_id)
+    lines = balances.select("customer_id", F.posexplode(statement_lines()).alias("line_no", "text"))
+    statements = lines.withColumn("line_no", F.col("line_no") + 1)
     store.publish(Change(replace={"balance_statement": statements}))
     return store["balance_statement"]
 

@@ -36,7 +36,7 @@ from innkeep.sources.tables import Change, Source, Store, Tables, Target
 _RESERVATION = TABLES["reservation"]
 
 
-def assess_requests(requests: DataFrame, holds: Holds) -> DataFrame:
+def assess_requests(requests: DataFrame, holds: Holds, known: DataFrame | None = None) -> DataFrame:
     """Add `outcome`, `reason` and `total` to materialized requests.
 
     Besides what `blocked_requests` needs, each request brings the state of its room (`has_room`,
@@ -49,7 +49,7 @@ def assess_requests(requests: DataFrame, holds: Holds) -> DataFrame:
     rows = outcomes.refuse(rows, "ignored", F.when(~is_flagged(), "the room's flag is not set"))
 
     contenders = rows.where(outcomes.is_open()).withColumn("valid", _faults().isNull())
-    rows = rows.join(blocked_requests(contenders, holds), "entry_id", "left")
+    rows = rows.join(blocked_requests(contenders, holds, known), "entry_id", "left")
     blocked_by = F.col("blocked_by")
     rows = outcomes.refuse(rows, "conflict", F.when(blocked_by == ROOM, "the room is taken"))
     rows = outcomes.refuse(rows, "invalid_row", _faults())
@@ -71,11 +71,6 @@ def _faults() -> Column:
     )
 
 
-def storable_total() -> Column:
-    """A booking's total as money. Beyond 18 digits it is null, and only its decision keeps it."""
-    return F.col("total").try_cast(_RESERVATION["total"].type)
-
-
 def last_used_id(tables: Tables) -> int:
     """The highest reservation id, even of an orphaned link, whose room no new stay may inherit."""
     ids = union_all([tables["reservation"], tables["reservation_room"]])
@@ -83,19 +78,27 @@ def last_used_id(tables: Tables) -> int:
 
 
 def decide_bookings(
-    tables: Tables, entries: DataFrame, last_id: int | None = None
+    tables: Tables, entries: DataFrame, last_id: int | None = None, links: DataFrame | None = None
 ) -> tuple[DataFrame, Change]:
     """Assess a batch of requests against the tables, and give the reservations and links to add.
 
     `entries` has `entry_id`, `person_id`, `room_number`, `arrival`, `departure` and
-    `people_amount`. New ids follow `last_id`, by default the highest stored.
+    `people_amount`. New ids follow `last_id`, by default the highest stored. `links` are room
+    links that come about between the requests: from the entry `since`, each holds its `room_number`
+    from `arrival` to `departure`, and sets the room's flag if it `flags`.
     """
     asked = entries.withColumnRenamed("person_id", "customer_id")
     types = tables["room_type"].selectExpr("type_id AS room_type_id", "capacity")
     rooms = lookup(tables["room"], types, "room_type_id", "inner")
     rooms = rooms.selectExpr("room_number", "capacity", "is_reserved", "cost", "true AS has_room")
+    if links is not None:
+        flagged = links.where("flags").groupBy("room_number").agg(F.min("since").alias("flagged"))
+        rooms = rooms.join(flagged, "room_number", "left")
     customers = tables["hotel_customer"].select("customer_id")
     requests = with_presence(lookup(asked, rooms, "room_number"), customers, "has_customer", asked)
+    if links is not None:
+        flag = F.when(F.col("flagged") < F.col("entry_id"), 1).otherwise(F.col("is_reserved"))
+        requests = requests.withColumn("is_reserved", flag)
     requests = requests.withColumns(
         {
             "has_room": F.col("has_room").isNotNull(),
@@ -104,25 +107,27 @@ def decide_bookings(
         }
     )
     requests = materialize(requests)
-    assessed = assess_requests(requests, _stored_holds(tables, requests))
+    assessed = assess_requests(requests, _holds(tables, requests, links))
     assessed = materialize(assessed.select(*asked.columns, "outcome", "reason", "total"))
     if last_id is None:
         last_id = outcomes.highest_key(tables["reservation"], _RESERVATION)
     decisions = reusable(outcomes.number_accepted(assessed, "reservation_id", last_id))
 
     accepted = decisions.where(outcomes.is_accepted())
-    links = accepted.select("reservation_id", F.col("room_number").alias("room_id"))
-    stays = accepted.withColumn("total", storable_total()).select(*_RESERVATION.columns)
-    return decisions, Change(append={"reservation": stays, "reservation_room": links})
+    booked = accepted.select("reservation_id", F.col("room_number").alias("room_id"))
+    stays = accepted.select(*_RESERVATION.columns)
+    return decisions, Change(append={"reservation": stays, "reservation_room": booked})
 
 
-def _stored_holds(tables: Tables, requests: DataFrame) -> Holds:
+def _holds(tables: Tables, requests: DataFrame, new_links: DataFrame | None) -> Holds:
     stored = tables["reservation"]
     links = narrowed(tables["reservation_room"], requests.selectExpr("room_number AS room_id"))
     stays = room_stays({"reservation": stored, "reservation_room": links}, in_order())
+    stays = stays.withColumn("since", F.lit(START))
+    stays = stays if new_links is None else union_all([stays, new_links])
     twins = narrowed(stored, requests.select("customer_id", "arrival", "departure"))
-    always = {"since": F.lit(START), "until": F.lit(NEVER)}
-    return Holds(stays.withColumns(always), twins.withColumns(always))
+    twins = twins.withColumn("since", F.lit(START))
+    return Holds(*(rows.withColumn("until", F.lit(NEVER)) for rows in (stays, twins)))
 
 
 BOOK = Step("book", [("book", None)], BOOKING_COLUMNS, decide_bookings)
@@ -141,7 +146,8 @@ def create_reservations(spark: SparkSession, source: Source, target: Target = No
     """Admit, price and number the log's booking requests, first come first served.
 
     The accepted stays and their room links are published as one change. Returns each request's
-    outcome and, if accepted, its new `reservation_id` and `total`.
+    outcome and, if accepted, its new `reservation_id` and `total`. The published `reservation`
+    has 38 digits for its totals, so that none is too large.
     """
     decisions = run_steps(spark, source, target, BOOK)[BOOK.decisions]
     return decisions.select("entry_id", "outcome", "reservation_id", "total")

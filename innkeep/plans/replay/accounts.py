@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.functions.money import or_zero
 from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup
 from innkeep.operators.moves import link_history
-from innkeep.operators.ordered import highest, running, total
+from innkeep.operators.ordered import highest, running
 from innkeep.operators.skew import reusable
-from innkeep.plans.billing.balances import amount_due, balance_columns
+from innkeep.plans.billing.balances import answer_as_of
 from innkeep.plans.desk import screening
 from innkeep.plans.desk.relinking import decide_moves
 from innkeep.plans.replay.timelines import (
@@ -32,8 +31,6 @@ from innkeep.plans.replay.timelines import (
 from innkeep.schema import NEVER, START, TABLES
 from innkeep.sources.scratch import materialize
 
-_SUMS = ("stays", "stay_total", "orders", "order_total", "paid")
-
 
 def replay_payments(segment: Segment, customers: Versions) -> DataFrame:
     """Replay `payment`, and return the postings of `paid` amounts."""
@@ -144,21 +141,4 @@ def answer_enquiries(segment: Segment, persons: Lifespans, postings: DataFrame)
     enquiries = segment.entries("balance").selectExpr("entry_id", "person_id AS customer_id")
     enquiries = persons.at(enquiries, "customer_id")
     enquiries = enquiries.select("entry_id", "customer_id", alive("person").alias("is_known"))
-
-    asked = enquiries.select("customer_id").distinct()
-    steps = (
-        postings.where("since < until")
-        .selectExpr("*", "stack(2, since, 1, until, -1) AS (entry_id, sign)")
-        .where(F.col("entry_id") < NEVER)
-        .groupBy("customer_id", "entry_id")
-        .agg(*(F.sum(F.col(name) * F.col("sign")).alias(f"{name}_step") for name in _SUMS))
-    )
-    sequence = materialize(union_all([enquiries, lookup(steps, asked, "customer_id", "left_semi")]))
-    sums = {name: total(F.col(f"{name}_step")) for name in _SUMS}
-    standing = running(sequence, ["customer_id"], ["entry_id"], **sums)
-
-    is_known = F.col("is_known")
-    amounts = balance_columns(F.when(is_known, amount_due()), F.when(is_known, or_zero("paid")))
-    answers = outcomes.begin(standing.where(is_known.isNotNull()).select("*", *amounts))
-    answers = outcomes.refuse(answers, "unknown_person", F.when(~is_known, "no such person"))
-    segment.decisions.append(outcomes.accept_rest(answers, "answered"))
+    segment.decisions.append(answer_as_of(enquiries, postings))

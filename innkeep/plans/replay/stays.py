@@ -3,25 +3,29 @@
 An entry may name a reservation that the same segment creates. Which stay gets that id depends on
 all earlier bookings, and those may depend on such entries in turn. So the new stays that entries
 name are *assumed*, at first to be none, and the segment is worked out until the assumption holds.
-Effects only reach forward, so each attempt gets a longer stretch of the log right. A log that
-names only stored reservations takes a single attempt.
+A log that names only stored reservations takes a single attempt.
+
+No assumption touches the stored reservations, so they are followed once, beforehand. Effects only
+reach forward, so an attempt is right up to its first wrong assumption; that stretch is kept, and
+the next attempt admits only the requests after it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.operators import outcomes
-from innkeep.operators.admission import Holds
-from innkeep.operators.frames import same_rows, union_all
+from innkeep.operators.admission import Holds, held_against
+from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup, with_presence
 from innkeep.operators.moves import link_history
-from innkeep.operators.ordered import as_of
+from innkeep.operators.ordered import Running, as_of, highest, position, running
 from innkeep.operators.skew import reusable
-from innkeep.plans.desk.booking import assess_requests, storable_total
+from innkeep.plans.desk.booking import assess_requests
 from innkeep.plans.desk.relinking import decide_moves
 from innkeep.plans.replay.timelines import (
     LIFE,
@@ -45,30 +49,20 @@ _NEW_STAY = [*_RESERVATION.columns, "entry_id", "customer_until", "booked_room"]
 
 
 @dataclass(frozen=True)
-class _Inputs:
-    """What no assumption changes: stored rows with their ends, and entries with their parents."""
-
-    stored_stays: DataFrame
-    stored_links: DataFrame
-    inserts: DataFrame
-    requests: DataFrame
-    link_steps: DataFrame
+class _Course:
+    """What becomes of some stays, the stored or the assumed ones, through the entries about them.
 
-
-@dataclass(frozen=True)
-class _Attempt:
-    """What follows from the `assumed` new stays, before any booking is assessed.
-
-    `stays` are the stored and the assumed ones, and `spans` says when each of their links held its
-    room. `deletes` and `link_steps` are decided.
+    `spans` says when each link of the `stays` held its room. `deletes` and `link_steps` are decided.
     """
 
-    assumed: DataFrame
     stays: Lifespans
     spans: DataFrame
     deletes: DataFrame
     link_steps: DataFrame
 
+    def holds(self) -> Holds:
+        return Holds(self.spans, self.stays.rows.withColumnRenamed("born", "since"))
+
     def flaggings(self) -> DataFrame:
         """The entries that set the flag of a `room_number` by linking it."""
         return self.link_steps.where("applied").selectExpr("new_item.id AS room_number", "entry_id")
@@ -78,31 +72,47 @@ def replay_stays(
     segment: Segment, customers: Versions, rooms: Versions, types: Lifespans
 ) -> DataFrame:
     """Replay `reservation`, `reservation_room` and the flags. Returns the postings of `stays`."""
-    inputs = _Inputs(
-        *side_by_side(
-            segment.spark,
-            lambda: with_end(segment.tables["reservation"], customers, "customer_id", "until"),
-            lambda: _stored_links(segment, rooms),
-            lambda: _inserts(segment, customers),
-            lambda: _requests(segment, customers, rooms, types),
-            lambda: _link_steps(segment, rooms),
-        )
+    stored_stays, links, inserts, requests, link_steps = side_by_side(
+        segment.spark,
+        lambda: with_end(segment.tables["reservation"], customers, "customer_id", "until"),
+        lambda: _stored_links(segment, rooms),
+        lambda: _inserts(segment, customers),
+        lambda: _requests(segment, customers, rooms, types),
+        lambda: _link_steps(segment, rooms),
     )
-    is_new = F.col("reservation_id") > segment.last_keys["reservation"]
-    named = segment.log.where(is_new).select("reservation_id").distinct()
-
-    unnumbered = inputs.inserts.withColumn("reservation_id", F.lit(None).cast("bigint"))
+    last_id, deletes = segment.last_keys["reservation"], segment.deletes("reservation")
+    is_new = (F.col("reservation_id") > last_id).eqNullSafe(True)
+    stored_stays = stored_stays.withColumn("born", F.lit(START))
+    stored = _follow(stored_stays, links, deletes.where(~is_new), link_steps.where(~is_new))
+    known = materialize(held_against(requests, stored.holds()))
+    mentions = segment.log.where(is_new).groupBy("reservation_id")
+    mentions = materialize(mentions.agg(F.min("entry_id").alias("entry_id")))
+
+    unnumbered = inserts.withColumn("reservation_id", F.lit(None).cast("bigint"))
     assumed = unnumbered.select(*_NEW_STAY).where(F.lit(False))
-    while True:
-        attempt = _attempt(segment, inputs, assumed)
-        created = segment.issue_keys("reservation", _assess_new_stays(inputs, attempt))
+    kept, proven = inserts, START
+    for attempt in count(1):
+        new = _follow_new(assumed, deletes.where(is_new), link_steps.where(is_new))
+        flaggings = stored.flaggings().union(new.flaggings())
+        pending = _with_flags(requests.where(F.col("entry_id") > proven), flaggings)
+        created = segment.issue_keys("reservation", _admit(pending, kept, assumed, new, known))
         new_stays = created.where(outcomes.is_accepted()).select(*_NEW_STAY)
-        found = new_stays.join(named, "reservation_id", "left_semi")
-        if same_rows(assumed, found, ["reservation_id", "entry_id"]):
-            segment.decisions.extend([attempt.deletes, attempt.link_steps, created])
-            return _conclude(segment, rooms, attempt, new_stays)
+        found = new_stays.join(mentions, "reservation_id", "left_semi")
+        proven = _first_difference(assumed, found)
+        if proven is None:
+            break
+        kept = created.where((F.col("entry_id") <= proven) | F.col("is_direct"))
+        # A wrong hope costs an attempt, so hopes are tried ever more rarely.
+        if attempt.bit_count() == 1:
+            found = _hoped_for(created, found, mentions, proven, last_id)
         assumed = materialize(found)
 
+    for course in (stored, new):
+        segment.decisions.extend([course.deletes, course.link_steps])
+    segment.decisions.append(created)
+    unnamed = new_stays.join(assumed.select("entry_id"), "entry_id", "left_anti")
+    return _conclude(segment, rooms, [stored, new], unnamed)
+
 
 def _stored_links(segment: Segment, rooms: Versions) -> DataFrame:
     links = with_end(segment.tables["reservation_room"].distinct(), rooms, "room_id", "until")
@@ -113,7 +123,11 @@ def _stored_links(segment: Segment, rooms: Versions) -> DataFrame:
 def _inserts(segment: Segment, customers: Versions) -> DataFrame:
     rows = customers.at(segment.inserts("reservation"), "customer_id")
     return require_parents(rows, _RESERVATION.foreign_keys).withColumns(
-        {"customer_until": until("hotel_customer"), "booked_room": F.lit(None).cast(LIFE)}
+        {
+            "customer_until": until("hotel_customer"),
+            "booked_room": F.lit(None).cast(LIFE),
+            "is_direct": F.lit(True),
+        }
     )
 
 
@@ -148,7 +162,8 @@ def _link_steps(segment: Segment, rooms: Versions) -> DataFrame:
     )
     adds = segment.inserts("reservation_room").withColumn("adds", F.lit(True))
     rows = require_parents(rooms.at(union_all([adds, moves]), "room_id"), [_LINK["room_id"]])
-    return rows.withColumn("new_item", life("room_id", until("room"))).drop("room", "room_id")
+    rows = rows.withColumns({"new_item": life("room_id", until("room")), "is_entry": F.lit(True)})
+    return rows.drop("room", "room_id")
 
 
 def _lifespans(new_stays: DataFrame) -> DataFrame:
@@ -156,30 +171,31 @@ def _lifespans(new_stays: DataFrame) -> DataFrame:
     return new_stays.selectExpr(*_RESERVATION.columns, *lifetime)
 
 
-def _attempt(segment: Segment, inputs: _Inputs, assumed: DataFrame) -> _Attempt:
-    stored = inputs.stored_stays.withColumn("born", F.lit(START))
-    stays = Lifespans(_RESERVATION, stored.unionByName(_lifespans(assumed)))
-    deletes = stays.assess_deletes(segment.deletes("reservation"))
+def _follow_new(assumed: DataFrame, deletes: DataFrame, link_steps: DataFrame) -> _Course:
+    """Follow the assumed stays. They begin without links, and a booking adds its own."""
+    bookings = assumed.dropna(subset=["booked_room"]).selectExpr(
+        "entry_id", "reservation_id", "booked_room AS new_item", "true AS adds"
+    )
+    no_links = bookings.select("reservation_id", "new_item").toDF("owner", "item").limit(0)
+    return _follow(_lifespans(assumed), no_links, deletes, union_all([link_steps, bookings]))
+
+
+def _follow(rows: DataFrame, links: DataFrame, deletes: DataFrame, steps: DataFrame) -> _Course:
+    stays = Lifespans(_RESERVATION, rows)
+    deletes = stays.assess_deletes(deletes)
     deletes = outcomes.first_wins(deletes, _RESERVATION.key, outcomes.refuse_absent)
     deletes = materialize(outcomes.accept_rest(deletes, outcomes.DELETED))
     stays = Lifespans(_RESERVATION, materialize(stays.ended_by(deletes).rows))
 
-    steps = stays.at(inputs.link_steps, "reservation_id")
-    no_stay = F.when(F.col("adds") & ~alive("reservation"), "reservation_id: not in reservation")
+    steps = stays.at(steps, "reservation_id")
+    needs_stay = F.col("adds") & F.col("is_entry")
+    no_stay = F.when(needs_stay & ~alive("reservation"), "reservation_id: not in reservation")
     # A deleted reservation has no links left to move.
     owner = F.when(F.col("entry_id") < until("reservation"), F.col("reservation_id"))
     steps = outcomes.refuse(steps, "missing_parent", no_stay).withColumn("owner", owner)
-    bookings = assumed.dropna(subset=["booked_room"]).selectExpr(
-        "entry_id",
-        "reservation_id AS owner",
-        "booked_room AS new_item",
-        "true AS adds",
-        "true AS is_booking",
-    )
-    steps = union_all([steps.drop("reservation", "reservation_id"), bookings])
-    decided = decide_moves(inputs.stored_links, steps)
+    decided = decide_moves(links, steps.drop("reservation", "reservation_id"))
 
-    links = link_history(inputs.stored_links, decided).withColumnRenamed("owner", "reservation_id")
+    links = link_history(links, decided).withColumnRenamed("owner", "reservation_id")
     spans = lookup(reusable(links), stays.rows, "reservation_id").select(
         "reservation_id",
         F.col("item.id").alias("room_number"),
@@ -188,8 +204,7 @@ def _attempt(segment: Segment, inputs: _Inputs, assumed: DataFrame) -> _Attempt:
         "since",
         F.least("ended", "item.until", "until").alias("until"),
     )
-    link_steps = decided.where("is_booking IS NULL")
-    return _Attempt(assumed, stays, materialize(spans), deletes, link_steps)
+    return _Course(stays, materialize(spans), deletes, decided.where("is_entry"))
 
 
 def _flag(last_link: Column) -> Column:
@@ -198,45 +213,90 @@ def _flag(last_link: Column) -> Column:
     return F.when(last_link > last_set, 1).otherwise(F.col("is_reserved"))
 
 
-def _assess_new_stays(inputs: _Inputs, attempt: _Attempt) -> DataFrame:
-    """The assessed bookings together with the direct inserts, which share one series of ids."""
-    assumed = attempt.assumed.select("entry_id")
-    requests = as_of(inputs.requests, attempt.flaggings(), ["room_number"], "link")
-    requests = with_presence(requests, assumed, "is_assumed", like=inputs.requests)
-    # What an assumed stay holds is already in the attempt, with its true ends, so as a request it
+def _with_flags(requests: DataFrame, flaggings: DataFrame) -> DataFrame:
+    linked = as_of(requests, flaggings, ["room_number"], "link")
+    flagged = linked.withColumn("is_reserved", _flag(F.col("link.entry_id")))
+    return reusable(flagged.drop("link", "new_is_reserved"))
+
+
+def _admit(
+    requests: DataFrame, kept: DataFrame, assumed: DataFrame, new: _Course, known: DataFrame
+) -> DataFrame:
+    """Assess the requests, and return them with the `kept` direct inserts and earlier bookings."""
+    assumed = assumed.select("entry_id")
+    # What an assumed stay holds is already in its course, with its true ends, so as a request it
     # holds nothing.
     at_once = F.when(F.col("is_assumed"), F.col("entry_id"))
-    requests = requests.withColumns(
+    requests = with_presence(requests, assumed, "is_assumed").withColumns(
         {
-            "is_reserved": _flag(F.col("link.entry_id")),
             "room_until": F.least(at_once, "customer_until", "booked_room.until"),
             "stay_until": F.least(at_once, "customer_until"),
         }
-    ).drop("link", "new_is_reserved", "is_assumed")
+    )
+    standing = kept.where(~outcomes.is_refused()).join(assumed, "entry_id", "left_anti")
+    period = ["arrival", "departure", "entry_id AS since"]
+    in_rooms = standing.selectExpr(
+        "booked_room.id AS room_number", *period, "least(customer_until, booked_room.until) AS until"
+    )
+    as_twins = standing.selectExpr("customer_id", *period, "customer_until AS until")
+    holds = new.holds()
+    holds = Holds(union_all([holds.rooms, in_rooms]), union_all([holds.customers, as_twins]))
+    booked = assess_requests(materialize(requests), holds, known)
+    both = union_all([booked.withColumn("booked_total", F.col("total")), kept])
+    return materialize(both.select(*_NEW_STAY[1:], "is_direct", "booked_total", "outcome", "reason"))
+
+
+def _first_difference(assumed: DataFrame, found: DataFrame) -> int | None:
+    """The first entry whose stay or id was assumed wrongly."""
+    agreement = assumed.unionByName(found).groupBy("entry_id", "reservation_id").count()
+    return agreement.where("count = 1").agg(F.min("entry_id")).first()[0]
+
+
+def _hoped_for(
+    created: DataFrame, found: DataFrame, mentions: DataFrame, proven: int, last_id: int
+) -> DataFrame:
+    """The named stays as they would be if the desks knew what they were naming.
+
+    Where a room is booked and cancelled in turn, an attempt learns of one cancellation only. The
+    next names the id that the refused request before it would have had, and each later one is one
+    id further off. Taking those requests to be accepted settles the whole chain at once.
+    """
+
+    def in_log_order(rows: DataFrame, **measures: Running) -> DataFrame:
+        return running(reusable(rows.withColumn("log", F.lit(0))), ["log"], ["entry_id"], **measures)
+
+    rows = in_log_order(created, issued=highest(F.coalesce("reservation_id", F.lit(last_id))))
+    rows = rows.where(F.col("outcome").isin("conflict", "duplicate_stay"))
+    blocked = materialize(rows.where(F.col("entry_id") > proven))
+    rows = with_presence(blocked, found.select("booked_room").distinct(), "in_named_room")
+    rows = with_presence(rows, found.select("customer_id").distinct(), "of_named_guest", blocked)
+    hopeful = rows.where("in_named_room OR of_named_guest").select("log", "entry_id", "issued")
 
-    dates = ["customer_id", "arrival", "departure"]
-    direct = inputs.inserts.where(outcomes.is_open()).join(assumed, "entry_id", "left_anti")
-    twins = attempt.stays.rows.selectExpr(*dates, "born AS since", "until")
-    twins = twins.union(direct.select(*dates, "entry_id", "customer_until"))
-    booked = assess_requests(materialize(requests), Holds(attempt.spans, twins))
-    booked = booked.withColumns({"booked_total": F.col("total"), "total": storable_total()})
-    both = union_all([booked, inputs.inserts])
-    return materialize(both.select(*_NEW_STAY[1:], "booked_total", "outcome", "reason"))
+    named = as_of(mentions.withColumn("log", F.lit(0)), hopeful, ["log"], "hope").dropna()
+    named = named.withColumn("off", F.col("reservation_id") - F.col("hope.issued"))
+    named = in_log_order(named, before=highest(F.struct("entry_id", "off"), own_row=False))
+    hopes = named.where("off = 1 OR off > 1 AND off - 1 = before.off").select("hope.entry_id")
+    stays = created.where(outcomes.is_accepted())
+    stays = in_log_order(union_all([stays, created.join(hopes, "entry_id", "semi")]), n=position())
+    stays = stays.withColumn("reservation_id", F.col("n") + last_id).select(*_NEW_STAY)
+    return stays.join(mentions, "reservation_id", "left_semi")
 
 
 def _conclude(
-    segment: Segment, rooms: Versions, attempt: _Attempt, new_stays: DataFrame
+    segment: Segment, rooms: Versions, courses: list[_Course], unnamed: DataFrame
 ) -> DataFrame:
-    unnamed = new_stays.join(attempt.assumed.select("entry_id"), "entry_id", "left_anti")
-    stays = Lifespans(_RESERVATION, attempt.stays.rows.unionByName(_lifespans(unnamed)))
+    followed = [course.stays.rows for course in courses]
+    stays = Lifespans(_RESERVATION, union_all([*followed, _lifespans(unnamed)]))
     segment.final["reservation"] = stays.survivors()
 
     booked = unnamed.where(F.least("customer_until", "booked_room.until") == NEVER)
     booked = booked.select("reservation_id", "booked_room.id").dropna()
-    linked = attempt.spans.where(F.col("until") == NEVER).select("reservation_id", "room_number")
+    spans = union_all(course.spans for course in courses)
+    linked = spans.where(F.col("until") == NEVER).select("reservation_id", "room_number")
     segment.final["reservation_room"] = linked.union(booked).toDF(*_LINK.columns)
 
-    last_links = attempt.flaggings().groupBy("room_number").agg(F.max("entry_id").alias("linked"))
+    flaggings = union_all(course.flaggings() for course in courses)
+    last_links = flaggings.groupBy("room_number").agg(F.max("entry_id").alias("linked"))
     flagged = rooms.survivors("new_is_reserved").join(last_links, "room_number", "left")
     segment.final["room"] = flagged.withColumn("is_reserved", _flag(F.col("linked")))
     return stays.rows.selectExpr(

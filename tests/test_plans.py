@@ -6,24 +6,35 @@ import pytest
 
 from innkeep.catalog import jobs
 from innkeep.plans.adhoc import sql
-from innkeep.plans.billing.balances import customer_balance
-from tests.support.compare import plan_of, rows_of, settings
+from innkeep.plans.billing.balances import balance_statement, customer_balance
+from innkeep.sources.tables import Store
+from tests.support.compare import plan_of, rows_of, run_together, settings
 
 JOBS = jobs()
 REPORTS = [
     name
     for name, job in JOBS.items()
-    if job.__module__.split(".")[-1] in ("standing", "balances", "ledger", "records", "estimates")
+    if job.__module__.split(".")[-2] in ("reports", "billing", "quality", "models")
 ]
+# Tracing each room's sequence of stays is the one report that needs Python.
+PYTHON_STEPS = {"repack_rooms"}
+
+
+@pytest.fixture(scope="module")
+def plans_at_scale(spark, sample):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return run_together(lambda name: plan_of(JOBS[name](spark, sample)), REPORTS)
 
 
-@pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("name", REPORTS)
-def test_large_inputs_are_never_broadcast_crossed_or_sent_to_python(spark, sample, name):
-    plan = plan_of(JOBS[name](spark, sample))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+def test_large_inputs_are_never_broadcast_crossed_or_sent_to_python(plans_at_scale, name):
+    plan = plans_at_scale[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert name in PYTHON_STEPS or not re.search("InPandas|InArrow", plan)
     # Running totals broadcast one row per piece of a hot key, and nothing else does.
-    assert "BroadcastExchange" not in plan or "_carried" in plan
+    broadcast = re.findall(r"\) BroadcastExchange\nInput (.*)", plan)
+    assert len(broadcast) == plan.count(") BroadcastExchange")
+    assert all("_carried" in columns for columns in broadcast)
 
 
 @pytest.mark.parametrize(
@@ -62,3 +73,16 @@ def test_the_balance_function_reads_one_account(spark, sample):
     answer = sql(spark, sample, f"SELECT * FROM customer_balance({guest.customer_id})")
     assert rows_of(answer) == [guest[3:]]
     assert plan_of(answer).count(f"EqualTo(customer_id,{guest.customer_id})") == 3
+
+
+def test_one_guests_statement_reads_one_account(spark, sample, monkeypatch):
+    everybody = rows_of(balance_statement(spark, sample))
+    guest, publish, plans = everybody[0][0], Store.publish, []
+
+    def recording(store, change):
+        plans.append(plan_of(change.replace["balance_statement"]))
+        publish(store, change)
+
+    monkeypatch.setattr(Store, "publish", recording)
+    assert sorted(rows_of(balance_statement(spark, sample, customer_id=guest))) == everybody[:3]
+    assert len(re.findall(rf"EqualTo\((customer|person)_id,{guest}\)", plans[0])) == 5

@@ -2,6 +2,7 @@
 
 import pytest
 
+from innkeep.plans.replay import stays
 from innkeep.plans.replay.job import replay_desk_log
 from innkeep.schema import TABLES
 from innkeep.sources.tables import Store
@@ -70,6 +71,32 @@ def test_stopping_and_resuming_changes_nothing(spark, messy, target):
     assert Store(spark, target).version == 3
 
 
+def test_a_room_booked_and_cancelled_fifty_times_takes_two_attempts(
+    spark, hotel, target, monkeypatch
+):
+    turns = [
+        sent
+        for turn in range(50)
+        for sent in (
+            book(1, 101, march(1), march(3)),
+            book(2, 102, march(2 * turn), march(2 * turn + 1)),
+            entry("delete", "reservation", reservation_id=8 + 2 * turn),
+        )
+    ]
+    stored = {"reservation": [(7, 3, march(1), march(3))], "reservation_room": [(7, 103)]}
+    source = hotel(**busy_hotel(seed=0, entries=0) | stored | {"desk_log": log(*turns)})
+    follow, followed = stays._follow, []
+
+    def recording(rows, *others):
+        followed.append({row.reservation_id for row in rows.collect()})
+        assert len(followed) <= 3
+        return follow(rows, *others)
+
+    monkeypatch.setattr(stays, "_follow", recording)
+    assert_like_the_clerk(spark, source, target, replay_desk_log(spark, source, target))
+    assert followed == [{7}, set(), set(range(8, 108, 2))]
+
+
 def test_a_hotel_opened_from_nothing(spark, hotel, target):
     # The person's details are made up.
     person = {
