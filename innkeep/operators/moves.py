@@ -70,12 +70,9 @@ def link_history(links: DataFrame, decided: DataFrame) -> DataFrame:
 
 def link_trails(decided: DataFrame) -> DataFrame:
     """Each link that was moved, as it now stands, with its `origin` item and number of `moves`."""
-    moves = reusable(_departures(decided))
-    successions = moves.where(F.col("since") > START).selectExpr("since AS a", "entry_id AS b")
-    trails = connected_components(successions).withColumnRenamed("node", "entry_id")
     return (
-        moves.join(trails, "entry_id", "left")
-        .groupBy("owner", F.coalesce("component", "entry_id").alias("trail"))
+        _in_trails(decided)
+        .groupBy("owner", "trail")
         .agg(
             F.max_by("new_item", "entry_id").alias("item"),
             F.min_by("item", "entry_id").alias("origin"),
@@ -85,6 +82,21 @@ def link_trails(decided: DataFrame) -> DataFrame:
     )
 
 
+def move_origins(decided: DataFrame) -> DataFrame:
+    """Each applied move, with the `origin`: the item that its link was before any of the moves."""
+    moves = materialize(_in_trails(decided))
+    origins = moves.groupBy("trail").agg(F.min_by("item", "entry_id").alias("origin"))
+    return lookup(moves, origins, "trail").select("entry_id", "new_item", "origin")
+
+
+def _in_trails(decided: DataFrame) -> DataFrame:
+    """The applied moves. Those that move the same link, one after another, share a `trail`."""
+    moves = reusable(_departures(decided))
+    successions = moves.where(F.col("since") > START).selectExpr("since AS a", "entry_id AS b")
+    trails = connected_components(successions).toDF("entry_id", "trail")
+    return moves.join(trails, "entry_id", "left").withColumn("trail", F.ifnull("trail", "entry_id"))
+
+
 def _arrivals(decided: DataFrame) -> DataFrame:
     return decided.where("applied").selectExpr("owner", "new_item AS item", "entry_id")
 

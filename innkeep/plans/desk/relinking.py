@@ -1,4 +1,4 @@
-"""Changing the key of a link: an order to another service, or a reservation to another room.
+"""Changing the key of a link: an order to another service or customer, a stay to another room.
 
 Entries act one after another, so a link can move several times, and into a place just vacated.
 """
@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.money import or_zero
 from innkeep.operators import outcomes
+from innkeep.operators.components import connected_components
+from innkeep.operators.frames import no_rows
 from innkeep.operators.joins import lookup, with_presence
-from innkeep.operators.moves import apply_moves, link_history, link_trails
+from innkeep.operators.moves import apply_moves, link_history, link_trails, move_origins
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.flags import flag_rooms
-from innkeep.plans.desk.steps import Step, run_steps
+from innkeep.plans.desk.steps import SCRIPT, Step, run_steps
 from innkeep.schema import TABLES
-from innkeep.sources.tables import Change, Source, Tables, Target
+from innkeep.sources.scratch import materialize
+from innkeep.sources.tables import Change, Source, Store, Tables, Target
+
+# Where each moved link began. A later run on a longer log carries these trails on.
+_ORDER = "struct<service_id: bigint, customer_id: bigint>"
+_TRAILS = {
+    "moved_links": "reservation_id bigint, room_id bigint, original_room_id bigint, moves bigint",
+    "moved_orders": f"item {_ORDER}, original {_ORDER}",
+}
 
 
 def decide_moves(links: DataFrame, steps: DataFrame) -> DataFrame:
@@ -54,7 +64,7 @@ def decide_order_changes(tables: Tables, entries: DataFrame) -> tuple[DataFrame,
     return decisions, Change(replace={"service_customer": standing})
 
 
-def decide_room_moves(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Change]:
+def decide_room_moves(tables: Store, entries: DataFrame) -> tuple[DataFrame, Change]:
     """Assess moves between rooms, and give the links and flags as they stand afterwards."""
     links = tables["reservation_room"].selectExpr("reservation_id AS owner", "room_id AS item")
     links = links.distinct()
@@ -71,15 +81,74 @@ def decide_room_moves(tables: Tables, entries: DataFrame) -> tuple[DataFrame, Ch
 
     standing = link_history(links, decided).where(F.col("ended").isNull())
     key = TABLES["reservation_room"].key
+    earlier, trails = _trails(tables, "moved_links"), reusable(link_trails(decided))
+    trails = trails.toDF("reservation_id", "new_room_id", "room_id", "new_moves")
+    carried_on = earlier.join(trails, key, "full").select(
+        "reservation_id",
+        F.coalesce("new_room_id", "room_id").alias("room_id"),
+        F.coalesce("original_room_id", "room_id").alias("original_room_id"),
+        (or_zero("moves") + or_zero("new_moves")).alias("moves"),
+    )
     moved = {
         "reservation_room": standing.select("owner", "item").toDF(*key),
-        "moved_links": link_trails(decided).toDF(*key, "original_room_id", "moves"),
+        "moved_links": carried_on,
     }
     entered = decided.where("applied").selectExpr("new_item AS room_number")
     decisions = decided.select("entry_id", "outcome", "reason")
     return decisions, Change(replace=moved) | flag_rooms(tables["room"], entered)
 
 
+def decide_transfers(tables: Store, entries: DataFrame) -> tuple[DataFrame, Change]:
+    """Assess transfers of service orders, and give the orders as they stand afterwards.
+
+    Transfers tie customers together, so they cannot be taken customer by customer. Instead, all
+    orders that an eligible transfer could turn into each other share an `owner`.
+    """
+    table = TABLES["service_customer"]
+    wanted = entries.select(
+        "entry_id",
+        F.struct("service_id", "person_id").cast(_ORDER).alias("item"),
+        F.col("new_service_id").alias("service_id"),
+        F.coalesce("new_person_id", "person_id").alias("customer_id"),
+    )
+    steps = outcomes.check_parents(outcomes.begin(wanted), table, tables)
+    steps = materialize(steps.withColumns({"new_item": F.struct(*table.key), "adds": F.lit(False)}))
+    ties = steps.where(outcomes.is_open()).select(F.xxhash64("item"), F.xxhash64("new_item"))
+    circles = connected_components(ties.toDF("a", "b"))
+
+    def with_owner(rows: DataFrame) -> DataFrame:
+        found = lookup(rows.withColumn("node", F.xxhash64("item")), circles, "node")
+        return reusable(found.select(*rows.columns, F.ifnull("component", "node").alias("owner")))
+
+    orders = with_owner(tables[table.name].distinct().select(F.struct(*table.key).alias("item")))
+    decided = decide_moves(orders, with_owner(steps))
+    standing = link_history(orders, decided).where(F.col("ended").isNull()).select("item.*")
+
+    earlier = _trails(tables, "moved_orders").withColumnRenamed("item", "origin")
+    moves = lookup(move_origins(decided), earlier, "origin")
+    moves = reusable(moves.withColumn("original", F.coalesce("original", "origin")))
+    trails = moves.groupBy("origin", "original").agg(F.max_by("new_item", "entry_id").alias("item"))
+    resting = earlier.join(trails, "origin", "left_anti").withColumnRenamed("origin", "item")
+    decisions = decided.join(moves, "entry_id", "left").select(
+        "entry_id",
+        "outcome",
+        "reason",
+        *(F.col("original")[part].alias(f"original_{part}") for part in table.key),
+    )
+    moved = {table.name: standing, "moved_orders": resting.unionByName(trails.drop("origin"))}
+    return decisions, Change(replace=moved)
+
+
+def _trails(store: Store, name: str) -> DataFrame:
+    return store[name] if name in store.published else no_rows(store.spark, _TRAILS[name])
+
+
+TRANSFER_ORDERS = Step(
+    f"{SCRIPT}transfer",
+    [("update", "service_customer")],
+    ["person_id", "service_id", "new_service_id", "new_person_id"],
+    decide_transfers,
+)
 CHANGE_ORDERS = Step(
     "update_service_customer",
     [("update", "service_customer")],
@@ -104,12 +173,24 @@ def change_service_orders(spark: SparkSession, source: Source, target: Target =
     return store[CHANGE_ORDERS.decisions].drop("reason")
 
 
+def transfer_service_orders(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
+    """Hand a script's orders to another customer or service, if the receiver is eligible.
+
+    Publishes `service_customer`. Returns each entry's outcome, as `change_service_orders` does,
+    and for an accepted one the stored order that the moved order began as.
+    """
+    store = run_steps(spark, source, target, TRANSFER_ORDERS)
+    return store[TRANSFER_ORDERS.decisions].drop("reason")
+
+
 def move_reservation_rooms(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Move reservations to other rooms, and flag every room that is moved into.
 
     Only keys are checked, not dates or capacity. Publishes `reservation_room` and `room`. Returns
-    every link as it now stands, with the room it had before the latest batch of moves and the
-    number of those moves that acted on it.
+    every link as it now stands, with the room it began in and the number of moves that acted on
+    it, over all runs on the target.
     """
     store = run_steps(spark, source, target, MOVE_ROOMS)
     key = TABLES["reservation_room"].key

@@ -44,7 +44,12 @@ def screen_inserts(entries: DataFrame, table: Table) -> DataFrame:
 
 def screen_updates(entries: DataFrame, table: Table) -> DataFrame:
     """The values that each entry `sets`; `unreadable` or `invalid` if any of them is unfit."""
-    rows = _read_values(entries, table).select(
+    return check_settings(read_updates(entries, table), table)
+
+
+def read_updates(entries: DataFrame, table: Table) -> DataFrame:
+    """The key and the typed values of each entry, unless it is `unreadable`."""
+    return _read_values(entries, table).select(
         "entry_id",
         F.col(table[table.id].log_column).alias(table.id),
         *(field.name for field in table.payload_fields),
@@ -52,6 +57,10 @@ def screen_updates(entries: DataFrame, table: Table) -> DataFrame:
         "outcome",
         "reason",
     )
+
+
+def check_settings(rows: DataFrame, table: Table) -> DataFrame:
+    """Refuse the updates that set a value against a rule, as `invalid`."""
     return refuse(rows, "invalid", broken_rules(table.payload_fields, applies=sets))
 
 
@@ -69,11 +78,16 @@ def setting(field: Field) -> Column:
 
 def apply_settings(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns of stored rows that were joined with their `latest_settings`."""
+    return rows.withColumns(settled_values(table)).select(*table.columns)
+
+
+def settled_values(table: Table) -> dict[str, Column]:
+    """Each column's value from its struct `new_<column>`, or as stored where that is null."""
     changed = {}
     for field in table.payload_fields:
         new = F.col(f"new_{field.name}")
         changed[field.name] = F.when(new.isNull(), F.col(field.name)).otherwise(new["value"])
-    return rows.withColumns(changed).select(*table.columns)
+    return changed
 
 
 def _read_values(entries: DataFrame, table: Table) -> DataFrame:

@@ -14,16 +14,19 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from innkeep.operators.joins import unseen
-from innkeep.operators.skew import reusable
 from innkeep.operators.outcomes import is_refused
+from innkeep.operators.skew import reusable
 from innkeep.session import concurrently
-from innkeep.sources.log import entries, is_entry
+from innkeep.sources.log import about_stored_rows, entries, is_entry
 from innkeep.sources.scratch import scratch_scope
 from innkeep.sources.tables import Change, Source, Store, Target, open_store
 
+# Scripts number their entries apart from the log, so the names of their steps begin with this.
+SCRIPT = "script_"
+
 
 @dataclass(frozen=True, eq=False)
 class Step:
@@ -42,15 +45,26 @@ class Step:
     def decisions(self) -> str:
         return f"{self.name}_decisions"
 
+    @property
+    def reads_script(self) -> bool:
+        return self.name.startswith(SCRIPT)
+
+    def own_entries(self, log: DataFrame) -> DataFrame:
+        """The entries of this step's kinds."""
+        return log.where(self._is_own())
+
     def prepare(self, store: Store, log: DataFrame) -> Change:
         """Decide this step's new entries of `log` against the store, without publishing yet."""
-        kind = reduce(or_, (is_entry(*kind) for kind in self.kinds))
-        new = reusable(undecided(store, entries(log, kind, self.columns)))
+        sent = entries(log, self._is_own(), self.columns)
+        new = reusable(undecided(store, sent, self.reads_script))
         if self.decisions in store.published and new.isEmpty():
             return Change()
         decisions, change = self.decide(store, new)
         return change | record_decisions(self.name, new, decisions)
 
+    def _is_own(self) -> Column:
+        return reduce(or_, (is_entry(*kind) for kind in self.kinds))
+
 
 def record_decisions(name: str, taken: DataFrame, decisions: DataFrame) -> Change:
     """The additions to a job's decisions and quarantine for the entries it has `taken`."""
@@ -59,10 +73,10 @@ def record_decisions(name: str, taken: DataFrame, decisions: DataFrame) -> Chang
     return Change(append={f"{name}_decisions": decisions, f"{name}_quarantine": quarantined})
 
 
-def undecided(store: Store, candidates: DataFrame) -> DataFrame:
-    """The entries for which no job has published a decision in this store."""
-    decided = [store[name] for name in store.published if name.endswith("_decisions")]
-    return unseen(candidates, decided)
+def undecided(store: Store, candidates: DataFrame, of_script: bool = False) -> DataFrame:
+    """The entries, of the log or a script, for which no job has published a decision here."""
+    names = (name for name in store.published if name.startswith(SCRIPT) == of_script)
+    return unseen(candidates, [store[name] for name in names if name.endswith("_decisions")])
 
 
 def apply_steps(store: Store, log: DataFrame, *steps: Step) -> None:
@@ -75,7 +89,9 @@ def apply_steps(store: Store, log: DataFrame, *steps: Step) -> None:
 
 
 def run_steps(spark: SparkSession, source: Source, target: Target, *steps: Step) -> Store:
-    """Apply steps to the source's own log, and return the tables as they then stand."""
+    """Apply steps to the source's own log or script, and return the tables as they then stand."""
     store = open_store(spark, source, target)
-    apply_steps(store, store["desk_log"], *steps)
+    (reads_script,) = {step.reads_script for step in steps}
+    log = about_stored_rows(store["desk_script"]) if reads_script else store["desk_log"]
+    apply_steps(store, log, *steps)
     return store

@@ -1,4 +1,4 @@
-"""Selecting entries from the desk log."""
+"""Selecting entries from the desk log and from scripts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.schema import Table
+from innkeep.schema import SCRIPT_REFERENCES, Table
 
 BOOKING_COLUMNS = ("person_id", "room_number", "arrival", "departure", "people_amount")
 
@@ -27,6 +27,18 @@ def entries(log: DataFrame, kind: Column, columns: Sequence[str | Column]) -> Da
     return log.where(kind).select("entry_id", *columns).distinct()
 
 
+def about_stored_rows(script: DataFrame) -> DataFrame:
+    """A script as a job reads it that applies none of its inserts.
+
+    An id that is given as the entry which generates it then names no row, so it is null.
+    """
+    ids = {
+        column: F.when(F.col(reference).isNull(), F.col(column))
+        for column, reference in SCRIPT_REFERENCES.items()
+    }
+    return script.withColumns(ids)
+
+
 def logged_key(table: Table) -> list[Column]:
     """The key of the row that an entry means, under the table's own column names."""
     return [F.col(table[name].log_column).alias(name) for name in table.key]

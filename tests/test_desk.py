@@ -114,6 +114,38 @@ def test_room_moves(spark, source):
     assert_same_rows(rows_of(move_reservation_rooms(spark, source)), expected)
 
 
+def test_room_moves_over_several_runs_equal_one_run(spark, messy, hotel, target):
+    tables = read_hotel(messy)
+    whole_log = sorted(tables["desk_log"], key=lambda sent: sent["entry_id"])
+    for length in (300, 301, 800, None):
+        source = hotel(**tables | {"desk_log": whole_log[:length]})
+        links = move_reservation_rooms(spark, source, target)
+    assert_same_rows(rows_of(links), rows_of(move_reservation_rooms(spark, messy)))
+
+
+def test_a_total_beyond_eighteen_digits_is_stored_and_billed(spark, hotel, target):
+    cost, cancel = 10**18 - 1, entry("delete", "reservation", reservation_id=1)
+    source = hotel(
+        person=[(1,)],
+        hotel_customer=[(1,)],
+        room_type=[(1,)],
+        room=[(101, 1, cost, 1, None, 1)],
+        reservation=[(1, 1, march(8), march(9), 5)],
+        desk_log=log(book(1, 101, march(1), march(4)), cancel),
+    )
+    assert book_order_pay_bill(spark, source, target).first().total_due == 3 * cost + 5
+    cascade_delete(spark, source, target)
+    assert rows_of(Store(spark, target)["reservation"], "total") == [(3 * cost,)]
+
+
+def test_a_cascade_leaves_the_tables_alone_that_lose_nothing(spark, hotel, target):
+    ids = {"room_number": 101, "person_id": 9}
+    deletes = log(entry("delete", "room", **ids), entry("delete", "personnel", **ids))
+    source = hotel(room=[(101,)], personnel=[(1,)], reservation_room=[(1, 101)], desk_log=deletes)
+    cascade_delete(spark, source, target)
+    assert Store(spark, target).published.keys() & TABLES.keys() == {"room", "reservation_room"}
+
+
 def test_full_cycle_bills_from_the_enlarged_tables(spark, source, target):
     before, after = Clerk(read_hotel(source)), Clerk(read_hotel(source)).work(*CYCLE)
     expected = []

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from innkeep.operators.admission import ROOM, TWIN, Holds, blocked_requests
+from innkeep.operators.admission import ROOM, TWIN, Holds, blocked_requests, in_chains
 from innkeep.operators.calendar import daily_totals, join_covering
 from innkeep.operators.components import connected_components
-from innkeep.operators.joins import lookup, narrowed
+from innkeep.operators.joins import lookup, narrowed, salted_join, unseen
 from innkeep.operators.moves import apply_moves, link_history, link_trails
 from innkeep.operators.ordered import as_of, highest, lowest, position, running, total
 from innkeep.operators.packing import assign_slots
+from innkeep.operators.redating import swapping_entries
 from innkeep.operators.skew import is_small
 from innkeep.schema import NEVER
 from innkeep.sources.scratch import materialize
@@ -79,6 +80,28 @@ def test_lookup_spreads_hot_keys_and_broadcasts_nothing(spark, skewed, columns):
         assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_salted_join_spreads_a_key_that_is_hot_on_either_side(spark, skewed):
+    few = spark.range(1000).selectExpr("if(id < 900, id, 11) AS key", "id AS detail")
+    expected = rows_of(skewed.join(few, "key"), "time", "detail")
+    for sides in ([skewed, few], [few, skewed]):
+        joined = salted_join(*sides, ["key"])
+        assert_same_rows(rows_of(joined, "time", "detail"), expected)
+        with settings(spark, NO_COALESCING):
+            assert largest_task_share(joined) < 0.25
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_one_late_entry_does_not_make_a_batch_read_its_whole_history(spark):
+    history = materialize(spark.range(10_000).toDF("entry_id"))
+    batch = spark.range(9_998, 10_002).union(spark.range(5, 6)).toDF("entry_id")
+    new = unseen(batch, [history])
+    assert sorted(rows_of(new)) == [(10_000,), (10_001,)]
+    assert "LessThanOrEqual(entry_id,5)" in plan_of(new)
+    assert rows_of(unseen(batch.where("entry_id = 5"), [history])) == []
+    assert rows_of(unseen(batch.limit(0), [history])) == []
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_a_small_batch_does_not_shuffle_a_large_table(spark, skewed, how):
     batch = materialize(skewed.where("key = 14").select("time").union(spark.range(3)))
@@ -201,10 +224,44 @@ def test_admission_in_passes_equals_a_loop(spark, make_requests):
     schema = f"entry_id long, {stay}, room_until long, stay_until long, valid boolean"
     nothing = materialize(spark.createDataFrame([], f"{stay}, since long, until long"))
     asked = materialize(spark.createDataFrame(requests, schema))
-    blocked = blocked_requests(asked, Holds(nothing, nothing), serial_requests=50)
+    blocked = blocked_requests(asked, Holds(nothing, nothing))
     assert_same_rows(rows_of(blocked), expected)
 
 
+def test_independent_chains_of_requests_are_walked_by_separate_tasks(spark):
+    requests = spark.range(4000).selectExpr(
+        "id AS entry_id",
+        "id DIV 40 DIV 2 AS room_number",
+        "(id DIV 40 + 1) DIV 2 AS customer_id",
+        "date_add(DATE '2024-03-01', int(id % 40)) AS arrival",
+        "arrival AS departure",
+    )
+    with settings(spark, NO_COALESCING):
+        chains = in_chains(requests, F.array(2 * F.unix_date("arrival")))
+        placed = set(rows_of(chains, "arrival", "chain", F.spark_partition_id()))
+    assert len(placed) == len({chain for _, chain, _ in placed}) == 40
+    assert len({task for *_, task in placed}) >= 6
+
+
+def test_date_changes_in_pieces_equal_a_loop(spark):
+    draw, changes, expected = random.Random(5), [], []
+    stored = {0: (march(5), march(9)), 1: (None, march(3)), 2: (march(9), march(2))}
+    dates = dict(stored)
+    for entry in range(200):
+        stay, day = draw.choice([0, 0, 0, 1, 2]), march(draw.randrange(15))
+        wanted = draw.choice([(day, None), (None, day)])
+        changes.append((stay, *wanted, entry))
+        arrival, departure = (new or old for new, old in zip(wanted, dates[stay]))
+        if arrival and arrival > departure:
+            expected.append((entry,))
+        else:
+            dates[stay] = (arrival, departure)
+    schema = "reservation_id long, arrival date, departure date"
+    stays = spark.createDataFrame([(stay, *days) for stay, days in stored.items()], schema)
+    entries = spark.createDataFrame(changes, f"{schema}, entry_id long")
+    assert_same_rows(rows_of(swapping_entries(stays, entries, piece_size=4)), expected)
+
+
 def test_a_point_meets_each_period_that_covers_it_once(spark):
     periods = [(row[0], row[2], *row[3:5]) for row in mistyped_requests(random.Random(4))][:90]
     points = {(key, day) for _, key, *dates in periods for day in dates}
