@@ -19,6 +19,7 @@ from innkeep.operators.joins import lookup, unseen
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.booking import BOOK, decide_bookings, last_used_id
 from innkeep.plans.desk.flags import flag_rooms
+from innkeep.plans.desk.front_desk import FRONT_DESK
 from innkeep.schema import PAYMENT_STATUSES, TABLES
 from innkeep.sources.log import BOOKING_COLUMNS, is_entry, logged_key
 from innkeep.sources.scratch import materialize
@@ -129,6 +130,7 @@ BOOKINGS = StreamJob(
     _select("book", None, "verb", *BOOKING_COLUMNS),
     replace(BOOK, decide=_book_with_unused_ids).prepare,
 )
+RECEPTION = StreamJob("reception", "desk_log", FRONT_DESK.own_entries, FRONT_DESK.prepare)
 INTAKE = StreamJob("intake", "desk_log", lambda log: log, _land_entries)
 SETTLEMENTS = StreamJob(
     "settlements",
@@ -174,6 +176,19 @@ def stream_create_reservations(
     return store[BOOK.decisions].select("entry_id", "outcome", "total")
 
 
+def stream_front_desk(
+    spark: SparkSession, source: Source, target: Target = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep one database live as bookings, orders, room links, payments and enquiries arrive mixed.
+
+    Each batch changes `reservation`, `reservation_room`, `room`, `service_customer` and `payment`
+    together. Returns each entry's outcome, the `new_id` of an accepted booking or payment, a
+    booking's `booked_total`, and the `statement` that answers a balance enquiry.
+    """
+    store = RECEPTION.catch_up(spark, source, target, files_per_batch)
+    return store[FRONT_DESK.decisions].drop("reason")
+
+
 def stream_log_intake(
     spark: SparkSession, source: Source, target: Target = None, files_per_batch: int | None = None
 ) -> DataFrame:

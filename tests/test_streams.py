@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from innkeep.catalog import jobs
 from innkeep.definitions import sql_definitions
+from innkeep.plans.desk.front_desk import FRONT_DESK
 from innkeep.sources.tables import Store, open_store
-from innkeep.streaming.desk import stream_create_reservations, stream_log_intake
+from innkeep.streaming.desk import stream_create_reservations, stream_front_desk, stream_log_intake
 from innkeep.streaming.payments import BALANCES
 from tests.support.clerk import Clerk
 from tests.support.compare import assert_same_rows, plan_of, rows_of, run_sql
-from tests.support.hotels import book, log, march, read_hotel, write_table
+from tests.support.hotels import book, busy_hotel, entry, log, march, read_hotel, write_table
 
 INPUTS = {
     "stream_service_eligibility": "desk_log",
@@ -73,6 +74,57 @@ def test_streamed_bookings_equal_the_clerk(spark, monkeypatch, messy, hotel, tar
     assert_same_rows(rows_of(Store(spark, target)["reservation"]), clerk.rows("reservation"))
 
 
+def assert_front_desk_like_the_clerk(spark, tables, target, result):
+    clerk = Clerk(tables).work(*FRONT_DESK.kinds)
+    sent = dict(clerk.log)
+    for answer in (answer for answer in clerk.results if answer["outcome"] == "answered"):
+        person = clerk.tables["person"][sent[answer["entry_id"]]["person_id"]]
+        opening = f"Customer {person['name'] or ''} {person['surname'] or ''}"
+        answer["statement"] = (
+            f"{opening} have total orders on: ${answer['total_due']}\n"
+            f"{opening} paid: ${answer['total_paid']}\n"
+            f"{opening} have to pay: ${answer['balance']}"
+        )
+    columns = ("entry_id", "outcome", "new_id", "booked_total", "statement")
+    assert_same_rows(rows_of(result), clerk.report(*columns))
+    store = Store(spark, target)
+    for name in ("reservation", "reservation_room", "room", "service_customer", "payment"):
+        assert_same_rows(rows_of(store[name].distinct()), clerk.rows(name))
+
+
+def test_the_mixed_stream_equals_the_clerk(spark, monkeypatch, messy, hotel, target):
+    tables = read_hotel(messy)
+    in_order = sorted(tables["desk_log"], key=lambda sent: sent["entry_id"])
+    source, arriving = hotel(**tables | {"desk_log": None}), in_order + in_order[:100]
+    job = stream_front_desk
+    result = run_with_a_crash(spark, monkeypatch, job, source, target, "desk_log", arriving)
+    assert_front_desk_like_the_clerk(spark, tables, target, result)
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_links_and_bookings_of_one_batch_see_each_other(spark, hotel, target):
+    def link(stay, room):
+        return entry("insert", "reservation_room", reservation_id=stay, room_number=room)
+
+    cases = [
+        (link(1, 200), "missing_parent"),
+        (book(2, 200, march(8), march(9)), "ignored"),
+        (book(1, 101, march(1), march(3)), "accepted"),
+        (link(1, 101), "duplicate"),
+        (link(1, 200), "accepted"),
+        (book(2, 200, march(3), march(4)), "conflict"),
+        (book(2, 200, march(8), march(9)), "accepted"),
+        (book(3, 102, march(9), march(9)), "conflict"),
+        (entry("balance", person_id=2), "answered"),
+    ]
+    tables = busy_hotel(seed=0, entries=0) | {"reservation_room": [(2, 102)]}
+    tables["room"].append((200, 1, 70, 0, None, 1))
+    source = hotel(**tables | {"desk_log": log(*(sent for sent, _ in cases))})
+    result = stream_front_desk(spark, source, target)
+    assert [row[1] for row in sorted(rows_of(result))] == [outcome for _, outcome in cases]
+    assert_front_desk_like_the_clerk(spark, read_hotel(source), target, result)
+
+
 def test_a_streamed_booking_does_not_adopt_an_orphaned_link(spark, hotel, target):
     source = hotel(
         hotel_customer=[(1,), (2,)],
