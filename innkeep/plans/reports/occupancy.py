@@ -116,12 +116,14 @@ def monthly_room_revenue(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("room_type_id", "arrival", "departure")
         .agg(F.sum("rooms").alias("rooms"), F.sum(nightly).alias("nightly"))
     )
-    months = F.sequence(F.trunc("arrival", "month"), last_night(), F.expr("INTERVAL 1 MONTH"))
+    # Months are counted off, since a sequence of dates would depend on the session's time zone.
+    first, last = (F.year(day) * 12 + F.month(day) for day in (F.col("arrival"), last_night()))
     nights_in_month = F.datediff(
         F.least("departure", F.add_months("month_start", 1)), F.greatest("arrival", "month_start")
     )
     return (
-        by_dates.withColumn("month_start", F.explode(months))
+        by_dates.withColumn("months", F.explode(F.sequence(F.lit(0), last - first)))
+        .withColumn("month_start", F.add_months(F.trunc("arrival", "month"), F.col("months")))
         .groupBy("month_start", "room_type_id")
         .agg(
             F.sum(nights_in_month * F.col("rooms")).alias("room_nights"),

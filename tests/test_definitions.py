@@ -1,11 +1,13 @@
-"""Every query that has an SQL definition returns what that definition says."""
+"""Every query returns its declared columns, and what its SQL definition says if it has one."""
 
 import pytest
 
 from innkeep.catalog import jobs
 from innkeep.definitions import sql_definitions
+from innkeep.operators.components import connected_components
 from tests.support.compare import assert_same_rows, rows_of, run_sql, run_together, settings
 from tests.support.hotels import messy_hotel, write_hotel
+from tests.support.result_types import RESULT_TYPES
 
 JOBS = jobs()
 DEFINITIONS = {name: sql for name, sql in sql_definitions().items() if name in JOBS}
@@ -23,10 +25,11 @@ def results(request, spark, sample, messy, tmp_path_factory):
 
     def run(name):
         frame = JOBS[name](spark, folder)
-        return frame.columns, rows_of(frame)
+        return frame.dtypes, rows_of(frame)
 
+    names = DEFINITIONS | RESULT_TYPES if request.param == "empty" else DEFINITIONS
     with settings(spark, session):
-        return folder, run_together(run, DEFINITIONS)
+        return folder, run_together(run, names)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
@@ -34,5 +37,20 @@ def test_job_matches_its_definition(results, name):
     folder, by_name = results
     columns, rows = by_name[name].result()
     expected_columns, expected_rows = run_sql(folder, DEFINITIONS[name])
-    assert columns == expected_columns
+    assert [column for column, _ in columns] == expected_columns
     assert_same_rows(rows, expected_rows)
+
+
+def test_jobs_return_their_declared_types(results):
+    _, by_name = results
+    names = by_name.keys() & RESULT_TYPES.keys()
+    types = {name: ", ".join(map(" ".join, by_name[name].result()[0])) for name in names}
+    assert types == {name: RESULT_TYPES[name] for name in names}
+
+
+@pytest.mark.parametrize(
+    "name", ["duplicate_person_groups", "overbooking_clusters", "move_reservation_rooms"]
+)
+def test_groups_found_by_contraction_alone(spark, messy, monkeypatch, name):
+    monkeypatch.setattr(connected_components, "__defaults__", (0,))
+    assert_same_rows(rows_of(JOBS[name](spark, messy)), run_sql(messy, DEFINITIONS[name])[1])
