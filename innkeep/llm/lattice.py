@@ -7,14 +7,19 @@ spans a position, and all such stretches of a batch are worked through side by s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 
 from innkeep.llm.arrays import scramble
 
 NONE = -1
+# A lattice takes about a hundred times the memory of its text, so this much is built at a time.
+WINDOW_BYTES = 512 << 10
+# A longer stretch, such as a run of one letter, has few others beside it and is quicker in a loop.
+LONG_STRETCH = 128
 
 
 class PieceLattice:
@@ -25,11 +30,14 @@ class PieceLattice:
         self._lengths = np.ones(size, np.int64)
         self._next_shorter = np.full(size, NONE)
         self._is_character = np.zeros(size, bool)
+        self._may_join = np.zeros((256, 256), bool)
+        self._may_join[:, 0x80:0xC0] = True
         for spelling, piece in pieces.items():
             suffixes = (pieces.get(spelling[cut:]) for cut in range(1, len(spelling)))
             self._next_shorter[piece] = next((s for s in suffixes if s is not None), NONE)
             self._lengths[piece] = len(spelling)
             self._is_character[piece] = len(spelling.decode()) == 1
+            self._may_join[list(spelling[:-1]), list(spelling[1:])] = True
 
         # The trie's nodes: first the root and all others that have children.
         inner = sorted({spelling[:cut] for spelling in pieces for cut in range(len(spelling))})
@@ -52,21 +60,73 @@ class PieceLattice:
 
         Takes and returns values with offsets. A draw depends only on the text and its seed.
         """
-        longest, cuts = self._build(data, offsets)
-        forward = self._filter(longest, cuts, weights)
-        starts, places = cuts[:-1], cuts[1:]
         # The random number at a position is a hash of its text's seed and its place in the text.
-        streams = np.repeat(seeds - offsets[:-1], np.diff(np.searchsorted(starts, offsets)))
-        drawn = np.full(len(longest), NONE, np.int32)
+        streams = seeds - offsets[:-1]
+        drawn, start = np.full(len(data) + 1, NONE, np.int32), 0
+        while start < len(data):
+            stop = self._next_gap(data, start + WINDOW_BYTES)
+            within = np.clip(offsets, start, stop) - start
+            self._draw(data[start:stop], within, streams + start, weights, drawn[start : stop + 1])
+            start = stop
+        ends = np.flatnonzero(drawn != NONE)
+        return drawn[ends], np.searchsorted(ends, offsets, "right")
+
+    def _next_gap(self, data: np.ndarray, place: int) -> int:
+        """The first position from here between two bytes that no piece or character joins."""
+        while place < len(data) and self._may_join[data[place - 1], data[place]]:
+            place += 1
+        return min(place, len(data))
+
+    def _draw(
+        self,
+        data: np.ndarray,
+        offsets: np.ndarray,
+        streams: np.ndarray,
+        weights: np.ndarray,
+        drawn: np.ndarray,
+    ) -> None:
+        """Mark in `drawn` the sampled piece that ends at each position of a window."""
+        longest, cuts = self._build(data, offsets)
+        streams = np.repeat(streams, np.diff(np.searchsorted(cuts[:-1], offsets)))
+        stretches, is_long = np.stack([cuts[:-1], cuts[1:], streams]), np.diff(cuts) > LONG_STRETCH
+        for start, stop, stream in stretches[:, is_long].T:
+            chances, span = _chances(stream + np.arange(start, stop + 1)), slice(start, stop + 1)
+            self._draw_alone(longest[span].tolist(), chances.tolist(), weights, drawn[span])
+
+        starts, places, streams = (row[~is_long] for row in stretches)
+        forward = self._filter(longest, starts, places, weights)
         while len(places):
-            chances = (scramble(streams + places) >> 11) * 2.0**-53
+            chances = _chances(streams + places)
             pieces = self._choose(places, longest[places], chances, forward, weights)
             drawn[places] = pieces
             places = places - self._lengths[pieces]
             going = np.flatnonzero(places > starts)
             starts, places, streams = starts[going], places[going], streams[going]
-        ends = np.flatnonzero(drawn != NONE)
-        return drawn[ends], np.searchsorted(ends, offsets, "right")
+
+    def _draw_alone(
+        self, longest: list[int], chances: list[float], weights: np.ndarray, drawn: np.ndarray
+    ) -> None:
+        """Filter and sample a single stretch, position by position."""
+
+        @cache
+        def endings(piece: int) -> list[tuple[int, int, float]]:
+            own = (piece, int(self._lengths[piece]), float(weights[piece]))
+            return [] if piece == NONE else [own, *endings(int(self._next_shorter[piece]))]
+
+        forward = [0.0]
+        for last in longest[1:]:
+            through = [forward[-length] + weight for _, length, weight in endings(last)] or [0.0]
+            top = max(through)
+            forward.append(top + math.log(sum([math.exp(path - top) for path in through])))
+        place = len(longest) - 1
+        while place:
+            chance = chances[place]
+            for piece, length, weight in endings(longest[place]):
+                chance -= math.exp(forward[place - length] + weight - forward[place])
+                if chance < 0:
+                    break
+            drawn[place] = piece
+            place -= length
 
     def _build(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The longest piece that ends at each position, and the positions that none spans."""
@@ -93,14 +153,16 @@ class PieceLattice:
         unspanned = np.maximum.accumulate(reach) == np.arange(1, len(data) + 1)
         return longest, np.flatnonzero(np.append(True, unspanned))
 
-    def _filter(self, longest: np.ndarray, cuts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _filter(
+        self, longest: np.ndarray, starts: np.ndarray, stops: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
         """The log weight of all paths from the last cut to each position.
 
         Row 0 holds it for paths that end there, and row 1 for those that go on: 0 at a cut.
         """
         forward = np.zeros((2, len(longest)))
         arriving, leaving = forward
-        reached, stops = cuts[:-1] + 1, cuts[1:]
+        reached = starts + 1
         while len(reached):
             places = reached[longest[reached] != NONE]
             pieces = longest[places]
@@ -136,3 +198,8 @@ class PieceLattice:
             pending, places, pieces, chances = (a[more] for a in (pending, places, pieces, chances))
             chosen[pending] = pieces
         return chosen
+
+
+def _chances(counters: np.ndarray) -> np.ndarray:
+    """A number from 0 up to 1 for each counter."""
+    return (scramble(counters) >> 11) * 2.0**-53

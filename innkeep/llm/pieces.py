@@ -18,8 +18,6 @@ from innkeep.llm.rows import add_columns, column, valid_text
 
 # How SentencePiece writes a space.
 SPACE_MARK = "▁"
-# A lattice takes about a hundred times the memory of its text.
-SLICE_BYTES = 512 << 10
 
 
 class PieceModel:
@@ -100,7 +98,7 @@ def encode_pieces(
     seeds = F.xxhash64(F.lit(seed), column(key_column).cast("string"))
     schema = "piece_ids array<int>, n_pieces bigint, lossless boolean"
     encode = partial(_encode, model, alpha)
-    return add_columns(docs, [valid_text(text_column), seeds], encode, schema, SLICE_BYTES)
+    return add_columns(docs, [valid_text(text_column), seeds], encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids_column: str = "piece_ids") -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from innkeep.llm import lattice
 from innkeep.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from innkeep.llm.queries import PIECE_MODEL, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
@@ -62,6 +63,15 @@ def test_any_text_decodes_to_itself_wherever_it_stands_in_a_batch(model, texts):
     assert model.encode(texts[-1:], seeds[-1:], 0.1) == ids[-1:]
 
 
+@pytest.mark.parametrize("limit, value", [("WINDOW_BYTES", 7), ("LONG_STRETCH", 0)])
+def test_the_division_of_the_work_changes_no_id(model, monkeypatch, limit, value):
+    draw = random.Random(3)
+    texts = pa.array([prose(draw, 50, "east"), "", "a🫠ø  b", None, prose(draw, 50), "e" * 99])
+    expected = model.encode(texts, np.arange(len(texts)), 0.2)
+    monkeypatch.setattr(lattice, limit, value)
+    assert model.encode(texts, np.arange(len(texts)), 0.2) == expected
+
+
 def test_ids_depend_on_key_and_seed_but_not_on_partitions(spark, model, library):
     text = prose(random.Random(1), 80, "south")
     rows = [(key, text) for key in [*range(20), 3, None]]
