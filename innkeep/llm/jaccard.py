@@ -108,7 +108,9 @@ def drop_near_duplicates(
     docs = one_per_id(docs, id_column)
     groups = jaccard_groups(docs, words, threshold, id_column, text_column)
     surplus = groups.where(column(id_column) != F.col("component_id")).select(id_column)
-    return docs.join(surplus, id_column, "left_anti").select(*map(column, docs.columns))
+    # Hashing the ids saves sorting the texts.
+    kept = docs.join(surplus.hint("shuffle_hash"), id_column, "left_anti")
+    return kept.select(*map(column, docs.columns))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:

@@ -149,7 +149,7 @@ def identify_languages(
 
 
 def _bounded_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
-    """Each label's distinct texts in the order of their hashes, until its part of the bytes is full.
+    """Each label's distinct texts in the order of their hashes, until its part is full.
 
     Only hashes and sizes are sorted, and the choice does not depend on partitioning.
     """

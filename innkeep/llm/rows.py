@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import copy_context
 from itertools import pairwise
 
@@ -55,12 +56,23 @@ def one_per_id(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what `build` returns, and free the intermediate tables that led to it."""
-    outside = copy_context()
-    with scratch_scope(spark):
+    """Materialize what `build` returns, and free the tables and shuffle files that led to it."""
+    outside, cleanup = copy_context(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with scratch_scope(spark), session_setting(spark, cleanup, True):
         return outside.run(materialize, build())
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Change a setting for the jobs that run in the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts or lists in the first column have about this total length."""
     for batch in batches:

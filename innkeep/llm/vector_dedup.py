@@ -114,7 +114,7 @@ class _Screen:
         self.first, self.second = Quantizer(dimensions, random), Quantizer(dimensions, random)
         bits = max(math.ceil(math.log2(max(count, 1) / BUCKET_ROWS)), 1)
         agreeing = 1 - math.acos(threshold) / math.pi
-        # All tables draw on one code, so they are sized for a pair whose codes agree less than most.
+        # All tables draw on one code, so they are sized for codes that agree less than most.
         meeting = (agreeing - 0.25 / math.sqrt(self.first.bits)) ** bits
         tables = math.ceil(math.log(miss_rate) / math.log1p(-meeting))
         chosen = [random.permutation(self.first.bits) < bits for _ in range(tables)]
@@ -144,8 +144,8 @@ class _Screen:
         )
         rows, columns = np.nonzero(estimates >= self._lowest_estimate(*factors.min(axis=0)))
         left, right, ids = lows[rows], highs[columns], np.asarray(cell["id"])
-        stay = estimates[rows, columns] >= self._lowest_estimate(factors[left, 0], factors[right, 1])
-        stay &= (low != high) | (ids[left] < ids[right])
+        lowest = self._lowest_estimate(factors[left, 0], factors[right, 1])
+        stay = (estimates[rows, columns] >= lowest) & ((low != high) | (ids[left] < ids[right]))
         involved, (left, right) = np.unique([left[stay], right[stay]], return_inverse=True)
         for earlier in self._buckets(first[involved], table).T:
             apart = earlier[left] != earlier[right]

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from innkeep.llm.mixing import Recipe, leaf_budgets, mix, plan_mix
+from innkeep.llm.mixing import PLAN_COLUMNS, Recipe, leaf_budgets, mix, plan_mix
 from tests.llm.corpus import frame, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -90,11 +90,11 @@ def test_each_leaf_gives_the_start_of_its_shuffled_epochs(spark, tokens, epochs)
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, "a b\tc"), (1, "a b\tc"), (2, "w " * 100_000, "en"), (3, None), (4, " "), (None, "d")]
+    rows = [(1, "a b\tc")] * 2 + [(2, "w " * 100_000, "en"), (3, None), (4, " "), (None, "d")]
     docs = with_clashes(frame(spark, rows), "id", "Epoch", "budget", "a.b")
     mixed = mix(docs, Recipe(["lang"], share=5, max_epochs=2))
-    assert mixed.columns[5:] == ["id", "budget", "a.b", "leaf", "epoch", "draw", "n_tokens", "n_taken"]
-    expected = [(doc_id, epoch, size) for doc_id, size in [(1, 3), (2, 100_000)] for epoch in (0, 1)]
+    assert mixed.columns[5:] == ["id", "budget", "a.b", *PLAN_COLUMNS]
+    expected = [(1, 0, 3), (1, 1, 3), (2, 0, 100_000), (2, 1, 100_000)]
     assert_same_rows(rows_of(mixed, "doc_id", "epoch", "n_taken"), expected)
 
 

@@ -83,7 +83,8 @@ def test_held_out_quality(result, sample):
     rows = {row.doc_id: row for row in result(queries.document_quality)}
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 3 == 1) for n, row in rows.items())
     labels = pq.read_table(sample / "labels.parquet").to_pylist()
-    held_out = [(rows[label["doc_id"]], label) for label in labels if rows[label["doc_id"]].held_out]
+    labelled = ((rows[label["doc_id"]], label) for label in labels)
+    held_out = [(row, label) for row, label in labelled if row.held_out]
     assert sum(row.predicted == label["quality"] for row, label in held_out) >= 0.9 * len(held_out)
 
 

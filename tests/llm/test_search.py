@@ -2,6 +2,7 @@
 
 import math
 from itertools import combinations
+from operator import mul
 
 import numpy as np
 import pytest
@@ -69,7 +70,7 @@ def test_blocks_give_the_exact_ranking(spark, block_rows, k):
     whole = {n: [math.floor(256 * x) for x in vector] for n, vector in vectors.items()}
     expected = []
     for query in (n for n in whole if n % 3 == 0):
-        scores = {n: sum(a * b for a, b in zip(whole[query], whole[n])) for n in whole if n != query}
+        scores = {n: sum(map(mul, whole[query], whole[n])) for n in whole if n != query}
         best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
         expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, start=1)]
     found = top_k(data.where("vec_id % 3 = 0"), data, k, block_rows=block_rows)

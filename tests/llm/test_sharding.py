@@ -37,10 +37,8 @@ def test_new_shards_take_their_share_and_nothing_else_moves(spark):
 
 @pytest.mark.usefixtures("either_scale")
 def test_slots_are_gapless_whatever_the_partitioning(spark):
-    first, second = (
-        rows_of(assign_shards(frame(spark, ROWS, partitions=n), 5), "doc_id", "text", "shard", "slot")
-        for n in (1, 7)
-    )
+    assigned = (assign_shards(frame(spark, ROWS, partitions=n), 5) for n in (1, 7))
+    first, second = (rows_of(rows, "doc_id", "text", "shard", "slot") for rows in assigned)
     assert_same_rows(first, second)
     assert_same_rows((row[:2] for row in first), ROWS)
     assert len({(key, shard) for key, _, shard, _ in first}) == len({key for key, _ in ROWS})

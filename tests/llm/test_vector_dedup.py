@@ -31,7 +31,8 @@ def test_estimates_are_unbiased_and_as_precise_as_claimed(dimensions, cosine):
         quantizers = [Quantizer(dimensions, random) for _ in pair]
         codes = [quantizer.encode(vector) for quantizer, vector in zip(quantizers, pair)]
         estimate = np.vdot(*(quantizer.decode(*code) for quantizer, code in zip(quantizers, codes)))
-        errors.append((estimate - cosine) / quantizers[0].deviation(codes[0][1], codes[1][1], cosine))
+        claimed = quantizers[0].deviation(*(factors for _, factors in codes), cosine)
+        errors.append((estimate - cosine) / claimed)
     assert np.mean(errors) == pytest.approx(0, abs=0.2)
     assert np.std(errors) == pytest.approx(1, abs=0.15)
 
