@@ -43,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the words that disclose them. Every row stays, most of them unchanged."""
+    """Mask identifiers and the words that disclose them. Every row stays."""
     length = F.when(F.size("spans") > 0, F.length("sanitized")).otherwise(F.col("n_chars"))
     masked = {"text": F.col("sanitized"), "n_chars": length}
     return sanitize(docs.select(*COLUMNS)).withColumns(masked).select(*COLUMNS)
@@ -52,7 +52,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, whole and once, the documents that `MIX` draws. Texts without words are never drawn."""
     docs = one_per_id(docs.select(*COLUMNS), "doc_id")
-    return docs.join(plan_mix(with_domain(docs), MIX), "doc_id", "left_semi")
+    drawn = plan_mix(with_domain(docs), MIX).select("doc_id")
+    return docs.join(drawn.hint("shuffle_hash"), "doc_id", "left_semi")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
