@@ -54,7 +54,7 @@ def lookup(
 def lookup_each(
     rows: DataFrame, tables: Mapping[str, DataFrame], like: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join several tables, each on the column that names it, with at most one sampling pass."""
+    """Left-join several tables, each on the column that names it, sampling the rows only once."""
     like = rows if like is None else like
     sampled = cache(lambda: hot_keys_by_column(like, list(tables)))
     for key, table in tables.items():
@@ -145,7 +145,7 @@ def _salted(
     key = key_hash(keys)
     salts = F.when(key.isin(list(hot)), salts_by_key[key]).otherwise(1)
     # Texts and lists are left out of the hash, so that the scan need not read unused ones.
-    fixed = (name for name, kind in rows.dtypes if not re.search("string|array<|map<|variant", kind))
+    fixed = (name for name, kind in rows.dtypes if not re.search("string|array<|map<", kind))
     spread = rows.withColumn(salt, F.pmod(F.hash(key, *fixed), salts))
     return spread, other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))), [salt]
 

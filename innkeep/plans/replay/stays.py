@@ -52,7 +52,7 @@ _NEW_STAY = [*_RESERVATION.columns, "entry_id", "customer_until", "booked_room"]
 class _Course:
     """What becomes of some stays, the stored or the assumed ones, through the entries about them.
 
-    `spans` says when each link of the `stays` held its room. `deletes` and `link_steps` are decided.
+    `spans` says when each of their links held its room. `deletes` and `link_steps` are decided.
     """
 
     stays: Lifespans
@@ -235,15 +235,15 @@ def _admit(
     )
     standing = kept.where(~outcomes.is_refused()).join(assumed, "entry_id", "left_anti")
     period = ["arrival", "departure", "entry_id AS since"]
-    in_rooms = standing.selectExpr(
-        "booked_room.id AS room_number", *period, "least(customer_until, booked_room.until) AS until"
-    )
+    room = ["booked_room.id AS room_number", "least(customer_until, booked_room.until) AS until"]
+    in_rooms = standing.selectExpr(*room, *period)
     as_twins = standing.selectExpr("customer_id", *period, "customer_until AS until")
     holds = new.holds()
     holds = Holds(union_all([holds.rooms, in_rooms]), union_all([holds.customers, as_twins]))
     booked = assess_requests(materialize(requests), holds, known)
     both = union_all([booked.withColumn("booked_total", F.col("total")), kept])
-    return materialize(both.select(*_NEW_STAY[1:], "is_direct", "booked_total", "outcome", "reason"))
+    decision = ["is_direct", "booked_total", "outcome", "reason"]
+    return materialize(both.select(*_NEW_STAY[1:], *decision))
 
 
 def _first_difference(assumed: DataFrame, found: DataFrame) -> int | None:
@@ -263,7 +263,8 @@ def _hoped_for(
     """
 
     def in_log_order(rows: DataFrame, **measures: Running) -> DataFrame:
-        return running(reusable(rows.withColumn("log", F.lit(0))), ["log"], ["entry_id"], **measures)
+        as_one = reusable(rows.withColumn("log", F.lit(0)))
+        return running(as_one, ["log"], ["entry_id"], **measures)
 
     rows = in_log_order(created, issued=highest(F.coalesce("reservation_id", F.lit(last_id))))
     rows = rows.where(F.col("outcome").isin("conflict", "duplicate_stay"))
