@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from innkeep.llm.arrays import as_lists, flat
-from innkeep.llm.rows import column, one_per_id, slices, valid_text
+from innkeep.llm.rows import column, one_per_id, session_setting, valid_text
 from innkeep.llm.word_cache import WordCache
 from innkeep.operators.joins import lookup
 from innkeep.operators.ordered import running, total
 
-SLICE_BYTES = 4 << 20
+# A task sorts, caches words and buffers a row group all at once, so its batches are kept small.
+BATCH_BYTES = 4 << 20
 _TOKENS = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
 
 
@@ -87,7 +88,8 @@ def write_tokens(
     tokens = ordered.select(valid_text("text"), "doc_id", F.spark_partition_id()).mapInArrow(
         lambda batches: _encode(batches, definition.value, end_id), _TOKENS
     )
-    tokens.write.options(**options).parquet(f"{path}/tokens")
+    with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        tokens.write.options(**options).parquet(f"{path}/tokens")
 
     written = spark.read.schema(_TOKENS).parquet(f"{path}/tokens")
     parts = written.groupBy(F.lit(True).alias("all"), "part").agg(F.sum("n_tokens").alias("n"))
@@ -96,7 +98,7 @@ def write_tokens(
 
 
 def read_tokens(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
-    """Per document: `doc_id`, `start` (the ids of all documents before it), `n_tokens` and `ids`."""
+    """Per document: `doc_id`, `start` (the number of ids before its own), `n_tokens`, `ids`."""
     tokens = spark.read.schema(_TOKENS).parquet(f"{os.fspath(path)}/tokens")
     parts = spark.read.schema("part int, ids_before bigint").parquet(f"{os.fspath(path)}/parts")
     placed = lookup(tokens, parts, "part")
@@ -107,9 +109,9 @@ def _encode(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoder, written = None, 0
-    for part in slices(batches, SLICE_BYTES):
+    for batch in batches:
         encoder = encoder or WordCache(Tokenizer.from_str(definition))
-        texts, doc_ids, parts = part.columns
+        texts, doc_ids, parts = batch.columns
         ids, offsets = flat(encoder.encode(texts))
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(
