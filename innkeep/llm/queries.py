@@ -73,9 +73,7 @@ def document_languages(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: Folder) -> DataFrame:
-    """An audit of what is removed from each document: counts, a digest of the identifiers' spans,
-    and all spans, without the personal data itself.
-    """
+    """The spans that are removed from each document, without the personal data itself."""
     found = sanitize(table(spark, folder, "documents").select("doc_id", "text"))
 
     def of_kinds(*kinds: str) -> Column:

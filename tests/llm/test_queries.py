@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from innkeep.llm import definitions, queries
+from innkeep.llm.__main__ import main
 from innkeep.llm.pieces import decode_pieces, load_pieces
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, with_clashes, write_corpus
 from tests.llm.test_privacy import plain_spans
@@ -129,6 +130,12 @@ def test_the_pipeline_ends_with_distinct_documents(result, documents):
     assert len(documents) / 2 < len(rows) == len(texts) and all(row.lossless for row in rows)
 
 
+def test_the_command_line_writes_files_and_result(spark, sample, documents, tmp_path):
+    main(["document_shards", str(sample), f"{tmp_path}/listing", "--target", f"{tmp_path}/shards"])
+    for written in ("listing", "shards"):
+        assert spark.read.parquet(f"{tmp_path}/{written}").count() == len(documents)
+
+
 def test_each_stage_on_odd_rows(spark):
     draw = random.Random(1)
     clean = {n: prose(draw, 150, ["north", "south"][n % 2]) for n in range(40)}
@@ -152,5 +159,6 @@ def test_each_stage_on_odd_rows(spark):
     assert_same_rows(known, [row for row in given if row[1] not in ODD_TEXTS])
     assert_same_rows(distinct, {row for row in given if row[0] not in (50, 51, None)})
     assert_same_rows(masked, [(52, "ska [EMAIL] tor") if row[0] == 52 else row for row in given])
-    assert set(mixed) < set(texts.items()) and 0.8 * 42 <= len(mixed) == len(set(mixed))
+    with_words = {row for row in given if row[0] is not None and (row[1] or "").split()}
+    assert set(mixed) < with_words and 0.8 * 42 <= len(mixed) == len(set(mixed))
     assert_same_rows(decoded, given)
