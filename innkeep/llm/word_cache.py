@@ -14,8 +14,8 @@ from innkeep.llm.arrays import as_lists, offsets_of, split_words
 
 # The cache starts afresh when it has grown to this many words.
 MAX_WORDS = 2_000_000
-_WORDS_PER_CALL = 256
-_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!#$%&*,.:;?"
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+_MARKS = "!#$%&*,.:;?"
 # Made up to show whether a tokenizer ever joins words, keeps white space or heeds case.
 _PROBE = "  The  U.S. Army's\tÉcole,\r\nNew York?! It costs 1 200.50$\v(so-so) THEY said...\f ok; "
 
@@ -32,6 +32,7 @@ class WordCache:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
+        self._spelling = {ord(letter): _as_the_model_sees(tokenizer, letter) for letter in _LETTERS}
         self._forget()
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         breakable = re.compile(f"^[{_LETTERS}{_MARKS}]+$|\\s")
@@ -68,24 +69,34 @@ class WordCache:
         return self._ids.take(places)
 
     def _ask(self, words: list[str]) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoded.ids)
-            np.add.at(lengths[start:], encoded.word_ids, 1)
+        """Words of plain letters go straight to the model, which saves most of the time."""
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids = [
+            encode(word, add_special_tokens=False).ids
+            if word.strip(_LETTERS)
+            else [token.id for token in tokenize(word.translate(self._spelling))]
+            for word in words
+        ]
+        lengths = np.fromiter(map(len, ids), np.int64)
         return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(lengths))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
 
+def _as_the_model_sees(tokenizer: Tokenizer, text: str) -> str:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
+
+
 def _plain_spelling(words: pa.Array) -> pa.Array:
     """Respell words such as `Hotel,` as `hotel ,`, and leave all unusual ones as they are."""
     simple = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
     letters = pc.ascii_lower(pc.ascii_rtrim(words, _MARKS))
-    alphabet = "".join(re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1")))
-    marks = pc.utf8_ltrim(words, alphabet)
+    marks = pc.utf8_ltrim(words, _LETTERS)
     return pc.if_else(simple, pc.binary_join_element_wise(letters, marks, " "), words)
 
 
