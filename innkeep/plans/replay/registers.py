@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -29,60 +31,77 @@ def replay_register(segment: Segment, name: str) -> dict[str, Lifespans | Versio
     A delete succeeds only if no child refers to the row, and a child can be added only until that
     delete. The deletes are first assumed to fail, and both sides are worked out in turn until the
     assumption holds. Effects only reach forward, so each turn gets a longer stretch of the log
-    right; two turns nearly always suffice.
+    right; two turns nearly always suffice. They work only on the stored rows that entries name.
     """
     spark, children = segment.spark, list(BLOCKERS[name])
     inserted = segment.issue_keys(name, segment.inserts(name))
     born = Lifespans(TABLES[name], segment.births(name, inserted).withColumn("until", F.lit(NEVER)))
     requests = materialize(born.assess_deletes(segment.deletes(name)))
-    inserts = concurrently(spark, segment.inserts, children)
-    updates = concurrently(spark, segment.updates, children)
+    key, references = TABLES[name].id, {child: TABLES[child].foreign_keys[0] for child in children}
+
+    def prepare(child: str) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+        readers = {"insert": segment.inserts, "update": segment.updates, "delete": segment.deletes}
+        entries = {verb: read(child) for verb, read in readers.items()}
+        stored, own_key = segment.tables[child], TABLES[child].id
+        counts = stored.groupBy(references[child].name).agg(F.lit(START), F.count("*"))
+        counts = _named(counts.toDF(key, "entry_id", child), key, [requests])
+        return _named(stored, own_key, entries.values()), entries, counts
+
+    prepared = concurrently(spark, prepare, children)
+    wanted = (
+        entries["insert"].select(F.col(references[child].name).alias(key))
+        for child, (_, entries, _) in prepared.items()
+    )
+    parents = replace(born, rows=_named(born.rows, key, [requests, *wanted]))
+    stored_counts = [counts for *_, counts in prepared.values()]
 
     def replay_child(parent: Lifespans, child: str) -> Versions:
-        (foreign_key,) = TABLES[child].foreign_keys
-        with_parent = parent.at(inserts[child], foreign_key.name)
-        entries = {
-            "insert": require_parents(with_parent, [foreign_key]).drop(name),
-            "update": updates[child],
-            "delete": segment.deletes(child),
-        }
-        return Versions.replay(TABLES[child], segment.tables[child], entries)
+        (stored, entries, _), reference = prepared[child], references[child]
+        inserts = require_parents(parent.at(entries["insert"], reference.name), [reference])
+        return Versions.replay(TABLES[child], stored, entries | {"insert": inserts.drop(name)})
 
     succeeds = F.col("outcome") == outcomes.DELETED
     assumed = requests
     while True:
-        timelines = concurrently(spark, partial(replay_child, born.ended_by(assumed)), children)
-        deletes = _assess_deletes(_with_child_counts(requests, name, timelines), name)
-        if same_rows(assumed.where(succeeds), deletes.where(succeeds), ["entry_id"]):
+        timelines = concurrently(spark, partial(replay_child, parents.ended_by(assumed)), children)
+        changes = [*stored_counts, *(_count_changes(each, key) for each in timelines.values())]
+        deletes = _assess_deletes(_with_child_counts(requests, name, changes), name)
+        done = (rows.where(succeeds) for rows in (assumed, deletes))
+        if not children or same_rows(*done, ["entry_id"]):
             break
         assumed = deletes
 
+    timelines = {child: replace(t, stored=segment.tables[child]) for child, t in timelines.items()}
     segment.decisions.extend([inserted, deletes, *(t.decisions() for t in timelines.values())])
     timelines[name] = born.ended_by(deletes)
     segment.final.update({table: timeline.survivors() for table, timeline in timelines.items()})
     return timelines
 
 
-def _with_child_counts(requests: DataFrame, name: str, children: dict[str, Versions]) -> DataFrame:
+def _named(rows: DataFrame, key: str, entries: Iterable[DataFrame]) -> DataFrame:
+    """The rows whose key occurs in any of the entries."""
+    keys = union_all(each.select(key) for each in entries).distinct()
+    return reusable(rows.join(keys, key, "left_semi"))
+
+
+def _with_child_counts(requests: DataFrame, name: str, changes: list[DataFrame]) -> DataFrame:
     """Add `in_<child>` to each delete request: how many of its rows then refer to the parent."""
-    if not children:
+    if not changes:
         return requests
     key = TABLES[name].id
-    changes = union_all(_count_changes(timeline, key) for timeline in children.values())
-    changes = lookup(changes, requests.select(key).distinct(), key, "inner")
-    sequence = reusable(union_all([requests.withColumn("is_request", F.lit(True)), changes]))
-    counts = {f"in_{child}": total(or_zero(child)) for child in children}
+    relevant = lookup(union_all(changes), requests.select(key).distinct(), key, "inner")
+    sequence = reusable(union_all([requests.withColumn("is_request", F.lit(True)), relevant]))
+    counts = {f"in_{child}": total(or_zero(child)) for child in BLOCKERS[name]}
     counted = running(sequence, [key], ["entry_id"], **counts).where("is_request")
     return reusable(counted.select(*requests.columns, *counts))
 
 
 def _count_changes(child: Versions, key: str) -> DataFrame:
-    """The changes over time to the number of rows that refer to each parent."""
+    """The changes that entries make to the number of rows that refer to each parent."""
     (foreign_key,) = child.table.foreign_keys
-    stored = child.stored.groupBy(foreign_key.name).agg(F.lit(START), F.count("*"))
     applied = child.decisions().where(~outcomes.is_refused() & (F.col("verb") != "update"))
     step = F.when(F.col("verb") == "insert", 1).otherwise(-1)
-    changes = stored.union(applied.select(foreign_key.name, "entry_id", step))
+    changes = applied.select(foreign_key.name, "entry_id", step)
     return changes.toDF(key, "entry_id", child.table.name)
 
 
