@@ -24,16 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.arrays import distinct, owners, split_words, utf8_bytes
+from innkeep.llm.arrays import distinct, owners, split_words, text_hashes, utf8_bytes
 from innkeep.llm.identifiers import HINT, Span, entity, find_identifiers, rewrite
-from innkeep.llm.rows import add_columns, column, map_slices, settled, slices, valid_text
+from innkeep.llm.rows import add_columns, column, map_slices, settled, valid_text
 from innkeep.operators.joins import lookup, salted_join
 from innkeep.sources.scratch import materialize
 
 STEM_LENGTH = 3
 REMOVED = "[REMOVED]"
-# A task adds up its term counts, and passes them on, whenever it holds this many.
-COUNTS_HELD = 1_000_000
+# The 64-bit cells of the bitmap with which tasks skip the terms that nobody asks about.
+FILTER_CELLS = 1 << 20
 
 _SPANS = "spans array<struct<kind: string, start: int, end: int, replacement: string>>"
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -77,7 +77,8 @@ def sanitize(
         mentions = materialize(mentions)
         measured = _disclosures(docs.select(valid_text(text_column)), mentions, min_texts)
         risks = measured.where(F.col("disclosure") > max_disclosure).select("entity", "term")
-        return _risks_by_text(texts, mentions, materialize(risks))
+        copies = exposed.select(text.alias("text"), "digest")
+        return _risks_by_text(copies, mentions, materialize(risks))
 
     judged = lookup(exposed, settled(docs.sparkSession, build), "digest")
     inputs = [text, F.col("spans"), F.col("risky")]
@@ -94,7 +95,8 @@ def _disclosures(corpus: DataFrame, mentions: DataFrame, min_texts: int) -> Data
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
     )
     pairs = materialize(pairs.where(F.col("texts") >= min_texts))
-    terms = corpus.mapInArrow(_count_terms, "term string, n bigint").groupBy("term")
+    count = partial(_count_terms, _term_filter(pairs))
+    terms = map_slices(corpus, count, "term string, n bigint").groupBy("term")
     entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     counted = lookup(pairs, terms.agg(F.sum("n").alias("with_term")), "term", "inner")
     counted = lookup(counted, entities, "entity", "inner", like=pairs)
@@ -105,14 +107,31 @@ def _disclosures(corpus: DataFrame, mentions: DataFrame, min_texts: int) -> Data
 
 def _risks_by_text(texts: DataFrame, mentions: DataFrame, risks: DataFrame) -> DataFrame:
     """Per text, those of its own terms that disclose one of its own entities: `risky`."""
-    at_risk = mentions.select("digest", "entity")
-    at_risk = materialize(lookup(at_risk, risks.select("entity").distinct(), "entity", "left_semi"))
-    texts = texts.join(at_risk, "digest", "left_semi").select("text", "digest")
-    held = materialize(map_slices(texts, _terms_by_text, "digest binary, term string"))
-    found = salted_join(held, risks, ["term"]).join(at_risk, ["digest", "entity"], "left_semi")
+    terms = partial(_terms_by_text, _term_filter(risks))
+    held = materialize(map_slices(texts, terms, "digest binary, term string").distinct())
+    found = salted_join(held, risks, ["term"]).join(mentions, ["digest", "entity"], "left_semi")
     return found.groupBy("digest").agg(F.collect_set("term").alias("risky"))
 
 
+def _term_filter(rows: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that passes each `term` of the rows. Joins drop any other."""
+    bits = map_slices(rows.select("term"), _filter_bits, "cell bigint, bit bigint")
+    filled = bits.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_CELLS, np.int64)
+    bitmap[np.asarray(filled["cell"])] = filled["bits"]
+    return bitmap
+
+
+def _filter_bits(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes = text_hashes(terms).view(np.int64)
+    return (hashes >> 6) % FILTER_CELLS, 1 << (hashes & 63)
+
+
+def _passes(bitmap: np.ndarray, terms: pa.Array) -> np.ndarray:
+    cells, bits = _filter_bits(terms)
+    return bitmap[cells] & bits != 0
+
+
 def _identifiers(texts: pa.Array) -> list[list]:
     spans = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(pc.match_substring_regex(texts, HINT).fill_null(False)):
@@ -169,27 +188,17 @@ def _held_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return held >> 32, held & 0xFFFFFFFF, terms
 
 
-def _terms_by_text(texts: pa.Array, digests: pa.Array) -> list[pa.Array]:
+def _terms_by_text(bitmap: np.ndarray, texts: pa.Array, digests: pa.Array) -> list[pa.Array]:
     rows, positions, terms = _held_terms(texts)
-    return [digests.take(rows), terms.take(positions)]
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the documents that hold each term."""
+    wanted = _passes(bitmap, terms)[positions]
+    return [digests.take(rows[wanted]), terms.take(positions[wanted])]
 
-    def added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(counts).group_by("term", use_threads=False)
-        return sums.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
-    counts = []
-    for part in slices(batches):
-        _, positions, terms = _held_terms(part.column(0))
-        counts.append(pa.table({"term": terms, "n": np.bincount(positions)}))
-        if sum(map(len, counts)) >= COUNTS_HELD:
-            yield from added_up(counts)
-            counts = []
-    if counts:
-        yield from added_up(counts)
+def _count_terms(bitmap: np.ndarray, texts: pa.Array) -> list:
+    """How many of the texts hold each term."""
+    _, positions, terms = _held_terms(texts)
+    wanted = _passes(bitmap, terms)
+    return [terms.filter(wanted), np.bincount(positions)[wanted]]
 
 
 def _sanitize(texts: pa.Array, spans: pa.Array, risky: pa.Array) -> list[list]:
