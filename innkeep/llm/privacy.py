@@ -65,7 +65,8 @@ def sanitize(
     scanned = add_columns(wrapped, [text], _identifiers, _SPANS)
     clean = scanned.where(F.size("spans") == 0).withColumn("sanitized", text)
     exposed = scanned.where(F.size("spans") > 0).withColumn("digest", F.unhex(F.md5(text)))
-    exposed = materialize(exposed)
+    # The number tells copies apart, so that joins can spread a text that is very common.
+    exposed = materialize(exposed.withColumn("number", F.monotonically_increasing_id()))
 
     def build() -> DataFrame:
         texts = exposed.groupBy(text.alias("text"), "spans", "digest").count()
