@@ -143,9 +143,11 @@ def _blocked(requests: DataFrame, needs: Column, holds: Holds) -> DataFrame:
     needed = resources(requests, needs, requests, "entry_id")
     is_hold = F.col("until").isNotNull()
     timeline = running(
-        reusable(union_all([*needed, *held])),
+        union_all([*needed, *held]),
         _RESOURCE,
         ["entry_id", is_hold],
+        # The distinct holds on a resource are limited by the calendar or by the requests for it.
+        like=union_all(needed),
         held_until=highest(F.col("until")),
     )
     denied = timeline.where(~is_hold & (F.col("held_until") > F.col("entry_id")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.operators.frames import union_all
-from innkeep.operators.skew import constant, hot_keys, is_tiny, key_hash
+from innkeep.operators.skew import constant, hot_keys, is_tiny, key_hash, reusable
 
 SAMPLES_PER_PIECE = 4
 
@@ -49,18 +49,26 @@ def lowest(value: Column, own_row: bool = True) -> Running:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **measures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    like: DataFrame | None = None,
+    **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, accumulated over the rows of each key in ascending `order`.
 
     The order consists of whole numbers that are never null, and should rarely tie within a key.
     A large input is read three times, so one that is costly to compute should be written first.
+    Or pass as `like` a cheap part of it that has all hot keys: the whole is then written only if
+    that part shows any.
     """
     order = [(F.col(part) if isinstance(part, str) else part).cast("bigint") for part in order]
-    hot = {} if is_tiny(rows) else hot_keys(rows, keys, order)
+    sampled = rows if like is None else like
+    hot = {} if is_tiny(sampled) else hot_keys(sampled, keys, order)
     if not hot:
         return rows.withColumns(_windows(keys, order, measures))
 
+    rows = rows if like is None else reusable(rows)
     is_hot = key_hash(keys).isin(list(hot))
     piece = _piece(hot, F.array(key_hash(keys), *order))
     rows = rows.withColumn("_piece", F.when(is_hot, piece).otherwise(0))

@@ -24,7 +24,6 @@ from innkeep.operators import outcomes
 from innkeep.operators.admission import ROOM, TWIN, Holds, blocked_requests
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup, narrowed, with_presence
-from innkeep.operators.skew import reusable
 from innkeep.plans.desk.flags import is_flagged
 from innkeep.plans.desk.steps import Step, apply_steps, run_steps
 from innkeep.plans.views import room_stays
@@ -111,7 +110,7 @@ def decide_bookings(
     assessed = materialize(assessed.select(*asked.columns, "outcome", "reason", "total"))
     if last_id is None:
         last_id = outcomes.highest_key(tables["reservation"], _RESERVATION)
-    decisions = reusable(outcomes.number_accepted(assessed, "reservation_id", last_id))
+    decisions = materialize(outcomes.number_accepted(assessed, "reservation_id", last_id))
 
     accepted = decisions.where(outcomes.is_accepted())
     booked = accepted.select("reservation_id", F.col("room_number").alias("room_id"))

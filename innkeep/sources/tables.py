@@ -202,6 +202,8 @@ class Store:
             rows = change.replace[name]
         elif name in change.upsert:
             rows, key = change.upsert[name].rows, change.upsert[name].key
+            if name in self.published and rows.isEmpty():
+                return self.published[name]
             if self._parts(name) != []:
                 kept = self[name].join(rows.select(*key), key, "left_anti")
                 rows = rows.unionByName(kept)

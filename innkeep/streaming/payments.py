@@ -18,7 +18,7 @@ from innkeep.streaming.job import StreamJob
 
 
 def _credit_accounts(store: Store, batch: DataFrame) -> Change:
-    """The first batch opens every account. Later ones write only the accounts that were paid."""
+    """The first batch opens every account. Later ones credit the accounts that were paid."""
     paid = batch.groupBy("customer_id").agg(F.sum("amount").alias("paid"))
     if "current_balance" not in store.published:
         accounts = with_charges(store["hotel_customer"].select("customer_id"), store)
