@@ -4,6 +4,9 @@
 
 FOLDER holds `documents.parquet`. Each stage's result is written to the cluster's shared folder and
 read back, so no stage is computed twice when an executor is lost.
+
+Every stage reads whole texts, drops any column beyond those of the documents, and gives no rows for
+no rows. Nulls and repeated rows pass through unless the stage says otherwise.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.jaccard import drop_near_duplicates
-from innkeep.llm.language import UNDETERMINED, identify_languages, learn_languages
+from innkeep.llm.language import identify_languages, learn_languages
 from innkeep.llm.mixing import plan_mix
 from innkeep.llm.pieces import encode_pieces, load_pieces
 from innkeep.llm.privacy import sanitize
@@ -26,19 +29,28 @@ from innkeep.sources.scratch import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
+# A text in a learned language takes 2 to 5 bits per byte, and one in a strange script about 20.
+MAX_BITS_PER_BYTE = 10
 # One epoch, so that the corpus stays free of the copies that were just removed.
 MIX = replace(RECIPE, share=0.8, max_epochs=1)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or a likely language, and set `lang` to the one found."""
+    """Keep the documents that are in a language which `lang` teaches, and set `lang` to that one.
+
+    Texts that are null or have no letter go, as do those that fit no language or none more than all
+    the others together.
+    """
     judged = identify_languages(docs.select(*COLUMNS), learn_languages(docs))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE)
     return judged.where(known).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact or near copies, and all texts without words."""
+    """Keep the smallest id of each group of exact or near copies.
+
+    Texts without words all stay. Rows without an id go, and a repeated id stays once.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), words=5, threshold=0.8)
 
 
@@ -50,7 +62,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, whole and once, the documents that `MIX` draws. Texts without words are never drawn."""
+    """Keep, whole and once, the documents that `MIX` draws.
+
+    A null language or source is a branch of its own. Rows without words or id are never drawn.
+    """
     docs = one_per_id(docs.select(*COLUMNS), "doc_id")
     drawn = plan_mix(with_domain(docs), MIX).select("doc_id")
     return docs.join(drawn.hint("shuffle_hash"), "doc_id", "left_semi")
