@@ -64,13 +64,14 @@ def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
-    """Change a setting for the jobs that run in the block."""
+    """Change a setting for the jobs that run in the block, unless another block already has."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before != str(value).lower():
+            spark.conf.set(name, before)
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

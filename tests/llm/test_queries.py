@@ -130,6 +130,17 @@ def test_the_pipeline_ends_with_distinct_documents(result, documents):
     assert len(documents) / 2 < len(rows) == len(texts) and all(row.lossless for row in rows)
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("query", [queries.source_mix, queries.nearest_vectors])
+def test_lost_shuffle_output_is_recomputed_to_the_same_rows(spark, sample, query):
+    rows = query(spark, sample)
+    before = rows_of(rows)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    host = environment.blockManager().blockManagerId().host()
+    environment.mapOutputTracker().removeOutputsOnHost(host)
+    assert_same_rows(rows_of(rows), before)
+
+
 def test_the_command_line_writes_files_and_result(spark, sample, documents, tmp_path):
     main(["document_shards", str(sample), f"{tmp_path}/listing", "--target", f"{tmp_path}/shards"])
     for written in ("listing", "shards"):
@@ -143,6 +154,7 @@ def test_each_stage_on_odd_rows(spark):
     texts = clean | {50: clean[0], 51: edited(draw, clean[1], 1), 52: "ska a@mail.example tor"}
     rows = [(n, text, ["north", "south"][n % 2], f"s{n % 3}", 0) for n, text in texts.items()]
     rows += [*enumerate(ODD_TEXTS[:4], start=60), rows[2], (None, "la mi ra")]
+    rows.append((70, prose(draw, 20, "east")))
     docs = with_clashes(frame(spark, rows), "score", "domain", "spans", "epoch", "piece_ids")
 
     def apply(name):
@@ -156,7 +168,7 @@ def test_each_stage_on_odd_rows(spark):
     futures = run_together(apply, dict(corpus_pipeline.STAGES))
     known, distinct, masked, mixed, decoded = (future.result() for future in futures.values())
     given = [row[:2] for row in rows]
-    assert_same_rows(known, [row for row in given if row[1] not in ODD_TEXTS])
+    assert_same_rows(known, [row for row in given if row[1] not in ODD_TEXTS and row[0] != 70])
     assert_same_rows(distinct, {row for row in given if row[0] not in (50, 51, None)})
     assert_same_rows(masked, [(52, "ska [EMAIL] tor") if row[0] == 52 else row for row in given])
     with_words = {row for row in given if row[0] is not None and (row[1] or "").split()}
