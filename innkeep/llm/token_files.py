@@ -124,3 +124,5 @@ def _encode(
             }
         )
         written += len(ids)
+    del encoder
+    pa.default_memory_pool().release_unused()

@@ -40,6 +40,9 @@ class WordCache:
         self.by_word = not any(map(breakable.search, added)) and (
             self._encode_by_word(probe).equals(self._encode_whole(probe))
         )
+        if self.by_word and hasattr(tokenizer.model, "_resize_cache"):
+            # The model's own cache would never be hit, and stays in memory after the model is gone.
+            tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
