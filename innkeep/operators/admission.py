@@ -147,7 +147,7 @@ def _blocked(requests: DataFrame, needs: Column, holds: Holds) -> DataFrame:
         _RESOURCE,
         ["entry_id", is_hold],
         # The distinct holds on a resource are limited by the calendar or by the requests for it.
-        like=union_all(needed),
+        like=union_all(needed).withColumn("until", F.lit(None)),
         held_until=highest(F.col("until")),
     )
     denied = timeline.where(~is_hold & (F.col("held_until") > F.col("entry_id")))
