@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from innkeep.llm.arrays import distinct, owners, split_words, text_hashes, utf8_bytes
 from innkeep.llm.identifiers import HINT, Span, entity, find_identifiers, rewrite
-from innkeep.llm.rows import add_columns, column, map_slices, settled, valid_text
+from innkeep.llm.rows import add_columns, column, map_slices, settled
 from innkeep.operators.joins import lookup, salted_join
 from innkeep.sources.scratch import materialize
 
@@ -76,10 +76,14 @@ def sanitize(
             "digest binary, copies bigint, entity string, near array<string>",
         )
         mentions = materialize(mentions)
-        measured = _disclosures(docs.select(valid_text(text_column)), mentions, min_texts)
-        risks = measured.where(F.col("disclosure") > max_disclosure).select("entity", "term")
+        risks, documents = _cooccurrences(mentions, min_texts), docs.count()
+        # Counting more documents only lowers a disclosure, so the few with identifiers suffice to
+        # clear the common terms. The whole corpus is then searched for the rest.
+        for rows in (exposed, wrapped):
+            counted = rows.select(text.alias("text"))
+            risks = materialize(_disclosing(risks, counted, documents, max_disclosure))
         copies = exposed.select(text.alias("text"), "digest")
-        return _risks_by_text(copies, mentions, materialize(risks))
+        return _risks_by_text(copies, mentions, risks.select("entity", "term"))
 
     judged = lookup(exposed, settled(docs.sparkSession, build), "digest")
     inputs = [text, F.col("spans"), F.col("risky")]
@@ -88,22 +92,25 @@ def sanitize(
     return both.select(*(F.col("row")[name].alias(name) for name in kept), "spans", "sanitized")
 
 
-def _disclosures(corpus: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` that enough texts have near it."""
+def _cooccurrences(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """Each `entity` and `term` that enough texts have together, with their document counts."""
     pairs = (
         mentions.select("entity", "copies", F.explode("near").alias("term"))
         .groupBy("entity", "term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
     )
     pairs = materialize(pairs.where(F.col("texts") >= min_texts))
-    count = partial(_count_terms, _term_filter(pairs))
-    terms = map_slices(corpus, count, "term string, n bigint").groupBy("term")
     entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    counted = lookup(pairs, terms.agg(F.sum("n").alias("with_term")), "term", "inner")
-    counted = lookup(counted, entities, "entity", "inner", like=pairs)
-    information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
+    return materialize(lookup(pairs, entities, "entity", "inner"))
+
+
+def _disclosing(pairs: DataFrame, texts: DataFrame, documents: int, limit: float) -> DataFrame:
+    """The pairs whose disclosure exceeds the limit when their terms are counted in these texts."""
+    counts = map_slices(texts, partial(_count_terms, _term_filter(pairs)), "term string, n bigint")
+    counted = lookup(pairs, counts.groupBy("term").agg(F.sum("n").alias("with_term")), "term")
+    information = F.log(F.lit(documents) / F.col("with_entity"))
     mutual = information + F.log(F.col("together") / F.col("with_term"))
-    return counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
+    return counted.where(F.try_divide(mutual, information) > limit).drop("with_term")
 
 
 def _risks_by_text(texts: DataFrame, mentions: DataFrame, risks: DataFrame) -> DataFrame:
