@@ -21,6 +21,8 @@ from innkeep.sources.scratch import materialize, scratch_scope
 
 # Tasks work on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 2 << 20
+# Spark holds a batch several times over outside its heap, and by default one has up to 64 MiB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def column(name: str) -> Column:
@@ -83,6 +85,7 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         cuts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(
@@ -127,7 +130,11 @@ def add_columns(
 
 
 def _shipped(spark: SparkSession, compute: Callable[..., Sequence], schema: str) -> Callable:
-    """Broadcast a function with the model that it holds, and return the way to load it."""
+    """Broadcast a function with the model that it holds, and return the way to load it.
+
+    This also gives the session small Arrow batches, unless it names a size of its own.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(compute))
     types = to_arrow_schema(StructType.fromDDL(schema))
 
