@@ -10,17 +10,23 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.llm.rows import column, one_per_id
 from innkeep.operators.joins import lookup
 from innkeep.operators.ordered import running, total
+from innkeep.operators.skew import reusable
 from innkeep.sources.scratch import materialize
 
 ANY = "*"
 PLAN_COLUMNS = ("leaf", "epoch", "draw", "n_tokens", "n_taken")
+# Weights are counted in this many parts of the lightest.
+_WEIGHT_UNITS = 10**12
 
 
 @dataclass(frozen=True)
@@ -118,34 +124,42 @@ def _budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Add up capacities from the leaves, and hand the budget down from the root."""
     depths = range(1, len(recipe.levels) + 1)
     leaves = materialize(sized.groupBy("leaf").agg(F.sum("n_tokens").alias("supply")))
-    budget = recipe.tokens
-    if budget is None:
-        budget = round(recipe.share * (leaves.agg(F.sum("supply")).first()[0] or 0))
-    for depth in depths:
-        leaves = leaves.where(_weight(recipe, F.col("leaf"), depth) > 0)
+    wanted = reduce(and_, (_weight(recipe, F.col("leaf"), depth) > 0 for depth in depths))
+    supplies = leaves.agg(F.sum("supply"), F.sum(F.when(wanted, F.col("supply"))))
+    corpus, usable = (supply or 0 for supply in supplies.first())
+    budget = round(recipe.share * corpus) if recipe.tokens is None else recipe.tokens
 
     parents = None
     for depth in depths:
         nodes = (
-            leaves.groupBy(F.slice("leaf", 1, depth).alias("node"))
+            leaves.where(wanted)
+            .groupBy(F.slice("leaf", 1, depth).alias("node"))
             .agg(F.sum("supply").alias("supply"))
             .withColumns(
                 {
                     "parent": F.slice("node", 1, depth - 1),
                     "capacity": F.col("supply") * recipe.max_epochs,
                     "weight": _weight(recipe, F.col("node"), depth),
+                    "tie": F.xxhash64("node"),
                 }
             )
         )
         if parents is None:
-            nodes = nodes.withColumn("pool", F.lit(budget))
+            nodes = nodes.withColumn("spare", F.lit(max(usable * recipe.max_epochs - budget, 0)))
         else:
-            nodes = nodes.join(parents.selectExpr("node AS parent", "budget AS pool"), "parent")
-        parents = _divide(nodes)
+            spares = parents.selectExpr("node AS parent", "capacity - budget AS spare")
+            nodes = lookup(nodes, spares, "parent")
+        parents = _divide(reusable(nodes))
     return parents.selectExpr("node AS leaf", "supply", "budget")
 
 
 def _weight(recipe: Recipe, path: Column, depth: int) -> Column:
+    """A node's weight as a whole number, so that sums are the same in any order."""
+    lightest = min([1, *filter(None, recipe.weights.values())])
+
+    def whole(weight: float) -> Column:
+        return F.lit(Decimal(round(weight / lightest * _WEIGHT_UNITS))).cast("decimal(38,0)")
+
     choices = []
     for named, weight in recipe.weights.items():
         if len(named) == depth:
@@ -153,29 +167,32 @@ def _weight(recipe: Recipe, path: Column, depth: int) -> Column:
             for level, value in enumerate(named):
                 if value != ANY:
                     matches &= path[level].eqNullSafe(value)
-            choices.append(F.when(matches, float(weight)))
-    return F.coalesce(*choices, F.lit(1.0))
+            choices.append(F.when(matches, whole(weight)))
+    return F.coalesce(*choices, whole(1))
 
 
 def _divide(nodes: DataFrame) -> DataFrame:
-    """Give each node its `budget` from its parent's `pool`, by water-filling.
+    """Give each node its `budget` by water-filling, leaving its parent's `spare` capacity unused.
 
-    Siblings are taken from the scarcest on. One is exhausted if its weighted part of what the
-    scarcer ones leave is more than it has. The others share the rest, rounded so that it adds up.
+    Siblings are taken from the richest on, by many tasks if they are many. A node has enough if
+    it can supply its weighted part of what the poorer ones leave when they give all they have.
+    Those with enough share that rest, rounded so that it adds up. The others are exhausted.
     """
-    siblings = Window.partitionBy("parent")
-    by_scarcity = siblings.orderBy(F.col("capacity") / F.col("weight"), "node")
-    so_far = by_scarcity.rowsBetween(Window.unboundedPreceding, 0)
-    capacity, weight, exhausted = F.col("capacity"), F.col("weight"), F.col("exhausted")
-
-    left = F.col("pool") - F.sum(capacity).over(so_far) + capacity
-    weight_left = F.sum(weight).over(siblings) - F.sum(weight).over(so_far) + weight
-    nodes = nodes.withColumn("exhausted", capacity * weight_left <= left * weight)
-
-    rest = F.col("pool") - F.sum(F.when(exhausted, capacity).otherwise(0)).over(siblings)
-    claimed = F.sum(F.when(~exhausted, weight).otherwise(0)).over(so_far)
-    nodes = nodes.withColumns({"rest": rest, "claimed": claimed})
-    part = F.try_divide("claimed", F.max("claimed").over(siblings))
-    nodes = nodes.withColumn("mark", F.round(F.col("rest") * part).cast("bigint"))
-    share = F.col("mark") - F.lag("mark", 1, 0).over(by_scarcity)
-    return nodes.withColumn("budget", F.least(capacity, F.when(~exhausted, share)))
+    capacity, weight, claimed = F.col("capacity"), F.col("weight"), F.col("claimed")
+    order = [*_sortable(weight.cast("double") / capacity), "tie"]
+    ranked = running(nodes, ["parent"], order, claimed=total(weight), held=total(capacity))
+    ranked = materialize(ranked.withColumn("left", F.col("held") - F.col("spare")))
+    sharing = ranked.where("capacity * double(claimed) > left * double(weight)").groupBy("parent")
+    shared = sharing.agg(F.max("left").alias("rest"), F.max("claimed").alias("all_claimed"))
+
+    def mark(claim: Column) -> Column:
+        return F.round(F.col("rest") * (claim.cast("double") / F.col("all_claimed"))).cast("bigint")
+
+    share = F.when(claimed <= F.col("all_claimed"), mark(claimed) - mark(claimed - weight))
+    return lookup(ranked, shared, "parent").withColumn("budget", F.least(capacity, share))
+
+
+def _sortable(positive: Column) -> list[Column]:
+    """Two whole numbers, exponent and mantissa, that sort as a floating-point number does."""
+    exponent = F.floor(F.log2(positive))
+    return [exponent, positive * F.pow(2.0, 53 - exponent)]

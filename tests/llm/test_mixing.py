@@ -89,6 +89,27 @@ def test_each_leaf_gives_the_start_of_its_shuffled_epochs(spark, tokens, epochs)
     assert_same_rows(map(tuple, plan), expected)
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_parent_of_very_many_sources_is_divided_alike_however_it_is_cut(spark):
+    draw = random.Random(5)
+    sizes = [draw.choice([7, 40, draw.randint(1, 500)]) for _ in range(4000)]
+    rows = [(n, None, "en" if n % 9 else "de", f"s{n}", size) for n, size in enumerate(sizes)]
+    recipe, found = Recipe(weights=WEIGHTS, tokens=120_001), []
+    for partitions in (1, 7):
+        docs = with_domain(frame(spark, rows, partitions=partitions))
+        budgets = leaf_budgets(docs, recipe, F.col(TOKENS))
+        found.append({tuple(row.leaf): row.budget for row in budgets.collect()})
+    leaves = {(f"d{n % 3}", lang, source): size for n, _, lang, source, size in rows}
+    capacities = {leaf: size for leaf, size in leaves.items() if weight(leaf)}
+    assert found[0] == found[1] and sum(found[0].values()) == recipe.tokens
+    assert found[0] == pytest.approx(plain_budgets(capacities, recipe.tokens), abs=1.1)
+
+
+@pytest.mark.parametrize("recipe", [Recipe(["lang"], tokens=0), Recipe(["lang"], {("*",): 0})])
+def test_no_budget_or_no_weight_draws_nothing(spark, recipe):
+    assert plan_mix(frame(spark, [(1, "a b", "en"), (2, "c", "de")]), recipe).isEmpty()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a b\tc")] * 2 + [(2, "w " * 100_000, "en"), (3, None), (4, " "), (None, "d")]
     docs = with_clashes(frame(spark, rows), "id", "Epoch", "budget", "a.b")
