@@ -39,8 +39,9 @@ def summarize_links(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.T
 def label_groups(members: DataFrame, leaders: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add `n_links` and `component_id`, the smallest id within reach, to every member.
 
-    `leaders` are the members' representatives. Each link between two of them must be in exactly
-    one of the `summaries`. Copies link with each other; a member without a fingerprint is alone.
+    `leaders` are the members' representatives. For `n_links` to be right, each link between two of
+    them must be in exactly one of the `summaries`. Copies link with each other; a member without
+    a fingerprint is alone.
     """
     summaries = materialize(summaries)
     components = connected_components(summaries.selectExpr("id AS a", "root AS b"))

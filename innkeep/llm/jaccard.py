@@ -5,10 +5,15 @@
 2. The other documents are cut into bounded blocks, alike ones together. Two blocks meet only if
    they share one of their documents' shortest lists, as every matching pair must.
 3. Where blocks meet, one is indexed and the other's documents search it with DivideSkip.
+
+Counting the links among very many near copies takes a search per pair of their blocks. Finding
+their group does not: crowded blocks are first searched on their own, and two blocks then meet
+only if they could join groups that are still apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -33,6 +38,7 @@ from innkeep.llm.arrays import (
 from innkeep.llm.divide_skip import InvertedLists
 from innkeep.llm.groups import LINK_SUMMARY, label_groups, representatives, summarize_links
 from innkeep.llm.rows import column, map_slices, one_per_id, settled
+from innkeep.operators.components import connected_components
 from innkeep.operators.joins import lookup
 from innkeep.operators.skew import shuffle_partitions
 from innkeep.sources.scratch import materialize
@@ -43,6 +49,8 @@ BLOCK_POSTINGS = 500_000
 # The sample only divides the work; it never decides a link.
 HOT_SIGHTINGS = 8
 MAX_HOT_SHINGLES = 1_000_000
+# How often crowded documents are dealt into blocks anew, which ties those blocks together.
+DEALS = 2
 # A list's id holds a grade of its length, its bucket and its number there: short lists sort first.
 _GRADE_SHIFT, _BUCKET_SHIFT, _HOT_GRADE = 56, 28, 127
 
@@ -67,34 +75,27 @@ def jaccard_groups(
     out, rows that share one count once, and other columns are ignored. No rows give no rows.
     `block_documents` and `sample_every` only divide the work.
     """
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(
-        column(text_column).cast("string").alias("text"),
-        column(id_column).cast("bigint").alias("id"),
-    )
+    search = partial(_every_link, block_documents)
+    return _groups(docs, words, threshold, id_column, text_column, sample_every, search)
 
-    def build() -> DataFrame:
-        unique = one_per_id(texts, "id")
-        described = materialize(
-            map_slices(
-                unique,
-                partial(_describe, words, sample_every),
-                "id bigint, spread bigint, size bigint, fingerprint binary, sampled array<bigint>",
-            )
-        )
-        members = described.select("id", "size", "fingerprint")
-        leaders = representatives(members, "size").join(described.select("id", "spread"), "id")
-        leaders = materialize(leaders)
-        sets = materialize(_shared_lists(unique, described, leaders, words, ratio))
-        cells = _meeting_blocks(_in_blocks(sets, block_documents)).groupBy("indexed", "asking")
-        summaries = cells.applyInArrow(lambda cell: _search(cell, ratio), LINK_SUMMARY)
-        labelled = label_groups(members, leaders, summaries)
-        return labelled.select("id", "size", "component_id", "n_links")
 
-    groups = settled(docs.sparkSession, build)
-    return groups.toDF(id_column, "n_shingles", "component_id", "n_links")
+def jaccard_components(
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_documents: int = 256,
+    sample_every: int = 4096,
+) -> DataFrame:
+    """Exactly the result of `jaccard_groups`, without `n_links`.
+
+    Documents already known to be in one group are not compared, so the work for a large group of
+    near copies grows with its size and not with the square of that.
+    """
+    search = partial(_joining_links, block_documents)
+    groups = _groups(docs, words, threshold, id_column, text_column, sample_every, search)
+    return groups.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -106,7 +107,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each `jaccard_groups`."""
     docs = one_per_id(docs, id_column)
-    groups = jaccard_groups(docs, words, threshold, id_column, text_column)
+    groups = jaccard_components(docs, words, threshold, id_column, text_column)
     surplus = groups.where(column(id_column) != F.col("component_id")).select(id_column)
     # Hashing the ids saves sorting the texts.
     kept = docs.join(surplus.hint("shuffle_hash"), id_column, "left_anti")
@@ -128,6 +129,43 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return [distinct(shingles[start : start + count]) for start, count in zip(starts, counts)]
 
 
+def _groups(
+    docs: DataFrame,
+    words: int,
+    threshold: float,
+    id_column: str,
+    text_column: str,
+    sample_every: int,
+    search: Callable[[DataFrame, Fraction], DataFrame],
+) -> DataFrame:
+    if words < 1 or not 0 < threshold <= 1:
+        raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    texts = docs.select(
+        column(text_column).cast("string").alias("text"),
+        column(id_column).cast("bigint").alias("id"),
+    )
+
+    def build() -> DataFrame:
+        unique = one_per_id(texts, "id")
+        described = materialize(
+            map_slices(
+                unique,
+                partial(_describe, words, sample_every),
+                "id bigint, spread bigint, size bigint, fingerprint binary, sampled array<bigint>",
+            )
+        )
+        members = described.select("id", "size", "fingerprint")
+        leaders = representatives(members, "size").join(described.select("id", "spread"), "id")
+        leaders = materialize(leaders)
+        sets = materialize(_shared_lists(unique, described, leaders, words, ratio))
+        labelled = label_groups(members, leaders, search(sets, ratio))
+        return labelled.select("id", "size", "component_id", "n_links")
+
+    groups = settled(docs.sparkSession, build)
+    return groups.toDF(id_column, "n_shingles", "component_id", "n_links")
+
+
 def _describe(words: int, sample_every: int, texts: pa.Array, ids: pa.Array) -> list:
     sets, spread = shingle_sets(texts, words), _spread(np.asarray(ids))
     fingerprints = [xxhash.xxh3_128_digest(each.tobytes()) if len(each) else None for each in sets]
@@ -214,29 +252,79 @@ def _gather_lists(cells: pa.Table, documents: pa.Table, ratio: Fraction) -> pa.T
     )
 
 
+def _every_link(block_documents: int, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Summaries that hold each link once."""
+    alone = sets.withColumn("group", F.col("id"))
+    return _searched(_meeting_blocks(_in_blocks(alone, block_documents)), ratio)
+
+
+def _joining_links(block_documents: int, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Summaries of enough links to join up every group."""
+    crowded = _crowded(sets, "home", block_documents)
+    if crowded.isEmpty():
+        return _every_link(block_documents, sets, ratio)
+    longest = F.slice("lists", F.col("short"), F.size("lists"))
+    dealt = (
+        lookup(sets, crowded, "home", "left_semi")
+        .withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(DEALS))))
+        .withColumn("home", F.array_min(F.transform(longest, lambda x: F.xxhash64("deal", x))))
+    )
+    cells = _in_blocks(dealt, block_documents).selectExpr(
+        "block", "id", "size", "copies", "lists", "block AS indexed", "block AS asking"
+    )
+    early = materialize(_searched(cells, ratio))
+
+    groups = connected_components(early.selectExpr("id AS a", "root AS b")).toDF("id", "group")
+    grouped = lookup(sets, groups, "id").withColumn("group", F.coalesce("group", "id"))
+    # A large group gets blocks of its own, since one stranger would make a block meet all others.
+    sized = lookup(grouped, _crowded(grouped, "group", block_documents), "group")
+    home = F.when(F.col("parts").isNull(), F.col("home")).otherwise(F.xxhash64("group"))
+    blocks = _in_blocks(sized.withColumn("home", home).drop("parts"), block_documents)
+    return early.unionByName(_searched(_meeting_blocks(blocks), ratio))
+
+
+def _crowded(sets: DataFrame, key: str, block_documents: int) -> DataFrame:
+    """The keys whose documents overfill a block, with the number of `parts` that they need."""
+    load = F.greatest(F.count("*") / block_documents, F.sum("size") / BLOCK_POSTINGS)
+    return materialize(sets.groupBy(key).agg(F.ceil(load).alias("parts")).where("parts > 1"))
+
+
 def _in_blocks(sets: DataFrame, block_documents: int) -> DataFrame:
     """Give each document a `block`: its home, split further if that is crowded."""
-    load = F.greatest(F.count("*") / block_documents, F.sum("size") / BLOCK_POSTINGS)
-    crowded = sets.groupBy("home").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
-    return lookup(sets, materialize(crowded), "home").withColumn("block", F.xxhash64("home", part))
+    part = F.pmod(F.xxhash64("home", "id"), F.coalesce("parts", F.lit(1)))
+    sized = lookup(sets, _crowded(sets, "home", block_documents), "home")
+    return sized.withColumn("block", F.xxhash64("home", part))
 
 
 def _meeting_blocks(sets: DataFrame) -> DataFrame:
-    """Send each document to the cells (`indexed`, `asking`) in which its block meets a block."""
-    shortest = sets.select("block", F.explode(F.slice("lists", 1, F.col("short"))).alias("list"))
-    held = shortest.groupBy("list", "block").count()
+    """Send each document to the cells (`indexed`, `asking`) in which its block meets a block.
+
+    Blocks meet over a short list unless all their documents on it are of one `group`. They are
+    paired by way of their `span` of groups, so that the blocks of one group are never paired up.
+    """
+    shortest = F.explode(F.slice("lists", 1, F.col("short"))).alias("list")
+    held = (
+        sets.select("block", "group", shortest)
+        .groupBy("list", "block")
+        .agg(F.expr("struct(min(group) AS low, max(group) AS high) AS span"))
+    )
+    others = held.selectExpr("list", "span AS other", "block AS partner")
     cells = (
-        held.withColumnRenamed("block", "indexed")
-        .join(held.selectExpr("list", "block AS asking"), "list")
-        .where("indexed < asking OR indexed = asking AND count > 1")
-        .select("indexed", "asking")
+        held.join(others.select("list", "other").distinct(), "list")
+        .where("span < other OR span = other AND span.low < span.high")
+        .join(others, ["list", "other"])
+        .selectExpr("least(block, partner) AS indexed", "greatest(block, partner) AS asking")
         .distinct()
     )
     routes = cells.withColumn("block", F.explode(F.array_distinct(F.array("indexed", "asking"))))
     return sets.select("block", "id", "size", "copies", "lists").join(materialize(routes), "block")
 
 
+def _searched(cells: DataFrame, ratio: Fraction) -> DataFrame:
+    by_cell = cells.groupBy("indexed", "asking")
+    return by_cell.applyInArrow(lambda cell: _search(cell, ratio), LINK_SUMMARY)
+
+
 def _search(cell: pa.Table, ratio: Fraction) -> pa.Table:
     """Find the links between a cell's two blocks, or within its only one."""
     cell = cell.sort_by([("block", "ascending"), ("size", "ascending")])

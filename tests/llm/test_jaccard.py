@@ -11,9 +11,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from innkeep.llm import jaccard
 from innkeep.llm.arrays import offsets_of
 from innkeep.llm.divide_skip import InvertedLists, merge_skip
-from innkeep.llm.jaccard import drop_near_duplicates, jaccard_groups
+from innkeep.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_groups
 from tests.llm.corpus import ODD_TEXTS, edited, frame, groups_of, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -76,6 +77,27 @@ def test_hot_shingles_and_split_blocks_lose_no_link(spark):
     assert_same_rows(rows_of(groups), all_pairs(rows, 4, "0.85"))
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_groups_are_the_same_when_links_are_not_counted(spark):
+    rows = families(seed=3)
+    groups = jaccard_components(frame(spark, rows), block_documents=4)
+    assert_same_rows(rows_of(groups), [row[:3] for row in all_pairs(rows, 5, "0.8")])
+
+
+def test_a_large_group_of_near_copies_is_not_searched_pair_by_pair(spark, monkeypatch):
+    text, searched, sent = prose(random.Random(4), 60), jaccard._searched, []
+
+    def counting(cells, ratio):
+        sent.append(cells.count())
+        return searched(cells, ratio)
+
+    monkeypatch.setattr(jaccard, "_searched", counting)
+    docs = frame(spark, [(n, f"{text} tail{n}") for n in range(1000)])
+    groups = jaccard_components(docs, block_documents=20)
+    assert rows_of(groups, "component_id") == [(0,)] * 1000
+    assert sum(sent) == jaccard.DEALS * 1000
+
+
 def test_one_document_of_each_group_stays(spark):
     words = [f"w{n}" for n in range(24)]
     at_threshold, below = " ".join(words[:20]), " ".join(words[5:])
