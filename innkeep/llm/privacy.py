@@ -45,15 +45,16 @@ def sanitize(
     docs: DataFrame,
     max_disclosure: float = 0.9,
     window: int = 20,
-    min_texts: int = 2,
+    min_texts: int = 1,
     text_column: str = "text",
 ) -> DataFrame:
     """Add the `spans` that hold or disclose personal data, and the text without them: `sanitized`.
 
     Spans of the kinds email, ip, card and phone come first, then those of kind `term`: every word
     that discloses more than `max_disclosure` of an entity which its document mentions. A term
-    co-occurs with an entity within `window` words of it, and must do so in `min_texts` different
-    texts, since one text or its copies show no association.
+    co-occurs with an entity within `window` words of it. By default one text is evidence enough,
+    since a word that the corpus has nowhere else singles its entity out. A higher `min_texts`
+    asks for that many different texts, and so spares rare words at some risk.
 
     A document without identifiers, also a null or empty one, has no spans and keeps its text. Long
     texts are read in full. Repeated rows all count, and all are answered. Other columns pass

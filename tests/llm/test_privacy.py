@@ -63,7 +63,8 @@ def test_masking_by_hand(text, expected):
     assert rewrite(text, find_identifiers(text)) == expected
 
 
-def test_words_that_give_an_entity_away_are_generalized_or_removed(spark):
+@pytest.mark.parametrize("options, seen_once", [({}, "[REMOVED]"), ({"min_texts": 2}, "Thornbury")])
+def test_words_that_give_an_entity_away_are_generalized_or_removed(spark, options, seen_once):
     texts = [
         "write to Quillfeather of Zyxton at Ada@mail.example",
         "to ada@mail.example, of ZYXTON: write Quillfeather",
@@ -71,18 +72,20 @@ def test_words_that_give_an_entity_away_are_generalized_or_removed(spark):
         "Thornbury at bo@mail.example",
         *(f"write quite a lot of it to number {n} at once" for n in range(30)),
     ]
-    cleaned = dict(rows_of(sanitize(frame(spark, enumerate(texts))), "doc_id", "sanitized"))
+    docs = frame(spark, enumerate(texts))
+    cleaned = dict(rows_of(sanitize(docs, **options), "doc_id", "sanitized"))
     assert [cleaned[n] for n in range(len(texts))] == [
         "write to Qui* of [REMOVED] at [EMAIL]",
         "to [EMAIL], of [REMOVED]: write Qui*",
-        "Thornbury at [EMAIL]",
-        "Thornbury at [EMAIL]",
+        f"{seen_once} at [EMAIL]",
+        f"{seen_once} at [EMAIL]",
         *texts[4:],
     ]
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_term_spans_equal_a_plain_count(spark):
+@pytest.mark.parametrize("least", [1, 2])
+def test_term_spans_equal_a_plain_count(spark, least):
     draw, window, limit = random.Random(1), 4, 0.6
     documents = [prose(draw, 12).split() for _ in range(240)]
     for words in documents[:120]:
@@ -105,7 +108,7 @@ def test_term_spans_equal_a_plain_count(spark):
         given = len(near[entity, term]) / sum(term in terms(words) for words in documents)
         return math.log(given / prior) / -math.log(prior) > limit
 
-    risky = {pair for pair, texts in near.items() if len(set(texts)) > 1 and discloses(*pair)}
+    risky = {pair for pair, texts in near.items() if len(set(texts)) >= least and discloses(*pair)}
     expected = [
         (n, [w for w in words if any((e, t) in risky for e in words for t in terms([w]))])
         for n, words in enumerate(documents)
@@ -113,18 +116,19 @@ def test_term_spans_equal_a_plain_count(spark):
     docs = frame(spark, enumerate(map(" ".join, documents)))
     found = [
         (row.doc_id, [row.text[span.start : span.end] for span in row.spans if span.kind == "term"])
-        for row in sanitize(docs, limit, window).collect()
+        for row in sanitize(docs, limit, window, least).collect()
     ]
     assert sum(bool(words) for _, words in expected) > 10
     assert_same_rows(found, expected)
 
 
-def test_odd_rows_all_come_back(spark):
+@pytest.mark.parametrize("least, name", [(1, "[REMOVED]"), (2, "n{}")])
+def test_odd_rows_all_come_back(spark, least, name):
     directory = " ".join(f"n{n} u{n}@mail.example" for n in range(3000))
     rows = [(None, text) for text in [*ODD_TEXTS, directory, directory]]
     docs = with_clashes(frame(spark, rows), "row", "digest", "risky", "Spans", "a.b")
-    cleaned = sanitize(docs)
+    cleaned = sanitize(docs, min_texts=least)
     assert cleaned.columns[5:] == ["row", "digest", "risky", "a.b", "spans", "sanitized"]
-    masked = " ".join(f"n{n} [EMAIL]" for n in range(3000))
+    masked = " ".join(f"{name.format(n)} [EMAIL]" for n in range(3000))
     expected = [(text, "clash") for text in [*ODD_TEXTS, masked, masked]]
     assert_same_rows(rows_of(cleaned, "sanitized", "digest"), expected)
