@@ -8,20 +8,25 @@ information that the term carries:
     disclosure = PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
 A word that discloses too much is generalized to its stem, or removed if the stem does so too.
+
+A term cannot share more documents with an entity than the entity has. Among `N` documents, it can
+therefore disclose more than a `limit` only if
+
+    with_term < with_entity * (N / with_entity) ** (1 - limit)
+
+Only terms within this bound are paired with the entity, which keeps the pairs few and loses none.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.llm.arrays import distinct, owners, split_words, text_hashes, utf8_bytes
@@ -44,7 +49,7 @@ _WORD_BYTES = np.array([byte if _WORD.match(chr(byte)) else 32 for byte in range
 def sanitize(
     docs: DataFrame,
     max_disclosure: float = 0.9,
-    window: int = 20,
+    *,
     min_texts: int = 1,
     text_column: str = "text",
 ) -> DataFrame:
@@ -52,9 +57,9 @@ def sanitize(
 
     Spans of the kinds email, ip, card and phone come first, then those of kind `term`: every word
     that discloses more than `max_disclosure` of an entity which its document mentions. A term
-    co-occurs with an entity within `window` words of it. By default one text is evidence enough,
-    since a word that the corpus has nowhere else singles its entity out. A higher `min_texts`
-    asks for that many different texts, and so spares rare words at some risk.
+    co-occurs with an entity wherever in the document the two stand. By default one text is evidence
+    enough, since a word that the corpus has nowhere else singles its entity out. A higher
+    `min_texts` asks for that many different texts, and so spares rare words at some risk.
 
     A document without identifiers, also a null or empty one, has no spans and keeps its text. Long
     texts are read in full. Repeated rows all count, and all are answered. Other columns pass
@@ -70,21 +75,15 @@ def sanitize(
     exposed = materialize(exposed.withColumn("number", F.monotonically_increasing_id()))
 
     def build() -> DataFrame:
-        texts = exposed.groupBy(text.alias("text"), "spans", "digest").count()
-        mentions = map_slices(
-            texts,
-            partial(_mentions, window),
-            "digest binary, copies bigint, entity string, near array<string>",
-        )
-        mentions = materialize(mentions)
-        risks, documents = _cooccurrences(mentions, min_texts), docs.count()
+        texts = materialize(exposed.groupBy(text.alias("text"), "spans", "digest").count())
+        documents = docs.count()
+        mentions = _bounded_mentions(texts, documents, max_disclosure, min_texts)
         # Counting more documents only lowers a disclosure, so the few with identifiers suffice to
         # clear the common terms. The whole corpus is then searched for the rest.
-        for rows in (exposed, wrapped):
-            counted = rows.select(text.alias("text"))
-            risks = materialize(_disclosing(risks, counted, documents, max_disclosure))
-        copies = exposed.select(text.alias("text"), "digest")
-        return _risks_by_text(copies, mentions, risks.select("entity", "term"))
+        held = _rare_terms(texts, mentions, _term_counts(exposed.select(text.alias("text"))))
+        counts = materialize(_term_counts(wrapped.select(text.alias("text")), _term_filter(held)))
+        held = materialize(lookup(held, counts, "term").where("with_term <= bound").drop("bound"))
+        return _risks_by_text(held, mentions, documents, max_disclosure, min_texts)
 
     judged = lookup(exposed, settled(docs.sparkSession, build), "digest")
     inputs = [text, F.col("spans"), F.col("risky")]
@@ -93,47 +92,78 @@ def sanitize(
     return both.select(*(F.col("row")[name].alias(name) for name in kept), "spans", "sanitized")
 
 
-def _cooccurrences(mentions: DataFrame, min_texts: int) -> DataFrame:
-    """Each `entity` and `term` that enough texts have together, with their document counts."""
-    pairs = (
-        mentions.select("entity", "copies", F.explode("near").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+def _bounded_mentions(texts: DataFrame, documents: int, limit: float, min_texts: int) -> DataFrame:
+    """Each text's entities, with their document counts and the `bound` on those of their terms.
+
+    Entities that occur in exactly the same texts, like those of a directory, are disclosed by the
+    same terms. They become one `entity`, named by a 128-bit fingerprint of those texts.
+    """
+    schema = "digest binary, copies bigint, identifier string"
+    mentions = materialize(map_slices(texts, _mentions, schema))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "digest")).alias(half) for half in ("high", "low"))
+    entities = mentions.groupBy("identifier").agg(
+        F.struct(*halves).alias("entity"),
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("texts"),
     )
-    pairs = materialize(pairs.where(F.col("texts") >= min_texts))
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    return materialize(lookup(pairs, entities, "entity", "inner"))
+    entities = entities.where(F.col("texts") >= min_texts).drop("texts")
+    merged = lookup(mentions, entities, "identifier", "inner").drop("identifier").distinct()
+    bound = F.col("with_entity") * F.pow(F.lit(documents) / F.col("with_entity"), 1.0 - limit)
+    return materialize(merged.withColumn("bound", F.ceil(bound)))
 
 
-def _disclosing(pairs: DataFrame, texts: DataFrame, documents: int, limit: float) -> DataFrame:
-    """The pairs whose disclosure exceeds the limit when their terms are counted in these texts."""
-    counts = map_slices(texts, partial(_count_terms, _term_filter(pairs)), "term string, n bigint")
-    counted = lookup(pairs, counts.groupBy("term").agg(F.sum("n").alias("with_term")), "term")
-    information = F.log(F.lit(documents) / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.col("with_term"))
-    return counted.where(F.try_divide(mutual, information) > limit).drop("with_term")
+def _term_counts(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
+    """How many of the texts hold each `term`, or each that the bitmap passes: `with_term`."""
+    counts = map_slices(texts, partial(_count_terms, bitmap), "term string, n bigint")
+    return counts.groupBy("term").agg(F.sum("n").alias("with_term"))
+
 
+def _rare_terms(texts: DataFrame, mentions: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per text, at least those terms whose counts are within the widest `bound` of its entities."""
+    bounds = mentions.groupBy("digest").agg(F.max("bound").alias("bound"))
+    bounded = lookup(texts, bounds, "digest", "inner").select("text", "digest", "bound")
+    terms = partial(_terms_by_text, _term_filter(counts, F.length(F.bin("with_term")) - 1))
+    return materialize(map_slices(bounded, terms, "digest binary, bound bigint, term string"))
 
-def _risks_by_text(texts: DataFrame, mentions: DataFrame, risks: DataFrame) -> DataFrame:
+
+def _risks_by_text(
+    held: DataFrame, mentions: DataFrame, documents: int, limit: float, min_texts: int
+) -> DataFrame:
     """Per text, those of its own terms that disclose one of its own entities: `risky`."""
-    terms = partial(_terms_by_text, _term_filter(risks))
-    held = materialize(map_slices(texts, terms, "digest binary, term string").distinct())
-    found = salted_join(held, risks, ["term"]).join(mentions, ["digest", "entity"], "left_semi")
+    # The hash tells a text's terms apart, so that the join can spread a text that has very many.
+    pairs = salted_join(held.withColumn("hash", F.xxhash64("term")), mentions, ["digest"])
+    pairs = materialize(pairs.where("with_term <= bound").drop("hash", "bound"))
+    counted = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(
+        F.sum("copies").alias("together"), F.count("*").alias("texts")
+    )
+    information = F.log(F.lit(documents) / F.col("with_entity"))
+    mutual = information + F.log(F.col("together") / F.col("with_term"))
+    discloses = (F.col("texts") >= min_texts) & (F.try_divide(mutual, information) > limit)
+    risks = materialize(counted.where(discloses).select("entity", "term"))
+    found = lookup(pairs, risks, ["entity", "term"], "left_semi")
     return found.groupBy("digest").agg(F.collect_set("term").alias("risky"))
 
 
-def _term_filter(rows: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that passes each `term` of the rows. Joins drop any other."""
-    bits = map_slices(rows.select("term"), _filter_bits, "cell bigint, bit bigint")
+def _term_filter(rows: DataFrame, shift: Column | int = 0) -> np.ndarray:
+    """A bitmap of fixed size that passes each `term` of the rows. Joins drop any other.
+
+    With each term's bit shifted by the binary logarithm of a count, it serves `_least_counts`.
+    """
+    bits = map_slices(rows.select("term", F.lit(shift)), _filter_bits, "cell bigint, bit bigint")
     filled = bits.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_CELLS, np.int64)
     bitmap[np.asarray(filled["cell"])] = filled["bits"]
     return bitmap
 
 
-def _filter_bits(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _filter_places(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = text_hashes(terms).view(np.int64)
-    return (hashes >> 6) % FILTER_CELLS, 1 << (hashes & 63)
+    return (hashes >> 6) % FILTER_CELLS, hashes & 63
+
+
+def _filter_bits(terms: pa.Array, shifts: pa.Array | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    cells, places = _filter_places(terms)
+    return cells, 1 << ((places + np.asarray(shifts)) & 63)
 
 
 def _passes(bitmap: np.ndarray, terms: pa.Array) -> np.ndarray:
@@ -141,6 +171,14 @@ def _passes(bitmap: np.ndarray, terms: pa.Array) -> np.ndarray:
     return bitmap[cells] & bits != 0
 
 
+def _least_counts(bitmap: np.ndarray, terms: pa.Array) -> np.ndarray:
+    """Each term's count, rounded down to a power of two. Other terms' bits can only lower it."""
+    cells, places = _filter_places(terms)
+    bits, places = bitmap[cells].view(np.uint64), places.view(np.uint64)
+    rotated = (bits >> places) | (bits << (-places & 63))
+    return rotated & -rotated
+
+
 def _identifiers(texts: pa.Array) -> list[list]:
     spans = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(pc.match_substring_regex(texts, HINT).fill_null(False)):
@@ -167,21 +205,14 @@ def _documents(texts: pa.Array, spans: pa.Array) -> Iterator[tuple[str, list[Spa
         yield text, found, _free_words(lower, found)
 
 
-def _mentions(
-    window: int, texts: pa.Array, spans: pa.Array, digests: pa.Array, copies: pa.Array
-) -> list:
-    """One row per text and entity, with the distinct words and stems near its mentions."""
-    rows, entities, terms = [], [], []
-    for row, (text, found, words) in enumerate(_documents(texts, spans)):
-        near, starts = defaultdict(set), [word.start() for word in words]
-        for span in found:
-            place = bisect_left(starts, span.start)
-            around = words[max(place - window, 0) : place + window]
-            near[entity(text, span)].update(word[0] for word in around)
-        rows += [row] * len(near)
-        entities += near
-        terms += [[*around, *set(map(_stem, around))] for around in near.values()]
-    return [digests.take(rows), copies.take(rows), entities, terms]
+def _mentions(texts: pa.Array, spans: pa.Array, digests: pa.Array, copies: pa.Array) -> list:
+    """One row per text and entity."""
+    rows, entities = [], []
+    for row, (text, found) in enumerate(zip(texts.to_pylist(), spans.to_pylist())):
+        named = dict.fromkeys(entity(text, Span(**span)) for span in found)
+        rows += [row] * len(named)
+        entities += named
+    return [digests.take(rows), copies.take(rows), entities]
 
 
 def _held_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -197,16 +228,18 @@ def _held_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return held >> 32, held & 0xFFFFFFFF, terms
 
 
-def _terms_by_text(bitmap: np.ndarray, texts: pa.Array, digests: pa.Array) -> list[pa.Array]:
+def _terms_by_text(
+    bitmap: np.ndarray, texts: pa.Array, digests: pa.Array, bounds: pa.Array
+) -> list[pa.Array]:
     rows, positions, terms = _held_terms(texts)
-    wanted = _passes(bitmap, terms)[positions]
-    return [digests.take(rows[wanted]), terms.take(positions[wanted])]
+    wanted = _least_counts(bitmap, terms)[positions] <= np.asarray(bounds).view(np.uint64)[rows]
+    return [digests.take(rows[wanted]), bounds.take(rows[wanted]), terms.take(positions[wanted])]
 
 
-def _count_terms(bitmap: np.ndarray, texts: pa.Array) -> list:
+def _count_terms(bitmap: np.ndarray | None, texts: pa.Array) -> list:
     """How many of the texts hold each term."""
     _, positions, terms = _held_terms(texts)
-    wanted = _passes(bitmap, terms)
+    wanted = np.ones(len(terms), bool) if bitmap is None else _passes(bitmap, terms)
     return [terms.filter(wanted), np.bincount(positions)[wanted]]
 
 

@@ -83,10 +83,27 @@ def test_words_that_give_an_entity_away_are_generalized_or_removed(spark, option
     ]
 
 
+@pytest.mark.usefixtures("either_scale")
+def test_a_name_is_removed_however_far_it_stands_from_its_address(spark):
+    filler = "and so on " * 200
+    far, close = f"Dear {{}}, {filler}yours, {{}}", f"Dear {{}}, yours, {{}} {filler}"
+    # One name is always far from its address, and the other is close to it in one letter of four.
+    letters = [
+        *((far + "!" * n, "Zyxton", "ada@mail.example") for n in range(3)),
+        *((far + "!" * n, "Thornbury", "bo@mail.example") for n in range(3)),
+        (close, "Thornbury", "bo@mail.example"),
+    ]
+    others = [far.format("all", n) for n in range(40)]
+    texts = [letter.format(name, address) for letter, name, address in letters]
+    masked = [letter.format("[REMOVED]", "[EMAIL]") for letter, _, _ in letters]
+    cleaned = sanitize(frame(spark, enumerate(texts + others)))
+    assert_same_rows(rows_of(cleaned, "doc_id", "sanitized"), list(enumerate(masked + others)))
+
+
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("least", [1, 2])
 def test_term_spans_equal_a_plain_count(spark, least):
-    draw, window, limit = random.Random(1), 4, 0.6
+    draw, limit = random.Random(1), 0.6
     documents = [prose(draw, 12).split() for _ in range(240)]
     for words in documents[:120]:
         person = draw.choice([0, 0, 0, draw.randrange(9)])
@@ -97,18 +114,18 @@ def test_term_spans_equal_a_plain_count(spark, least):
     def terms(words):
         return {term for word in words if "@" not in word for term in (word, word[:3] + "*")}
 
-    near = defaultdict(list)
+    both = defaultdict(list)
     for words in documents:
-        for place in (place for place, word in enumerate(words) if "@" in word):
-            for term in terms(words[max(place - window, 0) : place + window + 1]):
-                near[words[place], term].append(tuple(words))
+        for address in (word for word in words if "@" in word):
+            for term in terms(words):
+                both[address, term].append(tuple(words))
 
     def discloses(entity, term):
         prior = sum(entity in words for words in documents) / len(documents)
-        given = len(near[entity, term]) / sum(term in terms(words) for words in documents)
+        given = len(both[entity, term]) / sum(term in terms(words) for words in documents)
         return math.log(given / prior) / -math.log(prior) > limit
 
-    risky = {pair for pair, texts in near.items() if len(set(texts)) >= least and discloses(*pair)}
+    risky = {pair for pair, texts in both.items() if len(set(texts)) >= least and discloses(*pair)}
     expected = [
         (n, [w for w in words if any((e, t) in risky for e in words for t in terms([w]))])
         for n, words in enumerate(documents)
@@ -116,7 +133,7 @@ def test_term_spans_equal_a_plain_count(spark, least):
     docs = frame(spark, enumerate(map(" ".join, documents)))
     found = [
         (row.doc_id, [row.text[span.start : span.end] for span in row.spans if span.kind == "term"])
-        for row in sanitize(docs, limit, window, least).collect()
+        for row in sanitize(docs, limit, min_texts=least).collect()
     ]
     assert sum(bool(words) for _, words in expected) > 10
     assert_same_rows(found, expected)
