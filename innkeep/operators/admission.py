@@ -13,6 +13,10 @@ Passes go on only while they halve a large backlog, so together they read it at
 is left are chains of requests that depend on each other. Those that share no room-day and no twin,
 directly or through others, are independent, and are walked side by side.
 
+A long chain is cut into pieces that also run side by side, each from a guess at the holds it starts
+with. A piece is run again while the grants of the pieces before it contradict its guess. At worst
+the pieces come right one after another.
+
 Holds last `since` one entry `until` another, so the same operator serves a log with deletes.
 """
 
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.periods import BLOCK_BITS, cells_around, covering_cells, touches
@@ -30,7 +34,7 @@ from innkeep.operators.calendar import day_span
 from innkeep.operators.components import connected_components
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup
-from innkeep.operators.ordered import highest, running
+from innkeep.operators.ordered import highest, position, running
 from innkeep.operators.skew import reusable, shuffle_partitions
 from innkeep.schema import NEVER, START
 from innkeep.sources.scratch import materialize
@@ -38,10 +42,13 @@ from innkeep.sources.scratch import materialize
 # What blocks a request; NOTHING marks one that was granted. Where several apply, the lowest counts.
 NOTHING, ROOM, TWIN = range(3)
 
+REQUESTS_PER_PIECE = 100_000
+
 _DATES = ["arrival", "departure"]
 _REQUEST = ["entry_id", "room_number", "customer_id", *_DATES, "room_until", "stay_until"]
 # What a stay can hold: a calendar `cell` of a room, or a customer's pair of dates.
 _RESOURCE = ["holder", "cell", *_DATES]
+_PIECE = ["chain", "piece"]
 
 
 @dataclass(frozen=True)
@@ -56,7 +63,10 @@ class Holds:
 
 
 def blocked_requests(
-    requests: DataFrame, existing: Holds, known: DataFrame | None = None
+    requests: DataFrame,
+    existing: Holds,
+    known: DataFrame | None = None,
+    piece_size: int = REQUESTS_PER_PIECE,
 ) -> DataFrame:
     """The `entry_id` of each blocked request, and whether it is `blocked_by` ROOM or TWIN.
 
@@ -82,8 +92,10 @@ def blocked_requests(
         findings = _blocked(contenders, needs, _holds_of(grants))
         findings = findings.union(grants.select("entry_id", F.lit(NOTHING)))
     if backlog[-1]:
-        chains = in_chains(undecided, needs)
-        grants = materialize(chains.mapInArrow(_walk_chains, chains.schema).select(*_REQUEST))
+        if backlog[-1] > piece_size:
+            grants = _settle(materialize(in_chains(undecided, needs, piece_size))).select(*_REQUEST)
+        else:
+            grants = materialize(_walk(in_chains(undecided, needs, None)).select(*_REQUEST))
         blocked.append(_blocked(contenders, needs, _holds_of(grants)))
     return _by_entry(union_all(blocked))
 
@@ -213,8 +225,10 @@ def _walk_rooms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 
-def in_chains(requests: DataFrame, needs: Column) -> DataFrame:
-    """Deal the requests out by `chain`, and sort each chain by entry.
+def in_chains(
+    requests: DataFrame, needs: Column, piece_size: int | None = REQUESTS_PER_PIECE
+) -> DataFrame:
+    """Deal the requests out by `chain` and `piece`, sorted by entry. No size leaves chains whole.
 
     Twins and cells are the nodes that a request ties together. They are named by hashes, and
     should two collide, their chains are merely walked as one.
@@ -223,26 +237,78 @@ def in_chains(requests: DataFrame, needs: Column) -> DataFrame:
     rows = requests.withColumns({"needs": needs, "covers": _covered_cells(), "node": twin})
     cells = rows.withColumn("cell", F.explode(F.array_union("needs", "covers")))
     chains = connected_components(cells.selectExpr("node AS a", "xxhash64(room_number, cell) AS b"))
-    return (
-        lookup(rows, chains.withColumnRenamed("component", "chain"), "node")
-        .repartition("chain")
-        .sortWithinPartitions("chain", "entry_id")
-    )
+    rows = lookup(rows, chains.withColumnRenamed("component", "chain"), "node")
+    if piece_size is None:
+        return _dealt(rows.withColumn("piece", F.lit(1)))
+    numbered = running(materialize(rows), ["chain"], ["entry_id"], piece=position())
+    return _dealt(numbered.withColumn("piece", F.ceil(F.col("piece") / piece_size)))
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_PIECE).sortWithinPartitions(*_PIECE, F.asc_nulls_first("entry_id"))
+
 
+def _settle(requests: DataFrame) -> DataFrame:
+    """The grants of all pieces, once each has started from what the pieces before it hold.
 
-def _walk_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = ["chain", "entry_id", "room_number", "needs", "covers", "room_until", "stay_until"]
+    The first guess is that nothing is held. A piece is told only of the resources that it needs.
+    """
+    grants = materialize(_walk(_dealt(requests)))
+    starts = _by_resource(requests.where("piece > 1"), "needs", F.min("entry_id").alias("asked"))
+    stale = starts = materialize(starts.withColumn("held", F.lit(START)))
+    ordered = Window.partitionBy(*_RESOURCE).orderBy("piece")
+    until = F.max("until").over(ordered.rangeBetween(Window.unboundedPreceding, -1))
+    held = F.when(until > F.col("asked"), until).otherwise(START)
+    while not stale.isEmpty():
+        effects = _by_resource(grants, "covers", F.max("until").alias("until"))
+        both = union_all([starts, effects]).withColumns({"guessed": F.col("held"), "held": held})
+        starts = materialize(both.where("asked IS NOT NULL").drop("until"))
+        stale = materialize(starts.where("held != guessed").select(*_PIECE).distinct())
+        if not stale.isEmpty():
+            rerun = lookup(union_all([requests, _as_stays(starts)]), stale, _PIECE, "left_semi")
+            unchanged = lookup(grants, stale, _PIECE, "left_anti")
+            grants = materialize(union_all([_walk(_dealt(rerun)), unchanged]))
+    return grants
+
+
+def _by_resource(rows: DataFrame, cells: str, measure: Column) -> DataFrame:
+    """Aggregate per piece over the rows' twins, and over these `cells` of their rooms."""
+    room = ["room_number AS holder", f"explode({cells}) AS cell", "room_until AS until"]
+    twin = ["customer_id AS holder", *_DATES, "stay_until AS until"]
+    resources = union_all(rows.selectExpr(*_PIECE, "entry_id", *kind) for kind in (room, twin))
+    return resources.groupBy(*_PIECE, *_RESOURCE).agg(measure)
+
+
+def _as_stays(starts: DataFrame) -> DataFrame:
+    """Each resource that is `held` when a piece begins, as a stay without an entry.
+
+    A room's cell has no dates and a twin no cell, so the stay's other half blocks no request.
+    """
+    room = ["holder AS room_number", "array(cell) AS covers", "held AS room_until"]
+    twin = ["holder AS customer_id", *_DATES, "held AS stay_until"]
+    return starts.where(F.col("held") > START).selectExpr(*_PIECE, *room, *twin)
+
+
+def _walk(dealt: DataFrame) -> DataFrame:
+    return dealt.mapInArrow(_walk_pieces, dealt.schema).select(*_PIECE, *_REQUEST, "covers")
+
+
+def _walk_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the granted requests. Rows without an entry are the holds that a piece starts with."""
+    columns = [*_PIECE, "entry_id", "room_number", "needs", "covers", "room_until", "stay_until"]
     columns += ["customer_id", *_DATES]
     current, held_until = None, {}
     for batch in batches:
         keep = []
         for row in zip(*(batch[name].to_pylist() for name in columns)):
-            (chain, entry, room, needs, covers, room_until, stay_until), twin = row[:7], row[7:]
-            if chain != current:
-                current, held_until = chain, {}
-            resources = [twin, *((room, cell) for cell in needs)]
-            keep.append(all(held_until.get(resource, START) <= entry for resource in resources))
-            if keep[-1]:
+            piece, twin = row[:2], row[8:]
+            entry, room, needs, covers, room_until, stay_until = row[2:8]
+            if piece != current:
+                current, held_until = piece, {}
+            resources = [twin, *((room, cell) for cell in needs or ())]
+            is_free = (held_until.get(resource, START) <= entry for resource in resources)
+            keep.append(entry is not None and all(is_free))
+            if entry is None or keep[-1]:
                 held_until[twin] = stay_until
                 for cell in covers:
                     held_until[room, cell] = max(room_until, held_until.get((room, cell), START))

@@ -200,6 +200,16 @@ def mistyped_requests(draw):
         yield entry, draw.randrange(70), draw.randrange(3), *dates, NEVER, NEVER, True
 
 
+def agency_requests(draw):
+    """One customer asks for overlapping dates in many rooms, and gives most stays up again."""
+    for entry in range(600):
+        first = draw.randrange(12)
+        stay_until = NEVER if entry % 97 == 96 else entry + draw.randrange(60)
+        room_until = min(stay_until, draw.choice([NEVER, entry + draw.randrange(60)]))
+        dates = (march(first), march(first + draw.randrange(3)))
+        yield entry, draw.randrange(8), 7, *dates, room_until, stay_until, True
+
+
 def chained_requests(_):
     """Each request blocks the next, by turns through its room and as a twin."""
     for entry in range(150):
@@ -208,6 +218,20 @@ def chained_requests(_):
 
 @pytest.mark.parametrize("make_requests", [random_requests, mistyped_requests, chained_requests])
 def test_admission_in_passes_equals_a_loop(spark, make_requests):
+    assert_admission_equals_a_loop(spark, make_requests)
+
+
+@pytest.mark.parametrize("make_requests, size", [(agency_requests, 150), (chained_requests, 41)])
+def test_admission_in_pieces_equals_a_loop(spark, make_requests, size):
+    assert_admission_equals_a_loop(spark, make_requests, piece_size=size)
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_admission_in_pieces_on_the_paths_for_large_data(spark):
+    assert_admission_equals_a_loop(spark, agency_requests, piece_size=250)
+
+
+def assert_admission_equals_a_loop(spark, make_requests, **options):
     requests, granted, expected = list(make_requests(random.Random(2))), [], []
     for entry, room, customer, arrival, departure, room_until, stay_until, valid in requests:
         taken = any(
@@ -224,7 +248,7 @@ def test_admission_in_passes_equals_a_loop(spark, make_requests):
     schema = f"entry_id long, {stay}, room_until long, stay_until long, valid boolean"
     nothing = materialize(spark.createDataFrame([], f"{stay}, since long, until long"))
     asked = materialize(spark.createDataFrame(requests, schema))
-    blocked = blocked_requests(asked, Holds(nothing, nothing))
+    blocked = blocked_requests(asked, Holds(nothing, nothing), **options)
     assert_same_rows(rows_of(blocked), expected)
 
 
@@ -243,6 +267,24 @@ def test_independent_chains_of_requests_are_walked_by_separate_tasks(spark):
     assert len({task for *_, task in placed}) >= 6
 
 
+def test_one_long_chain_of_requests_is_walked_by_several_tasks(spark):
+    requests = spark.range(250_000).selectExpr(
+        "id AS entry_id",
+        "id % 50 AS room_number",
+        "7L AS customer_id",
+        "DATE '2024-03-01' AS arrival",
+        "arrival AS departure",
+    )
+    with settings(spark, NO_COALESCING):
+        chains = in_chains(requests, F.array(2 * F.unix_date("arrival")))
+        placed = materialize(chains.withColumn("task", F.spark_partition_id()))
+    assert placed.select("chain").distinct().count() == 1
+    assert placed.select("task").distinct().count() > 1
+    pieces = placed.groupBy("piece").agg(F.min("entry_id"), F.max("entry_id"))
+    expected = [(1, 0, 99_999), (2, 100_000, 199_999), (3, 200_000, 249_999)]
+    assert_same_rows(rows_of(pieces), expected)
+
+
 def test_date_changes_in_pieces_equal_a_loop(spark):
     draw, changes, expected = random.Random(5), [], []
     stored = {0: (march(5), march(9)), 1: (None, march(3)), 2: (march(9), march(2))}
