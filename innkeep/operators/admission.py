@@ -35,7 +35,7 @@ from innkeep.operators.components import connected_components
 from innkeep.operators.frames import union_all
 from innkeep.operators.joins import lookup
 from innkeep.operators.ordered import highest, position, running
-from innkeep.operators.skew import reusable, shuffle_partitions
+from innkeep.operators.skew import is_tiny, reusable, shuffle_partitions
 from innkeep.schema import NEVER, START
 from innkeep.sources.scratch import materialize
 
@@ -77,7 +77,10 @@ def blocked_requests(
     span = day_span(requests)
     needs = _needed_cells(*span)
     contenders = requests.select(*_REQUEST, "valid")
-    findings = _blocked(contenders, needs, _within(existing, *span))
+    existing = _within(existing, *span)
+    rooms_are_free = not is_tiny(requests) and existing.rooms.isEmpty()
+    at_stake = F.array().cast("array<int>") if rooms_are_free else needs
+    findings = _blocked(contenders, at_stake, existing)
     findings = findings if known is None else findings.union(known)
     blocked, backlog = [], []
     while True:

@@ -70,6 +70,19 @@ def with_presence(
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
+def split(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the distinct `keys`, and the others, both cheap to read again.
+
+    With few keys the others stay where they lie. With many, they are shuffled and written once.
+    """
+    if is_small(keys):
+        named = lookup(rows, keys, keys.columns, "left_semi")
+        return reusable(named), lookup(rows, keys, keys.columns, "left_anti")
+    marked = materialize(with_presence(rows, keys, "_named"))
+    named, others = (marked.where(side).drop("_named") for side in ("_named", "NOT _named"))
+    return materialize(named), others
+
+
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """At least those rows of `table` that match `keys`, and only those if that comes cheaply.
 

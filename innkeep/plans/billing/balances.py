@@ -74,15 +74,15 @@ def answer_as_of(enquiries: DataFrame, postings: DataFrame) -> DataFrame:
     An enquiry has `entry_id`, `customer_id` and whether that person `is_known`. A posting adds to
     some of the sums of a `customer_id`, `since` one entry `until` another.
     """
-    asked = enquiries.select("customer_id").distinct()
+    asked = reusable(enquiries.select("customer_id").distinct())
     steps = (
-        postings.where("since < until")
+        lookup(postings.where("since < until"), asked, "customer_id", "left_semi")
         .selectExpr("*", "stack(2, since, 1, until, -1) AS (entry_id, sign)")
         .where(F.col("entry_id") < NEVER)
         .groupBy("customer_id", "entry_id")
         .agg(*(F.sum(F.col(name) * F.col("sign")).alias(f"{name}_step") for name in _SUMS))
     )
-    sequence = materialize(union_all([enquiries, lookup(steps, asked, "customer_id", "left_semi")]))
+    sequence = materialize(union_all([enquiries, steps]))
     sums = {name: total(F.col(f"{name}_step")) for name in _SUMS}
     standing = running(sequence, ["customer_id"], ["entry_id"], **sums)
 

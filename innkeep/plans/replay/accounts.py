@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
-from innkeep.operators.joins import lookup
+from innkeep.operators.joins import lookup, split
 from innkeep.operators.moves import link_history
 from innkeep.operators.ordered import highest, running
 from innkeep.operators.skew import reusable
@@ -24,6 +24,7 @@ from innkeep.plans.replay.timelines import (
     Versions,
     alive,
     life,
+    named_keys,
     require_parents,
     until,
     with_end,
@@ -40,20 +41,25 @@ def replay_payments(segment: Segment, customers: Versions) -> DataFrame:
     inserted = segment.issue_keys("payment", inserts.withColumn("until", until("hotel_customer")))
     stored = with_end(segment.tables["payment"], customers, "customer_id", "until")
     new = inserted.where(outcomes.is_accepted()).selectExpr(*stored.columns, "entry_id AS born")
-    payments = Lifespans(table, stored.withColumn("born", F.lit(START)).unionByName(new))
+    rows = stored.withColumn("born", F.lit(START)).unionByName(new)
 
-    updates = payments.at(segment.updates("payment"), "payment_id", "customer_id", "amount")
+    updates = segment.updates("payment")
+    parts = split(rows, named_keys("payment_id", [updates]))
+    payments, untouched = (Lifespans(table, part) for part in parts)
+    updates = payments.at(updates, "payment_id", "customer_id", "amount")
     updates = materialize(outcomes.accept_rest(outcomes.refuse_absent(updates, ~alive("payment"))))
     applied = updates.where(outcomes.is_accepted())
     settled = lookup(payments.survivors(), screening.latest_settings(applied, table), "payment_id")
-    segment.decisions.extend([inserted, updates])
-    segment.final["payment"] = screening.apply_settings(settled, table)
+    segment.record(inserted, "insert", "payment")
+    segment.record(updates, "update", "payment")
+    settled = screening.apply_settings(settled, table)
+    segment.final["payment"] = settled.unionByName(untouched.survivors())
 
     previous = highest(screening.setting(table["amount"]), own_row=False)
     corrections = running(applied.where("sets_amount"), table.key, ["entry_id"], previous=previous)
     return union_all(
         [
-            payments.rows.selectExpr("customer_id", "born AS since", "until", "amount AS paid"),
+            rows.selectExpr("customer_id", "born AS since", "until", "amount AS paid"),
             corrections.selectExpr(
                 "payment.customer_id",
                 "entry_id AS since",
@@ -109,7 +115,7 @@ def replay_orders(segment: Segment, customers: Versions, services: Lifespans) ->
             "born",
         )
     )
-    segment.decisions.append(decided)
+    segment.record_steps(decided, "service_customer")
     segment.final["service_customer"] = orders.where(F.col("until") == NEVER)
     return union_all(
         [
@@ -132,7 +138,7 @@ def replay_assignments(segment: Segment, staff: Versions, services: Lifespans) -
     decided = materialize(outcomes.accept_rest(decided))
     links = stored.unionByName(decided.where(outcomes.is_accepted()).select(*key))
     links = with_end(links, services, "service_id", "closes")
-    segment.decisions.append(decided)
+    segment.record(decided, "insert", table.name)
     segment.final[table.name] = links.where(F.least("leaves", "closes") == NEVER)
 
 
@@ -141,4 +147,4 @@ def answer_enquiries(segment: Segment, persons: Lifespans, postings: DataFrame)
     enquiries = segment.entries("balance").selectExpr("entry_id", "person_id AS customer_id")
     enquiries = persons.at(enquiries, "customer_id")
     enquiries = enquiries.select("entry_id", "customer_id", alive("person").alias("is_known"))
-    segment.decisions.append(answer_as_of(enquiries, postings))
+    segment.record(materialize(answer_as_of(enquiries, postings)), "balance", None)

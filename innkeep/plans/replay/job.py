@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from innkeep.operators import outcomes
 from innkeep.operators.frames import union_all
+from innkeep.operators.joins import lookup
+from innkeep.operators.skew import reusable
 from innkeep.plans.billing.balances import AMOUNTS
 from innkeep.plans.desk.booking import last_used_id
 from innkeep.plans.desk.steps import record_decisions, undecided
@@ -134,11 +136,16 @@ def _replay_segment(store: Store, entries: DataFrame) -> Change:
 
 
 def _all_decisions(segment: Segment, entries: DataFrame) -> DataFrame:
-    common = ["entry_id", "outcome", "reason"]
-    assessed = union_all(
+    common = ["entry_id", "verb", "entity", "outcome", "reason"]
+    unknown = outcomes.begin(entries.where(F.col("kind").isNull()))
+    unknown = outcomes.refuse(unknown, "unsupported", F.lit("no such kind of entry"))
+    decisions = union_all(
         rows.select(*common, *(name for name in _DETAILS if name in rows.columns))
-        for rows in segment.decisions
-    ).select(*common, *_DETAILS)
-    decisions = entries.select("entry_id", "verb", "entity").join(assessed, "entry_id", "left")
-    unknown = F.when(outcomes.is_open(), "no such kind of entry")
-    return materialize(outcomes.refuse(decisions, "unsupported", unknown))
+        for rows in [*segment.decisions, unknown]
+    )
+    # A call ignores its entity, but one that was sent is reported.
+    sent = entries.where(F.col("kind").isin(*CALLS)).selectExpr("entry_id", "entity AS sent")
+    if not (sent := sent.dropna()).isEmpty():
+        decisions = lookup(decisions, reusable(sent), "entry_id")
+        decisions = materialize(decisions.withColumn("entity", F.coalesce("entity", "sent")))
+    return decisions.select(*common, *_DETAILS)

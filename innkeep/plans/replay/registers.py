@@ -16,7 +16,7 @@ from innkeep.operators.joins import lookup
 from innkeep.operators.ordered import running, total
 from innkeep.operators.skew import reusable
 from innkeep.plans.desk.deletes import ROLES
-from innkeep.plans.replay.timelines import Lifespans, Segment, Versions, require_parents
+from innkeep.plans.replay.timelines import Lifespans, Segment, Versions, named_keys, require_parents
 from innkeep.schema import NEVER, START, TABLES
 from innkeep.session import concurrently
 from innkeep.sources.scratch import materialize
@@ -31,7 +31,8 @@ def replay_register(segment: Segment, name: str) -> dict[str, Lifespans | Versio
     A delete succeeds only if no child refers to the row, and a child can be added only until that
     delete. The deletes are first assumed to fail, and both sides are worked out in turn until the
     assumption holds. Effects only reach forward, so each turn gets a longer stretch of the log
-    right; two turns nearly always suffice. They work only on the stored rows that entries name.
+    right; two turns nearly always suffice. They work only on the stored rows that entries name,
+    and after the first only on the children that are added to a parent assumed to be gone.
     """
     spark, children = segment.spark, list(BLOCKERS[name])
     inserted = segment.issue_keys(name, segment.inserts(name))
@@ -55,24 +56,46 @@ def replay_register(segment: Segment, name: str) -> dict[str, Lifespans | Versio
     parents = replace(born, rows=_named(born.rows, key, [requests, *wanted]))
     stored_counts = [counts for *_, counts in prepared.values()]
 
-    def replay_child(parent: Lifespans, child: str) -> Versions:
+    def replay_child(parent: Lifespans, child: str, only: DataFrame | None = None) -> Versions:
         (stored, entries, _), reference = prepared[child], references[child]
+        if only is not None:
+            stored = _among(stored, only)
+            entries = {verb: _among(rows, only) for verb, rows in entries.items()}
         inserts = require_parents(parent.at(entries["insert"], reference.name), [reference])
         return Versions.replay(TABLES[child], stored, entries | {"insert": inserts.drop(name)})
 
     succeeds = F.col("outcome") == outcomes.DELETED
-    assumed = requests
+    unhindered = concurrently(spark, partial(replay_child, parents), children)
+
+    def revise_child(deletes: DataFrame, child: str) -> Versions:
+        timeline, own_key, reference = unhindered[child], TABLES[child].id, references[child].name
+        _, entries, _ = prepared[child]
+        ends = deletes.where(succeeds).select(key, "entry_id").toDF(reference, "ended")
+        inserts = lookup(entries["insert"].where(outcomes.is_open()), ends, reference, "inner")
+        too_late = materialize(inserts.where("entry_id > ended").select(own_key).distinct())
+        if too_late.isEmpty():
+            return timeline
+        revised = replay_child(parents.ended_by(deletes), child, too_late)
+        unchanged = lookup(timeline.events, too_late, own_key, "left_anti")
+        return replace(timeline, events=materialize(union_all([revised.events, unchanged])))
+
+    assumed, timelines = requests, unhindered
     while True:
-        timelines = concurrently(spark, partial(replay_child, parents.ended_by(assumed)), children)
         changes = [*stored_counts, *(_count_changes(each, key) for each in timelines.values())]
         deletes = _assess_deletes(_with_child_counts(requests, name, changes), name)
         done = (rows.where(succeeds) for rows in (assumed, deletes))
         if not children or same_rows(*done, ["entry_id"]):
             break
-        assumed = deletes
+        assumed, before = deletes, timelines
+        timelines = concurrently(spark, partial(revise_child, assumed), children)
+        if all(timelines[child] is before[child] for child in children):
+            break
 
     timelines = {child: replace(t, stored=segment.tables[child]) for child, t in timelines.items()}
-    segment.decisions.extend([inserted, deletes, *(t.decisions() for t in timelines.values())])
+    segment.record(inserted, "insert", name)
+    segment.record(deletes, "delete", name)
+    for child, timeline in timelines.items():
+        segment.record(timeline.decisions(), F.col("verb"), child)
     timelines[name] = born.ended_by(deletes)
     segment.final.update({table: timeline.survivors() for table, timeline in timelines.items()})
     return timelines
@@ -80,8 +103,12 @@ def replay_register(segment: Segment, name: str) -> dict[str, Lifespans | Versio
 
 def _named(rows: DataFrame, key: str, entries: Iterable[DataFrame]) -> DataFrame:
     """The rows whose key occurs in any of the entries."""
-    keys = union_all(each.select(key) for each in entries).distinct()
-    return reusable(rows.join(keys, key, "left_semi"))
+    return reusable(rows.join(named_keys(key, entries), key, "left_semi"))
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the distinct `keys`, written so that they are known to be few."""
+    return materialize(lookup(rows, keys, keys.columns, "left_semi"))
 
 
 def _with_child_counts(requests: DataFrame, name: str, changes: list[DataFrame]) -> DataFrame:

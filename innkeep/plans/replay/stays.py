@@ -12,7 +12,7 @@ the next attempt admits only the requests after it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from innkeep.operators import outcomes
 from innkeep.operators.admission import Holds, held_against
-from innkeep.operators.frames import union_all
-from innkeep.operators.joins import lookup, with_presence
+from innkeep.operators.frames import no_rows, union_all
+from innkeep.operators.joins import lookup, split, with_presence
 from innkeep.operators.moves import link_history
 from innkeep.operators.ordered import Running, as_of, highest, position, running
-from innkeep.operators.skew import reusable
+from innkeep.operators.skew import is_small, reusable
 from innkeep.plans.desk.booking import assess_requests
 from innkeep.plans.desk.relinking import decide_moves
 from innkeep.plans.replay.timelines import (
@@ -34,6 +34,7 @@ from innkeep.plans.replay.timelines import (
     Versions,
     alive,
     life,
+    named_keys,
     require_parents,
     until,
     with_end,
@@ -52,11 +53,13 @@ _NEW_STAY = [*_RESERVATION.columns, "entry_id", "customer_until", "booked_room"]
 class _Course:
     """What becomes of some stays, the stored or the assumed ones, through the entries about them.
 
-    `spans` says when each of their links held its room. `deletes` and `link_steps` are decided.
+    `spans` says when each of their links held its room, and `links` are those left at the end.
+    `deletes` and `link_steps` are decided.
     """
 
     stays: Lifespans
     spans: DataFrame
+    links: DataFrame
     deletes: DataFrame
     link_steps: DataFrame
 
@@ -72,24 +75,31 @@ def replay_stays(
     segment: Segment, customers: Versions, rooms: Versions, types: Lifespans
 ) -> DataFrame:
     """Replay `reservation`, `reservation_room` and the flags. Returns the postings of `stays`."""
-    stored_stays, links, inserts, requests, link_steps = side_by_side(
+    last_id, deletes = segment.last_keys["reservation"], segment.deletes("reservation")
+    is_new = (F.col("reservation_id") > last_id).eqNullSafe(True)
+
+    def follow_stored() -> tuple[_Course, DataFrame]:
+        rows, links, steps = side_by_side(
+            segment.spark,
+            lambda: with_end(segment.tables["reservation"], customers, "customer_id", "until"),
+            lambda: _stored_links(segment, rooms),
+            lambda: _link_steps(segment, rooms),
+        )
+        rows = rows.withColumn("born", F.lit(START))
+        return _follow(rows, links, deletes.where(~is_new), steps.where(~is_new)), steps
+
+    by_new_stay = segment.log.where(is_new).groupBy("reservation_id")
+    (stored, link_steps), inserts, requests, mentions = side_by_side(
         segment.spark,
-        lambda: with_end(segment.tables["reservation"], customers, "customer_id", "until"),
-        lambda: _stored_links(segment, rooms),
+        follow_stored,
         lambda: _inserts(segment, customers),
         lambda: _requests(segment, customers, rooms, types),
-        lambda: _link_steps(segment, rooms),
+        lambda: materialize(by_new_stay.agg(F.min("entry_id").alias("entry_id"))),
     )
-    last_id, deletes = segment.last_keys["reservation"], segment.deletes("reservation")
-    is_new = (F.col("reservation_id") > last_id).eqNullSafe(True)
-    stored_stays = stored_stays.withColumn("born", F.lit(START))
-    stored = _follow(stored_stays, links, deletes.where(~is_new), link_steps.where(~is_new))
     known = materialize(held_against(requests, stored.holds()))
-    mentions = segment.log.where(is_new).groupBy("reservation_id")
-    mentions = materialize(mentions.agg(F.min("entry_id").alias("entry_id")))
 
     unnumbered = inserts.withColumn("reservation_id", F.lit(None).cast("bigint"))
-    assumed = unnumbered.select(*_NEW_STAY).where(F.lit(False))
+    assumed = no_rows(segment.spark, unnumbered.select(*_NEW_STAY).schema.toDDL())
     kept, proven = inserts, START
     for attempt in count(1):
         new = _follow_new(assumed, deletes.where(is_new), link_steps.where(is_new))
@@ -108,16 +118,18 @@ def replay_stays(
         assumed = materialize(found)
 
     for course in (stored, new):
-        segment.decisions.extend([course.deletes, course.link_steps])
-    segment.decisions.append(created)
+        segment.record(course.deletes, "delete", "reservation")
+        segment.record_steps(course.link_steps, "reservation_room")
+    verb = F.when(F.col("is_direct"), "insert").otherwise("book")
+    segment.record(created, verb, F.when(F.col("is_direct"), "reservation"))
     unnamed = new_stays.join(assumed.select("entry_id"), "entry_id", "left_anti")
     return _conclude(segment, rooms, [stored, new], unnamed)
 
 
 def _stored_links(segment: Segment, rooms: Versions) -> DataFrame:
-    links = with_end(segment.tables["reservation_room"].distinct(), rooms, "room_id", "until")
+    links = with_end(segment.tables["reservation_room"], rooms, "room_id", "until")
     links = links.select("reservation_id", life("room_id", F.col("until")))
-    return reusable(links.toDF("owner", "item"))
+    return links.toDF("owner", "item")
 
 
 def _inserts(segment: Segment, customers: Versions) -> DataFrame:
@@ -181,7 +193,44 @@ def _follow_new(assumed: DataFrame, deletes: DataFrame, link_steps: DataFrame) -
 
 
 def _follow(rows: DataFrame, links: DataFrame, deletes: DataFrame, steps: DataFrame) -> _Course:
-    stays = Lifespans(_RESERVATION, rows)
+    """The course of stays and their `links`, which may repeat.
+
+    Most stays of a large table are named by no entry. They and their links can only go with a
+    customer or a room, so they are kept out of the walk through the entries.
+    """
+    if is_small(rows) and is_small(links):
+        return _follow_entries(rows, links, deletes, steps)
+    named = named_keys("reservation_id", [deletes, steps])
+    (rows, quiet), (links, quiet_links) = side_by_side(
+        rows.sparkSession, lambda: split(rows, named), lambda: split(links, named.toDF("owner"))
+    )
+    course, ended = side_by_side(
+        rows.sparkSession,
+        lambda: _follow_entries(rows, links, deletes, steps),
+        lambda: materialize(Lifespans(_RESERVATION, quiet).ends().drop("until")),
+    )
+    quiet_links = quiet_links.select(
+        F.col("owner").alias("reservation_id"),
+        F.col("item.id").alias("room_number"),
+        F.lit(START).alias("since"),
+        until("item").alias("room_until"),
+    )
+    spans = lookup(quiet_links, quiet, "reservation_id", "inner")
+    spans = spans.withColumn("until", F.least("room_until", "until")).select(*course.spans.columns)
+    left = quiet_links.where(F.col("room_until") == NEVER).select(*course.links.columns)
+    left = lookup(left, ended, "reservation_id", "left_anti", drop_copies=True)
+    return replace(
+        course,
+        stays=Lifespans(_RESERVATION, union_all([course.stays.rows, quiet])),
+        spans=union_all([course.spans, spans]),
+        links=union_all([course.links, left.distinct()]),
+    )
+
+
+def _follow_entries(
+    rows: DataFrame, links: DataFrame, deletes: DataFrame, steps: DataFrame
+) -> _Course:
+    stays, links = Lifespans(_RESERVATION, rows), reusable(links.distinct())
     deletes = stays.assess_deletes(deletes)
     deletes = outcomes.first_wins(deletes, _RESERVATION.key, outcomes.refuse_absent)
     deletes = materialize(outcomes.accept_rest(deletes, outcomes.DELETED))
@@ -204,7 +253,9 @@ def _follow(rows: DataFrame, links: DataFrame, deletes: DataFrame, steps: DataFr
         "since",
         F.least("ended", "item.until", "until").alias("until"),
     )
-    return _Course(stays, materialize(spans), deletes, decided.where("is_entry"))
+    spans = materialize(spans)
+    left = spans.where(F.col("until") == NEVER).select("reservation_id", "room_number")
+    return _Course(stays, spans, left, deletes, decided.where("is_entry"))
 
 
 def _flag(last_link: Column) -> Column:
@@ -214,9 +265,11 @@ def _flag(last_link: Column) -> Column:
 
 
 def _with_flags(requests: DataFrame, flaggings: DataFrame) -> DataFrame:
-    linked = as_of(requests, flaggings, ["room_number"], "link")
-    flagged = linked.withColumn("is_reserved", _flag(F.col("link.entry_id")))
-    return reusable(flagged.drop("link", "new_is_reserved"))
+    """Bring each request's flag up to date. A link changes nothing where it is set already."""
+    is_set = F.col("is_reserved").eqNullSafe(1)
+    linked = as_of(requests.where(~is_set), flaggings, ["room_number"], "link")
+    flagged = linked.withColumn("is_reserved", _flag(F.col("link.entry_id"))).drop("link")
+    return union_all([requests.where(is_set), materialize(flagged)]).drop("new_is_reserved")
 
 
 def _admit(
@@ -240,7 +293,7 @@ def _admit(
     as_twins = standing.selectExpr("customer_id", *period, "customer_until AS until")
     holds = new.holds()
     holds = Holds(union_all([holds.rooms, in_rooms]), union_all([holds.customers, as_twins]))
-    booked = assess_requests(materialize(requests), holds, known)
+    booked = assess_requests(requests if is_small(assumed) else materialize(requests), holds, known)
     both = union_all([booked.withColumn("booked_total", F.col("total")), kept])
     decision = ["is_direct", "booked_total", "outcome", "reason"]
     return materialize(both.select(*_NEW_STAY[1:], *decision))
@@ -292,8 +345,7 @@ def _conclude(
 
     booked = unnamed.where(F.least("customer_until", "booked_room.until") == NEVER)
     booked = booked.select("reservation_id", "booked_room.id").dropna()
-    spans = union_all(course.spans for course in courses)
-    linked = spans.where(F.col("until") == NEVER).select("reservation_id", "room_number")
+    linked = union_all(course.links for course in courses)
     segment.final["reservation_room"] = linked.union(booked).toDF(*_LINK.columns)
 
     flaggings = union_all(course.flaggings() for course in courses)

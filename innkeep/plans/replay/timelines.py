@@ -6,7 +6,7 @@ lasts, and whichever of its values were asked for.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,12 +57,25 @@ class Segment:
         keys = logged_key(TABLES[name])
         return outcomes.begin(self.entries("delete", name).select("entry_id", *keys))
 
+    def record(self, decided: DataFrame, verb: str | Column, entity: str | Column | None) -> None:
+        """Keep decisions with the kind of their entries, which saves joining them to the log."""
+        kind = {"verb": F.lit(verb), "entity": F.lit(entity).cast("string")}
+        self.decisions.append(decided.withColumns(kind))
+
+    def record_steps(self, decided: DataFrame, entity: str) -> None:
+        """Keep the decisions on steps that add or move the links of a table."""
+        self.record(decided, F.when(F.col("adds"), "insert").otherwise("update"), entity)
+
     def issue_keys(self, name: str, assessed: DataFrame) -> DataFrame:
-        """Accept the open inserts and number them; `new_id` repeats the key for the decision."""
-        key = TABLES[name].id
-        accepted = reusable(outcomes.accept_rest(assessed))
+        """Accept the open inserts and number them; `new_id` repeats the key for the decision.
+
+        The inserts are read several times, so they should be materialized.
+        """
+        key, decided = TABLES[name].id, outcomes.accept_rest(assessed)
+        accepted = decided.where(outcomes.is_accepted())
         numbered = outcomes.number_accepted(accepted, key, self.last_keys[name])
-        return materialize(numbered.withColumn("new_id", F.col(key)))
+        decided = union_all([materialize(numbered), decided.where(~outcomes.is_accepted())])
+        return decided.withColumn("new_id", F.col(key))
 
     def births(self, name: str, inserted: DataFrame) -> DataFrame:
         """The stored and the accepted rows of a table, with the entry at which each was `born`."""
@@ -149,12 +162,13 @@ class Versions:
         return self.events.where(F.col("entry_id") > START)
 
     def versions(self) -> DataFrame:
-        """Every version of every row, including the rows that no entry names."""
-        key = self.table.id
-        touched = self.events.where(F.col("entry_id") == START).select(key)
-        untouched = lookup(self.stored, touched, key, "left_anti")
-        untouched = untouched.withColumns({"entry_id": F.lit(START), "alive": F.lit(True)})
-        return union_all([self.events.where(~outcomes.is_refused()), untouched])
+        """Every version of every row, including the rows that no entry names.
+
+        A stored row that is deleted comes twice; the one with `until` sorts last, and counts.
+        """
+        stored = self.stored.withColumns({"entry_id": F.lit(START), "alive": F.lit(True)})
+        is_news = (F.col("entry_id") > START) | F.col("until").isNotNull()
+        return union_all([self.events.where(~outcomes.is_refused() & is_news), stored])
 
     def at(self, entries: DataFrame, column: str, *values: str) -> DataFrame:
         """Add the state of the row that `column` names, as a struct named after the table."""
@@ -225,7 +239,12 @@ def _as_versions(table: Table, events: DataFrame) -> DataFrame:
     )
 
 
+def named_keys(key: str, entries: Iterable[DataFrame]) -> DataFrame:
+    """The distinct values of `key` in any of the entries."""
+    return reusable(union_all(each.select(key) for each in entries).distinct())
+
+
 def with_end(rows: DataFrame, parent: Lifespans | Versions, column: str, name: str) -> DataFrame:
     """Add to stored rows the entry `name` that deletes the parent to which `column` refers."""
-    found = lookup(rows, parent.ends().toDF(column, name), column)
+    found = lookup(rows, reusable(parent.ends()).toDF(column, name), column)
     return found.withColumn(name, F.coalesce(name, F.lit(NEVER)))

@@ -1,13 +1,15 @@
 """The replay gives what a clerk gets by taking the entries one at a time."""
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from innkeep.plans.replay import stays
 from innkeep.plans.replay.job import replay_desk_log
 from innkeep.schema import TABLES
 from innkeep.sources.tables import Store
 from tests.support.clerk import Clerk
-from tests.support.compare import assert_same_rows, rows_of, run_together
+from tests.support.compare import assert_same_rows, rows_of, run_together, settings
 from tests.support.hotels import (
     book,
     busy_hotel,
@@ -20,11 +22,14 @@ from tests.support.hotels import (
 )
 
 ANSWER = ("entry_id", "outcome", "new_id", "booked_total", "total_due", "total_paid", "balance")
+KIND = ("entry_id", "verb", "entity")
 
 
 def assert_like_the_clerk(spark, source, target, decisions):
     clerk = Clerk(read_hotel(source)).work()
     assert_same_rows(rows_of(decisions, *ANSWER), clerk.report(*ANSWER))
+    sent = {tuple(row[name] for name in KIND) for row in read_hotel(source)["desk_log"]}
+    assert_same_rows(rows_of(decisions, *KIND), list(sent))
     store = Store(spark, target)
     for name in TABLES:
         assert_same_rows(rows_of(store[name]), clerk.rows(name))
@@ -97,6 +102,43 @@ def test_a_room_booked_and_cancelled_fifty_times_takes_two_attempts(
     assert followed == [{7}, set(), set(range(8, 108, 2))]
 
 
+def test_stored_rows_that_no_entry_names_are_written_only_once(spark, hotel, target, monkeypatch):
+    ids = range(1, 10_001)
+    paid = {"amount": 5, "method": "cash", "status": "Pending", "currency": "usd"}
+    stored = {
+        "reservation": [(n, 1 + n % 3, march(3 - n), march(3 - n), 80, 1) for n in ids],
+        "reservation_room": [(n, 101 + n % 2) for n in (*ids, 4, 10, -2)],
+        "payment": [{"payment_id": n, "customer_id": 1 + n % 3, **paid} for n in ids],
+    }
+    sent = log(
+        book(1, 102, march(2), march(4)),
+        book(2, 101, march(1), march(4)),
+        entry("delete", "reservation", reservation_id=1),
+        book(1, 102, march(2), march(4)),
+        entry("update", "reservation_room", reservation_id=4, room_number=101, new_room_number=103),
+        entry("update", "payment", {"amount": 9}, payment_id=3),
+        entry("delete", "hotel_customer", person_id=3),
+        book(2, 101, march(1), march(4)),
+        entry("delete", "room", room_number=102),
+        entry("balance", "person", person_id=1),
+    )
+    source = hotel(**busy_hotel(seed=0, entries=0) | stored | {"desk_log": sent})
+    write, large = DataFrameWriter.parquet, []
+
+    def recording(writer, path, **options):
+        write(writer, path, **options)
+        written = ds.dataset(path)
+        if str(target) not in path and written.count_rows() > 100:
+            large.append((written.schema.names, written.count_rows()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        decisions = replay_desk_log(spark, source, target)
+    assert_like_the_clerk(spark, source, target, decisions)
+    # Beside the final tables, only the ids of the deleted customer's stays are written.
+    assert large == [(["reservation_id"], len(ids) // 3)]
+
+
 def test_a_hotel_opened_from_nothing(spark, hotel, target):
     # The person's details are made up.
     person = {
